@@ -1,7 +1,5 @@
 """The consistency tests over a folder of Parquet tables."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
 from stockproof.config import AuditConfig
@@ -69,10 +67,10 @@ def ambiguous_codes(spark: SparkSession, source: str) -> DataFrame:
     return codes.ambiguous_codes(read_ledger(spark, source))
 
 
-def closed_month_changes(spark: SparkSession, source: str, month: date = DEFAULTS.first_day) -> DataFrame:
-    """What has happened to a closed month's movements since they were exported."""
+def closed_month_changes(spark: SparkSession, source: str, cfg: AuditConfig = DEFAULTS) -> DataFrame:
+    """What has happened to the exported movements of the closed month in which the history starts."""
     exported = loaded_movements(classify_records(read_table(spark, source, "movement_export")))
-    return closed_month.closed_month_changes(exported, read_table(spark, source, "movements"), month)
+    return closed_month.closed_month_changes(exported, read_table(spark, source, "movements"), cfg.first_day)
 
 
 def order_book_audit(spark: SparkSession, source: str, cfg: AuditConfig = DEFAULTS) -> DataFrame:

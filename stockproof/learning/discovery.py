@@ -32,10 +32,12 @@ def unknown_fault_discovery(ledger: Ledger, cfg: AuditConfig, rare_share: float
 
     ``rare_traits`` says what stands out and ``score`` sums the surprise of it. ``known_fault`` marks those that
     the checks report anyway; the others are where new kinds of fault are to be found. A document's peers are
-    the documents of its subtype.
+    the documents of its subtype, and the subtype itself is held against all documents.
     """
     profiles = materialize(union_all([_document_profiles(ledger, cfg), _lot_profiles(ledger, cfg)]))
-    traits = profiles.select("*", F.explode("traits").alias("trait", "value")).drop("traits")
+    traits = profiles.select("*", F.explode("traits").alias("trait", "value")).withColumn(
+        "peer_group", F.when(F.col("trait") != "subtype", F.col("peer_group"))
+    )
     histogram = materialize(traits.groupBy(*_PEER_TRAIT, "value").count())
     peers = histogram.groupBy(_PEER_TRAIT).agg(F.sum("count").alias("peers"))
     rare = attach(histogram, peers, _PEER_TRAIT).where(F.col("count") < F.col("peers") * rare_share)
@@ -87,6 +89,7 @@ def _document_profiles(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
                 (F.col("first_line_date") != F.col("doc_date")) | (F.col("last_line_date") != F.col("doc_date"))
             ).eqNullSafe(True),
             "weekday": F.dayname("doc_date"),
+            "subtype": F.col("doc_subtype"),
         },
     )
 

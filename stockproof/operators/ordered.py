@@ -26,7 +26,7 @@ _AFTER_ALL_DAYS = 2**31 - 1
 
 @dataclass(frozen=True)
 class Ordering:
-    """An order of rows, with ever finer ``blocks`` that cut it into consecutive stretches."""
+    """An order without ties inside a group, with ever finer ``blocks`` that cut it into stretches."""
 
     columns: Sequence[Column]
     blocks: Sequence[Column]
@@ -98,8 +98,7 @@ def _scan(
 def lower_median(tallies: DataFrame, keys: Sequence[str], value: str, weight: Column) -> DataFrame:
     """The exact ``median`` and the ``size`` of each group; of two middle values it takes the lower.
 
-    Each row of ``tallies`` says that a non-null integer or decimal ``value`` occurs ``weight`` times.
-    Values that repeat often should be tallied first, because equal values share a block.
+    ``tallies`` has one row per group and non-null integer or decimal ``value``, which occurs ``weight`` times.
     """
     scale = getattr(tallies.schema[value].dataType, "scale", 0)
     ranked = running(

@@ -11,13 +11,9 @@ from pathlib import Path
 _INCLUDE = re.compile(r"\$\{(\w+)\}")
 
 
-def plain_sql(*more_folders: Path) -> dict[str, str]:
-    """Every statement of this package and of ``more_folders`` by name, ready to run."""
-    texts = {
-        path.stem: path.read_text(encoding="utf-8")
-        for folder in (Path(__file__).parent, *more_folders)
-        for path in sorted(folder.rglob("*.sql"))
-    }
+def plain_sql() -> dict[str, str]:
+    """Every statement of this package by name, ready to run."""
+    texts = {path.stem: path.read_text(encoding="utf-8") for path in sorted(Path(__file__).parent.rglob("*.sql"))}
 
     def expanded(name: str) -> str:
         return _INCLUDE.sub(lambda included: expanded(included[1]), texts[name])

@@ -1,5 +1,6 @@
 """Small control files on whatever file system Spark itself can write to."""
 
+import re
 import uuid
 
 from py4j.java_gateway import JavaObject
@@ -12,6 +13,11 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def literal(path: str) -> str:
+    """A path for reading, with the characters that Spark would take for a glob escaped."""
+    return re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", path)
+
+
 def read_last(spark: SparkSession, pattern: str) -> str | None:
     """The text of the file that sorts last among those matching a glob, if any does."""
     file_system, location = locate(spark, pattern)

@@ -32,7 +32,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
         self.root = (root or scratch_folder(spark)).rstrip("/")
-        published = files.read_last(spark, f"{self.root}/_manifests/*.json")
+        published = files.read_last(spark, f"{files.literal(self.root)}/_manifests/*.json")
         self._manifest = json.loads(published) if published else {"version": 0, "tables": {}, "properties": {}}
         self._in_transaction = False
 
@@ -59,7 +59,7 @@ class Store:
         """A table, or several of one schema together."""
         schema = StructType.fromJson(self._entry(names[0])["schema"])
         folders = [folder for name in names for folder in self.folders(name)[layers]]
-        return self.spark.read.schema(schema).parquet(*folders)
+        return self.spark.read.schema(schema).parquet(*map(files.literal, folders))
 
     @contextmanager
     def transaction(self) -> Iterator[None]:

@@ -114,8 +114,11 @@ def lot_price_outliers(lots: DataFrame, cfg: AuditConfig, min_peers: int = 5, ma
     medians = lower_median(tallies, ["product_id"], "unit_price", F.col("count")).where(F.col("size") >= min_peers)
 
     distance = F.abs(F.col("unit_price") - F.col("median_price"))
-    around_median = attach(tallies, medians.select("product_id", F.col("median").alias("median_price")), "product_id", "inner")
-    distances = materialize(around_median.withColumn("distance", distance))
+    distances = materialize(
+        attach(tallies, medians.withColumnRenamed("median", "median_price"), "product_id", "inner")
+        .groupBy("product_id", "median_price", distance.alias("distance"))
+        .agg(F.sum("count").alias("count"))
+    )
     spreads = lower_median(distances, ["product_id", "median_price"], "distance", F.col("count")).select(
         "product_id", "median_price", F.col("median").cast(TOTAL).alias("spread"), F.col("size").alias("peers")
     )

@@ -36,9 +36,8 @@ class _Side(NamedTuple):
     booked: Column
 
     def shares(self, rows: DataFrame, alive: Column | bool, *columns: str) -> DataFrame:
-        share = F.struct(
-            F.when(F.lit(alive), self.line_id).alias("line_id"), self.moved.alias("moved"), self.booked.alias("booked")
-        )
+        moved, booked = (F.when(F.lit(alive), value) for value in (self.moved, self.booked))
+        share = F.struct(self.line_id.alias("line_id"), moved.alias("moved"), booked.alias("booked"))
         return rows.select(
             F.lit(self.source).alias("source"), F.col(self.key).alias("row_id"), share.alias("share"), *columns
         )
@@ -66,8 +65,7 @@ def balance_steps(ledger: Ledger, line_changes: DataFrame, movement_changes: Dat
     taken_back = F.struct("previous.share.line_id", *((-F.col(f"previous.share.{side}")).alias(side) for side in SIDES))
     sums = [total(side).alias(side) for side in SIDES]
     steps = materialize(
-        changes.select("source", "row_id", "change_id", "op", "changed_at", F.inline(F.array("share", taken_back)))
-        .withColumn("line_id", F.when(F.col("source") == "line", F.col("row_id")).otherwise(F.col("line_id")))
+        changes.select("source", "change_id", "op", "changed_at", F.inline(F.array("share", taken_back)))
         .dropna(subset="line_id")
         .groupBy("line_id", "change_id", "source", "op", "changed_at")
         .agg(*sums)

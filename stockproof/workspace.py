@@ -8,7 +8,7 @@ import tempfile
 import uuid
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from stockproof.sources.files import locate
 
@@ -43,7 +43,6 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like :func:`materialize`, also returning whole-table aggregates gathered during the write."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
-    return stored, observation.get
+    """Like :func:`materialize`, also returning aggregates over the whole stored table."""
+    stored = materialize(rows)
+    return stored, stored.agg(*(value.alias(name) for name, value in measures.items())).first().asDict()
