@@ -11,7 +11,7 @@ from stockproof.audit.cutoffs import line_id_cutoff
 from stockproof.config import AuditConfig
 from stockproof.functions import rules
 from stockproof.functions.numeric import difference, ratio
-from stockproof.operators.joins import NEIGHBOUR_RUN_BITS, narrowed, restricted, with_labels
+from stockproof.operators.joins import NEIGHBOUR_RUN_BITS, attach_evidence, narrowed, restricted, with_labels
 from stockproof.sources.ledger import Ledger
 
 MISMATCH_COLUMNS = (
@@ -78,7 +78,8 @@ def lot_price_corrections(ledger: Ledger, cfg: AuditConfig, lots: DataFrame | No
 
 def price_mismatches_with_corrections(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
     """Each mismatch of check 2 beside every correction of its lot, or beside nulls if there is none."""
-    annotated = issue_price_mismatches(ledger, cfg).join(booked_corrections(ledger, cfg), "lot_id", "left")
+    mismatches, corrections = issue_price_mismatches(ledger, cfg), booked_corrections(ledger, cfg)
+    annotated = attach_evidence(mismatches, corrections, ["lot_id"], "movement_id")
     return with_correction_details(annotated, ledger).select(*MISMATCH_COLUMNS, "correction_id", *CORRECTION_DETAILS)
 
 

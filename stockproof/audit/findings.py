@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stockproof.audit import checks
 from stockproof.config import AuditConfig
 from stockproof.functions.text import format_text, single_line
-from stockproof.operators.joins import union_all
+from stockproof.operators.joins import attach_evidence, union_all
 from stockproof.session import concurrently
 from stockproof.sources.ledger import Ledger
 from stockproof.sources.schemas import ID, TEXT, conform, schema_of
@@ -81,7 +81,7 @@ def _price_findings_and_notes(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
     """Each mismatch is doubled: one copy is the finding, and the other gathers the lot's corrections."""
     doubled = checks.issue_price_mismatches(ledger, cfg).withColumn("is_note", F.explode(F.lit([False, True])))
     corrections = checks.booked_corrections(ledger, cfg).withColumn("is_note", F.lit(True))
-    rows = doubled.join(corrections, ["lot_id", "is_note"], "left").where(
+    rows = attach_evidence(doubled, corrections, ["lot_id", "is_note"], "movement_id").where(
         ~F.col("is_note") | F.col("correction_id").isNotNull()
     )
     message = F.when(F.col("is_note"), format_text(CORRECTION_MESSAGE)).otherwise(format_text(PRICE_MESSAGE))

@@ -1,11 +1,4 @@
-WITH coded(table_name, row_id, code) AS (
-    SELECT 'products', product_id, product_code FROM products
-    UNION ALL SELECT 'stock_docs', doc_id, doc_code FROM stock_docs
-    UNION ALL SELECT 'lots', lot_id, lot_code FROM lots
-    UNION ALL SELECT 'warehouses', warehouse_id, warehouse_code FROM warehouses
-)
-SELECT table_name, lower(trim(regexp_replace(code, '[ \t\r\n]+', ' ', 'g'), ' ')) AS plain_code,
+SELECT table_name, plain_code,
        count(*) AS row_count, count(DISTINCT code) AS spellings, list(row_id ORDER BY row_id) AS row_ids
-FROM coded
+FROM (${rows_with_ambiguous_codes})
 GROUP BY table_name, plain_code
-HAVING plain_code <> '' AND count(*) > 1

@@ -19,6 +19,9 @@ CODE_COLUMNS = {
 # A document's code ends in a slash and its number in the one sequence that all documents share.
 RUNNING_NUMBER = r"/([0-9]{1,18})\z"
 
+# Running numbers have hardly any gaps, so shorter blocks than those for ids hold as many rows.
+NUMBER_BLOCK_BITS = 10
+
 
 def document_number_gaps(docs: DataFrame) -> DataFrame:
     """Runs of unused document numbers, which deleted documents leave, with the documents on either side."""
@@ -31,7 +34,7 @@ def document_number_gaps(docs: DataFrame) -> DataFrame:
     previous = Running(F.max, F.struct("number", "last_doc_id"), "before")
     missing_count = F.col("number") - F.col("previous.number") - 1
     return (
-        running(materialize(used), [], by_id("number"), previous=previous)
+        running(materialize(used), [], by_id("number", block_bits=NUMBER_BLOCK_BITS), previous=previous)
         .where(missing_count > 0)
         .select(
             (F.col("previous.number") + 1).alias("first_missing"),

@@ -67,6 +67,11 @@ def ambiguous_codes(spark: SparkSession, source: str) -> DataFrame:
     return codes.ambiguous_codes(read_ledger(spark, source))
 
 
+def rows_with_ambiguous_codes(spark: SparkSession, source: str) -> DataFrame:
+    """Each row that shares its code, as a work list for renaming."""
+    return codes.rows_with_ambiguous_codes(read_ledger(spark, source))
+
+
 def closed_month_changes(spark: SparkSession, source: str, cfg: AuditConfig = DEFAULTS) -> DataFrame:
     """What has happened to the exported movements of the closed month in which the history starts."""
     exported = loaded_movements(classify_records(read_table(spark, source, "movement_export")))

@@ -45,7 +45,8 @@ def from_float(value: Column | str, scale: int) -> Column:
 
 def rounded_equal(left: Column | str, right: Column | str, scale: int) -> Column:
     """Equality after rounding each side. This is no tolerance: 100.004 and 100.005 differ at 2 decimals."""
-    return F.round(left, scale) == F.round(right, scale)
+    # Nearly all pairs are equal as they stand, which is much cheaper to see than rounding them.
+    return (as_column(left) == as_column(right)) | (F.round(left, scale) == F.round(right, scale))
 
 
 def rounded_gap(actual: Column | str, expected: Column | str, scale: int) -> Column:

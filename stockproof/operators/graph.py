@@ -124,21 +124,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     merges = []
     for seed in count():
-        both_ways = edges.union(edges.select("right", "left")).toDF("node", "neighbour")
-        candidates = [F.struct(F.xxhash64(F.lit(seed), name), F.col(name).alias("node")) for name in both_ways.columns]
-        merge = materialize(both_ways.groupBy("node").agg(F.min(F.least(*candidates))["node"].alias("component")))
+        ends = edges.select(F.explode(F.array("left", "right")).alias("node"), "left", "right")
+        hashed = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in ("left", "right")]
+        merge = ends.groupBy("node").agg(F.min(F.least(*hashed))["node"].alias("component"))
         merges.append(merge)
-        ends = edges.join(merge.toDF("left", "one"), "left").join(merge.toDF("right", "other"), "right")
-        remaining = ends.where(F.col("one") != F.col("other")).select(
+        merged = attach(attach(edges, merge.toDF("left", "one"), "left"), merge.toDF("right", "other"), "right")
+        remaining = merged.where(F.col("one") != F.col("other")).select(
             F.least("one", "other").alias("left"), F.greatest("one", "other").alias("right")
         )
-        edges, counts = materialize_measured(remaining.distinct(), edges=F.count("*"))
-        if not counts["edges"]:
+        edges = materialize(remaining.distinct())
+        if edges.isEmpty():
             break
     components = merges.pop()
     for merge in reversed(merges):
-        later = components.toDF("component", "final")
-        components = merge.join(later, "component", "left").select(
+        components = attach(merge, components.toDF("component", "final"), "component").select(
             "node", F.coalesce("final", "component").alias("component")
         )
     return components

@@ -17,6 +17,9 @@ SLOT_COUNT = 1 << 22
 # The run length that suits ids entered within a few days or weeks of each other.
 NEIGHBOUR_RUN_BITS = 20
 
+# Over how many tasks the findings of one key are spread before each is multiplied by that key's evidence.
+EVIDENCE_SALTS = 256
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Append frames by column name, keeping duplicates. A column that a frame lacks is null in its rows."""
@@ -91,3 +94,18 @@ def with_labels(findings: DataFrame, *tables: DataFrame) -> DataFrame:
             table = narrowed(table, key, findings.select(key))
         findings = findings.join(table, key, "left")
     return findings
+
+
+def attach_evidence(findings: DataFrame, evidence: DataFrame, keys: Sequence[str], finding_id: str) -> DataFrame:
+    """One row per finding and piece of evidence with the same ``keys``; a finding without any keeps one row.
+
+    The result can be far larger than either side, so a hot key has to be split before its size shows. Findings
+    are salted by their id, and evidence is copied to just those salts that occur for its key. The first key
+    must be an id.
+    """
+    if not is_large(evidence):
+        return findings.join(evidence, list(keys), "left")
+    salted = materialize(findings.withColumn("_salt", F.pmod(F.xxhash64(finding_id), F.lit(EVIDENCE_SALTS))))
+    relevant = narrowed(evidence, keys[0], salted.select(keys[0]))
+    copies = attach(relevant, salted.select(*keys, "_salt").dropna().distinct(), keys, "inner")
+    return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")

@@ -17,7 +17,7 @@ from stockproof.workspace import materialize
 
 # A block spans 2**16 consecutive ids and a section 2**20 blocks, which bounds what any window sorts.
 BLOCK_BITS = 16
-SECTION_BITS = 36
+SECTION_BITS = 20
 
 # monotonically_increasing_id keeps the partition number above this many bits.
 _ROW_BITS = 33
@@ -32,9 +32,9 @@ class Ordering:
     blocks: Sequence[Column]
 
 
-def by_id(number: Column | str, *tie_breakers: str) -> Ordering:
+def by_id(number: Column | str, *tie_breakers: str, block_bits: int = BLOCK_BITS) -> Ordering:
     """Ascending order of a whole number that only a few rows of a group can share."""
-    blocks = [F.shiftright(number, SECTION_BITS), F.shiftright(number, BLOCK_BITS)]
+    blocks = [F.shiftright(number, block_bits + SECTION_BITS), F.shiftright(number, block_bits)]
     return Ordering([as_column(number), *map(F.col, tie_breakers)], blocks)
 
 

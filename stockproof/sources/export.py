@@ -3,9 +3,8 @@
 A record is one line: the columns of ``movements`` in their order, separated by semicolons, without quoting.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
 from stockproof.functions.numeric import FIGURE
 from stockproof.functions.text import first_that_applies
@@ -24,6 +23,8 @@ FIELD_PATTERNS = {
     DAY: r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}",
     FIGURE: r"-?[0-9]{1,12}([.,][0-9]{1,6})?",
 }
+RECORD_PATTERN = r"\A" + ";".join(f" *+(?:{FIELD_PATTERNS[field.dataType]})? *+" for field in MOVEMENT) + r"\z"
+HEADER_PATTERN = r"\A *movement_id *;"
 
 
 def parse_records(records: DataFrame) -> DataFrame:
@@ -31,25 +32,25 @@ def parse_records(records: DataFrame) -> DataFrame:
 
     No record makes this fail. A rejected record has nulls in all movement columns.
     """
-    texts = {name: F.nullif(F.trim(F.get("fields", place)), F.lit("")) for place, name in enumerate(MOVEMENT.names)}
-    typed = records.withColumn("fields", F.split("raw_text", ";")).withColumns(
-        {field.name: _parse_field(texts[field.name], field.dataType) for field in MOVEMENT}
-    )
-    unreadable = [text.isNotNull() & F.col(name).isNull() for name, text in texts.items()]
-    rejection = first_that_applies(
+    text = F.col("raw_text")
+    tidied = F.replace(F.replace(text, F.lit(" ")), F.lit(","), F.lit("."))
+
+    # What is well formed can still be too large or no real day. The CSV reader marks those as unreadable.
+    options = {"sep": ";", "columnNameOfCorruptRecord": "unreadable", "enableDateTimeParsingFallback": "false"}
+    parsed = F.when(text.rlike(RECORD_PATTERN), F.from_csv(tidied, f"{MOVEMENT.toDDL()}, unreadable STRING", options))
+    is_readable = F.col("parsed.movement_id").isNotNull() & F.col("parsed.unreadable").isNull()
+    flaw = first_that_applies(
         {
-            "bad_shape": F.col("raw_text").isNull() | (F.size("fields") != len(MOVEMENT)),
-            "header": texts["movement_id"] == "movement_id",
-            "bad_value": F.greatest(F.col("movement_id").isNull(), *unreadable),
-        }
+            "bad_shape": text.isNull() | (F.size(F.split(text, ";")) != len(MOVEMENT)),
+            "header": text.rlike(HEADER_PATTERN),
+        },
+        otherwise="bad_value",
+    )
+    return records.withColumn("parsed", parsed).select(
+        *records.columns,
+        F.when(~is_readable, flaw).alias("rejection"),
+        *(F.when(is_readable, F.col("parsed")[name]).alias(name) for name in MOVEMENT.names),
     )
-    accepted = {name: F.when(F.col("rejection").isNull(), F.col(name)) for name in MOVEMENT.names}
-    return typed.withColumn("rejection", rejection).withColumns(accepted).drop("fields")
-
-
-def _parse_field(text: Column, data_type: DataType) -> Column:
-    well_formed = text.rlike(rf"\A{FIELD_PATTERNS[data_type]}\z")
-    return F.when(well_formed, F.replace(text, F.lit(","), F.lit(".")).try_cast(data_type))
 
 
 def classify_records(records: DataFrame) -> DataFrame:

@@ -87,6 +87,12 @@ def _covering_ranges(key: str, wanted: DataFrame) -> Column:
     least, greatest = ids.agg(F.min("id"), F.max("id")).first()
     if least is None:
         return F.lit(False)
-    cell = F.shiftright("id", ((greatest - least) // MAX_ID_RANGES).bit_length())
-    ranges = ids.groupBy(cell).agg(F.min("id").alias("low"), F.max("id").alias("high")).collect()
-    return reduce(or_, (F.col(key).between(each.low, each.high) for each in ranges))
+    cell_bits = ((greatest - least) // MAX_ID_RANGES).bit_length()
+    cells = ids.groupBy(F.shiftright("id", cell_bits)).agg(F.min("id"), F.max("id")).collect()
+    ranges: list[list[int]] = []
+    for _, low, high in sorted(cells):
+        if ranges and low - ranges[-1][1] <= 1 << cell_bits:
+            ranges[-1][1] = high
+        else:
+            ranges.append([low, high])
+    return reduce(or_, (F.col(key).between(low, high) for low, high in ranges))

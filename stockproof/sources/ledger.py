@@ -40,7 +40,7 @@ class Ledger:
     def table(self, name: str) -> DataFrame:
         """One table by name."""
         if name not in self._opened:
-            self._opened[name] = _checked(self._open_table, name)
+            self._opened.setdefault(name, _checked(self._open_table, name))
         return self._opened[name]
 
     def tables(self) -> dict[str, DataFrame]:
@@ -116,6 +116,15 @@ def read_ledger_catalog(spark: SparkSession, database: str) -> Ledger:
     return Ledger(spark, lambda name: spark.table(f"{database}.{name}"))
 
 
-def scan_ledger(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Ledger:
-    """The ledger made of DataFrames that the caller has already opened."""
-    return Ledger(spark, tables.get)
+def scan_ledger(
+    spark: SparkSession, tables: Mapping[str, DataFrame], column_map: Mapping[str, Mapping[str, str]] | None = None
+) -> Ledger:
+    """The ledger made of DataFrames that the caller has already opened.
+
+    ``column_map`` gives, per table, the source's name for each ledger column that it names differently.
+    """
+    renamed = {
+        name: table.withColumns({ours: table[theirs] for ours, theirs in (column_map or {}).get(name, {}).items()})
+        for name, table in tables.items()
+    }
+    return Ledger(spark, renamed.get)

@@ -132,33 +132,30 @@ def faulty_lot_dossiers(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
 def repair_cases(findings: DataFrame) -> DataFrame:
     """Put findings that are chained together by shared lots or documents into one case, named after its first.
 
-    The graph is one of lots and documents, with one edge for each finding that has both. Findings are never
-    paired with each other.
+    Findings are never paired with each other. Each document joins the least lot that it shares a finding with,
+    and only the few documents with several such lots leave edges between lots to be followed.
     """
-
-    def node(id_column: str) -> Column:
-        is_lot = F.lit(id_column == "lot_id")
-        return F.when(F.col(id_column).isNotNull(), F.struct(is_lot.alias("is_lot"), F.col(id_column).alias("id")))
-
-    linked = materialize(
-        findings.select("check_no", "entity_id", "exposure", node("lot_id").alias("left"), node("doc_id").alias("right"))
-    )
-    components = connected_components(linked.select("left", "right").dropna())
-    placed = materialize(
-        linked.withColumn("node", F.coalesce("left", "right"))
-        .join(components, "node", "left")
-        .select("check_no", "entity_id", "exposure", F.coalesce("component", "node").alias("component"))
-    )
+    found = materialize(findings.select("check_no", "entity_id", "exposure", "lot_id", "doc_id"))
+    anchors = found.dropna(subset=["lot_id", "doc_id"]).groupBy("doc_id").agg(F.min("lot_id").alias("anchor_id"))
+    anchored = attach(found, anchors, "doc_id")
+    edges = anchored.where(F.col("lot_id") != F.col("anchor_id")).select("lot_id", "anchor_id").distinct()
+    components = connected_components(materialize(edges.toDF("left", "right")))
+
+    # A case is known by one of its lots or, if it has none, by its one document.
+    lot = F.coalesce("component", "node")
+    case = {"case_lot": lot, "case_doc": F.when(lot.isNull(), F.col("doc_id"))}
+    on_nodes = anchored.withColumn("node", F.coalesce("lot_id", "anchor_id"))
+    placed = materialize(attach(on_nodes, components, "node").withColumns(case))
     cases = (
-        placed.dropna(subset="component")
-        .groupBy("component")
+        placed.dropna(how="all", subset=list(case))
+        .groupBy(*case)
         .agg(
             F.min(F.struct("check_no", "entity_id")).alias("first"),
             F.count("*").alias("size"),
             F.sum("exposure").alias("total"),
         )
     )
-    return attach(placed, cases, "component").select(
+    return attach(placed, cases, list(case)).select(
         "check_no",
         "entity_id",
         F.coalesce("first.check_no", "check_no").alias("case_check_no"),

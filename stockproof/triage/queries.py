@@ -26,6 +26,11 @@ def faulty_lot_dossiers(spark: SparkSession, source: str, cfg: AuditConfig = DEF
     return overview.faulty_lot_dossiers(read_ledger(spark, source), cfg)
 
 
+def faulty_lot_evidence(spark: SparkSession, source: str, cfg: AuditConfig = DEFAULTS) -> DataFrame:
+    """The drift, mispriced movements and corrections of each faulty lot, one row apiece."""
+    return overview.faulty_lot_evidence(read_ledger(spark, source), cfg)
+
+
 def repair_cases(spark: SparkSession, source: str, cfg: AuditConfig = DEFAULTS) -> DataFrame:
     """Findings bundled into cases that one person can repair as a whole."""
     return overview.repair_cases(full_history_audit(read_ledger(spark, source), cfg))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stockproof.operators import membership
 from stockproof.operators.changes import apply_changes
 from stockproof.operators.integrity import audit_parent_child, childless, orphans
-from stockproof.operators.joins import attach, narrowed, restricted, with_labels
+from stockproof.operators.joins import attach, attach_evidence, narrowed, restricted, with_labels
 from stockproof.operators.ordered import Running, by_date_and_id, lower_median, numbered, ordered_lists, position, running
 from stockproof.workspace import materialize
 from tests.support import rows, values
@@ -112,6 +112,12 @@ def test_narrowing_thins_a_large_table_and_loses_no_wanted_row(cluster_like):
     assert rows(with_labels(wanted, table)) == [(-7, -14), (3, 6), (3, 6), (99_999, None), (None, None)]
 
 
+def test_salting_keeps_every_pair_of_finding_and_evidence(cluster_like):
+    findings = cluster_like.range(900).withColumn("key", F.nullif(F.least(F.col("id"), F.lit(3)), F.lit(0)))
+    evidence = cluster_like.createDataFrame([(3, "a"), (3, "a"), (3, "b"), (2, "c"), (None, "d")], "key long, note string")
+    assert rows(attach_evidence(findings, evidence, ["key"], "id")) == rows(findings.join(evidence, "key", "left"))
+
+
 def test_the_greatest_change_decides(spark):
     table = spark.createDataFrame([(1, "kept"), (2, "old"), (3, "old")], "id long, text string")
     log = [(5, "update", 2, None), (4, "delete", 2, "old"), (6, "delete", 3, "old"), (7, "delete", 8, ""), (8, "update", 9, "new")]

@@ -33,6 +33,12 @@ def test_every_schema_problem_is_named_before_anything_is_written(spark, edge, t
     assert not list(tmp_path.iterdir())
 
 
+def test_columns_can_be_mapped_from_the_sources_names(spark, edge):
+    theirs = edge.products.toDF("id", "code")
+    ledger = scan_ledger(spark, {"products": theirs}, {"products": {"product_id": "id", "product_code": "code"}})
+    assert rows(ledger.products) == rows(edge.products)
+
+
 def test_a_missing_file_is_a_missing_table(spark, tmp_path):
     with pytest.raises(SchemaError, match="table lots is missing"):
         read_ledger(spark, str(tmp_path)).table("lots")
