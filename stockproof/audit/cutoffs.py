@@ -4,7 +4,7 @@ Lines can be back-dated, but ids rise with the time of entry. The value check th
 first line of the last working day before the window, and covers whatever was entered since.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,21 +13,31 @@ from stockproof.config import AuditConfig
 from stockproof.functions import rules
 from stockproof.functions.dates import calendar
 from stockproof.functions.numeric import or_zero
-from stockproof.operators.joins import union_all
+from stockproof.operators.joins import is_large, union_all
 from stockproof.sources.ledger import Ledger
 
+# The last working day nearly always lies this close before the window.
+USUAL_BREAK = timedelta(days=31)
+
 
 def previous_activity_date(line_index: DataFrame, since: date) -> DataFrame:
     """One row: the last ``previous_date`` before ``since`` that has lines, or null."""
-    return line_index.where(F.col("line_date") < since).agg(F.max("line_date").alias("previous_date"))
+    return _last_entries(line_index, since).agg(F.max("line_date").alias("previous_date"))
 
 
 def line_id_cutoff(line_index: DataFrame, since: date) -> DataFrame:
     """One row: ``cutoff_line_id``, the least id on the previous activity date, or 0 if there is none."""
-    first_entry = line_index.where(F.col("line_date") < since).orderBy(F.desc("line_date"), "line_id").limit(1)
+    first_entry = _last_entries(line_index, since).orderBy(F.desc("line_date"), "line_id").limit(1)
     return first_entry.agg(or_zero(F.min("line_id")).alias("cutoff_line_id"))
 
 
+def _last_entries(line_index: DataFrame, since: date) -> DataFrame:
+    """Entries before ``since`` that include the latest. The older part of a large index is read only if needed."""
+    earlier = line_index.where(F.col("line_date") < since)
+    lately = earlier.where(F.col("line_date") >= since - USUAL_BREAK)
+    return lately if is_large(line_index) and not lately.isEmpty() else earlier
+
+
 def movement_id_cutoff(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
     """One row: the cutoff line's first stock movement or 0, and whether one was ``found``."""
     of_cutoff_line = F.col("owner_id") == line_id_cutoff(ledger.line_index, cfg.since).scalar()

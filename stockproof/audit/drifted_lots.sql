@@ -1,5 +1,5 @@
 SELECT *
 FROM lots
 WHERE round(qty, 3) = round(received_qty, 3)
-  AND round(received_qty, 3) = round(on_hand_qty, 3)
-  AND round(current_value, 2) - round(initial_value, 2) <> 0
+  AND round(qty, 3) = round(on_hand_qty, 3)
+  AND round(initial_value, 2) <> round(current_value, 2)

@@ -8,6 +8,9 @@ from stockproof.functions import rules
 from stockproof.operators.integrity import child_totals, childless, orphans
 from stockproof.operators.joins import attach
 
+# The number of the check that reports each kind.
+VALUE_DRIFT, WRONG_PRICE, NO_MOVEMENT, UNBALANCED, NO_OWNER = CHECK_NUMBERS = (1, 2, 3, 4, 5)
+
 
 def priced_movements(movements: DataFrame, lots: DataFrame, cfg: AuditConfig) -> DataFrame:
     """Stock movements whose lot exists, with its ``lot_price`` and its other columns.

@@ -4,14 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockproof.audit import faults
+from stockproof.audit.faults import NO_MOVEMENT, NO_OWNER, UNBALANCED, VALUE_DRIFT, WRONG_PRICE
 from stockproof.config import AuditConfig
 from stockproof.functions import rules
 from stockproof.functions.numeric import or_zero, round_to
 from stockproof.operators.joins import union_all, with_labels
 from stockproof.sources.ledger import Ledger
 
-VALUE_DRIFT, WRONG_PRICE, NO_MOVEMENT, UNBALANCED, NO_OWNER = CHECK_NUMBERS = range(1, 6)
-
 COLUMNS = ("check_no", "entity_id", "finding_date", "product_id", "lot_id", "doc_id", "exposure")
 
 

@@ -7,7 +7,8 @@ WITH broken(reference, child_id, parent_table, missing_id) AS (
     UNION ALL
     SELECT 'lots.warehouse_id', lot_id, 'warehouses', warehouse_id FROM lots ANTI JOIN warehouses USING (warehouse_id)
     UNION ALL
-    SELECT 'movements.product_id', movement_id, 'products', product_id FROM movements ANTI JOIN products USING (product_id)
+    SELECT 'movements.product_id', movement_id, 'products', product_id
+    FROM movements ANTI JOIN products USING (product_id)
     UNION ALL
     SELECT 'movements.lot_id', movement_id, 'lots', lot_id FROM movements ANTI JOIN lots USING (lot_id)
     UNION ALL

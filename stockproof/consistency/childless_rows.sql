@@ -1,5 +1,6 @@
 WITH stock AS (${stock_movements})
-SELECT 'document_without_lines' AS kind, doc_id AS row_id, doc_code AS code FROM stock_docs ANTI JOIN doc_lines USING (doc_id)
+SELECT 'document_without_lines' AS kind, doc_id AS row_id, doc_code AS code
+FROM stock_docs ANTI JOIN doc_lines USING (doc_id)
 UNION ALL
 SELECT 'lot_without_movements', lot_id, lot_code FROM lots ANTI JOIN stock USING (lot_id)
 UNION ALL
@@ -11,6 +12,7 @@ FROM reservation_owners ANTI JOIN (FROM movements WHERE movement_type = 26) USIN
 WHERE owner_id IS NOT NULL
 UNION ALL
 SELECT 'unused_product', product_id, product_code
-FROM products ANTI JOIN lots USING (product_id) ANTI JOIN doc_lines USING (product_id) ANTI JOIN movements USING (product_id)
+FROM products ANTI JOIN lots USING (product_id) ANTI JOIN doc_lines USING (product_id)
+    ANTI JOIN movements USING (product_id)
 UNION ALL
 SELECT 'unused_warehouse', warehouse_id, warehouse_code FROM warehouses ANTI JOIN lots USING (warehouse_id)

@@ -10,6 +10,7 @@ WITH stock AS (${stock_movements}), pairs(rule, row_id, own_value, parent_value)
     UNION ALL
     SELECT 'line_doc_date', line_id, line_date::VARCHAR, doc_date::VARCHAR FROM doc_lines JOIN stock_docs USING (doc_id)
     UNION ALL
-    SELECT 'line_product_code', line_id, l.product_code, p.product_code FROM doc_lines l JOIN products p USING (product_id)
+    SELECT 'line_product_code', line_id, l.product_code, p.product_code
+    FROM doc_lines l JOIN products p USING (product_id)
 )
 SELECT * FROM pairs WHERE own_value <> parent_value

@@ -1,5 +1,6 @@
 WITH used AS (
-    SELECT string_split(trim(doc_code, ' '), '/')[-1]::BIGINT AS number, min(doc_id) AS first_doc, max(doc_id) AS last_doc
+    SELECT string_split(trim(doc_code, ' '), '/')[-1]::BIGINT AS number, min(doc_id) AS first_doc,
+           max(doc_id) AS last_doc
     FROM stock_docs
     WHERE regexp_matches(doc_code, '/[0-9]{1,18} *$')
     GROUP BY number

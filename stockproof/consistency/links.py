@@ -93,7 +93,8 @@ def copied_field_conflicts(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
     owners = ledger.doc_lines.select(
         F.col("line_id").alias("owner_id"), F.col("product_id").alias("line_product_id"), "line_date"
     )
-    movements = ledger.movements.where(rules.is_stock(cfg)).join(lots, "lot_id", "left").join(owners, "owner_id", "left")
+    stock = ledger.movements.where(rules.is_stock(cfg))
+    movements = stock.join(lots, "lot_id", "left").join(owners, "owner_id", "left")
     products = ledger.products.withColumnRenamed("product_code", "listed_code")
     lines = ledger.doc_lines.join(ledger.stock_docs, "doc_id", "left").join(products, "product_id", "left")
     return _conflicts(
@@ -119,7 +120,8 @@ def _conflicts(rows: DataFrame, row_id: str, **pairs: tuple[str, str]) -> DataFr
         )
         return F.when(F.col(own) != F.col(parent), described)
 
-    return rows.select(F.inline(F.array(*(conflict(rule, *pair) for rule, pair in pairs.items())))).dropna(subset="rule")
+    conflicts = F.array(*(conflict(rule, *pair) for rule, pair in pairs.items()))
+    return rows.select(F.inline(conflicts)).dropna(subset="rule")
 
 
 def line_index_drift(ledger: Ledger) -> DataFrame:
@@ -148,7 +150,12 @@ def line_index_drift(ledger: Ledger) -> DataFrame:
     return (
         lines.join(indexed, "line_id", "full")
         .select(
-            "line_id", problem.alias("problem"), or_zero("entries").alias("entries"), day, "first_indexed", "last_indexed"
+            "line_id",
+            problem.alias("problem"),
+            or_zero("entries").alias("entries"),
+            "line_date",
+            "first_indexed",
+            "last_indexed",
         )
         .dropna(subset="problem")
     )

@@ -8,8 +8,10 @@ WITH parents AS (
     GROUP BY l_orderkey
 )
 SELECT order_key,
-       CASE WHEN c.size IS NULL THEN 'no_children' WHEN p.order_key IS NULL THEN 'no_parent' ELSE 'total_differs' END AS rule,
-       coalesce(c.size, 0) AS child_count, p.total AS parent_total, c.total AS child_total, c.total - p.total AS difference
+       CASE WHEN c.size IS NULL THEN 'no_children' WHEN p.order_key IS NULL THEN 'no_parent'
+           ELSE 'total_differs' END AS rule,
+       coalesce(c.size, 0) AS child_count, p.total AS parent_total, c.total AS child_total,
+       c.total - p.total AS difference
 FROM parents p
 FULL JOIN children c USING (order_key)
 WHERE c.size IS NULL OR p.order_key IS NULL OR c.total <> p.total

@@ -8,7 +8,7 @@ from stockproof.config import AuditConfig
 from stockproof.functions import rules
 from stockproof.functions.numeric import TOTAL, difference, or_zero, rounded_equal, rounded_gap
 from stockproof.functions.text import first_that_applies
-from stockproof.operators.joins import attach, narrowed, restricted, with_labels
+from stockproof.operators.joins import attach, restricted, with_labels
 from stockproof.operators.ordered import Running, by_id, position, running
 from stockproof.sources.ledger import Ledger
 from stockproof.workspace import materialize

@@ -16,6 +16,10 @@ from pyspark.sql.types import DecimalType
 FIGURE = DecimalType(18, 6)
 TOTAL = DecimalType(38, 6)
 
+# The widest types for which a quantity times a price, taken from an amount, keeps all twelve decimals.
+WIDE_PRICE = DecimalType(19, 6)
+PRODUCT = DecimalType(37, 12)
+
 
 def as_column(value: Column | str) -> Column:
     """Accept a column or its name."""
@@ -32,6 +36,11 @@ def total(value: Column | str) -> Column:
     return or_zero(F.sum(value)).cast(TOTAL)
 
 
+def sum_where(condition: Column, value: Column | str) -> Column:
+    """Aggregate: the sum over the rows that meet ``condition``, which is 0 when none does."""
+    return or_zero(F.sum(F.when(condition, as_column(value))))
+
+
 def round_to(value: Column | str, scale: int) -> Column:
     """Round to ``scale`` decimals, in the widest decimal type of that scale."""
     return F.round(value, scale).cast(DecimalType(38, scale))

@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from stockproof.config import AuditConfig
-from stockproof.functions.numeric import not_all_near_zero, outside_band, round_to, rounded_equal
+from stockproof.functions.numeric import PRODUCT, as_column, not_all_near_zero, outside_band, round_to, rounded_equal
 
 
 def flag_clear(flags: str, mask: int) -> Column:
@@ -44,12 +44,12 @@ def has_telling_qty(cfg: AuditConfig) -> Column:
     return outside_band("qty", cfg.qty_band)
 
 
-def price_error(price: str = "lot_price") -> Column:
+def price_error(price: Column | str = "lot_price") -> Column:
     """Movement: by how much its amount exceeds its quantity valued at ``price``."""
-    return F.col("amount") - F.col("qty") * F.col(price)
+    return F.col("amount") - (F.col("qty") * as_column(price)).cast(PRODUCT)
 
 
-def price_is_off(tolerance: Column | Decimal, price: str = "lot_price") -> Column:
+def price_is_off(tolerance: Column | Decimal, price: Column | str = "lot_price") -> Column:
     """Movement: its unit price is more than ``tolerance`` from ``price``. Exact, as nothing is divided."""
     return F.abs(price_error(price)) > F.abs("qty") * tolerance
 

@@ -60,8 +60,8 @@ def _document_profiles(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
     on_any_line = {
         "value_off_price": _compared("net_value", F.col("qty") * F.col("unit_price")) != "same",
         "qty_off_movements": _compared("qty", "moved_qty") != "same",
-        "moved_on_other_day": (F.col("first_moved") != F.col("line_date")) | (F.col("last_moved") != F.col("line_date")),
-        "moved_other_product": _has_other_product(),
+        "moved_on_other_day": _strays_from("line_date", "first_moved", "last_moved"),
+        "moved_other_product": _strays_from("product_id", "least_product", "greatest_product"),
         "moves_stock": F.col("movement_count").isNotNull(),
         "negative_price": F.col("unit_price") < 0,
         "blank_fields": F.greatest(*map(F.isnull, ledger.doc_lines.columns)),
@@ -85,9 +85,7 @@ def _document_profiles(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
             **{name: F.col(name) for name in on_any_line},
             "lines": _magnitude(or_zero("line_count")),
             "gross_value": _magnitude(or_zero("gross_value")),
-            "lines_on_other_day": (
-                (F.col("first_line_date") != F.col("doc_date")) | (F.col("last_line_date") != F.col("doc_date"))
-            ).eqNullSafe(True),
+            "lines_on_other_day": _strays_from("doc_date", "first_line_date", "last_line_date").eqNullSafe(True),
             "weekday": F.dayname("doc_date"),
             "subtype": F.col("doc_subtype"),
         },
@@ -112,7 +110,7 @@ def _lot_profiles(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
             "value_to_movements": _compared("current_value", "moved_amount"),
             "stock_within_size": F.col("on_hand_qty").between(0, F.col("qty") + ABSOLUTE_SLACK),
             "days_to_first_movement": _magnitude(F.datediff("first_moved", "lot_date")),
-            "moved_other_product": _has_other_product(),
+            "moved_other_product": _strays_from("product_id", "least_product", "greatest_product"),
             "price_decades_from_product": F.round(log_price - F.col("usual_log_price")),
             "weekday": F.dayname("lot_date"),
         },
@@ -135,8 +133,9 @@ def _movement_summaries(priced: DataFrame, link: str, key: str, cfg: AuditConfig
     )
 
 
-def _has_other_product() -> Column:
-    return (F.col("least_product") != F.col("product_id")) | (F.col("greatest_product") != F.col("product_id"))
+def _strays_from(own: str, least: str, greatest: str) -> Column:
+    """Some child's value differs from the parent's ``own``, judging by the children's least and greatest."""
+    return (F.col(least) != F.col(own)) | (F.col(greatest) != F.col(own))
 
 
 def _profile(

@@ -59,7 +59,8 @@ def narrowed(table: DataFrame, key: str, wanted: DataFrame, run_bits: int = 0) -
     """Thin out a large table while it is scanned, ahead of a join with the ids in ``wanted``'s first column.
 
     Every row whose ``key`` is wanted stays, along with some that are not, so the join still has to follow.
-    It then shuffles what is left instead of the whole table. A table that is not large is returned as it is.
+    It then shuffles what is left instead of the whole table. Since ids rise with time, the least wanted id
+    also lets the scan skip older files unread. A table that is not large is returned as it is.
 
     Args:
         run_bits: Keep or drop runs of ``2 ** run_bits`` consecutive ids together. This lets billions of
@@ -71,8 +72,10 @@ def narrowed(table: DataFrame, key: str, wanted: DataFrame, run_bits: int = 0) -
     def slot(name: str) -> Column:
         return F.pmod(F.xxhash64(F.shiftright(F.col(name).cast("long"), run_bits)), F.lit(SLOT_COUNT))
 
-    slots = wanted.select(slot(wanted.columns[0]).alias("_slot")).distinct()
-    return table.join(F.broadcast(slots), slot(key) == F.col("_slot"), "left_semi")
+    wanted_key = wanted.columns[0]
+    slots = wanted.select(slot(wanted_key).alias("_slot")).distinct()
+    new_enough = table.where(F.col(key) >= wanted.agg(F.min(wanted_key)).scalar())
+    return new_enough.join(F.broadcast(slots), slot(key) == F.col("_slot"), "left_semi")
 
 
 def restricted(table: DataFrame, key: str, wanted: DataFrame) -> DataFrame:

@@ -17,7 +17,9 @@ from stockproof.sources.ledger import read_edit_logs, read_ledger, read_table
 from stockproof.sources.store import Store
 
 
-def nightly_audit(spark: SparkSession, source: str, cfg: AuditConfig = DEFAULTS, output: str | None = None) -> DataFrame:
+def nightly_audit(
+    spark: SparkSession, source: str, cfg: AuditConfig = DEFAULTS, output: str | None = None
+) -> DataFrame:
     """Run the five checks, store the night's findings and write its report."""
     return run_nightly(read_ledger(spark, source), AuditArchive(spark, output), cfg)
 
@@ -43,7 +45,7 @@ def findings_register_upsert(
     """Register the ledger's findings, then those after its logged edits, to see what is new or resolved."""
     ledger, store = read_ledger(spark, source), Store(spark, output)
     register_run(store, full_history_audit(ledger, cfg), cfg.as_of)
-    edited = ledger.after(*read_edit_logs(spark, source))
+    edited = ledger.after(read_edit_logs(spark, source))
     return register_run(store, full_history_audit(edited, cfg), cfg.as_of + timedelta(days=days_later))
 
 

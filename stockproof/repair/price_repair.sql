@@ -3,7 +3,8 @@ WITH repaired AS (
     FROM (${mispriced_movements}) ANTI JOIN (${correction_movements}) USING (lot_id)
     WHERE qty < 0
 ), after_repair AS (
-    SELECT *, coalesce(new_amount, amount) AS final_amount FROM (${stock_movements}) LEFT JOIN repaired USING (movement_id)
+    SELECT *, coalesce(new_amount, amount) AS final_amount
+    FROM (${stock_movements}) LEFT JOIN repaired USING (movement_id)
 ), journal(table_name, row_id, old_value, new_value) AS (
     SELECT 'movements', movement_id, amount::DECIMAL(38, 6), final_amount FROM after_repair
     UNION ALL

@@ -15,7 +15,8 @@ WITH strays AS (
         WHERE movement_count = 0
     )
 )
-SELECT owner_id, movement_count, count(line_id) AS candidates, min(line_id) FILTER (bare.place = strays.place) AS line_id
+SELECT owner_id, movement_count, count(line_id) AS candidates,
+       min(line_id) FILTER (bare.place = strays.place) AS line_id
 FROM strays
 LEFT JOIN bare USING (product, day, size, worth)
 GROUP BY owner_id, movement_count

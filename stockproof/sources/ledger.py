@@ -1,6 +1,7 @@
 """The eight tables of a warehouse ledger."""
 
 from collections.abc import Callable, Mapping
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,13 @@ from stockproof.sources.schemas import LEDGER_SCHEMAS, SCHEMAS, SchemaError, con
 _ABSENCE_CONDITIONS = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA", "TABLE_OR_VIEW_NOT_FOUND")
 
 
+class EditLogs(NamedTuple):
+    """The logs of edits to lines and to movements, whose ``change_id`` values form one sequence."""
+
+    lines: DataFrame
+    movements: DataFrame
+
+
 def _table(name: str, description: str) -> property:
     return property(lambda ledger: ledger.table(name), doc=description)
 
@@ -71,11 +79,11 @@ class Ledger:
         """For sources without a date index: let the lines' own ids and dates serve as one."""
         return self.replace(line_index=self.doc_lines)
 
-    def after(self, line_changes: DataFrame, movement_changes: DataFrame) -> "Ledger":
+    def after(self, logs: EditLogs) -> "Ledger":
         """The ledger once both edit logs are applied. The index is not logged, so it is derived anew."""
         return self.replace(
-            doc_lines=apply_changes(self.doc_lines, line_changes, "line_id"),
-            movements=apply_changes(self.movements, movement_changes, "movement_id"),
+            doc_lines=apply_changes(self.doc_lines, logs.lines, "line_id"),
+            movements=apply_changes(self.movements, logs.movements, "movement_id"),
         ).with_derived_index()
 
 
@@ -106,9 +114,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_ledger(spark, folder).table(name)
 
 
-def read_edit_logs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The logs of edits to lines and to movements in such a folder."""
-    return read_table(spark, folder, "line_changes"), read_table(spark, folder, "movement_changes")
+def read_edit_logs(spark: SparkSession, folder: str) -> EditLogs:
+    """The two edit logs in such a folder."""
+    return EditLogs(read_table(spark, folder, "line_changes"), read_table(spark, folder, "movement_changes"))
 
 
 def read_ledger_catalog(spark: SparkSession, database: str) -> Ledger:

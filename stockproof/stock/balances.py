@@ -143,7 +143,7 @@ def uncovered_reservations(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
     reservations = ledger.movements.where(rules.is_reservation(cfg) & (F.col("qty") > 0))
     live = attach(reservations, ledger.reservation_owners.dropna().distinct(), "owner_id", "left_semi")
     lots = ledger.lots.dropna(subset="on_hand_qty").select("lot_id", F.greatest("on_hand_qty", F.lit(0)).alias("stock"))
-    queue = materialize(live.join(lots, "lot_id").select("movement_id", "lot_id", "owner_id", "movement_date", "qty", "stock"))
+    queue = materialize(live.select("movement_id", "lot_id", "owner_id", "movement_date", "qty").join(lots, "lot_id"))
     claimed = running(
         queue, ["lot_id"], by_date_and_id("movement_date", "movement_id"), claimed=Running(F.sum, F.col("qty"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stockproof.audit.faults import mispriced_movements
 from stockproof.config import AuditConfig
 from stockproof.functions import rules
-from stockproof.functions.numeric import TOTAL, exact_ratio
+from stockproof.functions.numeric import TOTAL, WIDE_PRICE, exact_ratio
 from stockproof.functions.text import first_that_applies
 from stockproof.operators.joins import attach, restricted, union_all, with_labels
 from stockproof.operators.ordered import Running, by_date_and_id, lower_median, position, running
@@ -83,7 +83,7 @@ def judged_mismatches(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
     verdict = first_that_applies(
         {
             "uncorrected": ~F.greatest("corrected_before", "corrected_after", F.lit(False)),
-            "explained": ~rules.price_is_off(cfg.price_tolerance, "price_in_force"),
+            "explained": ~rules.price_is_off(cfg.price_tolerance, F.col("price_in_force").try_cast(WIDE_PRICE)),
         },
         otherwise="unexplained",
     )

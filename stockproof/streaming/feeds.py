@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from stockproof.operators.joins import estimated_bytes
+from stockproof.sources.files import literal
 from stockproof.sources.ledger import read_table, table_path
 from stockproof.sources.schemas import SCHEMAS
 from stockproof.sources.store import Store
@@ -21,13 +22,13 @@ def watch(spark: SparkSession, folder: str, name: str, files_per_batch: int = MA
 def replay(spark: SparkSession, source: str, name: str, store: Store, batches: int = 3) -> DataFrame:
     """A stored table of a source folder as a stream of about ``batches`` batches, or more if it is very large.
 
-    A table with enough files is streamed where it lies. One with fewer is first cut into more, in the job's
-    own store, where a restarted job finds the same files again.
+    A table with enough files is streamed where it lies. One with fewer is first dealt out over more, in the
+    job's own store, where a restarted job finds the same files again.
     """
     table, folder = read_table(spark, source, name), table_path(source, name)
     if len(table.inputFiles()) < max(batches, 2):
         feed = f"feeds/{name}"
         pieces = max(batches, math.ceil(estimated_bytes(table) / PIECE_BYTES))
         table = store.read(feed) if feed in store.names else store.publish(feed, table.repartition(pieces))
-        folder = store.folders(feed)[0]
+        folder = literal(store.folders(feed)[0])
     return watch(spark, folder, name, min(math.ceil(len(table.inputFiles()) / batches), MAX_FILES_PER_BATCH))

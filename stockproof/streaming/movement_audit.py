@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockproof.audit.history import NO_OWNER, WRONG_PRICE
+from stockproof.audit.faults import NO_OWNER, WRONG_PRICE
 from stockproof.config import AuditConfig
 from stockproof.functions import rules
 from stockproof.functions.numeric import ratio

@@ -12,7 +12,7 @@ from stockproof.sources.keyed import KeyedTable, versioned
 from stockproof.sources.store import Store
 from stockproof.streaming.job import StreamJob, cached
 
-SESSION_COLUMNS = ["doc_id", "session_start", "session_end", "change_count", "line_count", "delete_count", "reinserted"]
+SESSION_FIGURES = ("session_end", "change_count", "line_count", "delete_count", "reinserted")
 
 
 class EditSessions(StreamJob):
@@ -38,24 +38,37 @@ class EditSessions(StreamJob):
         if not self._sessions.exists:
             self._sessions.merge(versioned(edit_sessions(arrived, self._pause), batch_id))
             return
+        with cached(self._within_reach(arrived)) as outdated, cached(self._to_regroup(arrived, outdated)) as edits:
+            sessions = edit_sessions(edits, self._pause).join(outdated.drop("session_end"), self._sessions.keys, "full")
+            self._sessions.merge(versioned(sessions, batch_id, deleted=F.col("change_count").isNull()))
 
+    def result(self) -> DataFrame:
+        return self._sessions.read().select("doc_id", "session_start", *SESSION_FIGURES)
+
+    def _within_reach(self, arrived: DataFrame) -> DataFrame:
+        """The stored sessions that the new changes of their document may extend or join."""
         pause = in_micros(self._pause)
         start, end = F.unix_micros("session_start"), F.unix_micros("session_end")
-        span = [F.min("moment").alias("first"), F.max("moment").alias("last")]
-        in_reach = attach(self._sessions.lookup(arrived), arrived.groupBy("doc_id").agg(*span), "doc_id").where(
-            (end >= F.col("first") - pause) & (start <= F.col("last") + pause)
+        return (
+            attach(self._sessions.lookup(arrived), _spans(arrived), "doc_id")
+            .where((end >= F.col("first") - pause) & (start <= F.col("last") + pause))
+            .select("doc_id", "session_start", "session_end")
         )
-        with cached(in_reach.select(*self._sessions.keys, "session_end")) as outdated:
-            their_ends = outdated.select("doc_id", F.explode(F.array(start, end)).alias("moment"))
-            stretches = union_all([arrived, their_ends]).groupBy("doc_id").agg(*span)
-            edits = attach(self._edits.lookup(arrived), stretches, "doc_id")
-            with cached(edits.where(F.col("moment").between(F.col("first"), F.col("last")))) as affected:
-                rebuilt = edit_sessions(affected, self._pause)
-                merged = rebuilt.join(outdated.drop("session_end"), self._sessions.keys, "full")
-                self._sessions.merge(versioned(merged, batch_id, deleted=F.col("change_count").isNull()))
 
-    def result(self) -> DataFrame:
-        return self._sessions.read().select(*SESSION_COLUMNS)
+    def _to_regroup(self, arrived: DataFrame, outdated: DataFrame) -> DataFrame:
+        """The new changes together with those of the outdated sessions, each once."""
+        ends = F.explode(F.array(F.unix_micros("session_start"), F.unix_micros("session_end")))
+        spans = _spans(union_all([arrived, outdated.select("doc_id", ends.alias("moment"))]))
+        return (
+            attach(self._edits.versions_of(arrived), spans, "doc_id")
+            .where(F.col("moment").between(F.col("first"), F.col("last")))
+            .select("doc_id", "change_id", "line_id", "op", "moment")
+            .distinct()
+        )
+
+
+def _spans(edits: DataFrame) -> DataFrame:
+    return edits.groupBy("doc_id").agg(F.min("moment").alias("first"), F.max("moment").alias("last"))
 
 
 def edit_sessions(edits: DataFrame, pause: timedelta) -> DataFrame:

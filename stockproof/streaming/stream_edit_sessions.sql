@@ -1,5 +1,6 @@
 WITH paused AS (
-    SELECT *, changed_at > lag(changed_at) OVER (PARTITION BY doc_id ORDER BY changed_at) + INTERVAL 30 MINUTES AS breaks
+    SELECT *, changed_at > lag(changed_at) OVER (PARTITION BY doc_id ORDER BY changed_at) + INTERVAL 30 MINUTES
+        AS breaks
     FROM (SELECT DISTINCT * FROM line_changes WHERE doc_id IS NOT NULL)
 ), grouped AS (
     SELECT *, count(*) FILTER (breaks) OVER (PARTITION BY doc_id ORDER BY changed_at) AS session FROM paused

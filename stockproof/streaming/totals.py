@@ -139,7 +139,8 @@ class LineReconciliation(StreamJob):
 
     def _judged(self, totals: DataFrame) -> DataFrame:
         scale = self._cfg.money_scale
-        is_off = (F.col("tested_lines") > 0) & (F.col("amounts") > 0) & ~rounded_equal("moved_amount", "net_value", scale)
+        is_tested = (F.col("tested_lines") > 0) & (F.col("amounts") > 0)
+        is_off = is_tested & ~rounded_equal("moved_amount", "net_value", scale)
         return totals.select(
             "line_id",
             F.col("net_value").cast(FIGURE),

@@ -12,7 +12,8 @@ WITH versions AS (
         UNION ALL
         SELECT 'line', line_id, -1e30::HUGEINT, NULL, NULL, NULL, line_id, NULL, net_value FROM doc_lines
         UNION ALL
-        SELECT 'movement', movement_id, -1e30::HUGEINT, NULL, NULL, NULL, owner_id, amount, NULL FROM (${stock_movements})
+        SELECT 'movement', movement_id, -1e30::HUGEINT, NULL, NULL, NULL, owner_id, amount, NULL
+        FROM (${stock_movements})
     )
     WINDOW w AS (PARTITION BY source, row_id ORDER BY tick)
 ), touches AS (

@@ -6,7 +6,8 @@ WITH later_lines AS (${edited_lines}), later_movements AS (${movement_changes_me
     SELECT pattern, coalesce(b.gap, 0) = 0 AS was_sound, coalesce(a.gap, 0) = 0 AS is_sound
     FROM patterns
     LEFT JOIN (${line_gaps}) b USING (line_id)
-    LEFT JOIN (WITH doc_lines AS (FROM later_lines), movements AS (FROM later_movements) FROM (${line_gaps})) a USING (line_id)
+    LEFT JOIN (WITH doc_lines AS (FROM later_lines), movements AS (FROM later_movements) FROM (${line_gaps})) a
+        USING (line_id)
 )
 SELECT pattern, count(*) AS line_count, count(*) FILTER (was_sound) AS sound_before,
        count(*) FILTER (was_sound AND NOT is_sound) AS newly_broken,

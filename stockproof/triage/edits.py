@@ -1,92 +1,44 @@
 """Which edits break lines, worked out by replaying the logs over the ledger.
 
-A line's gap is the amount of its stock movements less its own value. Here nothing is exempt, and absent rows
-and nulls count as 0, so a deleted line whose movements stay behind has a gap too.
+A line's gap is the ``moved`` amount of its stock movements less its own ``booked`` value. Here nothing is
+exempt, and absent rows and nulls count as 0, so a deleted line whose movements stay behind has a gap too.
 """
 
-from typing import NamedTuple
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockproof.config import AuditConfig
 from stockproof.functions import rules
-from stockproof.functions.numeric import or_zero, ratio, rounded_equal, rounded_gap, total
+from stockproof.functions.numeric import ratio, rounded_equal, rounded_gap, total
 from stockproof.operators.changes import is_delete
 from stockproof.operators.joins import restricted, union_all
 from stockproof.operators.ordered import Running, by_id, ordered_lists, running
-from stockproof.sources.ledger import Ledger
+from stockproof.sources.ledger import EditLogs, Ledger
 from stockproof.workspace import materialize
 
 SIDES = ("moved", "booked")
+LOGGED = ("change_id", "op", "changed_at")
 
-# Where the ledger's own rows stand in the sequence of changes: ahead of all, and of any source on a tie.
-_OPENING = {"change_id": -(2**63), "op": None}
-
-
-class _Side(NamedTuple):
-    """A table with its log, and what each of its rows contributes to a line's balance."""
-
-    source: str
-    table: DataFrame
-    log: DataFrame
-    key: str
-    line_id: Column
-    moved: Column
-    booked: Column
-
-    def shares(self, rows: DataFrame, alive: Column | bool, *columns: str) -> DataFrame:
-        moved, booked = (F.when(F.lit(alive), value) for value in (self.moved, self.booked))
-        share = F.struct(self.line_id.alias("line_id"), moved.alias("moved"), booked.alias("booked"))
-        return rows.select(
-            F.lit(self.source).alias("source"), F.col(self.key).alias("row_id"), share.alias("share"), *columns
-        )
+# The ledger's own rows take this place in the sequence of changes. Their null op puts them first on a tie.
+BEFORE_ALL_CHANGES = -(2**63)
 
 
-def balance_steps(ledger: Ledger, line_changes: DataFrame, movement_changes: DataFrame, cfg: AuditConfig) -> DataFrame:
-    """By how much each distinct change shifted the ``moved`` and ``booked`` value of each line it touched.
-
-    A change takes back what its row contributed before, possibly to another line, and adds what it
-    contributes now. Each touched line also gets an opening step, with a null ``op``, for the ledger's rows.
-    """
-    nothing = F.lit(None).cast("decimal(18,6)")
-    owning_line = F.when(rules.is_stock(cfg), F.col("owner_id"))
-    sides = [
-        _Side("line", ledger.doc_lines, line_changes, "line_id", F.col("line_id"), nothing, F.col("net_value")),
-        _Side("movement", ledger.movements, movement_changes, "movement_id", owning_line, F.col("amount"), nothing),
-    ]
-    opening = {name: F.lit(value) for name, value in _OPENING.items()}
-    logged = [side.shares(side.log, ~is_delete(), "change_id", "op", "changed_at").distinct() for side in sides]
-    initial = [side.shares(restricted(side.table, side.key, side.log.select(side.key)), True) for side in sides]
-    versions = materialize(union_all([*logged, union_all(initial).withColumns(opening)]))
-
-    previous = Running(F.max, F.struct("change_id", "op", "share"), "before")
-    changes = running(versions, ["source", "row_id"], by_id("change_id", "op"), previous=previous).dropna(subset="op")
-    taken_back = F.struct("previous.share.line_id", *((-F.col(f"previous.share.{side}")).alias(side) for side in SIDES))
-    sums = [total(side).alias(side) for side in SIDES]
-    steps = materialize(
-        changes.select("source", "change_id", "op", "changed_at", F.inline(F.array("share", taken_back)))
-        .dropna(subset="line_id")
-        .groupBy("line_id", "change_id", "source", "op", "changed_at")
-        .agg(*sums)
-    )
-
-    in_ledger = union_all(side.shares(side.table, True).select("share.*") for side in sides)
-    openings = restricted(in_ledger, "line_id", steps).groupBy("line_id").agg(*sums).withColumns(opening)
-    return union_all([steps, materialize(openings.drop("op"))])
-
-
-def breaking_changes(ledger: Ledger, line_changes: DataFrame, movement_changes: DataFrame, cfg: AuditConfig) -> DataFrame:
+def breaking_changes(ledger: Ledger, logs: EditLogs, cfg: AuditConfig) -> DataFrame:
     """For each line left with a gap, the last change that took it from balanced to unbalanced.
 
     A nightly snapshot shows that a line is broken; only the logs show by what.
     """
+    steps = materialize(_steps(ledger, logs, cfg))
+    in_ledger = restricted(_shares(ledger.doc_lines, ledger.movements, cfg), "line_id", steps)
+    openings = materialize(in_ledger.groupBy("line_id").agg(*_side_totals()))
     balances = running(
-        balance_steps(ledger, line_changes, movement_changes, cfg),
+        union_all([steps, openings.withColumn("change_id", F.lit(BEFORE_ALL_CHANGES))]),
         ["line_id"],
         by_id("change_id", "source"),
-        **{f"{side}_after": Running(F.sum, F.col(side)) for side in SIDES},
+        moved_after=Running(F.sum, F.col("moved")),
+        booked_after=Running(F.sum, F.col("booked")),
     )
+
     gap = rounded_gap("moved_after", "booked_after", cfg.money_scale)
     was_balanced = rounded_equal(*(F.col(f"{side}_after") - F.col(side) for side in SIDES), cfg.money_scale)
     change = F.struct("change_id", "source", "op", "changed_at")
@@ -102,24 +54,30 @@ def breaking_changes(ledger: Ledger, line_changes: DataFrame, movement_changes:
     )
 
 
-def edit_sequence_fault_rates(
-    ledger: Ledger, line_changes: DataFrame, movement_changes: DataFrame, cfg: AuditConfig
-) -> DataFrame:
+def edit_sequence_fault_rates(ledger: Ledger, logs: EditLogs, cfg: AuditConfig) -> DataFrame:
     """For each ``pattern`` of edits to a line, such as ``delete>insert``, how many lines it broke and mended."""
-    opening = [total(F.when(F.col("op").isNull(), F.col(side))) for side in SIDES]
-    outcomes = (
-        balance_steps(ledger, line_changes, movement_changes, cfg)
-        .groupBy("line_id")
-        .agg(
-            rounded_equal(*opening, cfg.money_scale).alias("was_sound"),
-            rounded_equal(*map(total, SIDES), cfg.money_scale).alias("is_sound"),
-        )
+    edited_ids = logs.lines.select("line_id")
+    before = ledger.replace(
+        doc_lines=restricted(ledger.doc_lines, "line_id", edited_ids),
+        movements=restricted(ledger.movements, "owner_id", edited_ids),
+    )
+    shares = union_all(
+        _shares(state.doc_lines, state.movements, cfg).withColumn("is_edited", F.lit(is_edited))
+        for is_edited, state in ((False, before), (True, before.after(logs)))
     )
-    edits = line_changes.select("line_id", "change_id", "op").distinct()
+
+    def is_balanced(in_state: Column) -> Column:
+        return rounded_equal(*(total(F.when(in_state, F.col(side))) for side in SIDES), cfg.money_scale)
+
+    outcomes = shares.groupBy("line_id").agg(
+        is_balanced(~F.col("is_edited")).alias("was_sound"), is_balanced(F.col("is_edited")).alias("is_sound")
+    )
+    edits = logs.lines.select("line_id", "change_id", "op").distinct()
     was_sound, is_sound = F.col("was_sound"), F.col("is_sound")
     return (
         ordered_lists(edits, ["line_id"], "change_id", "op", "ops")
-        .join(outcomes, "line_id")
+        .join(outcomes, "line_id", "left")
+        .fillna(True, ["was_sound", "is_sound"])
         .groupBy(F.array_join("ops", ">").alias("pattern"))
         .agg(
             F.count("*").alias("line_count"),
@@ -129,3 +87,54 @@ def edit_sequence_fault_rates(
         )
         .withColumn("break_rate", ratio("newly_broken", "sound_before"))
     )
+
+
+def _shares(lines: DataFrame, movements: DataFrame, cfg: AuditConfig, *carried: str) -> DataFrame:
+    """What each row, known by ``source`` and ``row_id``, contributes to the balance of which ``line_id``."""
+    of_lines = lines.select(
+        F.lit("line").alias("source"),
+        F.col("line_id").alias("row_id"),
+        "line_id",
+        F.col("net_value").alias("booked"),
+        *carried,
+    )
+    of_movements = movements.select(
+        F.lit("movement").alias("source"),
+        F.col("movement_id").alias("row_id"),
+        F.when(rules.is_stock(cfg), F.col("owner_id")).alias("line_id"),
+        F.col("amount").alias("moved"),
+        *carried,
+    )
+    return union_all([of_lines, of_movements])
+
+
+def _steps(ledger: Ledger, logs: EditLogs, cfg: AuditConfig) -> DataFrame:
+    """By how much each distinct change shifted both sides of each line that it touched.
+
+    A change takes back what its row contributed before, possibly to another line, and adds its new share.
+    """
+    initial = _shares(
+        restricted(ledger.doc_lines, "line_id", logs.lines.select("line_id")),
+        restricted(ledger.movements, "movement_id", logs.movements.select("movement_id")),
+        cfg,
+    )
+    logged = _shares(logs.lines, logs.movements, cfg, *LOGGED).distinct()
+    versions = materialize(
+        union_all([logged, initial.withColumn("change_id", F.lit(BEFORE_ALL_CHANGES))])
+        .withColumn("share", F.when(~is_delete().eqNullSafe(True), F.struct("line_id", *SIDES)))
+        .select("source", "row_id", "share", *LOGGED)
+    )
+    previous = Running(F.max, F.struct("change_id", "op", "share"), "before")
+    taken_back = F.struct("previous.share.line_id", *((-F.col(f"previous.share.{side}")).alias(side) for side in SIDES))
+    return (
+        running(versions, ["source", "row_id"], by_id("change_id", "op"), previous=previous)
+        .dropna(subset="op")
+        .select("source", *LOGGED, F.inline(F.array("share", taken_back)))
+        .dropna(subset="line_id")
+        .groupBy("line_id", "source", *LOGGED)
+        .agg(*_side_totals())
+    )
+
+
+def _side_totals() -> list[Column]:
+    return [total(side).alias(side) for side in SIDES]

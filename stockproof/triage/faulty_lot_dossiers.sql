@@ -8,9 +8,11 @@ WITH faulty AS (
     GROUP BY lot_id
 )
 SELECT lot_id, value_drift, mispriced_ids, doc_ids,
-       ARRAY(SELECT movement_id FROM (${correction_movements}) c WHERE c.lot_id = f.lot_id ORDER BY 1) AS correction_ids,
+       ARRAY(SELECT movement_id FROM (${correction_movements}) c WHERE c.lot_id = f.lot_id ORDER BY 1)
+           AS correction_ids,
        first_mispriced_on, issue_count,
-       CASE WHEN issue_count = 0 THEN 'before_first_issue' WHEN on_hand_qty > 0 THEN 'in_use' ELSE 'used_up' END AS stage
+       CASE WHEN issue_count = 0 THEN 'before_first_issue' WHEN on_hand_qty > 0 THEN 'in_use'
+           ELSE 'used_up' END AS stage
 FROM faulty f
 JOIN lots USING (lot_id),
 LATERAL (SELECT count(*) AS issue_count FROM (${stock_movements}) m WHERE m.lot_id = f.lot_id AND m.qty < 0)

@@ -93,7 +93,8 @@ def fault_trait_rules(
 def _line_profiles(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
     """How many lines with a document, and how many faulty ones, share each combination of all traits."""
     docs = ledger.stock_docs.join(ledger.doc_lines.groupBy("doc_id").count(), "doc_id")
-    lines = attach(ledger.doc_lines.join(line_totals(ledger.movements, cfg), "line_id", "left"), docs, "doc_id", "inner")
+    with_totals = ledger.doc_lines.join(line_totals(ledger.movements, cfg), "line_id", "left")
+    lines = attach(with_totals, docs, "doc_id", "inner")
     traits = {
         "day": F.col("line_date"),
         "flags": F.col("flags"),

@@ -1,9 +1,10 @@
 """The findings of the full-history audit, totalled, ranked and bundled for the people who repair them."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockproof.audit.history import VALUE_DRIFT, WRONG_PRICE, lot_findings
+from stockproof.audit.faults import VALUE_DRIFT
+from stockproof.audit.history import lot_findings
 from stockproof.config import AuditConfig
 from stockproof.functions import rules
 from stockproof.functions.dates import month_of
@@ -72,7 +73,7 @@ def faulty_lot_evidence(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
     The kinds are ``drift``, ``mispriced`` (with ``doc_id`` and ``finding_date``) and ``correction``. This is
     the long form of :func:`faulty_lot_dossiers`, and stays spread out however much there is on one lot.
     """
-    kind = first_that_applies({"drift": F.col("check_no") == VALUE_DRIFT, "mispriced": F.col("check_no") == WRONG_PRICE})
+    kind = F.when(F.col("check_no") == VALUE_DRIFT, "drift").otherwise("mispriced")
     found = materialize(
         lot_findings(ledger, cfg).select(
             "lot_id", kind.alias("kind"), F.col("entity_id").alias("item_id"), "doc_id", "finding_date"

@@ -48,9 +48,9 @@ def fault_trait_rules(spark: SparkSession, source: str, cfg: AuditConfig = DEFAU
 
 def breaking_changes(spark: SparkSession, source: str, cfg: AuditConfig = DEFAULTS) -> DataFrame:
     """The logged change that left each line out of balance."""
-    return edits.breaking_changes(read_ledger(spark, source), *read_edit_logs(spark, source), cfg)
+    return edits.breaking_changes(read_ledger(spark, source), read_edit_logs(spark, source), cfg)
 
 
 def edit_sequence_fault_rates(spark: SparkSession, source: str, cfg: AuditConfig = DEFAULTS) -> DataFrame:
     """How often each sequence of edits breaks a line."""
-    return edits.edit_sequence_fault_rates(read_ledger(spark, source), *read_edit_logs(spark, source), cfg)
+    return edits.edit_sequence_fault_rates(read_ledger(spark, source), read_edit_logs(spark, source), cfg)

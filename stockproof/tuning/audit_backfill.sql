@@ -11,5 +11,6 @@ WITH nights AS (${line_id_cutoffs}), kept(as_of, check_no, entity_id) AS (
 )
 SELECT as_of, check_no, count(entity_id) AS findings, count(*) FILTER (as_of = first_night) AS first_time
 FROM (SELECT as_of, unnest([1, 2, 3, 4, 5]) AS check_no FROM nights)
-LEFT JOIN (SELECT *, min(as_of) OVER (PARTITION BY check_no, entity_id) AS first_night FROM kept) USING (as_of, check_no)
+LEFT JOIN (SELECT *, min(as_of) OVER (PARTITION BY check_no, entity_id) AS first_night FROM kept)
+    USING (as_of, check_no)
 GROUP BY as_of, check_no

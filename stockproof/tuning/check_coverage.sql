@@ -1,7 +1,8 @@
 WITH outcomes(check_no, outcome) AS (
     SELECT 1, CASE
         WHEN lot_id <= 0 THEN 'id_floor'
-        WHEN (round(qty, 3) = round(received_qty, 3) AND round(qty, 3) = round(on_hand_qty, 3)) IS NOT TRUE THEN 'touched'
+        WHEN (round(qty, 3) = round(received_qty, 3) AND round(qty, 3) = round(on_hand_qty, 3)) IS NOT TRUE
+            THEN 'touched'
         WHEN lot_id IN (SELECT lot_id FROM (${drifted_lots})) THEN 'finding'
         WHEN initial_value IS NULL OR current_value IS NULL THEN 'unknown'
         ELSE 'sound' END

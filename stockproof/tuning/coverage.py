@@ -1,25 +1,23 @@
 """Which rows the nightly checks test, and which they pass over."""
 
-from collections.abc import Sequence
-from datetime import date
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockproof.audit import faults
 from stockproof.audit.cutoffs import line_id_cutoff, line_id_cutoffs
-from stockproof.audit.history import CHECK_NUMBERS, NO_MOVEMENT, NO_OWNER, UNBALANCED, VALUE_DRIFT, WRONG_PRICE, faulty_lines
+from stockproof.audit.faults import CHECK_NUMBERS, NO_MOVEMENT, NO_OWNER, UNBALANCED, VALUE_DRIFT, WRONG_PRICE
+from stockproof.audit.history import faulty_lines
 from stockproof.config import AuditConfig
 from stockproof.functions import rules
 from stockproof.functions.dates import calendar
-from stockproof.functions.numeric import or_zero
+from stockproof.functions.numeric import or_zero, sum_where
 from stockproof.functions.steps import step_value
 from stockproof.functions.text import first_that_applies
 from stockproof.operators.joins import NEIGHBOUR_RUN_BITS, narrowed, union_all
 from stockproof.sources.ledger import Ledger
 
-_EPOCH = date(1970, 1, 1)
-
 
 def check_coverage(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
     """For each check, how many rows of its table end in each ``outcome``.
@@ -92,7 +90,9 @@ def _posting_coverage(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
 
 def _balance_coverage(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
     above_cutoff = F.col("line_id") > line_id_cutoff(ledger.line_index, cfg.since).scalar()
-    tested = _sift(ledger.doc_lines, ["line_id", "line_type", "net_value"], id_floor=above_cutoff, type=rules.must_balance(cfg))
+    tested = _sift(
+        ledger.doc_lines, ["line_id", "line_type", "net_value"], id_floor=above_cutoff, type=rules.must_balance(cfg)
+    )
     totals = faults.line_totals(ledger.movements, cfg).where(above_cutoff)
     off = rules.is_unbalanced(cfg)
     return _sift(
@@ -128,40 +128,23 @@ def audit_backfill(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
     """Per past night and check, how many ``findings`` the report would have held, and how many were new.
 
     The ledger is audited once. Faults are counted by date and by the greatest cutoff below their id, and only
-    these counts are spread over the nights that would have reported them.
+    these counts are spread over the nights that would have reported them. One cutoff per night is collected.
     """
-    nightly = line_id_cutoffs(ledger.line_index, cfg).collect()
-    cutoff_by_day = {(night.as_of - _EPOCH).days: night.cutoff_line_id for night in nightly}
-    cutoff_below = step_value(F.try_subtract("line_id", F.lit(1)), {cutoff: cutoff for cutoff in cutoff_by_day.values()})
-
-    def dated(rows: DataFrame, check_no: int, day: str) -> DataFrame:
-        return rows.select(F.lit(check_no).alias("check_no"), F.col(day).alias("day"))
+    per_night = line_id_cutoffs(ledger.line_index, cfg).select(F.unix_date("as_of"), "cutoff_line_id")
+    cutoffs = dict(per_night.collect())
 
     check_no, day = F.col("check_no"), F.col("day")
-    found = [
-        dated(faults.drifted_lots(ledger.lots.where(F.col("lot_id") > cfg.min_lot_id), cfg), VALUE_DRIFT, "lot_date"),
-        dated(faults.mispriced_movements(ledger.movements, ledger.lots, cfg), WRONG_PRICE, "movement_date"),
-        dated(faults.ownerless_reservations(ledger.movements, ledger.reservation_owners, cfg), NO_OWNER, "movement_date"),
-        faulty_lines(ledger, cfg).select(
-            check_no,
-            F.when(check_no == NO_MOVEMENT, F.col("doc_date")).otherwise(F.col("line_date")).alias("day"),
-            F.when(check_no == UNBALANCED, cutoff_below).alias("cutoff_below"),
-        ),
-    ]
-
     first_night = F.greatest(day, F.lit(cfg.first_day))
     leaves_window = F.when(check_no.isin(WRONG_PRICE, NO_MOVEMENT), F.date_add(day, cfg.days_back))
     last_night = F.least(leaves_window, F.lit(cfg.as_of))
 
     def reports_it(night: Column) -> Column:
-        return (check_no != UNBALANCED) | (step_value(F.unix_date(night), cutoff_by_day) <= F.col("cutoff_below"))
+        return (check_no != UNBALANCED) | (step_value(F.unix_date(night), cutoffs) <= F.col("cutoff_below"))
 
     nights = F.filter(F.sequence(first_night, last_night), reports_it)
     reported = (
-        union_all(found)
-        .where(day.isNotNull() & (first_night <= last_night))
-        .groupBy(check_no, day, "cutoff_below")
-        .count()
+        _fault_counts(ledger, cfg, cutoffs.values())
+        .where(first_night <= last_night)
         .select(check_no, "count", F.posexplode(nights).alias("nights_before", "as_of"))
     )
     every_night = calendar(ledger.spark, cfg.first_day, cfg.as_of, "as_of")
@@ -170,6 +153,28 @@ def audit_backfill(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
         .groupBy("as_of", "check_no")
         .agg(
             or_zero(F.sum("count")).alias("findings"),
-            or_zero(F.sum(F.when(F.col("nights_before") == 0, F.col("count")))).alias("first_time"),
+            sum_where(F.col("nights_before") == 0, "count").alias("first_time"),
         )
     )
+
+
+def _fault_counts(ledger: Ledger, cfg: AuditConfig, cutoffs: Iterable[int]) -> DataFrame:
+    """Dated faults counted by check, by ``day`` and, for check 4, by the greatest cutoff below their line."""
+
+    def dated(rows: DataFrame, check_no: int, day: str) -> DataFrame:
+        return rows.select(F.lit(check_no).alias("check_no"), F.col(day).alias("day"))
+
+    unbalanced = F.col("check_no") == UNBALANCED
+    cutoff_below = step_value(F.try_subtract("line_id", F.lit(1)), {cutoff: cutoff for cutoff in cutoffs})
+    ownerless = faults.ownerless_reservations(ledger.movements, ledger.reservation_owners, cfg)
+    found = [
+        dated(faults.drifted_lots(ledger.lots.where(F.col("lot_id") > cfg.min_lot_id), cfg), VALUE_DRIFT, "lot_date"),
+        dated(faults.mispriced_movements(ledger.movements, ledger.lots, cfg), WRONG_PRICE, "movement_date"),
+        dated(ownerless, NO_OWNER, "movement_date"),
+        faulty_lines(ledger, cfg).select(
+            "check_no",
+            F.when(unbalanced, F.col("line_date")).otherwise(F.col("doc_date")).alias("day"),
+            F.when(unbalanced, cutoff_below).alias("cutoff_below"),
+        ),
+    ]
+    return union_all(found).dropna(subset="day").groupBy("check_no", "day", "cutoff_below").count()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stockproof.audit.faults import priced_movements, with_correction_flag
 from stockproof.config import AuditConfig
 from stockproof.functions import rules
-from stockproof.functions.numeric import FIGURE, or_zero, outside_band, ratio, round_to, total
+from stockproof.functions.numeric import FIGURE, outside_band, ratio, round_to, sum_where, total
 from stockproof.functions.steps import step_value
 from stockproof.operators.joins import with_blank_row
 from stockproof.operators.ordered import lower_median
@@ -52,6 +52,28 @@ def price_tolerance_sweep(
     Each movement is graded once, by the widest band and tolerance that it exceeds. Only the counts per grade
     are then set against the pairs.
     """
+    pairs = [
+        F.struct(F.lit(band).cast(FIGURE).alias("qty_band"), F.lit(tolerance).cast(FIGURE).alias("price_tolerance"))
+        for band, tolerance in product(bands, tolerances)
+    ]
+    tested = F.col("widest_band") >= F.col("qty_band")
+    found = tested & (F.col("widest_tolerance") >= F.col("price_tolerance"))
+    return (
+        with_blank_row(_grades(ledger, cfg, bands, tolerances))
+        .select("*", F.inline(F.array(*pairs)))
+        .groupBy("qty_band", "price_tolerance")
+        .agg(
+            sum_where(tested, "movements").alias("tested"),
+            sum_where(found, "movements").alias("findings"),
+            F.count_distinct(F.when(found, F.col("lot_id"))).alias("lot_count"),
+            sum_where(found & F.col("is_corrected"), "movements").alias("on_corrected_lots"),
+            sum_where(found, "exposure").alias("exposure"),
+        )
+    )
+
+
+def _grades(ledger: Ledger, cfg: AuditConfig, bands: Sequence[Decimal], tolerances: Sequence[Decimal]) -> DataFrame:
+    """Movements counted by the widest band and tolerance that they exceed; those that exceed one, per lot."""
 
     def widest(limits: Sequence[Decimal], exceeds: Callable[[Decimal], Column]) -> Column:
         exceeded = [F.when(exceeds(limit), limit) for limit in sorted(limits, reverse=True)]
@@ -59,7 +81,7 @@ def price_tolerance_sweep(
 
     lots = with_correction_flag(ledger.lots, ledger.movements, cfg)
     is_off = F.col("widest_tolerance").isNotNull()
-    grades = (
+    return (
         priced_movements(ledger.movements, lots, cfg)
         .dropna(subset=["qty", "amount", "lot_price"])
         .withColumn("widest_band", widest(bands, lambda band: outside_band("qty", band)))
@@ -71,29 +93,6 @@ def price_tolerance_sweep(
         )
     )
 
-    pairs = [
-        F.struct(F.lit(band).cast(FIGURE).alias("qty_band"), F.lit(tolerance).cast(FIGURE).alias("price_tolerance"))
-        for band, tolerance in product(bands, tolerances)
-    ]
-    tested = F.col("widest_band") >= F.col("qty_band")
-    found = tested & (F.col("widest_tolerance") >= F.col("price_tolerance"))
-    return (
-        with_blank_row(grades)
-        .select("*", F.inline(F.array(*pairs)))
-        .groupBy("qty_band", "price_tolerance")
-        .agg(
-            _sum_where(tested, "movements").alias("tested"),
-            _sum_where(found, "movements").alias("findings"),
-            F.count_distinct(F.when(found, F.col("lot_id"))).alias("lot_count"),
-            _sum_where(found & F.col("is_corrected"), "movements").alias("on_corrected_lots"),
-            _sum_where(found, "exposure").alias("exposure"),
-        )
-    )
-
-
-def _sum_where(condition: Column, name: str) -> Column:
-    return or_zero(F.sum(F.when(condition, F.col(name))))
-
 
 def approx_price_gap_quantiles(
     ledger: Ledger, cfg: AuditConfig, per_milles: Sequence[int] = PER_MILLES, accuracy: int = 10_000

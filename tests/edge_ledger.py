@@ -86,7 +86,8 @@ movement_id,movement_type,movement_subtype,flags,owner_id,lot_id,product_id,move
 
 
 def _parsed(name: str) -> list[dict]:
-    readers = {field.name: {ID: int, CODE: int, DAY: date.fromisoformat}.get(field.dataType, str) for field in SCHEMAS[name]}
+    by_type = {ID: int, CODE: int, DAY: date.fromisoformat}
+    readers = {field.name: by_type.get(field.dataType, str) for field in SCHEMAS[name]}
     return [
         {column: read(record[column]) if record[column] else None for column, read in readers.items()}
         for record in csv.DictReader(_TEXTS[name].strip().splitlines())

@@ -14,7 +14,10 @@ LAST_DAY = date(2024, 2, 1)
 LOG_START = datetime(2024, 1, 31, 22, tzinfo=UTC)
 
 # Deliberately awkward text, made up for the tests.
-ODD_CODES = ["", " ", "Żółć 1", " żółć\t1\r\n", "%s {0} {lot_id}", "it's \"x\"", "L" * 1200, "A/007", " b/7 ", "C/7\n", "D/"]
+ODD_CODES = [
+    *("", " ", "Żółć 1", " żółć\t1\r\n", "%s {0} {lot_id}", 'it\'s "x"', "L" * 1200),
+    *("A/007", " b/7 ", "C/7\n", "D/"),
+]
 ODD_FIELDS = [
     *("", " 7 ", "007", "-0", "+5", "1e3", "٣", "7\n", "\t7", "1,5", "1.", ".5", "0.1234567", "movement_id"),
     *("2147483648", "-9223372036854775808", "9223372036854775808", "999999999999.999999", "1000000000000"),
@@ -100,7 +103,8 @@ def messy_ledger(seed: int, documents: int = 160) -> Tables:
     tables["lineitem"] = [{"l_orderkey": rng.randrange(90), "l_extendedprice": rng.choice(prices)} for _ in range(120)]
     tables["movement_reviews"] = [
         {"review_id": number, "movement_id": rng.choice(tables["movements"])["movement_id"]}
-        | {"is_fault": rng.choice([0, 1, 1, 2, None]), "reviewed_on": rng.choice([date(2023, 12, 31), date(2024, 1, 1), None])}
+        | {"is_fault": rng.choice([0, 1, 1, 2, None])}
+        | {"reviewed_on": rng.choice([date(2023, 12, 31), date(2024, 1, 1), None])}
         for number in range(600)
     ]
     return tables
@@ -134,7 +138,8 @@ def _plant_faults(rng: random.Random, tables: Tables) -> None:
     for row in some(movements, 0.06):
         row.update(owner_id=rng.choice(lines[-6:])["line_id"], movement_type=rng.choice([37, 37, 37, 26, 12]))
     new_ids = count(movements[-1]["movement_id"] + 1, 40_000)
-    movements += [row | {"movement_id": next(new_ids)} for row in some(movements, 0.05) for _ in range(rng.randint(1, 3))]
+    for row in some(movements, 0.05):
+        movements += [row | {"movement_id": next(new_ids)} for _ in range(rng.randint(1, 3))]
 
     for line in some(lines, 0.15):
         line["net_value"] += nudge()

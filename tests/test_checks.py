@@ -7,10 +7,11 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from stockproof import NIGHTLY_CHECKS, AuditConfig, Check, Ledger, SchemaError, audit_findings, worded
+from stockproof import NIGHTLY_CHECKS, AuditConfig, Check, Ledger, SchemaError, audit_findings, read_ledger, worded
 from stockproof.audit import checks, cutoffs
 from stockproof.audit.history import full_history_audit
 from stockproof.defaults import DEFAULTS
+from stockproof.stock.prices import correction_aware_price_check
 from tests.generated_ledgers import sound_ledger
 from tests.support import rows, values
 
@@ -26,7 +27,8 @@ KEYS = ("check_no", "entity_id", "note_id")
 
 def test_lot_value_drift_rounds_each_side_and_keeps_unlabelled_lots(edge):
     found = checks.lot_value_drift(edge, DEFAULTS)
-    assert rows(found, "lot_id", "product_code", "warehouse_code") == [(2, "P-2", "MAIN"), (4, "P-1", "MAIN"), (6, None, None)]
+    expected = [(2, "P-2", "MAIN"), (4, "P-1", "MAIN"), (6, None, None)]
+    assert rows(found, "lot_id", "product_code", "warehouse_code") == expected
 
 
 def test_lot_floor_is_exclusive(edge):
@@ -123,3 +125,23 @@ def test_a_check_with_unfit_columns_is_rejected(edge):
 def test_senseless_settings_are_rejected(wrong):
     with pytest.raises(ValueError, match=next(iter(wrong))):
         replace(DEFAULTS, **wrong)
+
+
+def test_a_large_index_is_searched_further_back_after_a_long_break(cluster_like, edge_folder):
+    line_index = read_ledger(cluster_like, edge_folder).line_index
+    assert rows(cutoffs.line_id_cutoff(line_index, date(2025, 1, 1))) == [(60,)]
+
+
+def test_the_price_in_force_is_compared_to_the_last_decimal(ledger_of):
+    on_lot = {"movement_type": 37, "lot_id": 1, "movement_date": date(2024, 1, 1)}
+    movements = [
+        on_lot | {"movement_id": 1, "qty": 1, "amount": "9.800001"},
+        on_lot | {"movement_id": 2, "qty": -1, "amount": "-10.000001"},
+        on_lot | {"movement_id": 3, "qty": "-0.999999", "amount": "-9.999991"},
+        on_lot | {"movement_id": 4, "movement_subtype": 89, "flags": 16, "owner_id": 9},
+    ]
+    ledger = ledger_of(
+        movements=movements, lots=[{"lot_id": 1, "unit_price": 20}], doc_lines=[{"line_id": 9, "unit_price": 20}]
+    )
+    verdicts = rows(correction_aware_price_check(ledger, DEFAULTS), "movement_id", "verdict")
+    assert verdicts == [(1, "explained"), (2, "explained"), (3, "unexplained")]

@@ -42,7 +42,8 @@ def test_the_password_comes_from_the_environment_and_is_never_shown(tmp_path, mo
     monkeypatch.setenv("LEDGER_PASSWORD", "not-a-real-password")
     path = tmp_path / "audit.toml"
     path.write_text(
-        '[audit]\nas_of = 2024-01-30\nprice_tolerance = 0.1\n[database]\nurl = "jdbc:x"\npassword_variable = "LEDGER_PASSWORD"'
+        "[audit]\nas_of = 2024-01-30\nprice_tolerance = 0.1\n"
+        '[database]\nurl = "jdbc:x"\npassword_variable = "LEDGER_PASSWORD"\n'
     )
     settings = read_settings(path)
     assert settings.database.options == {"password": "not-a-real-password"}

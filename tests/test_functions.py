@@ -64,7 +64,8 @@ def test_division_by_zero_gives_null(spark):
 
 def test_floats_are_rounded_as_they_print(spark):
     amounts = [1.005, -2.675, float("nan"), -1e12]
-    assert evaluated(spark, *(from_float(F.lit(each), 2) for each in amounts)) == (Decimal("1.01"), Decimal("-2.68"), None, None)
+    decimals = evaluated(spark, *(from_float(F.lit(each), 2) for each in amounts))
+    assert decimals == (Decimal("1.01"), Decimal("-2.68"), None, None)
 
 
 def test_format_text_keeps_values_apart_from_the_template(spark):
@@ -86,4 +87,5 @@ def test_plain_code_folds_only_case_and_white_space(spark):
 def test_days_and_slots_ignore_the_session_time_zone(cluster_like):
     evening, before_1970 = F.lit(datetime(2024, 1, 31, 23, tzinfo=UTC)), F.timestamp_micros(F.lit(-1))
     slot = time_slot(F.unix_micros(before_1970), timedelta(minutes=10))
-    assert evaluated(cluster_like, utc_date(evening), utc_date(before_1970), slot) == (date(2024, 1, 31), date(1969, 12, 31), -1)
+    found = evaluated(cluster_like, utc_date(evening), utc_date(before_1970), slot)
+    assert found == (date(2024, 1, 31), date(1969, 12, 31), -1)

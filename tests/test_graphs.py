@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from unittest.mock import Mock
 
 import pytest
 
@@ -20,7 +21,8 @@ def tables():
     lines = [([lot], [lot + 1]) for lot in CHAIN]
     for _ in range(45):
         middle = rng.randrange(4, 116)
-        lines.append((rng.choices(range(middle - 4, middle + 1), k=rng.randint(1, 3)), rng.choices(range(middle, middle + 5), k=rng.randint(1, 3))))
+        behind, ahead = range(middle - 4, middle + 1), range(middle, middle + 5)
+        lines.append((rng.choices(behind, k=rng.randint(1, 3)), rng.choices(ahead, k=rng.randint(1, 3))))
     lines += [([200], [201]), ([201], [202]), ([202], [201, 203]), ([210], [210]), ([220, 221], [220, 221, 222])]
     lines += [([300, 301, 302], [302, 310, 311]), ([301, 303], [310, 311]), ([None, 320], [None])]
     movements = [
@@ -73,10 +75,10 @@ def test_faults_spread_from_the_nearest_seed_in_few_passes(ledger, tables, sourc
     offers = [(lot, hops, seed) for seed in seeds for lot, hops in hops_from(seed, sources).items()]
     nearest = {offer[0]: offer for offer in sorted(offers, reverse=True)}
 
-    passes, original = [], graph.materialize_measured
-    monkeypatch.setattr(graph, "materialize_measured", lambda rows, **measures: passes.append(1) or original(rows, **measures))
+    passes = Mock(wraps=graph.materialize_measured)
+    monkeypatch.setattr(graph, "materialize_measured", passes)
     assert rows(transfers.fault_spread(ledger, DEFAULTS), "lot_id", "hops", "seed_lot_id") == sorted(nearest.values())
-    assert len(passes) <= len(CHAIN).bit_length() + 3
+    assert passes.call_count <= len(CHAIN).bit_length() + 3
 
 
 def test_recosting_equals_working_through_the_lots_in_order(ledger, tables, sources):
@@ -97,7 +99,8 @@ def test_recosting_equals_working_through_the_lots_in_order(ledger, tables, sour
 
 
 def test_a_wide_transfer_is_not_expanded_into_pairs(ledger_of):
-    wide = [{"movement_id": lot, "movement_type": 37, "owner_id": 1, "lot_id": lot, "qty": (-1) ** lot} for lot in range(2000)]
+    one_line = {"movement_type": 37, "owner_id": 1}
+    wide = [one_line | {"movement_id": lot, "lot_id": lot, "qty": (-1) ** lot} for lot in range(2000)]
     assert transfers.transfer_arcs(ledger_of(movements=wide).movements, DEFAULTS).count() < 2 * len(wide)
 
 

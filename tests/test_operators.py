@@ -13,7 +13,15 @@ from stockproof.operators import membership
 from stockproof.operators.changes import apply_changes
 from stockproof.operators.integrity import audit_parent_child, childless, orphans
 from stockproof.operators.joins import attach, attach_evidence, narrowed, restricted, with_labels
-from stockproof.operators.ordered import Running, by_date_and_id, lower_median, numbered, ordered_lists, position, running
+from stockproof.operators.ordered import (
+    Running,
+    by_date_and_id,
+    lower_median,
+    numbered,
+    ordered_lists,
+    position,
+    running,
+)
 from stockproof.workspace import materialize
 from tests.support import rows, values
 
@@ -24,7 +32,8 @@ def scattered(spark):
     rng = random.Random(5)
     ids = {rng.choice([-1, 1]) * rng.getrandbits(rng.choice([8, 18, 38, 63])) for _ in range(900)}
     days = [None, date(1969, 12, 31), date(2024, 1, 1)]
-    content = [(rng.choice(["a", "a", "b", None]), rng.choice(days), each, rng.choice([None, *range(-9, 9)])) for each in ids]
+    keys, figures = ["a", "a", "b", None], [None, *range(-9, 9)]
+    content = [(rng.choice(keys), rng.choice(days), each, rng.choice(figures)) for each in ids]
     return materialize(spark.createDataFrame(content, "key string, day date, id long, value long"))
 
 
@@ -57,7 +66,8 @@ def test_lower_median_is_exact(scattered):
     for key, day, value in rows(known, "key", "day", "value"):
         groups[key, day].append(value)
     medians = lower_median(known.groupBy("key", "day", "value").count(), ["key", "day"], "value", F.col("count"))
-    assert Counter(rows(medians)) == Counter((*key, statistics.median_low(group), len(group)) for key, group in groups.items())
+    expected = [(*key, statistics.median_low(group), len(group)) for key, group in groups.items()]
+    assert Counter(rows(medians)) == Counter(expected)
 
 
 def test_ordered_lists_are_complete_and_in_order(scattered):
@@ -70,7 +80,8 @@ def test_ordered_lists_are_complete_and_in_order(scattered):
 def test_numbering_has_no_gaps_across_partitions(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    assert rows(numbered(session.range(500), [F.desc("id")], "place")) == [(place, 500 - place) for place in range(1, 501)]
+    places = numbered(session.range(500), [F.desc("id")], "place")
+    assert rows(places) == [(place, 500 - place) for place in range(1, 501)]
 
 
 @pytest.fixture(scope="module")
@@ -88,7 +99,9 @@ def test_a_null_key_is_an_orphan_and_refers_to_nothing(family):
 
 
 def test_parent_child_rules_on_any_schema(family):
-    found = audit_parent_child(*family, parent_key="id", child_key="parent", parent_amount="total", child_amount="amount")
+    found = audit_parent_child(
+        *family, parent_key="id", child_key="parent", parent_amount="total", child_amount="amount"
+    )
     assert rows(found) == [
         (2, "total_differs", 1, 7, 1, -6),
         (3, "no_children", 0, 1, None, None),
@@ -114,13 +127,20 @@ def test_narrowing_thins_a_large_table_and_loses_no_wanted_row(cluster_like):
 
 def test_salting_keeps_every_pair_of_finding_and_evidence(cluster_like):
     findings = cluster_like.range(900).withColumn("key", F.nullif(F.least(F.col("id"), F.lit(3)), F.lit(0)))
-    evidence = cluster_like.createDataFrame([(3, "a"), (3, "a"), (3, "b"), (2, "c"), (None, "d")], "key long, note string")
+    notes = [(3, "a"), (3, "a"), (3, "b"), (2, "c"), (None, "d")]
+    evidence = cluster_like.createDataFrame(notes, "key long, note string")
     assert rows(attach_evidence(findings, evidence, ["key"], "id")) == rows(findings.join(evidence, "key", "left"))
 
 
 def test_the_greatest_change_decides(spark):
     table = spark.createDataFrame([(1, "kept"), (2, "old"), (3, "old")], "id long, text string")
-    log = [(5, "update", 2, None), (4, "delete", 2, "old"), (6, "delete", 3, "old"), (7, "delete", 8, ""), (8, "update", 9, "new")]
+    log = [
+        (5, "update", 2, None),
+        (4, "delete", 2, "old"),
+        (6, "delete", 3, "old"),
+        (7, "delete", 8, "never there"),
+        (8, "update", 9, "new"),
+    ]
     changes = spark.createDataFrame(log * 2, "change_id long, op string, id long, text string")
     assert rows(apply_changes(table, changes, "id")) == [(1, "kept"), (2, None), (9, "new")]
 

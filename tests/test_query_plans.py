@@ -1,6 +1,7 @@
 """Properties of the physical plans on which the checks rely at scale."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrame
@@ -54,7 +55,7 @@ def scans_of(table: str, frame: DataFrame) -> list[str]:
 
 
 def largest_task_share(frame: DataFrame) -> float:
-    sizes = frame.withColumn("task", F.spark_partition_id()).toArrow()["task"].value_counts().field("counts").to_pylist()
+    sizes = Counter(frame.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist()).values()
     return max(sizes) / sum(sizes)
 
 

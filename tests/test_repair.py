@@ -2,8 +2,6 @@
 
 from collections import Counter
 
-import pytest
-
 from stockproof import Store, read_ledger
 from stockproof.defaults import DEFAULTS
 from stockproof.plain_sql import plain_sql
@@ -43,7 +41,10 @@ def test_price_repair_changes_just_what_it_journals_and_only_once(spark, ledger_
     assert {table for table, _ in journal} == REPAIRED_COLUMNS.keys()
     for name, column in REPAIRED_COLUMNS.items():
         place = ledger.table(name).columns.index(column)
-        expected = [(*row[:place], journal.get((name, row[0]), row[place]), *row[place + 1 :]) for row in rows(ledger.table(name))]
+        expected = [
+            (*row[:place], journal.get((name, row[0]), row[place]), *row[place + 1 :])
+            for row in rows(ledger.table(name))
+        ]
         assert rows(store.read(name)) == expected
     repaired = ledger.replace(**{name: store.read(name) for name in REPAIRED_COLUMNS})
     assert rows(price_repair_journal(repaired, DEFAULTS)) == []
@@ -65,7 +66,8 @@ def test_the_plan_undoes_each_planted_fault_with_one_edit(ledger_of):
     mispriced, doubled, lost, stranded, outbid = [
         row for row in stock if per_line[row["owner_id"]] == 1 and row["lot_id"] != busiest
     ][:5]
-    lot, line = ({row[key]: row for row in tables[name]} for name, key in (("lots", "lot_id"), ("doc_lines", "line_id")))
+    lot = {row["lot_id"]: row for row in tables["lots"]}
+    line = {row["line_id"]: row for row in tables["doc_lines"]}
     untouched = next(row for row in tables["lots"] if row["qty"] == row["on_hand_qty"])
 
     lot[busiest]["unit_price"] *= 10
@@ -93,7 +95,8 @@ def test_after_the_plan_an_independent_audit_finds_nothing(spark, tmp_path):
     before = write_tables(tmp_path / "before", messy_ledger(seed=3))
     ledger = read_ledger(spark, before)
     repaired = apply_plan(ledger, minimal_repair_plan(ledger, DEFAULTS), DEFAULTS)
-    after = write_tables(tmp_path / "after", {name: table.toArrow().to_pylist() for name, table in repaired.tables().items()})
+    tables = {name: table.toArrow().to_pylist() for name, table in repaired.tables().items()}
+    after = write_tables(tmp_path / "after", tables)
     audit = plain_sql()["full_history_audit"]
     assert {row[0] for row in sql_rows(before, audit)} == {1, 2, 3, 4, 5}
     assert sql_rows(after, audit) == []

@@ -8,18 +8,18 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from stockproof import NIGHTLY_CHECKS, AuditArchive, SchemaError, Store, audit_findings, read_ledger, run_many, run_nightly
+from stockproof import NIGHTLY_CHECKS, AuditArchive, SchemaError, Store, audit_findings, read_ledger
 from stockproof.audit.report import CAVEAT, TITLE, audit_digest
 from stockproof.defaults import DEFAULTS
 from stockproof.plans.incremental import audit_new_lots, stored_lot_findings
-from stockproof.plans.nightly import ledger_archive
+from stockproof.plans.nightly import ledger_archive, run_many, run_nightly
 from stockproof.plans.register import register_run
 from stockproof.plans.resumable import ResumableAudit
 from stockproof.workspace import materialize
 from tests.edge_ledger import EDGE_TABLES
 from tests.support import rows, stopping_before_publication, values, write_rows, write_tables
 
-LOTS, PRICES, POSTINGS, BALANCES, RESERVATIONS = NIGHTLY_CHECKS
+LOTS, _, POSTINGS, _, RESERVATIONS = NIGHTLY_CHECKS
 YESTERDAY = replace(DEFAULTS, as_of=date(2024, 1, 29))
 
 
@@ -138,7 +138,8 @@ def test_work_done_with_other_settings_or_data_is_not_reused(spark, tmp_path):
 def test_the_lot_floor_moves_with_the_stored_findings(spark, ledger_of, tmp_path):
     drifted = {"qty": 1, "received_qty": 1, "on_hand_qty": 1, "initial_value": 5, "current_value": "4.125"}
     days = {0: 1, 1: None, 2: 20, 3: 5, 4: 15, 5: 25}
-    lots = ledger_of(lots=[drifted | {"lot_id": lot, "lot_date": day and date(2024, 1, day)} for lot, day in days.items()]).lots
+    dated = [drifted | {"lot_id": lot, "lot_date": day and date(2024, 1, day)} for lot, day in days.items()]
+    lots = ledger_of(lots=dated).lots
 
     def run(day: int) -> None:
         audit_new_lots(lots, Store(spark, str(tmp_path)), replace(DEFAULTS, as_of=date(2024, 1, day)))
@@ -160,7 +161,7 @@ def test_the_register_follows_findings_across_runs(spark, tmp_path):
         content = [(1, ord(name), Decimal(exposure)) for name, exposure in exposures.items()]
         found = spark.createDataFrame(content, "check_no int, entity_id long, exposure decimal(38,2)")
         register = register_run(Store(spark, str(tmp_path)), found, date(2024, 1, day))
-        return [(chr(entity), status, first.day, last.day, exposure) for _, entity, status, first, last, exposure in rows(register)]
+        return rows(register.select(F.char("entity_id"), "status", F.day("first_seen"), F.day("last_seen"), "exposure"))
 
     merged(1, a=10, b=20)
     after_second = [("a", "resolved", 1, 1, 10), ("b", "open", 1, 2, 25), ("c", "new", 2, 2, 30)]

@@ -108,11 +108,18 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_the_export_is_split_into_movements_and_a_quarantine(spark, ledger_of):
     # The broken records are made up for the test.
-    texts = ["movement_id;;;;;;;;;", "1;37;;;;;;2023-09-01; 1,5 ;2", "01;37;;;;;;2023-09-01;1.5;3", "2;37;;;;;;2023-09-31;;", "3;37"]
+    texts = [
+        "movement_id;;;;;;;;;",
+        "1;37;;;;;;2023-09-01; 1,5 ;2",
+        "01;37;;;;;;2023-09-01;1.5;3",
+        "2;37;;;;;;2023-09-31;;",
+        "3;37",
+    ]
     records = [{"record_id": place, "file_name": "a.txt", "raw_text": text} for place, text in enumerate(texts)]
     store = Store(spark)
     outcomes = load_export(ledger_of(movement_export=records).table("movement_export"), store)
-    assert [status for _, status in rows(outcomes, "record_id", "status")] == ["header", "superseded", "loaded", "bad_value", "bad_shape"]
+    statuses = [status for _, status in rows(outcomes, "record_id", "status")]
+    assert statuses == ["header", "superseded", "loaded", "bad_value", "bad_shape"]
     assert store.read("movements").schema == SCHEMAS["movements"]
     assert rows(store.read("movements"), "movement_id", "qty", "amount") == [(1, 1.5, 3)]
     assert rows(store.read("quarantine")) == [(3, "a.txt", texts[3], "bad_value"), (4, "a.txt", texts[4], "bad_shape")]

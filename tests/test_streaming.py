@@ -62,7 +62,8 @@ def test_movement_findings_are_neither_lost_nor_repeated(spark, edge, tmp_path):
 
 
 def test_lot_balances_take_back_old_values_and_count_no_batch_twice(spark, ledger_of, tmp_path):
-    ledger = ledger_of(movements=[change(1, "", lot_id=10, qty=5, amount=50), change(2, "", lot_id=20, qty=2, amount=20)])
+    receipts = [change(1, "", lot_id=10, qty=5, amount=50), change(2, "", lot_id=20, qty=2, amount=20)]
+    ledger = ledger_of(movements=receipts)
     inbox = Inbox(spark, tmp_path, lambda store: LotBalances(store, ledger, DEFAULTS), "movement_changes")
     moved = change(8, "update", movement_id=2, lot_id=10, qty=3)
     assert inbox.deliver(movement_changes=[moved, change(9, "delete", movement_id=3)]) == [(10, 2, 8, 50, 0)]
@@ -78,7 +79,8 @@ def test_line_findings_appear_and_clear(spark, ledger_of, tmp_path):
         doc_lines=[{"line_id": line, "line_type": 0, "net_value": 10} for line in (1, 2, 3)],
         movements=[change(line, "", owner_id=line, amount=amount) for line, amount in ((1, 10), (2, 11), (3, 12))],
     )
-    inbox = Inbox(spark, tmp_path, lambda store: LineReconciliation(store, ledger, DEFAULTS), "line_changes", "movement_changes")
+    logs = ("line_changes", "movement_changes")
+    inbox = Inbox(spark, tmp_path, lambda store: LineReconciliation(store, ledger, DEFAULTS), *logs)
     edits = [change(5, "update", movement_id=1, owner_id=1, amount=7), change(6, "update", movement_id=3, owner_id=3)]
     assert inbox.deliver(movement_changes=edits) == [(1, 10, 7, -3), (2, 10, 11, 1)]
     with stopping_before_publication():
@@ -99,7 +101,8 @@ def test_an_alert_waits_its_time_and_a_late_posting_withdraws_it(spark, tmp_path
 
 def test_a_late_change_joins_two_sessions_and_leaves_others_alone(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, EditSessions, "line_changes")
-    edits = [change(number, op, minutes, doc_id=7, line_id=1) for number, op, minutes in ((1, "delete", 0), (3, "insert", 60), (4, "update", 91))]
+    steps = [(1, "delete", 0), (3, "insert", 60), (4, "update", 91)]
+    edits = [change(*step, doc_id=7, line_id=1) for step in steps]
     assert [row[1] for row in inbox.deliver(line_changes=edits)] == [at(0), at(60), at(91)]
     assert inbox.deliver(line_changes=[change(2, "update", 30, doc_id=7, line_id=2), edits[0]]) == [
         (7, at(0), at(60), 3, 2, 1, True),
@@ -127,3 +130,17 @@ def test_a_table_of_many_files_is_streamed_where_it_lies_and_resumed(spark, tmp_
 
     assert [total_after(1, 2, 3), total_after(4)] == [3, 4]
     assert not Path(output, "feeds").exists()
+
+
+def test_a_running_job_ignores_only_what_is_later_than_allowed(spark, tmp_path):
+    (tmp_path / "log").mkdir()
+    job = OldMovementEdits(Store(spark), DEFAULTS, allowed_lateness="1 day")
+    query = job.start(watch(spark, str(tmp_path / "log"), "movement_changes"), every="100 milliseconds")
+    try:
+        for number, hours in enumerate([48, 48, 30, 0]):
+            write_rows(tmp_path / "draft.parquet", "movement_changes", [change(number, "update", 60 * hours)])
+            (tmp_path / "draft.parquet").rename(tmp_path / "log" / f"{number}.parquet")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert values(job.result(), "change_count") == [1] * 4 + [2] * 4
