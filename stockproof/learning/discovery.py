@@ -24,6 +24,9 @@ from stockproof.workspace import materialize
 ABSOLUTE_SLACK = 0.05
 RELATIVE_SLACK = 0.01
 
+# Documents are compared with those alike in these traits, which are themselves held against all documents.
+PEER_DEFINING = ("subtype", "lines")
+
 _PEER_TRAIT = ["entity_type", "peer_group", "trait"]
 
 
@@ -31,12 +34,11 @@ def unknown_fault_discovery(ledger: Ledger, cfg: AuditConfig, rare_share: float
     """Every document and lot that has a trait shared by less than ``rare_share`` of its peers, by ``rank``.
 
     ``rare_traits`` says what stands out and ``score`` sums the surprise of it. ``known_fault`` marks those that
-    the checks report anyway; the others are where new kinds of fault are to be found. A document's peers are
-    the documents of its subtype, and the subtype itself is held against all documents.
+    the checks report anyway; the others are where new kinds of fault are to be found.
     """
     profiles = materialize(union_all([_document_profiles(ledger, cfg), _lot_profiles(ledger, cfg)]))
     traits = profiles.select("*", F.explode("traits").alias("trait", "value")).withColumn(
-        "peer_group", F.when(F.col("trait") != "subtype", F.col("peer_group"))
+        "peer_group", F.when(~F.col("trait").isin(*PEER_DEFINING), F.col("peer_group"))
     )
     histogram = materialize(traits.groupBy(*_PEER_TRAIT, "value").count())
     peers = histogram.groupBy(_PEER_TRAIT).agg(F.sum("count").alias("peers"))
@@ -79,7 +81,6 @@ def _document_profiles(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
         ledger.stock_docs.join(summaries, "doc_id", "left").fillna(False, list(on_any_line)),
         "document",
         id_and_code=("doc_id", "doc_code"),
-        peer_group=F.col("doc_subtype"),
         known_fault=F.col("has_wrong_value") | (F.col("fails_if_in_force") & rules.is_in_force(cfg)),
         traits={
             **{name: F.col(name) for name in on_any_line},
@@ -100,7 +101,6 @@ def _lot_profiles(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
         attach(ledger.lots.join(moved, "lot_id", "left"), usual, "product_id"),
         "lot",
         id_and_code=("lot_id", "lot_code"),
-        peer_group=F.lit(None),
         known_fault=F.col("any_mispriced") | (rules.is_untouched(cfg) & rules.value_has_changed(cfg)),
         traits={
             "initial_value_to_price": _compared("initial_value", F.col("qty") * F.col("unit_price")),
@@ -139,23 +139,18 @@ def _strays_from(own: str, least: str, greatest: str) -> Column:
 
 
 def _profile(
-    rows: DataFrame,
-    entity_type: str,
-    id_and_code: tuple[str, str],
-    peer_group: Column,
-    known_fault: Column,
-    traits: dict[str, Column],
+    rows: DataFrame, entity_type: str, id_and_code: tuple[str, str], known_fault: Column, traits: dict[str, Column]
 ) -> DataFrame:
     entity_id, code = id_and_code
     traits = traits | {"code_shape": _shape(code)}
-    values = [F.coalesce(value.cast("string"), F.lit("unknown")) for value in traits.values()]
+    values = {name: F.coalesce(value.cast("string"), F.lit("unknown")) for name, value in traits.items()}
     return rows.select(
         F.lit(entity_type).alias("entity_type"),
         F.col(entity_id).alias("entity_id"),
         F.col(code).alias("code"),
-        peer_group.alias("peer_group"),
+        F.concat_ws("/", *(values[name] for name in PEER_DEFINING if name in values)).alias("peer_group"),
         known_fault.eqNullSafe(True).alias("known_fault"),
-        F.map_from_arrays(F.lit(list(traits)), F.array(*values)).alias("traits"),
+        F.map_from_arrays(F.lit(list(traits)), F.array(*values.values())).alias("traits"),
     )
 
 

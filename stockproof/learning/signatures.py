@@ -21,7 +21,7 @@ from stockproof.workspace import materialize, materialize_measured
 Centres = Sequence[tuple[float, ...]]
 
 AXES = ("log_ratio", "corrected")
-RESTARTS = 8
+RESTARTS = 4
 GRID_DECIMALS = 2
 SETTLED_SHARE = 0.999
 

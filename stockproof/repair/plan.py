@@ -8,7 +8,7 @@ audits the ledger as the earlier ones left it. The plan is greedy, so it is smal
 from collections.abc import Callable
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockproof.audit import faults
@@ -29,26 +29,31 @@ Remedy = Callable[[Ledger, AuditConfig], DataFrame]
 
 
 def reprice_lot(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
-    """Give a lot the price that most of its mismatches agree on, where that saves edits.
+    """Give a lot the price that most of its mismatches agree on, where that clears more than it causes.
 
-    A lot with a price correction keeps its price, as someone set that on purpose.
+    A single mismatch is only believed if the lot's initial value bears it out. A lot with a price correction
+    keeps its price, as someone set that on purpose.
     """
     lots = faults.with_correction_flag(ledger.lots, ledger.movements, cfg).where(~F.col("is_corrected"))
-    implied = F.round(exact_ratio("amount", "qty"), cfg.money_scale).try_cast(FIGURE)
+
+    def per_unit(value: str) -> Column:
+        return F.round(exact_ratio(value, "qty"), cfg.money_scale).try_cast(FIGURE)
+
+    of_lot = ["lot_id", F.col("lot_price").alias("unit_price"), "initial_price"]
     favourites = materialize(
-        faults.mispriced_movements(ledger.movements, lots, cfg)
-        .groupBy("lot_id", "lot_price", implied.alias("price"))
+        faults.mispriced_movements(ledger.movements, lots.withColumn("initial_price", per_unit("initial_value")), cfg)
+        .groupBy("lot_id", "lot_price", "initial_price", per_unit("amount").alias("price"))
         .count()
         .where(F.col("price") > 0)
-        .groupBy("lot_id", F.col("lot_price").alias("unit_price"))
+        .groupBy(*of_lot)
         .agg(F.max(F.struct("count", "price"))["price"].alias("new_price"))
     )
     cleared = F.count_if(rules.is_mispriced(cfg)) - F.count_if(rules.is_mispriced(cfg, "new_price"))
     worthwhile = (
         faults.priced_movements(narrowed(ledger.movements, "lot_id", favourites), favourites, cfg)
-        .groupBy("lot_id", F.col("lot_price").alias("unit_price"), "new_price")
+        .groupBy(*of_lot, "new_price")
         .agg(cleared.alias("cleared"))
-        .where(F.col("cleared") > 1)
+        .where(F.col("cleared") >= F.when(F.col("new_price") == F.col("initial_price"), 1).otherwise(2))
     )
     return updates(worthwhile, "lots", "unit_price", "new_price")
 

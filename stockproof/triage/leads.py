@@ -61,10 +61,12 @@ def fault_trait_rules(
     summed = [aggregate.alias(name) for name, aggregate in counts.items()]
     profiles, overall = materialize_measured(_line_profiles(ledger, cfg), **counts)
     support = max(min_faulty, math.ceil(min_share * overall["faulty_lines"]))
+    as_text = {trait: F.col(trait).cast("string") for trait in TRAITS}
 
     # No trait has more than 1 / min_share values that reach the support, which bounds what is collected.
     frequent = dict(
         profiles.where(F.col("faulty_lines") > 0)
+        .withColumns(as_text)
         .unpivot("faulty_lines", list(TRAITS), "trait", "value")
         .groupBy("trait", "value")
         .agg(F.sum("faulty_lines").alias("faulty_lines"))
@@ -73,7 +75,7 @@ def fault_trait_rules(
         .agg(F.collect_list("value"))
         .collect()
     )
-    kept = [F.when(F.col(trait).isin(frequent.get(trait, [])), F.col(trait)).alias(trait) for trait in TRAITS]
+    kept = [F.when(as_text[trait].isin(frequent.get(trait, [])), F.col(trait)).alias(trait) for trait in TRAITS]
     trait_sets = [list(chosen) for size in range(1, max_traits + 1) for chosen in combinations(TRAITS, size)]
     per_set = (
         profiles.groupBy(*kept)
@@ -103,7 +105,7 @@ def _line_profiles(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
         "subtype": F.col("doc_subtype"),
         "type": F.col("line_type"),
     }
-    return lines.groupBy(*(traits[name].cast("string").alias(name) for name in TRAITS)).agg(
+    return lines.groupBy(*(traits[name].alias(name) for name in TRAITS)).agg(
         F.count("*").alias("line_count"),
         F.count(failed_line_check(cfg, rules.is_in_force(cfg))).alias("faulty_lines"),
     )
