@@ -14,18 +14,6 @@ from stockproof.functions.numeric import difference, ratio
 from stockproof.operators.joins import NEIGHBOUR_RUN_BITS, attach_evidence, narrowed, restricted, with_labels
 from stockproof.sources.ledger import Ledger
 
-MISMATCH_COLUMNS = (
-    "movement_id",
-    "lot_id",
-    "lot_code",
-    "lot_date",
-    "doc_code",
-    "product_code",
-    "movement_price",
-    "lot_price",
-)
-CORRECTION_DETAILS = ("correction_doc_code", "correction_amount", "correction_price")
-
 
 def lot_value_drift(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
     """Check 1: lots above the id floor whose value has changed while their quantity is untouched.
@@ -52,20 +40,10 @@ def issue_price_mismatches(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
 
     Receipts are tested like issues. A later price correction excuses nothing, so it can cause false alarms.
     """
-    recent = ledger.movements.where(F.col("movement_date") >= cfg.since)
-    mispriced = faults.mispriced_movements(recent, narrowed(ledger.lots, "lot_id", recent.select("lot_id")), cfg)
-    found = mispriced.select(
-        "movement_id",
-        "lot_id",
-        "lot_code",
-        "lot_date",
-        "lot_price",
-        "product_id",
-        F.col("owner_id").alias("line_id"),
-        ratio("amount", "qty").alias("movement_price"),
+    labelled = with_labels(with_document(recent_mismatches(ledger, cfg), ledger), ledger.products)
+    return labelled.select(
+        "movement_id", "lot_id", "lot_code", "lot_date", "doc_code", "product_code", "movement_price", "lot_price"
     )
-    lines = ledger.doc_lines.select("line_id", "doc_id")
-    return with_labels(found, lines, _doc_codes(ledger), ledger.products).select(*MISMATCH_COLUMNS)
 
 
 def lot_price_corrections(ledger: Ledger, cfg: AuditConfig, lots: DataFrame | None = None) -> DataFrame:
@@ -73,14 +51,14 @@ def lot_price_corrections(ledger: Ledger, cfg: AuditConfig, lots: DataFrame | No
     corrections = booked_corrections(ledger, cfg)
     if lots is not None:
         corrections = restricted(corrections, "lot_id", lots.select("lot_id"))
-    return with_correction_details(corrections, ledger).select("correction_id", "lot_id", *CORRECTION_DETAILS)
+    return _with_correction_details(corrections, ledger, "correction_id", "lot_id")
 
 
 def price_mismatches_with_corrections(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
     """Each mismatch of check 2 beside every correction of its lot, or beside nulls if there is none."""
-    mismatches, corrections = issue_price_mismatches(ledger, cfg), booked_corrections(ledger, cfg)
-    annotated = attach_evidence(mismatches, corrections, ["lot_id"], "movement_id")
-    return with_correction_details(annotated, ledger).select(*MISMATCH_COLUMNS, "correction_id", *CORRECTION_DETAILS)
+    packed = issue_price_mismatches(ledger, cfg).select("movement_id", "lot_id", F.struct("*").alias("mismatch"))
+    annotated = attach_evidence(packed, booked_corrections(ledger, cfg), ["lot_id"], "movement_id")
+    return _with_correction_details(annotated, ledger, "mismatch.*", "correction_id")
 
 
 def lines_without_movements(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
@@ -122,6 +100,22 @@ def dangling_reservations(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
     return labelled.select("movement_id", "product_code", "lot_code")
 
 
+def recent_mismatches(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
+    """The movements of check 2, with ``line_id`` and ``product_id`` in place of their labels."""
+    recent = ledger.movements.where(F.col("movement_date") >= cfg.since)
+    mispriced = faults.mispriced_movements(recent, narrowed(ledger.lots, "lot_id", recent.select("lot_id")), cfg)
+    return mispriced.select(
+        "movement_id",
+        "lot_id",
+        "lot_code",
+        "lot_date",
+        "lot_price",
+        "product_id",
+        F.col("owner_id").alias("line_id"),
+        ratio("amount", "qty").alias("movement_price"),
+    )
+
+
 def booked_corrections(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
     """The correction movements: ``correction_id``, ``lot_id``, ``line_id`` and ``correction_amount``."""
     return ledger.movements.where(rules.is_correction(cfg)).select(
@@ -132,10 +126,19 @@ def booked_corrections(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
     )
 
 
-def with_correction_details(corrections: DataFrame, ledger: Ledger) -> DataFrame:
-    """Add each correction's new price, which stands on its line, and the code of that line's document."""
-    lines = ledger.doc_lines.select("line_id", "doc_id", F.col("unit_price").alias("correction_price"))
-    return with_labels(corrections, lines, _doc_codes(ledger).withColumnRenamed("doc_code", "correction_doc_code"))
+def with_document(rows: DataFrame, ledger: Ledger, *line_columns: str) -> DataFrame:
+    """Follow ``line_id`` to the line and on to its document, adding ``doc_code`` and any ``line_columns``."""
+    return with_labels(rows, ledger.doc_lines.select("line_id", "doc_id", *line_columns), _doc_codes(ledger))
+
+
+def _with_correction_details(corrections: DataFrame, ledger: Ledger, *kept: str) -> DataFrame:
+    """The ``kept`` columns, then the correction's document, amount and new price, which stands on its line."""
+    return with_document(corrections, ledger, "unit_price").select(
+        *kept,
+        F.col("doc_code").alias("correction_doc_code"),
+        "correction_amount",
+        F.col("unit_price").alias("correction_price"),
+    )
 
 
 def _doc_codes(ledger: Ledger) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stockproof.audit import checks
 from stockproof.config import AuditConfig
 from stockproof.functions.text import format_text, single_line
-from stockproof.operators.joins import attach_evidence, union_all
+from stockproof.operators.joins import attach_evidence, union_all, with_labels
 from stockproof.session import concurrently
 from stockproof.sources.ledger import Ledger
 from stockproof.sources.schemas import ID, TEXT, conform, schema_of
@@ -27,8 +27,8 @@ PRICE_MESSAGE = (
     "{movement_price:money}, while its lot {lot_code} (id {lot_id}, dated {lot_date}) costs {lot_price:money}."
 )
 CORRECTION_MESSAGE = (
-    "Possible explanation: correction {correction_doc_code} changed the lot's value by "
-    "{correction_amount:money} and set its price to {correction_price:money}."
+    "Possible explanation: correction {doc_code} changed the lot's value by "
+    "{correction_amount:money} and set its price to {unit_price:money}."
 )
 UNPOSTED_MESSAGE = "Line {line_id} for product {product_code} on document {doc_code} of {doc_date} moved no stock."
 UNBALANCED_MESSAGE = (
@@ -78,14 +78,20 @@ def worded(find: Finder, entity: str, template: str) -> Finder:
 
 
 def _price_findings_and_notes(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
-    """Each mismatch is doubled: one copy is the finding, and the other gathers the lot's corrections."""
-    doubled = checks.issue_price_mismatches(ledger, cfg).withColumn("is_note", F.explode(F.lit([False, True])))
-    corrections = checks.booked_corrections(ledger, cfg).withColumn("is_note", F.lit(True))
-    rows = attach_evidence(doubled, corrections, ["lot_id", "is_note"], "movement_id").where(
-        ~F.col("is_note") | F.col("correction_id").isNotNull()
+    """Each mismatch is doubled: one copy is the finding, and the other gathers the lot's corrections.
+
+    Every resulting row then concerns one line, so lines and documents are looked up once for both kinds.
+    """
+    is_note = F.col("is_note")
+    doubled = checks.recent_mismatches(ledger, cfg).withColumn("is_note", F.explode(F.lit([False, True])))
+    corrections = checks.booked_corrections(ledger, cfg).withColumnRenamed("line_id", "correction_line_id")
+    rows = (
+        attach_evidence(doubled, corrections.withColumn("is_note", F.lit(True)), ["lot_id", "is_note"], "movement_id")
+        .where(~is_note | F.col("correction_id").isNotNull())
+        .withColumn("line_id", F.when(is_note, F.col("correction_line_id")).otherwise(F.col("line_id")))
     )
-    message = F.when(F.col("is_note"), format_text(CORRECTION_MESSAGE)).otherwise(format_text(PRICE_MESSAGE))
-    return checks.with_correction_details(rows, ledger).select(
+    message = F.when(is_note, format_text(CORRECTION_MESSAGE)).otherwise(format_text(PRICE_MESSAGE))
+    return with_labels(checks.with_document(rows, ledger, "unit_price"), ledger.products).select(
         F.col("movement_id").alias("entity_id"),
         F.col("correction_id").alias("note_id"),
         "product_code",

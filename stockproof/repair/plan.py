@@ -96,7 +96,7 @@ def post_missing_movement(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
     unposted = faults.unposted_lines(ledger.doc_lines, ledger.stock_docs, ledger.movements, cfg)
     last_id = ledger.movements.agg(or_zero(F.max("movement_id"))).scalar()
     in_order = numbered(materialize(unposted.select("line_id")), ["line_id"], "offset")
-    return postings(in_order.withColumn("movement_id", last_id + F.col("offset")))
+    return postings(in_order.withColumn("movement_id", F.try_add(last_id, "offset")))
 
 
 def restate_line(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
