@@ -11,7 +11,8 @@ from stockproof.audit.cutoffs import line_id_cutoff
 from stockproof.config import AuditConfig
 from stockproof.functions import rules
 from stockproof.functions.numeric import difference, ratio
-from stockproof.operators.joins import NEIGHBOUR_RUN_BITS, attach_evidence, narrowed, restricted, with_labels
+from stockproof.operators.joins import attach_evidence, restricted, with_labels
+from stockproof.operators.narrowing import narrowed
 from stockproof.sources.ledger import Ledger
 
 
@@ -67,8 +68,8 @@ def lines_without_movements(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
     A movement of any date counts, so movements are narrowed by their owner and never by their date.
     """
     docs = ledger.stock_docs.where(F.col("doc_date") >= cfg.since)
-    lines = narrowed(ledger.doc_lines, "doc_id", docs.select("doc_id"), NEIGHBOUR_RUN_BITS)
-    movements = narrowed(ledger.movements, "owner_id", lines.select("line_id"), NEIGHBOUR_RUN_BITS)
+    lines = narrowed(ledger.doc_lines, "doc_id", docs.select("doc_id"))
+    movements = narrowed(ledger.movements, "owner_id", lines.select("line_id"))
     unposted = faults.unposted_lines(lines, docs, movements, cfg)
     return unposted.select("line_id", "doc_code", "doc_date", "product_code")
 

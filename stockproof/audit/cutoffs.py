@@ -13,7 +13,8 @@ from stockproof.config import AuditConfig
 from stockproof.functions import rules
 from stockproof.functions.dates import calendar
 from stockproof.functions.numeric import or_zero
-from stockproof.operators.joins import is_large, union_all
+from stockproof.operators.joins import union_all
+from stockproof.operators.narrowing import is_large
 from stockproof.sources.ledger import Ledger
 
 # The last working day nearly always lies this close before the window.

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame
 
+from stockproof.audit.faults import line_totals
 from stockproof.audit.findings import Check, worded
 from stockproof.config import AuditConfig
 from stockproof.functions import rules
-from stockproof.operators.joins import narrowed, restricted
+from stockproof.operators.joins import restricted
 from stockproof.sources.ledger import Ledger
 
 
@@ -21,8 +22,7 @@ def kit_with_stock(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
 
 
 def _with_stock(lines: DataFrame, ledger: Ledger, cfg: AuditConfig) -> DataFrame:
-    stock = narrowed(ledger.movements.where(rules.is_stock(cfg)), "owner_id", lines.select("line_id"))
-    return lines.join(stock.select("owner_id").distinct().toDF("line_id"), "line_id", "left_semi")
+    return lines.join(line_totals(ledger.movements, cfg), "line_id", "left_semi")
 
 
 EXTRA_CHECKS = (

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stockproof.functions.numeric import TOTAL, or_zero
 from stockproof.functions.text import first_that_applies
-from stockproof.operators.joins import NEIGHBOUR_RUN_BITS, narrowed
+from stockproof.operators.narrowing import narrowed
 
 
 def closed_month_changes(exported: DataFrame, movements: DataFrame, month: date) -> DataFrame:
@@ -17,7 +17,7 @@ def closed_month_changes(exported: DataFrame, movements: DataFrame, month: date)
     """
     in_month = F.col("movement_date").between(month.replace(day=1), F.last_day(F.lit(month)))
     of_interest = exported.select("movement_id").union(movements.where(in_month).select("movement_id"))
-    current = narrowed(movements, "movement_id", of_interest, NEIGHBOUR_RUN_BITS)
+    current = narrowed(movements, "movement_id", of_interest)
 
     compared = [name for name in movements.columns if name != "movement_id"]
     old = exported.select("movement_id", F.struct(*compared).alias("old"))

@@ -3,20 +3,12 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockproof.operators.narrowing import is_large, narrowed
 from stockproof.workspace import materialize
 
-LARGE_TABLE_SETTING = "spark.stockproof.largeTableBytes"
-DEFAULT_LARGE_TABLE_BYTES = 256 << 20
-
-# Ids are hashed into this many slots before they are broadcast, which bounds the broadcast whatever the data.
-SLOT_COUNT = 1 << 22
-
-# The run length that suits ids entered within a few days or weeks of each other.
-NEIGHBOUR_RUN_BITS = 20
-
 # Over how many tasks the findings of one key are spread before each is multiplied by that key's evidence.
 EVIDENCE_SALTS = 256
 
@@ -44,42 +36,8 @@ def attach(rows: DataFrame, summary: DataFrame, keys: str | Sequence[str], how:
     return rows.join(summary.withColumnsRenamed(twins), same_group, how).drop(*twins.values())
 
 
-def estimated_bytes(table: DataFrame) -> int:
-    """Spark's own estimate of a table's size, taken from file sizes without running a job."""
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def is_large(table: DataFrame) -> bool:
-    """Whether shuffling ``table`` costs more than an extra step to avoid that."""
-    limit = table.sparkSession.conf.get(LARGE_TABLE_SETTING, str(DEFAULT_LARGE_TABLE_BYTES))
-    return estimated_bytes(table) > int(limit)
-
-
-def narrowed(table: DataFrame, key: str, wanted: DataFrame, run_bits: int = 0) -> DataFrame:
-    """Thin out a large table while it is scanned, ahead of a join with the ids in ``wanted``'s first column.
-
-    Every row whose ``key`` is wanted stays, along with some that are not, so the join still has to follow.
-    It then shuffles what is left instead of the whole table. Since ids rise with time, the least wanted id
-    also lets the scan skip older files unread. A table that is not large is returned as it is.
-
-    Args:
-        run_bits: Keep or drop runs of ``2 ** run_bits`` consecutive ids together. This lets billions of
-            neighbouring ids, such as those of the last few days, fit into few slots.
-    """
-    if not is_large(table):
-        return table
-
-    def slot(name: str) -> Column:
-        return F.pmod(F.xxhash64(F.shiftright(F.col(name).cast("long"), run_bits)), F.lit(SLOT_COUNT))
-
-    wanted_key = wanted.columns[0]
-    slots = wanted.select(slot(wanted_key).alias("_slot")).distinct()
-    new_enough = table.where(F.col(key) >= wanted.agg(F.min(wanted_key)).scalar())
-    return new_enough.join(F.broadcast(slots), slot(key) == F.col("_slot"), "left_semi")
-
-
 def restricted(table: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
-    """Exactly the rows whose ``key`` is in ``wanted``'s first column, which should be cheap to read twice."""
+    """Exactly the rows whose ``key`` is in ``wanted``'s first column, which should be a plain scan."""
     ids = wanted.select(F.col(wanted.columns[0]).alias(key)).dropna()
     return attach(narrowed(table, key, ids), ids.distinct(), key, "left_semi")
 

@@ -24,35 +24,37 @@ def blocks_needed(key_count: int) -> int:
     return key_count // KEYS_PER_BLOCK + 1
 
 
-def build_filter(rows: DataFrame, keys: Sequence[str], block_count: int) -> DataFrame:
-    """Summarise the keys of ``rows`` in at most ``block_count`` rows."""
-    blocks = rows.groupBy(_block(keys, block_count).alias("block"))
-    return blocks.agg(*(F.bit_or(mask).alias(word) for word, mask in _masks(keys).items()))
+class BloomFilter:
+    """How ``keys`` map to the bits of ``block_count`` blocks. The blocks themselves are a DataFrame."""
 
+    def __init__(self, keys: Sequence[Column | str], block_count: int) -> None:
+        self._may_broadcast = block_count <= MAX_BROADCAST_BLOCKS
+        is_complete = reduce(and_, map(F.isnotnull, keys))
+        self._block = F.when(is_complete, F.pmod(F.xxhash64(*keys), F.lit(block_count)))
 
-def surely_absent(rows: DataFrame, keys: Sequence[str], blocks: DataFrame, block_count: int) -> DataFrame:
-    """The rows whose key holds a null or was not put into the filter.
+        # Successive six-bit slices of a second hash pick two bits in each word.
+        digest = F.xxhash64(F.lit("bits"), *keys)
 
-    A few of the latter keys slip through, each with all its rows.
-    """
-    if block_count <= MAX_BROADCAST_BLOCKS:
-        blocks = F.broadcast(blocks)
-    bits_set = reduce(and_, (F.col(word).bitwiseAND(mask) == mask for word, mask in _masks(keys).items()))
-    probed = rows.join(blocks, _block(keys, block_count) == F.col("block"), "left")
-    may_be_present = reduce(and_, map(F.isnotnull, [*keys, "block"])) & bits_set
-    return probed.where(~may_be_present).select(*rows.columns)
+        def bit(draw: int) -> Column:
+            index = F.shiftright(digest, draw * _BIT_INDEX_WIDTH).bitwiseAND(63).cast("int")
+            return F.call_function("shiftleft", F.lit(1).cast("long"), index)
 
+        self._masks = {word: bit(2 * place).bitwiseOR(bit(2 * place + 1)) for place, word in enumerate(WORDS)}
 
-def _block(keys: Sequence[str], block_count: int) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(block_count))
+    def blocks_of(self, rows: DataFrame) -> DataFrame:
+        """Summarise the keys of ``rows`` in one row per block that holds any. A key with a null is left out."""
+        words = [F.bit_or(mask).alias(word) for word, mask in self._masks.items()]
+        return rows.groupBy(self._block.alias("block")).agg(*words).dropna(subset="block")
 
+    def maybe_in(self, rows: DataFrame, blocks: DataFrame) -> DataFrame:
+        """All rows whose key went into ``blocks``, and those of a few other keys."""
+        return self._probe(rows, blocks, "left_semi")
 
-def _masks(keys: Sequence[str]) -> dict[str, Column]:
-    """Two bits in each word, picked by successive six-bit slices of a second hash."""
-    digest = F.xxhash64(F.lit("bits"), *keys)
+    def surely_not_in(self, rows: DataFrame, blocks: DataFrame) -> DataFrame:
+        """The rows that :meth:`maybe_in` leaves out, among them all whose key holds a null."""
+        return self._probe(rows, blocks, "left_anti")
 
-    def bit(draw: int) -> Column:
-        index = F.shiftright(digest, draw * _BIT_INDEX_WIDTH).bitwiseAND(63).cast("int")
-        return F.call_function("shiftleft", F.lit(1).cast("long"), index)
-
-    return {word: bit(2 * place).bitwiseOR(bit(2 * place + 1)) for place, word in enumerate(WORDS)}
+    def _probe(self, rows: DataFrame, blocks: DataFrame, how: str) -> DataFrame:
+        bits_set = [F.col(word).bitwiseAND(mask) == mask for word, mask in self._masks.items()]
+        side = F.broadcast(blocks) if self._may_broadcast else blocks
+        return rows.join(side, [self._block == F.col("block"), *bits_set], how)

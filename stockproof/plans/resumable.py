@@ -28,7 +28,8 @@ class ResumableAudit:
     ) -> None:
         require_distinct_numbers(suite)
         self._ledger, self._archive, self._cfg, self._suite = ledger.validated(), archive, cfg, suite
-        self.progress = Store(ledger.spark, f"{archive.progress_root}/as_of={cfg.as_of}/{self._fingerprint()}")
+        self._run_id = self._fingerprint()
+        self.progress = Store(ledger.spark, f"{archive.progress_root}/as_of={cfg.as_of}/{self._run_id}")
         self.attempt = self.progress.properties.get("attempts", 0) + 1
         if not self.is_published:
             with self.progress.transaction():
@@ -36,8 +37,8 @@ class ResumableAudit:
 
     @property
     def is_published(self) -> bool:
-        """Whether the findings and the report have reached the archive."""
-        return self.progress.properties.get("published", False)
+        """Whether the findings and the report have reached the archive, and are still its latest for the date."""
+        return self._archive.run_id(self._cfg.as_of) == self._run_id
 
     @property
     def pending(self) -> list[Check]:
@@ -55,9 +56,7 @@ class ResumableAudit:
             self.finish_check(check)
         findings = self.progress.read(*map(table_of, self._suite))
         if not self.is_published:
-            self._archive.publish(findings, self._cfg)
-            with self.progress.transaction():
-                self.progress.properties["published"] = True
+            self._archive.publish(findings, self._cfg, self._run_id)
         return findings
 
     def _fingerprint(self) -> str:

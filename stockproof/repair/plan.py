@@ -17,7 +17,8 @@ from stockproof.config import AuditConfig
 from stockproof.consistency.reconciliation import double_posted_movements
 from stockproof.functions import rules
 from stockproof.functions.numeric import FIGURE, exact_ratio, or_zero
-from stockproof.operators.joins import narrowed, union_all
+from stockproof.operators.joins import union_all
+from stockproof.operators.narrowing import narrowed
 from stockproof.operators.ordered import numbered
 from stockproof.repair.edits import apply_plan, deletions, postings, updates
 from stockproof.repair.relink import relink_orphan_movements

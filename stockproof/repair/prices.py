@@ -7,7 +7,8 @@ from stockproof.audit.faults import mispriced_movements, with_correction_flag
 from stockproof.config import AuditConfig
 from stockproof.functions import rules
 from stockproof.functions.numeric import FIGURE, TOTAL
-from stockproof.operators.joins import narrowed, restricted, union_all
+from stockproof.operators.joins import restricted, union_all
+from stockproof.operators.narrowing import narrowed
 from stockproof.sources.ledger import Ledger
 from stockproof.sources.store import Store
 from stockproof.workspace import materialize

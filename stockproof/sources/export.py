@@ -57,7 +57,7 @@ def classify_records(records: DataFrame) -> DataFrame:
     """Every record with its ``status``: its rejection, ``superseded`` by a later record, or ``loaded``."""
     rejected_text = F.when(F.col("rejection").isNotNull(), F.col("raw_text"))
     parsed = materialize(parse_records(records).withColumn("raw_text", rejected_text))
-    repeated = (
+    repeated = materialize(
         parsed.dropna(subset="movement_id")
         .groupBy("movement_id")
         .agg(F.max("record_id").alias("last_record_id"), F.count("*").alias("records"))

@@ -1,18 +1,16 @@
-"""A stored table that takes upserts and deletions at a cost that follows the batch, not the table."""
+"""A stored table that takes upserts and deletions without being rewritten for each batch."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockproof.operators.changes import DELETED, VERSION, newest
-from stockproof.operators.joins import estimated_bytes, is_large, restricted
+from stockproof.operators.joins import restricted
+from stockproof.operators.narrowing import estimated_bytes
 from stockproof.sources.store import ALL_LAYERS, Store
 
 MAX_LAYERS = 16
-MAX_ID_RANGES = 64
 
 # The base is rewritten once the changes on top of it reach this share of its size.
 REWRITE_SHARE = 0.25
@@ -29,7 +27,7 @@ class KeyedTable:
     """Rows with non-null ``keys``, of which the greatest version counts, whenever it was merged.
 
     A batch is appended, and readers pick the winners. Deleted rows stay as marks, so a late, older change
-    cannot revive them. Lookups need a whole number as first key; files are sorted by it, so most are skipped.
+    cannot revive them. Lookups need a whole number as first key; they scan the id ranges that they touch.
     Writing methods belong inside a transaction of the store.
     """
 
@@ -62,10 +60,7 @@ class KeyedTable:
 
     def versions_of(self, wanted: DataFrame, layers: slice = ALL_LAYERS) -> DataFrame:
         """All stored versions, deletions too, whose first key is in ``wanted``'s first column."""
-        versions = self.store.read(self.name, layers=layers)
-        if is_large(versions):
-            versions = versions.where(_covering_ranges(self.keys[0], wanted))
-        return restricted(versions, self.keys[0], wanted)
+        return restricted(self.store.read(self.name, layers=layers), self.keys[0], wanted)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The live rows whose first key is in ``wanted``'s first column."""
@@ -79,20 +74,3 @@ class KeyedTable:
 
     def _sorted(self, rows: DataFrame) -> DataFrame:
         return rows.sortWithinPartitions(*self.keys)
-
-
-def _covering_ranges(key: str, wanted: DataFrame) -> Column:
-    """A bounded number of id ranges that hold all wanted ids, for Parquet's statistics to skip the rest."""
-    ids = wanted.select(F.col(wanted.columns[0]).alias("id")).dropna()
-    least, greatest = ids.agg(F.min("id"), F.max("id")).first()
-    if least is None:
-        return F.lit(False)
-    cell_bits = ((greatest - least) // MAX_ID_RANGES).bit_length()
-    cells = ids.groupBy(F.shiftright("id", cell_bits)).agg(F.min("id"), F.max("id")).collect()
-    ranges: list[list[int]] = []
-    for _, low, high in sorted(cells):
-        if ranges and low - ranges[-1][1] <= 1 << cell_bits:
-            ranges[-1][1] = high
-        else:
-            ranges.append([low, high])
-    return reduce(or_, (F.col(key).between(low, high) for low, high in ranges))

@@ -51,6 +51,10 @@ class Store:
         """The tables, in alphabetical order."""
         return sorted(self._manifest["tables"])
 
+    def reopened(self) -> "Store":
+        """Another view of this root, showing what is published now."""
+        return Store(self.spark, self.root)
+
     def folders(self, name: str) -> list[str]:
         """The layers of a table, oldest first: one folder of Parquet files for each write."""
         return [f"{self.root}/{folder}" for folder in self._entry(name)["folders"]]

@@ -13,7 +13,8 @@ from stockproof.config import AuditConfig
 from stockproof.functions import rules
 from stockproof.functions.numeric import or_zero, total
 from stockproof.operators.graph import distances, propagate_means
-from stockproof.operators.joins import attach, narrowed, union_all, with_labels
+from stockproof.operators.joins import attach, union_all, with_labels
+from stockproof.operators.narrowing import narrowed
 from stockproof.sources.ledger import Ledger
 from stockproof.workspace import materialize
 

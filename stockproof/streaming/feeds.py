@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockproof.operators.joins import estimated_bytes
+from stockproof.operators.narrowing import estimated_bytes
 from stockproof.sources.files import literal
 from stockproof.sources.ledger import read_table, table_path
 from stockproof.sources.schemas import SCHEMAS

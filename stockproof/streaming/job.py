@@ -7,6 +7,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from stockproof.operators.changes import VERSION
+from stockproof.sources.keyed import KeyedTable
 from stockproof.sources.store import Store
 
 
@@ -59,6 +61,11 @@ class StreamJob(ABC):
             self.store.properties["last_batch_id"] = batch_id
 
 
+def published(table: KeyedTable) -> DataFrame:
+    """A job's table as any other reader sees it, without the writes of a batch that is still under way."""
+    return KeyedTable(table.store.reopened(), table.name, table.keys).read().drop(VERSION)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep batch-sized rows that several steps need. A lost executor's share is computed again."""

@@ -7,12 +7,13 @@ from stockproof.audit.faults import NO_OWNER, WRONG_PRICE
 from stockproof.config import AuditConfig
 from stockproof.functions import rules
 from stockproof.functions.numeric import ratio
-from stockproof.operators.changes import VERSION, newest
-from stockproof.operators.joins import attach, narrowed
+from stockproof.operators.changes import newest
+from stockproof.operators.joins import attach
+from stockproof.operators.narrowing import narrowed
 from stockproof.sources.keyed import KeyedTable, versioned
 from stockproof.sources.ledger import Ledger
 from stockproof.sources.store import Store
-from stockproof.streaming.job import StreamJob
+from stockproof.streaming.job import StreamJob, published
 
 
 class MovementAudit(StreamJob):
@@ -55,4 +56,4 @@ class MovementAudit(StreamJob):
         self._findings.merge(newest(versioned(found, batch_id), self._findings.keys))
 
     def result(self) -> DataFrame:
-        return self._findings.read().drop(VERSION)
+        return published(self._findings)

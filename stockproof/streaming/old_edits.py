@@ -7,10 +7,10 @@ from stockproof.config import AuditConfig
 from stockproof.functions import rules
 from stockproof.functions.dates import utc_date
 from stockproof.functions.numeric import total
-from stockproof.operators.changes import VERSION, is_delete
+from stockproof.operators.changes import is_delete
 from stockproof.sources.keyed import KeyedTable, versioned
 from stockproof.sources.store import Store
-from stockproof.streaming.job import StreamJob
+from stockproof.streaming.job import StreamJob, published
 
 WINDOW_LENGTH = "60 minutes"
 WINDOW_STEP = "15 minutes"
@@ -52,4 +52,4 @@ class OldMovementEdits(StreamJob):
         self._windows.merge(versioned(batch, batch_id))
 
     def result(self) -> DataFrame:
-        return self._windows.read().drop(VERSION)
+        return published(self._windows)

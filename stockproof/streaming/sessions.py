@@ -10,9 +10,7 @@ from stockproof.operators.changes import is_delete, is_insert
 from stockproof.operators.joins import attach, union_all
 from stockproof.sources.keyed import KeyedTable, versioned
 from stockproof.sources.store import Store
-from stockproof.streaming.job import StreamJob, cached
-
-SESSION_FIGURES = ("session_end", "change_count", "line_count", "delete_count", "reinserted")
+from stockproof.streaming.job import StreamJob, cached, published
 
 
 class EditSessions(StreamJob):
@@ -43,7 +41,7 @@ class EditSessions(StreamJob):
             self._sessions.merge(versioned(sessions, batch_id, deleted=F.col("change_count").isNull()))
 
     def result(self) -> DataFrame:
-        return self._sessions.read().select("doc_id", "session_start", *SESSION_FIGURES)
+        return published(self._sessions)
 
     def _within_reach(self, arrived: DataFrame) -> DataFrame:
         """The stored sessions that the new changes of their document may extend or join."""

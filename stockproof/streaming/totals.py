@@ -15,7 +15,7 @@ from stockproof.sources.keyed import KeyedTable, versioned
 from stockproof.sources.ledger import Ledger
 from stockproof.sources.schemas import ID
 from stockproof.sources.store import Store
-from stockproof.streaming.job import StreamJob, cached
+from stockproof.streaming.job import StreamJob, cached, published
 
 
 class LiveTotals:
@@ -93,7 +93,7 @@ class LotBalances(StreamJob):
         self._balances.update(batch, batch_id)
 
     def result(self) -> DataFrame:
-        return self._balances.table.read().drop("row_count", VERSION)
+        return published(self._balances.table).drop("row_count")
 
 
 class LineReconciliation(StreamJob):
@@ -135,7 +135,7 @@ class LineReconciliation(StreamJob):
         self._findings.merge(versioned(judged, batch_id, deleted=F.col(DELETED)))
 
     def result(self) -> DataFrame:
-        return self._findings.read().drop(VERSION)
+        return published(self._findings)
 
     def _judged(self, totals: DataFrame) -> DataFrame:
         scale = self._cfg.money_scale

@@ -12,7 +12,7 @@ from stockproof.operators.changes import is_insert
 from stockproof.operators.joins import attach, union_all
 from stockproof.sources.keyed import KeyedTable, versioned
 from stockproof.sources.store import Store
-from stockproof.streaming.job import StreamJob
+from stockproof.streaming.job import StreamJob, published
 
 ALERT_COLUMNS = ["change_id", "line_id", "doc_id", "changed_at"]
 
@@ -55,11 +55,11 @@ class UnpostedLines(StreamJob):
 
     def result(self) -> DataFrame:
         """All unposted lines, including those whose time is not up yet. This is final once the logs end."""
-        return self._alerts.read().select(*ALERT_COLUMNS)
+        return published(self._alerts).select(*ALERT_COLUMNS)
 
     def overdue(self) -> DataFrame:
         """The unposted lines whose time is up by the logs' own clock: the ones to raise while they still run."""
-        clock = F.timestamp_micros(F.lit(self.store.properties["clock_micros"]).cast("long"))
+        clock = F.timestamp_micros(F.lit(self.store.reopened().properties["clock_micros"]).cast("long"))
         return self.result().where(F.col("changed_at") + self._patience < clock)
 
     def _with_posted_flag(self, entries: DataFrame, postings: DataFrame) -> DataFrame:

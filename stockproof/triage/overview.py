@@ -11,7 +11,8 @@ from stockproof.functions.dates import month_of
 from stockproof.functions.numeric import or_zero, ratio
 from stockproof.functions.text import first_that_applies
 from stockproof.operators.graph import connected_components
-from stockproof.operators.joins import attach, narrowed, restricted, union_all, with_blank_row, with_labels
+from stockproof.operators.joins import attach, restricted, union_all, with_blank_row, with_labels
+from stockproof.operators.narrowing import narrowed
 from stockproof.operators.ordered import ordered_lists
 from stockproof.sources.ledger import Ledger
 from stockproof.workspace import materialize

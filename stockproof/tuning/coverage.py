@@ -15,7 +15,8 @@ from stockproof.functions.dates import calendar
 from stockproof.functions.numeric import or_zero, sum_where
 from stockproof.functions.steps import step_value
 from stockproof.functions.text import first_that_applies
-from stockproof.operators.joins import NEIGHBOUR_RUN_BITS, narrowed, union_all
+from stockproof.operators.joins import union_all
+from stockproof.operators.narrowing import narrowed
 from stockproof.sources.ledger import Ledger
 
 
@@ -118,7 +119,7 @@ def cutoff_blind_spots(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
         .withColumn("side", first_that_applies({"date_only": ~by_id, "id_only": ~by_date.eqNullSafe(True)}))
         .dropna(subset="side")
     )
-    movements = narrowed(ledger.movements, "owner_id", lines.select("line_id"), NEIGHBOUR_RUN_BITS)
+    movements = narrowed(ledger.movements, "owner_id", lines.select("line_id"))
     return lines.join(faults.line_totals(movements, cfg), "line_id", "left").select(
         "line_id", "side", "line_date", rules.is_unbalanced(cfg).eqNullSafe(True).alias("mismatched")
     )

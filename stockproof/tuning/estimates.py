@@ -10,8 +10,8 @@ from stockproof.config import AuditConfig
 from stockproof.functions import rules
 from stockproof.functions.dates import calendar, month_of
 from stockproof.functions.numeric import or_zero, ratio, wilson_interval
-from stockproof.operators import membership
 from stockproof.operators.joins import union_all
+from stockproof.operators.membership import BloomFilter, blocks_needed
 from stockproof.sources.ledger import Ledger
 from stockproof.sources.store import Store
 
@@ -76,16 +76,16 @@ def store_owner_filter(ledger: Ledger, store: Store, cfg: AuditConfig) -> None:
             (cfg.reservation_type, ledger.reservation_owners.dropna().distinct()),
         )
     )
-    block_count = membership.blocks_needed(owners.count())
+    block_count = blocks_needed(owners.count())
     with store.transaction():
-        store.replace(OWNER_FILTER, membership.build_filter(owners, _OWNER_KEY, block_count))
+        store.replace(OWNER_FILTER, BloomFilter(_OWNER_KEY, block_count).blocks_of(owners))
         store.properties["block_count"] = block_count
 
 
 def screen_for_orphans(movements: DataFrame, store: Store, cfg: AuditConfig) -> DataFrame:
     """Movements whose owner is not in the stored filter. All are true orphans; a few others slip through."""
     owned = movements.where(rules.is_stock(cfg) | rules.is_reservation(cfg)).select("movement_id", *_OWNER_KEY)
-    return membership.surely_absent(owned, _OWNER_KEY, store.read(OWNER_FILTER), store.properties["block_count"])
+    return BloomFilter(_OWNER_KEY, store.properties["block_count"]).surely_not_in(owned, store.read(OWNER_FILTER))
 
 
 def sampled_mismatch_rate(

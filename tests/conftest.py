@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from stockproof import Ledger, read_ledger
-from stockproof.operators.joins import LARGE_TABLE_SETTING
+from stockproof.operators.narrowing import LARGE_TABLE_SETTING
 from stockproof.session import build_session
 from tests.edge_ledger import EDGE_TABLES
 from tests.support import write_tables

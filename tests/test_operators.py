@@ -9,10 +9,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from stockproof.operators import membership
+from stockproof.operators import narrowing
 from stockproof.operators.changes import apply_changes
 from stockproof.operators.integrity import audit_parent_child, childless, orphans
-from stockproof.operators.joins import attach, attach_evidence, narrowed, restricted, with_labels
+from stockproof.operators.joins import attach, attach_evidence, restricted, with_labels
+from stockproof.operators.membership import BloomFilter, blocks_needed
+from stockproof.operators.narrowing import narrowed
 from stockproof.operators.ordered import (
     Running,
     by_date_and_id,
@@ -120,11 +122,20 @@ def test_narrowing_thins_a_large_table_and_loses_no_wanted_row(cluster_like):
     table = cluster_like.range(-50_000, 50_000).withColumn("label", F.col("id") * 2)
     wanted = cluster_like.createDataFrame([(-7,), (3,), (3,), (None,), (99_999,)], "id int")
     assert {-7, 3} <= set(values(narrowed(table, "id", wanted), "id"))
-    assert narrowed(table, "id", wanted, run_bits=4).count() < 100
+    assert narrowed(table, "id", wanted).count() < 5
+    assert narrowed(table, "id", wanted.where("id IS NULL")).isEmpty()
     assert values(restricted(table, "id", wanted), "id") == [-7, 3]
     assert rows(with_labels(wanted, table)) == [(-7, -14), (3, 6), (3, 6), (99_999, None), (None, None)]
 
 
+def test_narrowing_falls_back_to_runs_when_too_many_ids_are_wanted(cluster_like, monkeypatch):
+    monkeypatch.setattr(narrowing, "MAX_FILTER_KEYS", 500)
+    table = cluster_like.range(-50_000, 50_000)
+    wanted = cluster_like.range(49_000, 50_000).union(cluster_like.range(-50_000, 0, 1500))
+    kept = values(narrowed(table, "id", wanted), "id")
+    assert set(values(wanted, "id")) < set(kept) and len(kept) < 12_000
+
+
 def test_salting_keeps_every_pair_of_finding_and_evidence(cluster_like):
     findings = cluster_like.range(900).withColumn("key", F.nullif(F.least(F.col("id"), F.lit(3)), F.lit(0)))
     notes = [(3, "a"), (3, "a"), (3, "b"), (2, "c"), (None, "d")]
@@ -146,8 +157,7 @@ def test_the_greatest_change_decides(spark):
 
 
 def test_the_filter_never_rejects_a_member_and_rarely_admits_a_stranger(spark):
-    block_count = membership.blocks_needed(50_000)
-    blocks = materialize(membership.build_filter(spark.range(50_000), ["id"], block_count))
-    absent = values(membership.surely_absent(spark.range(100_000), ["id"], blocks, block_count), "id")
+    bloom = BloomFilter(["id"], blocks_needed(50_000))
+    absent = values(bloom.surely_not_in(spark.range(100_000), materialize(bloom.blocks_of(spark.range(50_000)))), "id")
     assert absent[0] >= 50_000
     assert len(absent) > 50_000 * 0.998

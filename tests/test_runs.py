@@ -121,6 +121,10 @@ def test_a_restart_repeats_no_finished_check_and_publishes_only_at_the_end(spark
     assert ResumableAudit(edge, archive, cfg, suite).run().count() == 7
     assert sorted(tmp_path.rglob("*")) == files
 
+    archive.publish(archive.findings().where("false"), cfg)
+    ResumableAudit(edge, archive, cfg, suite).run()
+    assert archive.findings().count() == 7
+
 
 def test_work_done_with_other_settings_or_data_is_not_reused(spark, tmp_path):
     source, archive = write_tables(tmp_path / "the source", EDGE_TABLES), AuditArchive(spark)
