@@ -21,6 +21,7 @@ def lot_value_drift(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
 
     Such a lot is easiest to repair now, before the first issue carries its wrong value elsewhere.
     """
+    ledger.require("lots", "products", "warehouses")
     drifted = faults.drifted_lots(ledger.lots.where(F.col("lot_id") > cfg.min_lot_id), cfg)
     return with_labels(drifted, ledger.products, ledger.warehouses).select(
         "lot_id",
@@ -41,6 +42,7 @@ def issue_price_mismatches(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
 
     Receipts are tested like issues. A later price correction excuses nothing, so it can cause false alarms.
     """
+    ledger.require("movements", "lots", "doc_lines", "stock_docs", "products")
     labelled = with_labels(with_document(recent_mismatches(ledger, cfg), ledger), ledger.products)
     return labelled.select(
         "movement_id", "lot_id", "lot_code", "lot_date", "doc_code", "product_code", "movement_price", "lot_price"
@@ -49,6 +51,7 @@ def issue_price_mismatches(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
 
 def lot_price_corrections(ledger: Ledger, cfg: AuditConfig, lots: DataFrame | None = None) -> DataFrame:
     """Price corrections of any date with their document and new price, for all lots or the given ones."""
+    ledger.require("movements", "doc_lines", "stock_docs")
     corrections = booked_corrections(ledger, cfg)
     if lots is not None:
         corrections = restricted(corrections, "lot_id", lots.select("lot_id"))
@@ -67,6 +70,7 @@ def lines_without_movements(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
 
     A movement of any date counts, so movements are narrowed by their owner and never by their date.
     """
+    ledger.require("doc_lines", "stock_docs", "movements")
     docs = ledger.stock_docs.where(F.col("doc_date") >= cfg.since)
     lines = narrowed(ledger.doc_lines, "doc_id", docs.select("doc_id"))
     movements = narrowed(ledger.movements, "owner_id", lines.select("line_id"))
@@ -79,6 +83,7 @@ def line_value_mismatches(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
 
     Spark carries the cutoff across the join, so it prunes the scans of both tables.
     """
+    ledger.require("doc_lines", "line_index", "movements", "stock_docs", "products")
     entered_lately = F.col("line_id") > line_id_cutoff(ledger.line_index, cfg.since).scalar()
     found = faults.unbalanced_lines(ledger.doc_lines.where(entered_lately), ledger.movements, cfg).select(
         "line_id",
@@ -95,6 +100,7 @@ def line_value_mismatches(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
 
 def dangling_reservations(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
     """Check 5: reservations of any age that block stock for an owner that no longer exists."""
+    ledger.require("movements", "reservation_owners", "lots", "products")
     ownerless = faults.ownerless_reservations(ledger.movements, ledger.reservation_owners, cfg)
     found = ownerless.select("movement_id", "lot_id", "product_id")
     labelled = with_labels(found, ledger.lots.select("lot_id", "lot_code"), ledger.products)

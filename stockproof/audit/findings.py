@@ -125,5 +125,5 @@ def audit_findings(ledger: Ledger, cfg: AuditConfig, suite: Sequence[Check] = NI
     Columns: ``check_no``, ``check_name``, ``entity_id``, ``note_id``, ``product_code`` and ``message``.
     """
     require_distinct_numbers(suite)
-    ledger = ledger.validated()
+    ledger.require()
     return union_all(concurrently(ledger.spark, lambda check: check.run(ledger, cfg), suite))

@@ -19,6 +19,7 @@ def full_history_audit(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
 
     The exposure is the money that the fault puts in doubt, as a positive figure.
     """
+    ledger.require("lots", "movements", "stock_docs", "doc_lines", "reservation_owners")
     unposted = F.col("check_no") == NO_MOVEMENT
     on_lines = _findings(
         faulty_lines(ledger, cfg),
@@ -43,6 +44,7 @@ def full_history_audit(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
 
 def lot_findings(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
     """The part of :func:`full_history_audit` that puts a lot's value in doubt: checks 1 and 2."""
+    ledger.require("lots", "movements", "doc_lines")
     drifted = _findings(
         faults.drifted_lots(ledger.lots, cfg),
         VALUE_DRIFT,

@@ -8,7 +8,7 @@ from datetime import date
 from pathlib import Path
 
 from stockproof.audit.extra_checks import EXTRA_CHECKS
-from stockproof.audit.findings import NIGHTLY_CHECKS
+from stockproof.audit.findings import NIGHTLY_CHECKS, audit_findings
 from stockproof.audit.report import audit_digest
 from stockproof.catalog import ready_made_queries
 from stockproof.config import AuditConfig
@@ -46,6 +46,7 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--history-start", type=date.fromisoformat, help="first day of day-by-day reports")
     shared.add_argument("--label", help="name of the database, for the report's subject")
     shared.add_argument("--force", action="store_true", default=None, help="write a report even without findings")
+    shared.add_argument("--explain", action="store_true", help="also print Spark's plan")
 
     parser = argparse.ArgumentParser(prog="stockproof", description="Integrity audits for warehouse ledgers.")
     commands = parser.add_subparsers(required=True)
@@ -62,7 +63,6 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=ready_made_queries(), metavar="NAME", help="see the list command")
     query.add_argument("--source", required=True, help="folder of Parquet tables")
     query.add_argument("--output", help="folder for the result and the query's own tables (default: only preview)")
-    query.add_argument("--explain", action="store_true", help="print Spark's plan")
     query.set_defaults(command=_query)
 
     commands.add_parser("list", help="describe the ready-made queries").set_defaults(command=_list)
@@ -89,6 +89,8 @@ def _nightly(options: argparse.Namespace) -> None:
         ledger = land_snapshot(ledger, archive.snapshot_root, cfg.as_of, keep_existing=options.resume)
 
     suite = NIGHTLY_CHECKS + EXTRA_CHECKS if options.extra_checks else NIGHTLY_CHECKS
+    if options.explain:
+        audit_findings(ledger, cfg, suite).explain("formatted")
     if options.resume:
         findings = ResumableAudit(ledger, archive, cfg, suite).run()
     else:

@@ -51,6 +51,7 @@ def rows_with_ambiguous_codes(ledger: Ledger) -> DataFrame:
 
     This is the long form of :func:`ambiguous_codes`, and stays spread out however many rows share a code.
     """
+    ledger.require(*CODE_COLUMNS)
     coded = union_all(
         ledger.table(name).select(
             F.lit(name).alias("table_name"),

@@ -40,6 +40,7 @@ def ledger_links(cfg: AuditConfig) -> list[Link]:
 
 def broken_references(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
     """Rows whose foreign key is null or matches no parent. ``orphan_count`` says how many miss the same one."""
+    ledger.require("lots", "movements", "stock_docs", "doc_lines", "products", "warehouses", "reservation_owners")
 
     def broken(link: Link) -> DataFrame:
         child, parent = ledger.table(link.child), ledger.table(link.parent)
@@ -58,6 +59,7 @@ def broken_references(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
 
 def childless_rows(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
     """Documents, lots, owners and dictionary entries that nothing points at: what deletions leave behind."""
+    ledger.require("lots", "movements", "stock_docs", "doc_lines", "products", "warehouses", "reservation_owners")
 
     def listed(rows: DataFrame, kind: Column | str, row_id: str, code: Column | str) -> DataFrame:
         return rows.select(F.lit(kind), row_id, code).toDF("kind", "row_id", "code")
@@ -89,6 +91,7 @@ def copied_field_conflicts(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
 
     The checks take labels and dates from different copies, so a conflict makes them disagree.
     """
+    ledger.require("lots", "movements", "stock_docs", "doc_lines", "products")
     lots = ledger.lots.select("lot_id", F.col("product_id").alias("lot_product_id"))
     owners = ledger.doc_lines.select(
         F.col("line_id").alias("owner_id"), F.col("product_id").alias("line_product_id"), "line_date"
@@ -166,6 +169,7 @@ def movement_journal(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
 
     Lines and reservation owners form one table keyed by kind and id, so movements are shuffled once for both.
     """
+    ledger.require("lots", "movements", "stock_docs", "doc_lines", "products", "warehouses", "reservation_owners")
     lines = ledger.doc_lines.join(ledger.stock_docs, "doc_id", "left").select(
         F.lit("line").alias("owner_kind"), F.col("line_id").alias("owner_id"), "doc_code"
     )

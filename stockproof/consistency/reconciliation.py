@@ -45,6 +45,7 @@ def document_reconciliation(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
     The ``verdict`` is ``offsetting`` when the lines' gaps cancel out, as when a value was booked on the
     neighbouring line, and ``unbalanced`` when the document's total is wrong as well.
     """
+    ledger.require("stock_docs", "doc_lines", "movements")
     line_gap = F.when(rules.must_balance(cfg), rounded_gap("moved_amount", "net_value", cfg.money_scale))
     gap = F.col("gap")
     worst_first = F.when(gap != 0, F.struct(-F.abs(gap), "line_id"))

@@ -36,6 +36,7 @@ def unknown_fault_discovery(ledger: Ledger, cfg: AuditConfig, rare_share: float
     ``rare_traits`` says what stands out and ``score`` sums the surprise of it. ``known_fault`` marks those that
     the checks report anyway; the others are where new kinds of fault are to be found.
     """
+    ledger.require("lots", "movements", "stock_docs", "doc_lines")
     profiles = materialize(union_all([_document_profiles(ledger, cfg), _lot_profiles(ledger, cfg)]))
     traits = profiles.select("*", F.explode("traits").alias("trait", "value")).withColumn(
         "peer_group", F.when(~F.col("trait").isin(*PEER_DEFINING), F.col("peer_group"))

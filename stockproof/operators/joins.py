@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockproof.operators.narrowing import is_large, narrowed
+from stockproof.operators.narrowing import is_large, narrowed, wanted_ids
 from stockproof.workspace import materialize
 
 # Over how many tasks the findings of one key are spread before each is multiplied by that key's evidence.
@@ -37,8 +37,8 @@ def attach(rows: DataFrame, summary: DataFrame, keys: str | Sequence[str], how:
 
 
 def restricted(table: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
-    """Exactly the rows whose ``key`` is in ``wanted``'s first column, which should be a plain scan."""
-    ids = wanted.select(F.col(wanted.columns[0]).alias(key)).dropna()
+    """Exactly the rows whose ``key`` is among the ids of ``wanted``, which should be a plain scan."""
+    ids = wanted_ids(wanted, key)
     return attach(narrowed(table, key, ids), ids.distinct(), key, "left_semi")
 
 
@@ -52,7 +52,7 @@ def with_labels(findings: DataFrame, *tables: DataFrame) -> DataFrame:
         key = table.columns[0]
         if is_large(table):
             findings = materialize(findings)
-            table = narrowed(table, key, findings.select(key))
+            table = narrowed(table, key, findings)
         findings = findings.join(table, key, "left")
     return findings
 
@@ -67,6 +67,6 @@ def attach_evidence(findings: DataFrame, evidence: DataFrame, keys: Sequence[str
     if not is_large(evidence):
         return findings.join(evidence, list(keys), "left")
     salted = materialize(findings.withColumn("_salt", F.pmod(F.xxhash64(finding_id), F.lit(EVIDENCE_SALTS))))
-    relevant = narrowed(evidence, keys[0], salted.select(keys[0]))
+    relevant = narrowed(evidence, keys[0], salted)
     copies = attach(relevant, salted.select(*keys, "_salt").dropna().distinct(), keys, "inner")
     return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")

@@ -26,8 +26,13 @@ def is_large(table: DataFrame) -> bool:
     return estimated_bytes(table) > int(limit)
 
 
+def wanted_ids(wanted: DataFrame, key: str) -> DataFrame:
+    """The non-null ids in the column ``key`` of ``wanted``, or else in its only column, named ``key``."""
+    return (wanted.select(key) if key in wanted.columns else wanted.toDF(key)).where(F.col(key).isNotNull())
+
+
 def narrowed(table: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
-    """Thin out a large table while it is scanned, ahead of a join with the ids in ``wanted``'s first column.
+    """Thin out a large table while it is scanned, ahead of a join with the :func:`wanted_ids`.
 
     Every row whose ``key`` is wanted stays, along with some that are not, so the join still has to follow.
     Ranges around the wanted ids let the scan skip files unread, and a Bloom filter drops most of the rest.
@@ -38,7 +43,7 @@ def narrowed(table: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     """
     if not is_large(table):
         return table
-    ids = wanted.select(F.col(wanted.columns[0]).alias(key)).dropna()
+    ids = wanted_ids(wanted, key)
     distinct, least, greatest = ids.agg(F.approx_count_distinct(key), F.min(key), F.max(key)).first()
     if least is None:
         return table.where(F.lit(False))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockproof.functions.numeric import as_column, or_zero
+from stockproof.operators.joins import attach
 from stockproof.workspace import materialize
 
 # A block spans 2**16 consecutive ids and a section 2**20 blocks, which bounds what any window sorts.
@@ -95,22 +96,36 @@ def _scan(
     return rows.withColumns(results).where("_own").drop("_own")
 
 
-def lower_median(tallies: DataFrame, keys: Sequence[str], value: str, weight: Column) -> DataFrame:
+def lower_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """The exact ``median`` and the ``size`` of each group; of two middle values it takes the lower.
 
-    ``tallies`` has one row per group and non-null integer or decimal ``value``, which occurs ``weight`` times.
+    ``value`` is a non-null integer or decimal. Rows are not sorted: a first scan counts them per block of
+    values, and a second looks only at the block that holds the middle.
     """
-    scale = getattr(tallies.schema[value].dataType, "scale", 0)
-    ranked = running(
-        tallies.select(*keys, value, weight.alias("_weight")),
+    scale = getattr(rows.schema[value].dataType, "scale", 0)
+    block = F.shiftright((F.col(value) * 10**scale).cast("long"), BLOCK_BITS)
+    blocked = rows.select(*keys, value, block.alias("_block"))
+    count = F.col("count")
+    blocks = running(
+        blocked.groupBy(*keys, "_block").count(),
         keys,
-        by_id((F.col(value) * 10**scale).cast("long")),
-        _through=Running(F.sum, F.col("_weight")),
-        _after=Running(F.sum, F.col("_weight"), "after"),
+        Ordering([F.col("_block")], [F.shiftright("_block", SECTION_BITS)]),
+        before=Running(F.sum, count, "before"),
+        after=Running(F.sum, count, "after"),
+    )
+    size = or_zero("before") + count + or_zero("after")
+    place_in_block = F.shiftright(size + 1, 1) - or_zero("before")
+    middles = blocks.where(place_in_block.between(1, count)).select(
+        *keys, "_block", place_in_block.alias("_place"), size.alias("size")
+    )
+    return (
+        attach(blocked, materialize(middles), [*keys, "_block"], "inner")
+        .groupBy(*keys, "_place", "size", value)
+        .count()
+        .withColumn("_through", F.sum(count).over(Window.partitionBy(*keys).orderBy(value)))
+        .where(F.col("_place").between(F.col("_through") - count + 1, F.col("_through")))
+        .select(*keys, F.col(value).alias("median"), "size")
     )
-    size = F.col("_through") + or_zero("_after")
-    holds_middle = (2 * F.col("_through") >= size) & (2 * (F.col("_through") - F.col("_weight")) < size)
-    return ranked.where(holds_middle).select(*keys, F.col(value).alias("median"), size.alias("size"))
 
 
 def ordered_lists(rows: DataFrame, keys: Sequence[str], number: str, value: str, name: str) -> DataFrame:

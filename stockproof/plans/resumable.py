@@ -27,7 +27,7 @@ class ResumableAudit:
         self, ledger: Ledger, archive: AuditArchive, cfg: AuditConfig, suite: Sequence[Check] = NIGHTLY_CHECKS
     ) -> None:
         require_distinct_numbers(suite)
-        self._ledger, self._archive, self._cfg, self._suite = ledger.validated(), archive, cfg, suite
+        self._ledger, self._archive, self._cfg, self._suite = ledger.require(), archive, cfg, suite
         self._run_id = self._fingerprint()
         self.progress = Store(ledger.spark, f"{archive.progress_root}/as_of={cfg.as_of}/{self._run_id}")
         self.attempt = self.progress.properties.get("attempts", 0) + 1

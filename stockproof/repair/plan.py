@@ -120,6 +120,7 @@ def minimal_repair_plan(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
     Apply them with ``apply_plan``. Raises ``RuntimeError`` if a pass through all tiers leaves no fewer findings
     than the one before, as happens when the price tolerance is finer than amounts are rounded.
     """
+    ledger.require("lots", "movements", "stock_docs", "doc_lines", "reservation_owners")
     steps: list[DataFrame] = []
     step_numbers = count(1)
     state, left_before = ledger, None

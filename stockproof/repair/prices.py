@@ -23,6 +23,7 @@ def price_repair_journal(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
     A mispriced issue gets its lot's price, and its line and lot get the new sum of their movements. Lots with
     a price correction are left alone, as their earlier issues may have been right when they were made.
     """
+    ledger.require("movements", "lots", "doc_lines")
     uncorrected = with_correction_flag(ledger.lots, ledger.movements, cfg).where(~F.col("is_corrected"))
     wrong = mispriced_movements(ledger.movements.where(rules.is_issue(cfg)), uncorrected, cfg)
     repaired = materialize(

@@ -59,11 +59,11 @@ class KeyedTable:
         return rows.where(~F.col(DELETED)).drop(DELETED)
 
     def versions_of(self, wanted: DataFrame, layers: slice = ALL_LAYERS) -> DataFrame:
-        """All stored versions, deletions too, whose first key is in ``wanted``'s first column."""
+        """All stored versions, deletions too, whose first key occurs in ``wanted``."""
         return restricted(self.store.read(self.name, layers=layers), self.keys[0], wanted)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The live rows whose first key is in ``wanted``'s first column."""
+        """The live rows whose first key occurs in ``wanted``."""
         return newest(self.versions_of(wanted), self.keys).where(~F.col(DELETED)).drop(VERSION, DELETED)
 
     def _compact(self) -> None:

@@ -51,8 +51,11 @@ class Ledger:
             self._opened.setdefault(name, _checked(self._open_table, name))
         return self._opened[name]
 
-    def tables(self) -> dict[str, DataFrame]:
-        """All eight tables. Raises one :class:`SchemaError` that names the problems of all of them."""
+    def require(self, *names: str) -> "Ledger":
+        """Open tables side by side, all eight if none is named, and return this ledger.
+
+        Raises one :class:`SchemaError` that names the problems of all of them, before any work is done.
+        """
 
         def problems_of(name: str) -> list[str]:
             try:
@@ -61,16 +64,17 @@ class Ledger:
                 return error.problems
             return []
 
-        problems = [each for found in concurrently(self.spark, problems_of, LEDGER_SCHEMAS) for each in found]
+        unopened = [name for name in names or LEDGER_SCHEMAS if name not in self._opened]
+        problems = [each for found in concurrently(self.spark, problems_of, unopened) for each in found]
         if problems:
             raise SchemaError(problems)
-        return {name: self.table(name) for name in LEDGER_SCHEMAS}
-
-    def validated(self) -> "Ledger":
-        """This ledger, once all its tables have been opened and checked."""
-        self.tables()
         return self
 
+    def tables(self) -> dict[str, DataFrame]:
+        """All eight tables by name."""
+        self.require()
+        return {name: self.table(name) for name in LEDGER_SCHEMAS}
+
     def replace(self, **tables: DataFrame) -> "Ledger":
         """A ledger with some tables exchanged."""
         return Ledger(self.spark, lambda name: tables[name] if name in tables else self.table(name))

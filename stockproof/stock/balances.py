@@ -140,6 +140,7 @@ def negative_stock_spells(movements: DataFrame, cfg: AuditConfig) -> DataFrame:
 
 def uncovered_reservations(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
     """Reservations with an owner that their lot cannot serve in full, when the oldest are served first."""
+    ledger.require("movements", "reservation_owners", "lots")
     reservations = ledger.movements.where(rules.is_reservation(cfg) & (F.col("qty") > 0))
     live = attach(reservations, ledger.reservation_owners.dropna().distinct(), "owner_id", "left_semi")
     lots = ledger.lots.dropna(subset="on_hand_qty").select("lot_id", F.greatest("on_hand_qty", F.lit(0)).alias("stock"))

@@ -61,6 +61,7 @@ def judged_mismatches(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
     Mismatches and price events are merged into one timeline per lot, so no mismatch is paired with more than
     the one price in force.
     """
+    ledger.require("movements", "lots", "doc_lines")
     mismatches = materialize(mispriced_movements(ledger.movements, ledger.lots.select("lot_id", "unit_price"), cfg))
     of_their_lots = restricted(ledger.movements, "lot_id", mismatches.select("lot_id"))
     events = _price_events(ledger.replace(movements=of_their_lots), cfg)
@@ -110,18 +111,13 @@ def lot_price_outliers(lots: DataFrame, cfg: AuditConfig, min_peers: int = 5, ma
     the product's median. Both medians are exact, and neither is moved by the outliers themselves.
     """
     priced = lots.select("lot_id", "product_id", "unit_price").dropna()
-    tallies = materialize(priced.groupBy("product_id", "unit_price").count())
-    medians = lower_median(tallies, ["product_id"], "unit_price", F.col("count")).where(F.col("size") >= min_peers)
-
+    medians = lower_median(priced, ["product_id"], "unit_price").where(F.col("size") >= min_peers)
     distance = F.abs(F.col("unit_price") - F.col("median_price"))
-    distances = materialize(
-        attach(tallies, medians.withColumnRenamed("median", "median_price"), "product_id", "inner")
-        .groupBy("product_id", "median_price", distance.alias("distance"))
-        .agg(F.sum("count").alias("count"))
-    )
-    spreads = lower_median(distances, ["product_id", "median_price"], "distance", F.col("count")).select(
-        "product_id", "median_price", F.col("median").cast(TOTAL).alias("spread"), F.col("size").alias("peers")
+    centred = materialize(
+        attach(priced, medians.select("product_id", F.col("median").alias("median_price")), "product_id", "inner")
     )
-    return attach(priced, spreads, "product_id", "inner").where(
-        (distance > cfg.price_tolerance) & (distance > F.col("spread") * max_spreads)
+    spreads = lower_median(centred.withColumn("distance", distance), ["product_id"], "distance").select(
+        "product_id", F.col("median").cast(TOTAL).alias("spread"), F.col("size").alias("peers")
     )
+    beyond_tolerance = centred.where(distance > cfg.price_tolerance)
+    return attach(beyond_tolerance, spreads, "product_id", "inner").where(distance > F.col("spread") * max_spreads)

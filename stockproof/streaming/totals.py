@@ -38,7 +38,7 @@ class LiveTotals:
     def update(self, versions: DataFrame, batch_id: int) -> DataFrame:
         """Take in row versions, and return the totals they touch, with a ``row_count`` of 0 where emptied."""
         arrived = self._rows.merge(newest(versions, self._rows.keys))
-        known = self._rows.versions_of(arrived.select(self._rows.keys[0]), layers=slice(-1))
+        known = self._rows.versions_of(arrived, layers=slice(-1))
 
         version = packed_version(arrived.columns, self._rows.keys)
         before_and_after = F.create_map(F.lit(-1), F.max(F.when(F.col("was_known"), version)), F.lit(1), F.max(version))

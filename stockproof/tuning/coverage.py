@@ -26,6 +26,7 @@ def check_coverage(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
     The outcome is the first rule that exempts the row, or else ``unknown`` (a null stopped the comparison),
     ``sound`` or ``finding``. A check's counts add up to the size of its table.
     """
+    ledger.require("lots", "movements", "stock_docs", "doc_lines", "line_index", "reservation_owners")
     drifted = rules.value_has_changed(cfg)
     lots = _sift(
         ledger.lots,
@@ -112,6 +113,7 @@ def _reservation_coverage(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
 
 def cutoff_blind_spots(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
     """Lines that only the id cutoff or only a plain date window selects, and whether they are unbalanced."""
+    ledger.require("doc_lines", "line_index", "movements")
     by_id = F.col("line_id") > line_id_cutoff(ledger.line_index, cfg.since).scalar()
     by_date = F.col("line_date") >= cfg.since
     lines = (
@@ -131,6 +133,7 @@ def audit_backfill(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
     The ledger is audited once. Faults are counted by date and by the greatest cutoff below their id, and only
     these counts are spread over the nights that would have reported them. One cutoff per night is collected.
     """
+    ledger.require("lots", "movements", "stock_docs", "doc_lines", "line_index", "reservation_owners")
     per_night = line_id_cutoffs(ledger.line_index, cfg).select(F.unix_date("as_of"), "cutoff_line_id")
     cutoffs = dict(per_night.collect())
 

@@ -30,7 +30,7 @@ def backdating_profile(lines: DataFrame, cfg: AuditConfig) -> DataFrame:
     dated = lines.where(F.col("line_date") <= cfg.as_of).withColumn("day", F.unix_date("line_date"))
 
     # One marker per calendar day is all that is collected.
-    markers = sorted(lower_median(dated, ["day"], "line_id", F.lit(1)).select("median", "day").collect())
+    markers = sorted(lower_median(dated, ["day"], "line_id").select("median", "day").collect())
     latest_days = accumulate((marker.day for marker in markers), max)
     entry_day = step_value(F.col("line_id"), {marker.median: day for marker, day in zip(markers, latest_days)})
 

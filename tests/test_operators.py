@@ -62,12 +62,13 @@ def test_running_equals_a_window_over_the_whole_group(scattered):
     assert rows(blocked) == rows(plain)
 
 
-def test_lower_median_is_exact(scattered):
-    known = scattered.dropna(subset="value").withColumn("value", F.col("value") * 2**34)
+@pytest.mark.parametrize("spacing", [1, 30_000, 2**34])
+def test_lower_median_is_exact(scattered, spacing):
+    known = scattered.dropna(subset="value").withColumn("value", F.col("value") * spacing)
     groups = defaultdict(list)
     for key, day, value in rows(known, "key", "day", "value"):
         groups[key, day].append(value)
-    medians = lower_median(known.groupBy("key", "day", "value").count(), ["key", "day"], "value", F.col("count"))
+    medians = lower_median(known, ["key", "day"], "value")
     expected = [(*key, statistics.median_low(group), len(group)) for key, group in groups.items()]
     assert Counter(rows(medians)) == Counter(expected)
 
