@@ -118,5 +118,5 @@ def _query(options: argparse.Namespace) -> None:
 
 
 def _list(_: argparse.Namespace) -> None:
-    for name, query in ready_made_queries().items():
-        print(f"{name:34} {inspect.getdoc(query).splitlines()[0]}")
+    purposes = {name: inspect.getdoc(query).splitlines()[0] for name, query in ready_made_queries().items()}
+    sys.stdout.write("".join(f"{name:34} {purpose}\n" for name, purpose in purposes.items()))

@@ -22,6 +22,9 @@ class StreamJob(ABC):
     def __init__(self, store: Store) -> None:
         self.store = store
 
+    def initialize(self) -> None:
+        """Write the tables that the first batch starts from, if any. This runs once, inside a transaction."""
+
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
         """The streaming part of the plan, whose batches reach :meth:`apply`."""
@@ -36,6 +39,10 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume, at an interval such as ``"1 minute"`` or else until the input is used up."""
+        if "last_batch_id" not in self.store.properties:
+            with self.store.transaction():
+                self.initialize()
+                self.store.properties["last_batch_id"] = -1
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(*streams)
@@ -52,7 +59,7 @@ class StreamJob(ABC):
         return self.result()
 
     def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= self.store.properties.get("last_batch_id", -1):
+        if batch_id <= self.store.properties["last_batch_id"]:
             # Spark's own state only advances if the batch is computed.
             batch.write.format("noop").mode("append").save()
             return

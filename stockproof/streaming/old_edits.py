@@ -14,39 +14,77 @@ from stockproof.streaming.job import StreamJob, published
 
 WINDOW_LENGTH = "60 minutes"
 WINDOW_STEP = "15 minutes"
+WINDOWS = "windows"
+ADDITIVE = ("change_count", "old_changes", "old_deletes", "old_amount")
+
+
+def old_edit_windows(changes: DataFrame, cfg: AuditConfig) -> DataFrame:
+    """Per sliding window: how many changes there were, and how many hit a movement older than the lookback.
+
+    ``changes`` may be a batch or a stream, and must be free of repeats.
+    """
+    is_old = F.datediff(utc_date("changed_at"), "movement_date") > cfg.days_back
+    windows = changes.groupBy(F.window("changed_at", WINDOW_LENGTH, WINDOW_STEP)).agg(
+        F.count("*").alias("change_count"),
+        F.count_if(is_old).alias("old_changes"),
+        F.count_if(is_old & is_delete()).alias("old_deletes"),
+        total(F.when(is_old, F.abs("amount"))).alias("old_amount"),
+        F.min(F.when(is_old, F.col("movement_date"))).alias("oldest_date"),
+    )
+    return windows.select(F.col("window.start").alias("window_start"), *ADDITIVE, "oldest_date")
 
 
 class OldMovementEdits(StreamJob):
-    """Per sliding window of the movement log, how many distinct changes hit old stock movements.
+    """:func:`old_edit_windows` over the changes to stock movements, however late they arrive.
 
-    Args:
-        allowed_lateness: A watermark such as ``"3 days"``, for an endless stream whose delay has a known bound.
-            It lets Spark forget older changes and windows, and ignore changes that arrive later still. Without
-            it every change counts, which is the right choice for replaying a stored log.
+    Each batch is cleared of changes seen before and added to the stored windows, of which there are 96 a day.
     """
 
-    def __init__(self, store: Store, cfg: AuditConfig, allowed_lateness: str | None = None) -> None:
+    def __init__(self, store: Store, cfg: AuditConfig) -> None:
         super().__init__(store)
-        self._cfg, self._allowed_lateness = cfg, allowed_lateness
-        self._windows = KeyedTable(store, "windows", ["window_start"])
+        self._cfg = cfg
+        self._seen = KeyedTable(store, "seen_changes", ["change_id"])
 
     def prepare(self, movement_changes: DataFrame) -> DataFrame:
-        changes = movement_changes.where(rules.is_stock(self._cfg))
-        if self._allowed_lateness:
-            changes = changes.withWatermark("changed_at", self._allowed_lateness)
-        is_old = F.datediff(utc_date("changed_at"), "movement_date") > self._cfg.days_back
-        windows = (
-            changes.dropDuplicates(["change_id", "changed_at"])
-            .groupBy(F.window("changed_at", WINDOW_LENGTH, WINDOW_STEP))
-            .agg(
-                F.count("*").alias("change_count"),
-                F.count_if(is_old).alias("old_changes"),
-                F.count_if(is_old & is_delete()).alias("old_deletes"),
-                total(F.when(is_old, F.abs("amount"))).alias("old_amount"),
-                F.min(F.when(is_old, F.col("movement_date"))).alias("oldest_date"),
+        of_stock = movement_changes.where(rules.is_stock(self._cfg))
+        return of_stock.select("change_id", "changed_at", "op", "movement_date", "amount")
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        fresh = batch.distinct()
+        if self._seen.exists:
+            fresh = fresh.join(self._seen.versions_of(batch), "change_id", "left_anti")
+        windows = old_edit_windows(self._seen.merge(versioned(fresh, batch_id)), self._cfg)
+        if WINDOWS in self.store.names:
+            windows = (
+                windows.unionByName(self.store.read(WINDOWS))
+                .groupBy("window_start")
+                .agg(*(F.sum(name).alias(name) for name in ADDITIVE), F.min("oldest_date").alias("oldest_date"))
             )
+        self.store.replace(WINDOWS, windows)
+
+    def result(self) -> DataFrame:
+        return self.store.reopened().read(WINDOWS)
+
+
+class WatermarkedOldMovementEdits(StreamJob):
+    """The same windows for a log whose delay has a known bound, without keeping every change.
+
+    Spark forgets changes and windows that are older than ``allowed_lateness``, such as ``"3 days"``, and
+    ignores changes that arrive later than that.
+    """
+
+    def __init__(self, store: Store, cfg: AuditConfig, allowed_lateness: str) -> None:
+        super().__init__(store)
+        self._cfg, self._allowed_lateness = cfg, allowed_lateness
+        self._windows = KeyedTable(store, WINDOWS, ["window_start"])
+
+    def prepare(self, movement_changes: DataFrame) -> DataFrame:
+        distinct_changes = (
+            movement_changes.where(rules.is_stock(self._cfg))
+            .withWatermark("changed_at", self._allowed_lateness)
+            .dropDuplicates(["change_id", "changed_at"])
         )
-        return windows.select(F.col("window.start").alias("window_start"), *windows.columns[1:])
+        return old_edit_windows(distinct_changes, self._cfg)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self._windows.merge(versioned(batch, batch_id))

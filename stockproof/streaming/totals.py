@@ -72,6 +72,7 @@ class LotBalances(StreamJob):
 
     def __init__(self, store: Store, ledger: Ledger, cfg: AuditConfig) -> None:
         super().__init__(store)
+        self._ledger = ledger
         stock, reservation = rules.is_stock(cfg), rules.is_reservation(cfg)
         self._contribution = [
             F.col("movement_id"),
@@ -82,9 +83,9 @@ class LotBalances(StreamJob):
             F.when(reservation, F.col("qty")).alias("reserved_qty"),
         ]
         self._balances = LiveTotals(store, "balances", ["movement_id"], "lot_id")
-        if not self._balances.table.exists:
-            with store.transaction():
-                self._balances.load(ledger.movements.select(*self._contribution))
+
+    def initialize(self) -> None:
+        self._balances.load(self._ledger.movements.select(*self._contribution))
 
     def prepare(self, movement_changes: DataFrame) -> DataFrame:
         return as_versions(movement_changes, *self._contribution)
@@ -105,7 +106,7 @@ class LineReconciliation(StreamJob):
 
     def __init__(self, store: Store, ledger: Ledger, cfg: AuditConfig) -> None:
         super().__init__(store)
-        self._cfg = cfg
+        self._ledger, self._cfg = ledger, cfg
         self._of_line = [
             F.col("line_id").alias("row_id"),
             F.lit("line").alias("source"),
@@ -122,10 +123,11 @@ class LineReconciliation(StreamJob):
         ]
         self._totals = LiveTotals(store, "line_totals", ["row_id", "source"], "line_id")
         self._findings = KeyedTable(store, "open_findings", ["line_id"])
-        if not self._findings.exists:
-            rows = union_all([ledger.doc_lines.select(*self._of_line), ledger.movements.select(*self._of_movement)])
-            with store.transaction():
-                self._findings.load(self._judged(self._totals.load(rows)).where(~F.col(DELETED)))
+
+    def initialize(self) -> None:
+        lines, movements = self._ledger.doc_lines, self._ledger.movements
+        totals = self._totals.load(union_all([lines.select(*self._of_line), movements.select(*self._of_movement)]))
+        self._findings.load(self._judged(totals).where(~F.col(DELETED)))
 
     def prepare(self, line_changes: DataFrame, movement_changes: DataFrame) -> DataFrame:
         return union_all([as_versions(line_changes, *self._of_line), as_versions(movement_changes, *self._of_movement)])

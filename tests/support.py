@@ -84,8 +84,9 @@ def sql_rows(folder: Path | str, statement: str) -> list[tuple]:
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
-    """The same columns and rows in any order. Only floating-point values may differ, in their last digits."""
+    """The same columns, types and rows in any order. Only floating-point values may differ, in their last digits."""
     assert actual.column_names == expected.column_names
+    assert actual.schema.types == expected.schema.types
     for ours, theirs in zip(_sorted_tuples(actual), _sorted_tuples(expected)):
         assert all(map(_same_value, ours, theirs)), f"{ours} != {theirs}"
     assert actual.num_rows == expected.num_rows
