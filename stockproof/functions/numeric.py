@@ -20,6 +20,8 @@ TOTAL = DecimalType(38, 6)
 WIDE_PRICE = DecimalType(19, 6)
 PRODUCT = DecimalType(37, 12)
 
+HUGE_DIVISOR = Decimal(10_000_000)
+
 
 def as_column(value: Column | str) -> Column:
     """Accept a column or its name."""
@@ -86,12 +88,13 @@ def ratio(part: Column | str, whole: Column | str) -> Column:
 def exact_ratio(amount: Column | str, qty: Column | str) -> Column:
     """A quotient rounded to six decimals; null if ``qty`` is 0.
 
-    The remainder beyond the seventh decimal is taken off first, which keeps the division from rounding a
-    value just under a tie onto it.
+    Spark rounds the quotient to twenty decimals first, which for a huge divisor can lift a value onto a tie.
+    In that case the remainder beyond the seventh decimal is taken off beforehand.
     """
     amount, qty = as_column(amount), as_column(qty)
     divisible = amount - F.try_mod(amount, qty * Decimal("0.0000001"))
-    return round_to(F.try_divide(divisible, qty), TOTAL.scale)
+    plain, careful = (round_to(F.try_divide(dividend, qty), TOTAL.scale) for dividend in (amount, divisible))
+    return F.when(outside_band(qty, HUGE_DIVISOR), careful).otherwise(plain)
 
 
 def signed_log(value: Column) -> Column:

@@ -8,7 +8,8 @@ from stockproof import AuditArchive, AuditConfig, Store
 from stockproof.catalog import ready_made_queries
 from stockproof.cli import BAD_INPUT, main
 from stockproof.settings import read_settings
-from tests.support import values
+from tests.edge_ledger import EDGE_TABLES
+from tests.support import values, write_rows
 
 
 def test_findings_do_not_fail_the_nightly_command(spark, edge_folder, tmp_path, capsys):
@@ -18,6 +19,15 @@ def test_findings_do_not_fail_the_nightly_command(spark, edge_folder, tmp_path,
     assert values(AuditArchive(spark, str(tmp_path)).findings().where("check_no IN (1, 6)"), "entity_id") == [6, 41]
 
 
+def test_a_source_without_an_index_can_be_audited_and_resumed(spark, tmp_path, capsys):
+    for name in EDGE_TABLES.keys() - {"line_index"}:
+        write_rows(tmp_path / f"{name}.parquet", name, EDGE_TABLES[name])
+    options = ["--as-of", "2024-01-30", "--derive-line-index", "--resume", "--explain"]
+    assert main(["nightly", "--source", str(tmp_path), "--output", str(tmp_path / "out"), *options]) == 0
+    printed = capsys.readouterr().out
+    assert "Physical Plan" in printed and "15 findings and 2 notes" in printed
+
+
 def test_missing_tables_end_the_command_with_a_message(spark, tmp_path, capsys):
     assert main(["nightly", "--source", str(tmp_path), "--output", str(tmp_path / "out")]) == BAD_INPUT
     assert "table movements is missing" in capsys.readouterr().err
