@@ -23,7 +23,7 @@ from stockproof.sources.snapshot import land_snapshot
 from stockproof.sources.store import Store
 
 BAD_INPUT = 2
-_CONFIG_OPTIONS = ("as_of", "days_back", "min_lot_id", "history_start", "label", "force")
+_CONFIG_OPTIONS = ("as_of", "days_back", "min_lot_id", "history_start", "closed_month", "label", "force")
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -44,6 +44,7 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--days-back", type=int, help="length of the nightly window (default: 3)")
     shared.add_argument("--min-lot-id", type=int, help="check the value of lots above this id (default: 0)")
     shared.add_argument("--history-start", type=date.fromisoformat, help="first day of day-by-day reports")
+    shared.add_argument("--closed-month", type=date.fromisoformat, help="a day of the month that was exported")
     shared.add_argument("--label", help="name of the database, for the report's subject")
     shared.add_argument("--force", action="store_true", default=None, help="write a report even without findings")
     shared.add_argument("--explain", action="store_true", help="also print Spark's plan")

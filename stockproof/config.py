@@ -16,6 +16,7 @@ class AuditConfig:
         days_back: How many days before ``as_of`` the nightly checks start. Their window has no end.
         min_lot_id: The lot value check looks at lots above this id.
         history_start: First day of the day-by-day reports; a year before ``as_of`` if not given.
+        closed_month: A day of the month that the text export covers; the month before ``as_of`` if not given.
         label: Name of the audited database, shown in the report's subject.
         force: Write a report even when there is nothing to report.
     """
@@ -24,6 +25,7 @@ class AuditConfig:
     days_back: int = 3
     min_lot_id: int = 0
     history_start: date | None = None
+    closed_month: date | None = None
     label: str | None = None
     force: bool = False
 
@@ -64,3 +66,8 @@ class AuditConfig:
     def first_day(self) -> date:
         """First day of the day-by-day reports."""
         return self.history_start or self.as_of - timedelta(days=365)
+
+    @property
+    def exported_month(self) -> date:
+        """A day of the month that the text export covers."""
+        return self.closed_month or self.as_of.replace(day=1) - timedelta(days=1)

@@ -73,9 +73,9 @@ def rows_with_ambiguous_codes(spark: SparkSession, source: str) -> DataFrame:
 
 
 def closed_month_changes(spark: SparkSession, source: str, cfg: AuditConfig = DEFAULTS) -> DataFrame:
-    """What has happened to the exported movements of the closed month in which the history starts."""
+    """What has happened to a closed month's movements since they were exported."""
     exported = loaded_movements(classify_records(read_table(spark, source, "movement_export")))
-    return closed_month.closed_month_changes(exported, read_table(spark, source, "movements"), cfg.first_day)
+    return closed_month.closed_month_changes(exported, read_table(spark, source, "movements"), cfg.exported_month)
 
 
 def order_book_audit(spark: SparkSession, source: str, cfg: AuditConfig = DEFAULTS) -> DataFrame:

@@ -8,4 +8,6 @@ from datetime import date
 
 from stockproof.config import AuditConfig
 
-DEFAULTS = AuditConfig(as_of=date(2024, 1, 30), history_start=date(2023, 9, 1), label="main ledger")
+DEFAULTS = AuditConfig(
+    as_of=date(2024, 1, 30), history_start=date(2023, 9, 1), closed_month=date(2023, 9, 1), label="main ledger"
+)

@@ -12,7 +12,7 @@ from stockproof.defaults import DEFAULTS
 from stockproof.plans.archive import AuditArchive
 from stockproof.plans.incremental import audit_new_lots, stored_lot_findings
 from stockproof.plans.nightly import run_nightly
-from stockproof.plans.register import register_run
+from stockproof.plans.register import latest_run, register_run
 from stockproof.sources.ledger import read_edit_logs, read_ledger, read_table
 from stockproof.sources.store import Store
 
@@ -44,7 +44,8 @@ def findings_register_upsert(
 ) -> DataFrame:
     """Register the ledger's findings, then those after its logged edits, to see what is new or resolved."""
     ledger, store = read_ledger(spark, source), Store(spark, output)
-    register_run(store, full_history_audit(ledger, cfg), cfg.as_of)
+    if latest_run(store) is None:
+        register_run(store, full_history_audit(ledger, cfg), cfg.as_of)
     edited = ledger.after(read_edit_logs(spark, source))
     return register_run(store, full_history_audit(edited, cfg), cfg.as_of + timedelta(days=days_later))
 

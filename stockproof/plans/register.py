@@ -12,18 +12,24 @@ TABLE = "register"
 KEYS = ["check_no", "entity_id"]
 
 
+def latest_run(store: Store) -> date | None:
+    """The date of the last run that was merged into the register, if any was."""
+    merged = store.properties.get("latest_run")
+    return date.fromisoformat(merged) if merged else None
+
+
 def register_run(store: Store, findings: DataFrame, run_date: date) -> DataFrame:
     """Merge one run of the full-history audit into the stored register, and return the register.
 
     A finding is ``new`` in the run that first reports it, ``open`` while later runs do, and ``resolved``
     once they don't; resolved ones stay. Merging the latest run again changes nothing.
     """
-    latest_run = store.properties.get("latest_run")
-    if latest_run and run_date < date.fromisoformat(latest_run):
-        raise ValueError(f"the register has moved on to {latest_run} and cannot take the run of {run_date}")
+    previous = latest_run(store)
+    if previous and run_date < previous:
+        raise ValueError(f"the register has moved on to {previous} and cannot take the run of {run_date}")
 
     found = findings.select(*KEYS, F.lit(run_date).alias("seen_now"), F.col("exposure").alias("exposure_now"))
-    if latest_run:
+    if previous:
         known = store.read(TABLE).join(found, KEYS, "full")
     else:
         known = found.withColumns(dict.fromkeys(["first_seen", "last_seen", "exposure"], F.lit(None)))

@@ -2,7 +2,6 @@
 
 import hashlib
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from stockproof.audit.findings import NIGHTLY_CHECKS, Check, require_distinct_numbers
 from stockproof.config import AuditConfig
 from stockproof.plans.archive import AuditArchive
-from stockproof.sources.files import literal
+from stockproof.sources.files import fingerprint
 from stockproof.sources.ledger import Ledger
 from stockproof.sources.store import Store
 
@@ -60,9 +59,7 @@ class ResumableAudit:
         return findings
 
     def _fingerprint(self) -> str:
-        paths = sorted({path for table in self._ledger.tables().values() for path in table.inputFiles()})
-        listing = self._ledger.spark.read.format("binaryFile").load([literal(unquote(path)) for path in paths])
-        files = listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+        files = fingerprint(self._ledger.spark, self._ledger.tables().values())
         checks = [(check.number, check.name) for check in self._suite]
         return hashlib.sha256(repr((self._cfg, checks, files)).encode()).hexdigest()[:24]
 

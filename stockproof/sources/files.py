@@ -1,10 +1,13 @@
-"""Small control files on whatever file system Spark itself can write to."""
+"""Paths, listings and small control files, on whatever file system Spark itself can write to."""
 
 import re
 import uuid
+from collections.abc import Iterable
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -18,6 +21,13 @@ def literal(path: str) -> str:
     return re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", path)
 
 
+def fingerprint(spark: SparkSession, tables: Iterable[DataFrame]) -> int | None:
+    """A number that changes when a file behind ``tables`` is added, removed or rewritten. No content is read."""
+    paths = sorted({literal(unquote(path)) for table in tables for path in table.inputFiles()})
+    listing = spark.read.format("binaryFile").load(paths)
+    return listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
+
 def read_last(spark: SparkSession, pattern: str) -> str | None:
     """The text of the file that sorts last among those matching a glob, if any does."""
     file_system, location = locate(spark, pattern)

@@ -105,7 +105,7 @@ def _checked(open_table: Callable[[str], DataFrame | None], name: str) -> DataFr
 
 def table_path(folder: str, name: str) -> str:
     """Where a table lies in a source folder, be it one file or a folder of files."""
-    return f"{folder.rstrip('/')}/{name}.parquet"
+    return f"{str(folder).rstrip('/')}/{name}.parquet"
 
 
 def read_ledger(spark: SparkSession, folder: str) -> Ledger:

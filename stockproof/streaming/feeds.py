@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from stockproof.operators.narrowing import estimated_bytes
-from stockproof.sources.files import literal
+from stockproof.sources.files import fingerprint, literal
 from stockproof.sources.ledger import read_table, table_path
 from stockproof.sources.schemas import SCHEMAS
 from stockproof.sources.store import Store
@@ -25,10 +25,20 @@ def replay(spark: SparkSession, source: str, name: str, store: Store, batches: i
     A table with enough files is streamed where it lies. One with fewer is first dealt out over more, in the
     job's own store, where a restarted job finds the same files again.
     """
-    table, folder = read_table(spark, source, name), table_path(source, name)
-    if len(table.inputFiles()) < max(batches, 2):
-        feed = f"feeds/{name}"
-        pieces = max(batches, math.ceil(estimated_bytes(table) / PIECE_BYTES))
-        table = store.read(feed) if feed in store.names else store.publish(feed, table.repartition(pieces))
-        folder = literal(store.folders(feed)[0])
-    return watch(spark, folder, name, min(math.ceil(len(table.inputFiles()) / batches), MAX_FILES_PER_BATCH))
+    table = read_table(spark, source, name)
+    folder, file_count = table_path(source, name), len(table.inputFiles())
+    feed = f"feeds/{name}"
+    if feed in store.names or file_count < max(batches, 2):
+        file_count = max(batches, math.ceil(estimated_bytes(table) / PIECE_BYTES))
+        folder = _deal_out(table, file_count, store, feed)
+    return watch(spark, folder, name, min(math.ceil(file_count / batches), MAX_FILES_PER_BATCH))
+
+
+def _deal_out(table: DataFrame, pieces: int, store: Store, feed: str) -> str:
+    """A table that has changed since is delivered again in full. Every job counts a repeated row once."""
+    files = fingerprint(store.spark, [table])
+    if feed not in store.names or store.properties[feed] != files:
+        with store.transaction():
+            store.append(feed, table.repartition(pieces))
+            store.properties[feed] = files
+    return f"{literal(store.root)}/{feed}/*"

@@ -13,6 +13,7 @@ from stockproof.audit.report import CAVEAT, TITLE, audit_digest
 from stockproof.defaults import DEFAULTS
 from stockproof.plans.incremental import audit_new_lots, stored_lot_findings
 from stockproof.plans.nightly import ledger_archive, run_many, run_nightly
+from stockproof.plans.queries import findings_register_upsert
 from stockproof.plans.register import register_run
 from stockproof.plans.resumable import ResumableAudit
 from stockproof.workspace import materialize
@@ -174,3 +175,8 @@ def test_the_register_follows_findings_across_runs(spark, tmp_path):
     assert merged(3, a=11) == [("a", "open", 1, 3, 11), ("b", "resolved", 1, 2, 25), ("c", "resolved", 2, 2, 30)]
     with pytest.raises(ValueError, match="has moved on"):
         merged(2)
+
+
+def test_the_register_job_can_be_repeated(spark, edge_folder, tmp_path):
+    first, again = (rows(findings_register_upsert(spark, edge_folder, output=str(tmp_path))) for _ in range(2))
+    assert first == again and {row[2] for row in first} == {"open"}

@@ -136,6 +136,17 @@ def test_a_table_of_many_files_is_streamed_where_it_lies_and_resumed(spark, tmp_
     assert not Path(output, "feeds").exists()
 
 
+def test_a_single_file_that_has_grown_is_replayed_without_double_counting(spark, tmp_path):
+    def total_after(size: int) -> int:
+        log = [change(number, "insert") for number in range(size)]
+        write_rows(tmp_path / "movement_changes.parquet", "movement_changes", log)
+        windows = queries.stream_old_movement_edits(spark, str(tmp_path), output=str(tmp_path / "output"))
+        return values(windows, "change_count")[0]
+
+    assert [total_after(3), total_after(5)] == [3, 5]
+    assert Store(spark, str(tmp_path / "output")).properties["last_batch_id"] == 5
+
+
 def test_a_running_job_ignores_only_what_is_later_than_allowed(spark, tmp_path):
     (tmp_path / "log").mkdir()
     job = WatermarkedOldMovementEdits(Store(spark), DEFAULTS, allowed_lateness="1 day")
