@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stockproof.operators.membership import KEYS_PER_BLOCK, MAX_BROADCAST_BLOCKS, BloomFilter
 
 LARGE_TABLE_SETTING = "spark.stockproof.largeTableBytes"
-DEFAULT_LARGE_TABLE_BYTES = 256 << 20
+DEFAULT_LARGE_TABLE_BYTES = 32 << 20
 
 MAX_FILTER_KEYS = MAX_BROADCAST_BLOCKS * KEYS_PER_BLOCK
 ID_CELLS = 64
