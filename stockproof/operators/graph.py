@@ -118,15 +118,19 @@ def _substitute(terms: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give every ``node`` of the undirected edges ``(left, right)`` a ``component``: one of its nodes.
 
-    Each pass merges every node into the neighbour with the least hash, under a new hash each time, which
-    shrinks any graph by a constant share on average (randomised contraction; Bögeholz, Brand and Todor,
-    "In-database connected component analysis", 2020).
+    Each pass merges every node into its least neighbour. The first goes by the nodes themselves, which settles
+    stars around a least node at once. Later ones go by a new hash each time, which shrinks any graph by a constant
+    share on average (randomised contraction; Bögeholz, Brand and Todor, "In-database connected component
+    analysis", 2020).
     """
     merges = []
     for seed in count():
         ends = edges.select(F.explode(F.array("left", "right")).alias("node"), "left", "right")
-        hashed = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in ("left", "right")]
-        merge = ends.groupBy("node").agg(F.min(F.least(*hashed))["node"].alias("component"))
+        ranked = [
+            F.struct(F.xxhash64(F.lit(seed), end) if seed else F.lit(0), F.col(end).alias("node"))
+            for end in ("left", "right")
+        ]
+        merge = materialize(ends.groupBy("node").agg(F.min(F.least(*ranked))["node"].alias("component")))
         merges.append(merge)
         merged = attach(attach(edges, merge.toDF("left", "one"), "left"), merge.toDF("right", "other"), "right")
         remaining = merged.where(F.col("one") != F.col("other")).select(
