@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 # Temporary arrays are some tens of times as large as the slice they come from.
 SLICE_BYTES = 1 << 18
 
+# Each row counts as this much more, which bounds the rows in a slice of tiny texts.
+_ROW_BYTES = 64
+
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -36,7 +39,7 @@ def per_text(compute: Callable[[pa.Array], pa.Array], result_type: str, text: Co
 
 def slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Cut strings or bytes into runs of whole values, each at most one value larger than ``limit`` bytes."""
-    for start, stop in stretches(pc.binary_length(values).to_numpy(), limit):
+    for start, stop in stretches(pc.binary_length(values).to_numpy() + _ROW_BYTES, limit):
         yield values[start:stop]
 
 

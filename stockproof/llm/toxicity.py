@@ -1,8 +1,8 @@
 """Toxicity scores from a classifier chain (Read, Pfahringer, Holmes and Frank, 2011).
 
-Categories are predicted one after another by logistic regressions. Each sees which telling terms a document holds,
-its length, and the probabilities of all earlier categories. In training, those probabilities come from models
-that have not seen the document, so a later model trusts them only as far as they hold on new text.
+Categories are predicted one after another by logistic regressions. Each sees how often a document holds each of its
+telling terms, its length, and the probabilities of all earlier categories. In training, those probabilities come from
+models that have not seen the document, so a later model trusts them only as far as they hold on new text.
 """
 
 import math
@@ -15,20 +15,32 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockproof.llm.batches import flatten, is_blank, lists, marked_runs, per_text, span_hashes
+from stockproof.llm.batches import (
+    bounds_of,
+    eight_bytes,
+    flatten,
+    is_blank,
+    lists,
+    per_text,
+    run_starts,
+    span_hashes,
+    structs,
+)
 from stockproof.workspace import materialize
 
 MAX_EXAMPLES = 20_000
 MAX_TERMS = 256
 
-# A word also counts as its first bytes of these lengths, which its inflected forms share.
-STEM_BYTES = (4, 6)
+# A word also counts as its first bytes of these lengths, at most 8, which its inflected forms share.
+STEM_BYTES = (4, 5, 6, 7, 8)
 
 # The log-likelihood ratio above which a term tells of a category: chance gets there once in about 100,000 terms.
 MIN_EVIDENCE = 18.0
 
 _RIDGE = 0.1
+_USUAL_TERMS = 1000
 _NEWTON_STEPS = 50
+_DAMPED = np.log2(1 + np.arange(256))
 _IS_WORD_BYTE = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 
 
@@ -47,7 +59,7 @@ def train_chain(
     """Fit one model per category, in the order given. ``labels`` has ``doc_id`` and a 0/1 column for each.
 
     At most ``max_examples`` labelled rows are used, drawn by a hash of their id, each with its whole text. Spark
-    counts their terms and picks ``MAX_TERMS`` for each model; only one bit per example and picked term is collected.
+    counts their terms and picks ``MAX_TERMS`` for each model; only one byte per example and picked term is collected.
 
     A row teaches only the categories for which its label is not null. Of conflicting labels the greater holds, and
     labels without a document are ignored. A category without examples gets a probability near 0 everywhere.
@@ -59,14 +71,14 @@ def train_chain(
     picked = _telling_terms(examples, models)
     terms = np.unique(np.concatenate(picked))
 
-    @F.arrow_udf("binary")
-    def as_bits(term_lists: pa.Array) -> pa.Array:
-        return pa.array([row.tobytes() for row in np.packbits(_presence(term_lists, terms), axis=1)], pa.binary())
+    def describe(texts: pa.Array) -> pa.Array:
+        counts, lengths = _term_counts(texts, terms)
+        return structs(counts=pa.array([row.tobytes() for row in counts], pa.binary()), length=lengths)
 
-    sample = examples.select("draw", "fold", "labels", "length", as_bits("terms").alias("bits")).toArrow()
-    sample = sample.sort_by([("draw", "ascending"), ("bits", "ascending")])
-    bits = flatten(sample["bits"].combine_chunks())[0].reshape(len(sample), math.ceil(len(terms) / 8))
-    presence = np.unpackbits(bits, axis=1)
+    described = examples.withColumn("text", per_text(describe, "counts binary, length int", "text"))
+    sample = described.select("draw", "fold", "labels", "text.*").toArrow()
+    sample = sample.sort_by([("draw", "ascending"), ("counts", "ascending")])
+    counts = flatten(sample["counts"].combine_chunks())[0].reshape(len(sample), len(terms))
     known = pc.list_flatten(sample["labels"]).fill_null(-1).to_numpy().reshape(-1, len(categories))
     fold_of, basics = sample["fold"].to_numpy(), _basics(sample["length"].to_numpy())
 
@@ -74,7 +86,7 @@ def train_chain(
     weights = np.zeros((len(categories), len(terms) + basics.shape[1] + len(categories)))
     for (category, left_out), own_terms in zip(models, picked):
         columns = np.searchsorted(terms, own_terms)
-        inputs = np.column_stack([presence[:, columns], basics, out_of_fold[:, :category]])
+        inputs = np.column_stack([_DAMPED[counts[:, columns]], basics, out_of_fold[:, :category]])
         unseen = fold_of == left_out
         seen = ~unseen & (known[:, category] >= 0)
         fitted = _fit_logistic(inputs[seen], known[seen, category], constant=len(columns))
@@ -87,15 +99,14 @@ def train_chain(
 def score_categories(docs: DataFrame, chain: Chain) -> DataFrame:
     """Add the probability ``p_<category>`` for each category, judged on the whole ``text``.
 
-    A term counts once however often it occurs, so a few insults in a very long text are not diluted. A null text
+    Counts are not divided by the length, so a few insults in a very long text are not diluted. A null text
     is empty. Every row is kept, and columns of the same names are replaced.
     """
     terms, weights = chain.terms, chain.weights
 
     def predict(texts: pa.Array) -> pa.Array:
-        term_lists = _terms(texts)
-        basics = _basics(pc.list_value_length(term_lists).to_numpy())
-        inputs = np.column_stack([_presence(term_lists, terms), basics, np.zeros((len(texts), len(weights)))])
+        counts, lengths = _term_counts(texts, terms)
+        inputs = np.column_stack([_DAMPED[counts], _basics(lengths), np.zeros((len(texts), len(weights)))])
         for category, row in enumerate(weights):
             inputs[:, category - len(weights)] = _sigmoid(inputs @ row)
         return lists(inputs[:, -len(weights) :].ravel(), np.arange(len(texts) + 1) * len(weights))
@@ -110,14 +121,9 @@ def _examples(docs: DataFrame, labels: DataFrame, categories: Sequence[str], lim
     labelled = labels.groupBy("doc_id").agg(marks.alias("labels")).join(docs.select("doc_id"), "doc_id", "left_semi")
     drawn = materialize(labelled.withColumn("draw", F.xxhash64("doc_id")).orderBy("draw").limit(limit))
     found = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-    found = found.select("draw", "labels", per_text(_terms, "array<long>", "text").alias("terms"))
-    examples = materialize(
-        found.withColumns(
-            {"fold": F.pmod("draw", F.lit(folds)), "length": F.size("terms"), "terms": F.array_distinct("terms")}
-        )
-    )
+    examples = materialize(found.withColumn("fold", F.pmod("draw", F.lit(folds))))
     # Repeated ids can bring more rows than were drawn.
-    return examples if examples.count() <= limit else materialize(examples.orderBy("draw", "terms").limit(limit))
+    return examples if examples.count() <= limit else materialize(examples.orderBy("draw", "text").limit(limit))
 
 
 def _telling_terms(examples: DataFrame, models: Sequence[tuple[int, int]]) -> list[np.ndarray]:
@@ -129,7 +135,8 @@ def _telling_terms(examples: DataFrame, models: Sequence[tuple[int, int]]) -> li
 
     tallies = F.array(*(tally(*model) for model in models))
     totals = examples.agg(tallies).first()[0]
-    by_term = examples.withColumn("term", F.explode("terms")).groupBy("term").agg(tallies.alias("tallies"))
+    term = F.explode(F.array_distinct(per_text(_terms, "array<long>", "text")))
+    by_term = examples.select("fold", "labels", term.alias("term")).groupBy("term").agg(tallies.alias("tallies"))
     evidence = F.array(*(_evidence(F.col("tallies")[place], *total) for place, total in enumerate(totals)))
     best = (
         by_term.select("term", F.posexplode(evidence).alias("model", "evidence"))
@@ -153,26 +160,32 @@ def _evidence(tally: Column, positives: int, negatives: int) -> Column:
 
 
 def _terms(texts: pa.Array) -> pa.Array:
-    """The hashes of each text's lower-cased words, their stems, and its runs of punctuation."""
+    """Each text's lower-cased words and runs of punctuation as hashes, and their stems as the bytes themselves."""
     data, bounds = flatten(pc.utf8_lower(texts))
-    in_word = _IS_WORD_BYTE[data]
-    starts, ends = marked_runs(in_word, bounds)
-    stems = [(starts[ends - starts > size], starts[ends - starts > size] + size) for size in STEM_BYTES]
-    starts, ends = map(np.concatenate, zip((starts, ends), marked_runs(~in_word & ~is_blank(data), bounds), *stems))
-    order = np.argsort(starts, kind="stable")
-    return lists(span_hashes(data, starts[order], ends[order]).view(np.int64), np.searchsorted(starts[order], bounds))
+    blank = is_blank(data)
+    is_edge = np.append(run_starts(blank) | run_starts(_IS_WORD_BYTE[data]), True)
+    is_edge[bounds] = True
+    edges = np.flatnonzero(is_edge)
+    starts, ends = edges[:-1][~blank[edges[:-1]]], edges[1:][~blank[edges[:-1]]]
+
+    heads = eight_bytes(data)[starts]
+    terms = np.column_stack([span_hashes(data, starts, ends), *(heads << 8 * (8 - size) for size in STEM_BYTES)])
+    applies = (ends - starts)[:, None] > np.array([0, *STEM_BYTES])
+    return lists(terms[applies].view(np.int64), bounds_of(applies.sum(axis=1))[np.searchsorted(starts, bounds)])
 
 
-def _presence(term_lists: pa.Array, terms: np.ndarray) -> np.ndarray:
-    """Whether each list holds each of ``terms``."""
-    columns = pc.index_in(term_lists.flatten(), pa.array(terms)).fill_null(-1).to_numpy()
-    presence = np.zeros((len(term_lists), len(terms)), bool)
-    presence[pc.list_parent_indices(term_lists).to_numpy()[columns >= 0], columns[columns >= 0]] = True
-    return presence
+def _term_counts(texts: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How often each text holds each of ``terms``, where 255 stands for any more, and how many terms it has in all."""
+    term_lists = _terms(texts)
+    columns = pc.index_in(term_lists.values, pa.array(terms))
+    counts = np.zeros((len(texts), len(terms)), np.int32)
+    np.add.at(counts, (pc.list_parent_indices(term_lists).filter(columns.is_valid()), columns.drop_null()), 1)
+    return np.minimum(counts, 255).astype(np.uint8), pc.list_value_length(term_lists).to_numpy()
 
 
 def _basics(lengths: np.ndarray) -> np.ndarray:
-    return np.column_stack([np.ones(len(lengths)), np.log1p(lengths / 1000)])
+    """A constant, and a measure of length that stays below 1, so that no length can outweigh the terms."""
+    return np.column_stack([np.ones(len(lengths)), lengths / (lengths + _USUAL_TERMS)])
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
