@@ -30,9 +30,8 @@ from stockproof.llm.batches import (
 # Each match is encoded apart from all others.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A word is encoded once per this much text, and the library is handed words in calls of the smaller size.
-_REUSE_BYTES = 4 << 20
-_CALL_BYTES = 1 << 13
+# The library is handed words in slices of this size.
+_CALL_BYTES = 1 << 16
 
 
 def byte_characters() -> list[str]:
@@ -84,8 +83,7 @@ class ByteBpe:
         def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             tokenizer, token_sizes = Tokenizer.from_str(definition.value), np.diff(flatten(token_bytes.value)[1])
             for batch in batches:
-                for texts in slices(batch, _REUSE_BYTES):
-                    yield _encode(tokenizer, token_sizes, texts)
+                yield from _encode(tokenizer, token_sizes, batch)
 
         return encode_texts(whole_text(text))
 
@@ -129,25 +127,32 @@ def _token_bytes(tokenizer: Tokenizer) -> pa.Array:
     return pa.array([spelled.get(rank) or "\N{REPLACEMENT CHARACTER}".encode() for rank in range(max(spelled) + 2)])
 
 
-def _encode(tokenizer: Tokenizer, token_sizes: np.ndarray, texts: pa.Array) -> pa.Array:
-    """Encode each distinct word once, and string the texts' ids together from those of their words."""
-    words, text_bounds = _words(texts)
-    encoded = words.dictionary_encode()
+def _encode(tokenizer: Tokenizer, token_sizes: np.ndarray, batch: pa.Array) -> Iterator[pa.Array]:
+    """Encode each distinct word of a batch once, and string the texts' ids together from those of their words."""
+    parts = [_words(texts) for texts in slices(batch)]
+    encoded = pa.chunked_array([words for words, _ in parts], pa.string()).dictionary_encode().combine_chunks()
     calls = (
         tokenizer.encode_batch_fast([some.to_pylist()], is_pretokenized=True, add_special_tokens=False)[0]
         for some in slices(encoded.dictionary, _CALL_BYTES)
     )
     ids = np.concatenate([np.empty(0, np.int32), *(np.array(call.ids, np.int32) for call in calls)])
-    id_bounds = np.searchsorted(bounds_of(token_sizes[ids]), flatten(encoded.dictionary)[1])
-    by_word = lists(ids, id_bounds).take(encoded.indices)
-    return lists(by_word.values, by_word.offsets.to_numpy()[text_bounds])
+    ids_by_word = lists(ids, np.searchsorted(bounds_of(token_sizes[ids]), flatten(encoded.dictionary)[1]))
+    done = 0
+    for words, text_bounds in parts:
+        in_order = ids_by_word.take(encoded.indices.slice(done, len(words)))
+        yield lists(in_order.values, in_order.offsets.to_numpy()[text_bounds])
+        done += len(words)
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts before each space next to a visible ASCII character, where a match of the pattern always starts."""
+    """Cut texts where their ASCII characters alone show that a match of the pattern starts.
+
+    That is so at a space next to a visible character, and wherever a letter is followed by something else.
+    """
     data, bounds = flatten(texts)
-    visible = (data > 0x20) & (data < 0x7F)
-    is_cut = np.append((data == 0x20) & (np.roll(visible, 1) | np.roll(visible, -1)), True)
+    visible, letter = (data > 0x20) & (data < 0x7F), (data | 0x20 >= ord("a")) & (data | 0x20 <= ord("z"))
+    leading_space = (data == 0x20) & (np.roll(visible, 1) | np.roll(visible, -1))
+    is_cut = np.append(leading_space | np.roll(letter, 1) & ~letter & (data < 0x80), True)
     is_cut[bounds[1:] - 1] = False
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
