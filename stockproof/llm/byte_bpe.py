@@ -5,7 +5,7 @@ reverses that table and joins bytes before it reads them as text, because a char
 """
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -77,15 +77,21 @@ class ByteBpe:
 
     def encode(self, text: Column | str) -> Column:
         """The token ids of a text. A null or empty text has none."""
-        definition, token_bytes = self._definition, self._token_bytes
+        return self._encoded(text, "array<int>", lambda ids, token_bytes: ids)
 
-        @F.arrow_udf("array<int>")
-        def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            tokenizer, token_sizes = Tokenizer.from_str(definition.value), np.diff(flatten(token_bytes.value)[1])
-            for batch in batches:
-                yield from _encode(tokenizer, token_sizes, batch)
+    def round_trip(self, text: Column | str, packed: bool = False) -> Column:
+        """The ``ids`` of a text and the bytes ``decoded`` from them, made in a single Python worker.
 
-        return encode_texts(whole_text(text))
+        With ``packed``, the ids come as token files hold them: as little-endian unsigned 32-bit numbers.
+        """
+
+        def with_decoded(ids: pa.Array, token_bytes: pa.Array) -> pa.Array:
+            decoded = pa.concat_arrays(list(_decode([ids], token_bytes)))
+            if packed:
+                ids = unflatten(ids.values.to_numpy().astype("<u4").view(np.uint8), 4 * ids.offsets.to_numpy())
+            return structs(ids=ids, decoded=decoded)
+
+        return self._encoded(text, f"ids {'binary' if packed else 'array<int>'}, decoded binary", with_decoded)
 
     def decode_bytes(self, ids: Column | str) -> Column:
         """The bytes that ids stand for. A null list is empty; a null or unknown id gives the bytes of U+FFFD."""
@@ -93,8 +99,7 @@ class ByteBpe:
 
         @F.arrow_udf("binary")
         def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for data, token_bounds, row_bounds in _spelled(batches, token_bytes.value):
-                yield unflatten(data, token_bounds[row_bounds])
+            return _decode(batches, token_bytes.value)
 
         return decode_ids(ids)
 
@@ -119,6 +124,17 @@ class ByteBpe:
 
         return locate_tokens(ids)
 
+    def _encoded(self, text: Column | str, result_type: str, finish: Callable[..., pa.Array]) -> Column:
+        definition, token_bytes = self._definition, self._token_bytes
+
+        @F.arrow_udf(result_type)
+        def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            tokenizer, token_sizes = Tokenizer.from_str(definition.value), np.diff(flatten(token_bytes.value)[1])
+            for batch in batches:
+                yield from (finish(ids, token_bytes.value) for ids in _encode(tokenizer, token_sizes, batch))
+
+        return encode_texts(whole_text(text))
+
 
 def _token_bytes(tokenizer: Tokenizer) -> pa.Array:
     """The bytes of each id, by the reversed byte table, followed by those for unknown ids."""
@@ -159,7 +175,12 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return unflatten(data, cuts).view(pa.string()), np.searchsorted(cuts, bounds)
 
 
-def _spelled(batches: Iterator[pa.Array], token_bytes: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _decode(batches: Iterable[pa.Array], token_bytes: pa.Array) -> Iterator[pa.Array]:
+    for data, token_bounds, row_bounds in _spelled(batches, token_bytes):
+        yield unflatten(data, token_bounds[row_bounds])
+
+
+def _spelled(batches: Iterable[pa.Array], token_bytes: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
     """For slices of id lists: all their bytes, the tokens' bounds in those, and the lists' bounds in the tokens."""
     unknown = len(token_bytes) - 1
     for batch in batches:

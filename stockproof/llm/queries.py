@@ -1,11 +1,8 @@
 """The corpus operators with their production settings, each run on the tables of a source folder."""
 
-import hashlib
 import os
-from itertools import pairwise
 from pathlib import Path
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,13 +73,12 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document and decode it again, with digests of both results."""
-    tokenizer = default_tokenizer(spark, tokenizer_dir)
-    encoded = read_table(spark, folder, "documents").select("doc_id", tokenizer.encode("text").alias("ids"))
-    return encoded.select(
+    trip = default_tokenizer(spark, tokenizer_dir).round_trip("text", packed=True)
+    return read_table(spark, folder, "documents").select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        _ids_digest("ids").alias("ids_sha256"),
-        F.sha2(tokenizer.decode_bytes("ids"), 256).alias("decoded_sha256"),
+        (F.length(trip["ids"]) / 4).cast("long").alias("n_tokens"),
+        F.sha2(trip["ids"], 256).alias("ids_sha256"),
+        F.sha2(trip["decoded"], 256).alias("decoded_sha256"),
     )
 
 
@@ -115,15 +111,3 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     base = F.sha2(listed(of_kinds(*secret_scan.BASE_PATTERNS)), 256).alias("base_sha256")
     novel = counts.pop("novel")
     return found.select("doc_id", *counts.values(), base, listed(F.col("spans")).alias("spans"), novel)
-
-
-def _ids_digest(ids: str) -> Column:
-    """SHA-256 of a list of ids as little-endian unsigned 32-bit numbers."""
-
-    @F.arrow_udf("string")
-    def digest(id_lists: pa.Array) -> pa.Array:
-        numbers = id_lists.values.to_numpy().astype("<u4")
-        bounds = pairwise(id_lists.offsets.to_pylist())
-        return pa.array([hashlib.sha256(numbers[start:stop]).hexdigest() for start, stop in bounds], pa.string())
-
-    return digest(ids)
