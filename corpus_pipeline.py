@@ -32,15 +32,20 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document as often as the curriculum takes it, in training order. One without words is not taken."""
-    return curriculum.training_order(docs, curriculum.schedules_in_turn(docs, SCHEDULES))
+    return curriculum.training_order(docs, curriculum.schedules_in_turn(docs, SCHEDULES), position=None)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text by its ``token_ids``, and tell whether they decode to it. A null text has no ids."""
-    tokenizer = default_tokenizer(spark)
-    encoded = docs.select("doc_id", "lang", "source", "text", tokenizer.encode("text").alias("token_ids"))
-    decodes = tokenizer.decode("token_ids") == F.coalesce("text", F.lit(""))
-    return encoded.withColumns({"n_tokens": F.size("token_ids").cast("long"), "decodes": decodes}).drop("text")
+    trip = default_tokenizer(spark).round_trip("text")
+    return docs.select(
+        "doc_id",
+        "lang",
+        "source",
+        trip["ids"].alias("token_ids"),
+        F.size(trip["ids"]).cast("long").alias("n_tokens"),
+        (trip["decoded"].cast("string") == F.coalesce("text", F.lit(""))).alias("decodes"),
+    )
 
 
 STAGES = [

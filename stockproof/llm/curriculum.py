@@ -61,6 +61,25 @@ def assign_positions(
     Null is a source like any other, and one without a schedule has target 0. A null or empty text has size 0 and no
     position. Rows with repeated or null ids each have a place of their own. Columns of the same names are replaced.
     """
+    placed = _placed(docs, schedules, mix, stretch_rows)
+    added = placed.drop("row").columns
+    return placed.select(*(F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added), *added)
+
+
+def training_order(
+    docs: DataFrame, schedules: DataFrame, mix: Mix = Mix(), position: str | None = "position"
+) -> DataFrame:
+    """One row per copy that :func:`assign_positions` takes, range-sorted by its position and then by id.
+
+    ``position`` names the column to add or replace. Without it, rows are just as they came.
+    """
+    copies = _placed(docs, schedules, mix, STRETCH_ROWS).select("row", F.explode("positions").alias("position"))
+    row = F.col("row").withField(position, F.col("position")) if position else F.col("row")
+    return copies.orderBy("position", "row.doc_id").select(row.alias("row")).select("row.*")
+
+
+def _placed(docs: DataFrame, schedules: DataFrame, mix: Mix, stretch_rows: int) -> DataFrame:
+    """The columns of :func:`assign_positions`, beside each input row packed as ``row``."""
     stretch_bits = (docs.count() // stretch_rows).bit_length() + 1
     rows = docs.select(
         F.struct("*").alias("row"),
@@ -79,18 +98,8 @@ def assign_positions(
     )
     epochs = F.array(*(F.col("middle") + epoch * F.col("source_size") for epoch in range(mix.max_epochs)))
     demanded = F.filter(epochs, lambda middle: (F.col("size") > 0) & (middle < F.col("target")))
-    added = {name: F.col(name) for name in ("size", "source_size", "target")}
-    added["positions"] = F.transform(demanded, lambda middle: _moment(middle / F.col("target")))
-    kept = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added]
-    return queued.select(*kept, *(column.alias(name) for name, column in added.items()))
-
-
-def training_order(docs: DataFrame, schedules: DataFrame, mix: Mix = Mix()) -> DataFrame:
-    """One row per copy that :func:`assign_positions` takes, range-sorted by its ``position`` and then by id."""
-    own = F.struct(*(docs[name] for name in docs.columns if name.lower() != "position"))
-    placed = assign_positions(docs.select("doc_id", "source", "text", own.alias("own")), schedules, mix)
-    copies = placed.select("own.*", F.explode("positions").alias("position"))
-    return copies.orderBy("position", "doc_id")
+    positions = F.transform(demanded, lambda middle: _moment(middle / F.col("target")))
+    return queued.select("row", "size", "source_size", "target", positions.alias("positions"))
 
 
 def _before(column: Column | str, window: Window) -> Column:
