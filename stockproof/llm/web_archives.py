@@ -27,7 +27,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from stockproof.llm.warc_records import GZIP, Record, pack_record, record_id, target_uri, unpack_record
 from stockproof.llm.zip_directory import STORED, ArchiveError, Member, inflated, list_members, member_chunks
 from stockproof.operators.joins import attach
-from stockproof.sources.files import literal
+from stockproof.sources.files import literal, locate
 from stockproof.workspace import materialize
 
 MIN_REVISIT_BYTES = 100
@@ -72,7 +72,8 @@ def write_packages(
         "page_id", "url", "digest", "size", revisits, F.when(revisits.isNull(), F.col("payload"))
     )
     moment = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    stem = f"{folder.rstrip('/')}/{uuid.uuid4().hex}"
+    file_system, location = locate(pages.sparkSession, folder)
+    stem = f"{file_system.makeQualified(location).toString()}/{uuid.uuid4().hex}"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, numbers = TaskContext.get().partitionId(), count()

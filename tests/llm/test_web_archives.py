@@ -52,7 +52,8 @@ def test_the_round_trip_keeps_every_page_and_stores_long_copies_once(spark, fold
 def test_written_packages_are_ordinary_zip_files_and_give_back_the_payloads(spark, folder_of, pages, tmp_path):
     folder = tmp_path / "odd [name] 100%"
     table = with_clashing(queries.read_table(spark, folder_of(pages=pages), "pages"), "payload", "digest", "original")
-    written = rows(write_packages(table, str(folder), package_records=16))
+    packages = write_packages(table, str(folder), package_records=16)
+    written = [(path.removeprefix("file:"), count) for path, count in rows(packages)]
     assert len(written) > 2 and sum(count for _, count in written) == len(pages)
     assert {Path(path) for path, _ in written} == set(folder.iterdir())
     for path, count in written:
