@@ -3,11 +3,13 @@
 from stockproof.audit.findings import NIGHTLY_CHECKS, Check, audit_findings, worded
 from stockproof.config import AuditConfig
 from stockproof.plans.archive import AuditArchive
-from stockproof.plans.nightly import run_many, run_nightly, run_on_database
+from stockproof.plans.nightly import run_many, run_nightly, run_on_database, run_on_extract
 from stockproof.sources.jdbc import Database, SourceTable, read_ledger_jdbc
 from stockproof.sources.ledger import Ledger, read_ledger, read_ledger_catalog, scan_ledger
 from stockproof.sources.schemas import SchemaError
+from stockproof.sources.snapshot import read_snapshot
 from stockproof.sources.store import Store
+from stockproof.sources.versions import VersionHistory
 
 __all__ = [
     "NIGHTLY_CHECKS",
@@ -19,13 +21,16 @@ __all__ = [
     "SchemaError",
     "SourceTable",
     "Store",
+    "VersionHistory",
     "audit_findings",
     "read_ledger",
     "read_ledger_catalog",
     "read_ledger_jdbc",
+    "read_snapshot",
     "run_many",
     "run_nightly",
     "run_on_database",
+    "run_on_extract",
     "scan_ledger",
     "worded",
 ]

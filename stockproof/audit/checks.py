@@ -1,6 +1,7 @@
 """The nightly checks: each kind of fault within its window, labelled with the codes that people know.
 
-Faults are found first and labelled last, so the label tables only ever meet the few faulty rows.
+Faults are found first and labelled next, and only then paired with their notes. Large tables are narrowed to the
+window before they are joined. No check triggers an action, and each has one plan for tables of every size.
 """
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from stockproof.config import AuditConfig
 from stockproof.functions import rules
 from stockproof.functions.numeric import difference, ratio
 from stockproof.operators.joins import attach_evidence, restricted, with_labels
-from stockproof.operators.narrowing import narrowed
+from stockproof.operators.narrowing import from_least, narrowed
 from stockproof.sources.ledger import Ledger
 
 
@@ -22,8 +23,7 @@ def lot_value_drift(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
     Such a lot is easiest to repair now, before the first issue carries its wrong value elsewhere.
     """
     ledger.require("lots", "products", "warehouses")
-    drifted = faults.drifted_lots(ledger.lots.where(F.col("lot_id") > cfg.min_lot_id), cfg)
-    return with_labels(drifted, ledger.products, ledger.warehouses).select(
+    return with_labels(drifted_above_floor(ledger, cfg), ledger.products, ledger.warehouses).select(
         "lot_id",
         "lot_code",
         "lot_date",
@@ -43,10 +43,8 @@ def issue_price_mismatches(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
     Receipts are tested like issues. A later price correction excuses nothing, so it can cause false alarms.
     """
     ledger.require("movements", "lots", "doc_lines", "stock_docs", "products")
-    labelled = with_labels(with_document(recent_mismatches(ledger, cfg), ledger), ledger.products)
-    return labelled.select(
-        "movement_id", "lot_id", "lot_code", "lot_date", "doc_code", "product_code", "movement_price", "lot_price"
-    )
+    documents = line_documents(ledger, recent_stock(ledger, cfg).select("owner_id"))
+    return _labelled_mismatches(recent_mismatches(ledger, cfg), documents, ledger)
 
 
 def lot_price_corrections(ledger: Ledger, cfg: AuditConfig, lots: DataFrame | None = None) -> DataFrame:
@@ -55,14 +53,14 @@ def lot_price_corrections(ledger: Ledger, cfg: AuditConfig, lots: DataFrame | No
     corrections = booked_corrections(ledger, cfg)
     if lots is not None:
         corrections = restricted(corrections, "lot_id", lots.select("lot_id"))
-    return _with_correction_details(corrections, ledger, "correction_id", "lot_id")
+    return _labelled_corrections(corrections, line_documents(ledger, corrections))
 
 
 def price_mismatches_with_corrections(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
     """Each mismatch of check 2 beside every correction of its lot, or beside nulls if there is none."""
-    packed = issue_price_mismatches(ledger, cfg).select("movement_id", "lot_id", F.struct("*").alias("mismatch"))
-    annotated = attach_evidence(packed, booked_corrections(ledger, cfg), ["lot_id"], "movement_id")
-    return _with_correction_details(annotated, ledger, "mismatch.*", "correction_id")
+    bare, mismatches, corrections = mismatches_and_corrections(ledger, cfg)
+    paired = attach_evidence(mismatches, corrections, ["lot_id"], "movement_id", bare)
+    return paired.select(*mismatches.columns, *corrections.drop("lot_id").columns)
 
 
 def lines_without_movements(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
@@ -71,10 +69,9 @@ def lines_without_movements(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
     A movement of any date counts, so movements are narrowed by their owner and never by their date.
     """
     ledger.require("doc_lines", "stock_docs", "movements")
-    docs = ledger.stock_docs.where(F.col("doc_date") >= cfg.since)
-    lines = narrowed(ledger.doc_lines, "doc_id", docs.select("doc_id"))
+    lines = lines_of_recent_documents(ledger, cfg)
     movements = narrowed(ledger.movements, "owner_id", lines.select("line_id"))
-    unposted = faults.unposted_lines(lines, docs, movements, cfg)
+    unposted = faults.unposted_lines(lines, _recent_documents(ledger, cfg), movements, cfg)
     return unposted.select("line_id", "doc_code", "doc_date", "product_code")
 
 
@@ -84,8 +81,8 @@ def line_value_mismatches(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
     Spark carries the cutoff across the join, so it prunes the scans of both tables.
     """
     ledger.require("doc_lines", "line_index", "movements", "stock_docs", "products")
-    entered_lately = F.col("line_id") > line_id_cutoff(ledger.line_index, cfg.since).scalar()
-    found = faults.unbalanced_lines(ledger.doc_lines.where(entered_lately), ledger.movements, cfg).select(
+    lines = lines_entered_lately(ledger, cfg)
+    found = faults.unbalanced_lines(lines, ledger.movements, cfg).select(
         "line_id",
         "doc_id",
         "product_id",
@@ -93,7 +90,7 @@ def line_value_mismatches(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
         "net_value",
         difference("moved_amount", "net_value", cfg.money_scale).alias("difference"),
     )
-    return with_labels(found, _doc_codes(ledger), ledger.products).select(
+    return with_labels(found, _doc_codes(ledger, lines), ledger.products).select(
         "line_id", "doc_code", "line_date", "product_code", "net_value", "difference"
     )
 
@@ -103,14 +100,35 @@ def dangling_reservations(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
     ledger.require("movements", "reservation_owners", "lots", "products")
     ownerless = faults.ownerless_reservations(ledger.movements, ledger.reservation_owners, cfg)
     found = ownerless.select("movement_id", "lot_id", "product_id")
-    labelled = with_labels(found, ledger.lots.select("lot_id", "lot_code"), ledger.products)
-    return labelled.select("movement_id", "product_code", "lot_code")
+    lots = narrowed(ledger.lots.select("lot_id", "lot_code"), "lot_id", ledger.movements.where(rules.is_reservation(cfg)))
+    return with_labels(found, lots, ledger.products).select("movement_id", "product_code", "lot_code")
+
+
+def drifted_above_floor(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
+    """The lots of check 1, without labels."""
+    return faults.drifted_lots(ledger.lots.where(F.col("lot_id") > cfg.min_lot_id), cfg)
+
+
+def recent_stock(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
+    """The stock movements that check 2 looks at."""
+    return ledger.movements.where(rules.is_stock(cfg) & (F.col("movement_date") >= cfg.since))
+
+
+def lines_of_recent_documents(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
+    """The lines that check 3 looks at, and possibly a few others."""
+    docs = _recent_documents(ledger, cfg)
+    return narrowed(from_least(ledger.doc_lines, "doc_id", docs), "doc_id", docs)
+
+
+def lines_entered_lately(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
+    """The lines that check 4 looks at."""
+    return ledger.doc_lines.where(F.col("line_id") > line_id_cutoff(ledger.line_index, cfg.since).scalar())
 
 
 def recent_mismatches(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
     """The movements of check 2, with ``line_id`` and ``product_id`` in place of their labels."""
-    recent = ledger.movements.where(F.col("movement_date") >= cfg.since)
-    mispriced = faults.mispriced_movements(recent, narrowed(ledger.lots, "lot_id", recent.select("lot_id")), cfg)
+    recent = recent_stock(ledger, cfg)
+    mispriced = faults.mispriced_movements(recent, narrowed(ledger.lots, "lot_id", recent), cfg)
     return mispriced.select(
         "movement_id",
         "lot_id",
@@ -133,20 +151,42 @@ def booked_corrections(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
     )
 
 
-def with_document(rows: DataFrame, ledger: Ledger, *line_columns: str) -> DataFrame:
-    """Follow ``line_id`` to the line and on to its document, adding ``doc_code`` and any ``line_columns``."""
-    return with_labels(rows, ledger.doc_lines.select("line_id", "doc_id", *line_columns), _doc_codes(ledger))
+def mismatches_and_corrections(ledger: Ledger, cfg: AuditConfig) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The mismatches of check 2 without and with labels, and the labelled corrections of all lots that moved lately."""
+    ledger.require("movements", "lots", "doc_lines", "stock_docs", "products")
+    concerned = rules.is_correction(cfg) | rules.is_stock(cfg) & (F.col("movement_date") >= cfg.since)
+    documents = line_documents(ledger, ledger.movements.where(concerned).select("owner_id"))
+    corrections = narrowed(booked_corrections(ledger, cfg), "lot_id", recent_stock(ledger, cfg))
+    bare = recent_mismatches(ledger, cfg)
+    return bare, _labelled_mismatches(bare, documents, ledger), _labelled_corrections(corrections, documents)
+
+
+def line_documents(ledger: Ledger, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The two label tables that lead from the wanted ``line_id`` to its ``unit_price`` and on to its ``doc_code``."""
+    lines = narrowed(ledger.doc_lines.select("line_id", "doc_id", "unit_price"), "line_id", wanted)
+    return lines, _doc_codes(ledger, lines)
+
+
+def _recent_documents(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
+    return ledger.stock_docs.where(F.col("doc_date") >= cfg.since)
+
+
+def _doc_codes(ledger: Ledger, lines: DataFrame) -> DataFrame:
+    return narrowed(ledger.stock_docs.select("doc_id", "doc_code"), "doc_id", lines)
+
+
+def _labelled_mismatches(mismatches: DataFrame, documents: tuple[DataFrame, DataFrame], ledger: Ledger) -> DataFrame:
+    return with_labels(mismatches, *documents, ledger.products).select(
+        "movement_id", "lot_id", "lot_code", "lot_date", "doc_code", "product_code", "movement_price", "lot_price"
+    )
 
 
-def _with_correction_details(corrections: DataFrame, ledger: Ledger, *kept: str) -> DataFrame:
-    """The ``kept`` columns, then the correction's document, amount and new price, which stands on its line."""
-    return with_document(corrections, ledger, "unit_price").select(
-        *kept,
+def _labelled_corrections(corrections: DataFrame, documents: tuple[DataFrame, DataFrame]) -> DataFrame:
+    """A correction's new price stands on its line."""
+    return with_labels(corrections, *documents).select(
+        "correction_id",
+        "lot_id",
         F.col("doc_code").alias("correction_doc_code"),
         "correction_amount",
         F.col("unit_price").alias("correction_price"),
     )
-
-
-def _doc_codes(ledger: Ledger) -> DataFrame:
-    return ledger.stock_docs.select("doc_id", "doc_code")

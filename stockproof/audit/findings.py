@@ -6,8 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockproof.audit import checks
+from stockproof.audit import checks, faults
 from stockproof.config import AuditConfig
+from stockproof.functions.numeric import or_zero
 from stockproof.functions.text import format_text, single_line
 from stockproof.operators.joins import attach_evidence, union_all, with_labels
 from stockproof.session import concurrently
@@ -27,8 +28,8 @@ PRICE_MESSAGE = (
     "{movement_price:money}, while its lot {lot_code} (id {lot_id}, dated {lot_date}) costs {lot_price:money}."
 )
 CORRECTION_MESSAGE = (
-    "Possible explanation: correction {doc_code} changed the lot's value by "
-    "{correction_amount:money} and set its price to {unit_price:money}."
+    "Possible explanation: correction {correction_doc_code} changed the lot's value by "
+    "{correction_amount:money} and set its price to {correction_price:money}."
 )
 UNPOSTED_MESSAGE = "Line {line_id} for product {product_code} on document {doc_code} of {doc_date} moved no stock."
 UNBALANCED_MESSAGE = (
@@ -78,24 +79,23 @@ def worded(find: Finder, entity: str, template: str) -> Finder:
 
 
 def _price_findings_and_notes(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
-    """Each mismatch is doubled: one copy is the finding, and the other gathers the lot's corrections.
+    """Each mismatch is doubled: the copy without a lot is the finding, and the other gathers the lot's corrections.
 
-    Every resulting row then concerns one line, so lines and documents are looked up once for both kinds.
+    Both sides are labelled and worded before they are paired, so nothing more is done to the pairs.
     """
-    is_note = F.col("is_note")
-    doubled = checks.recent_mismatches(ledger, cfg).withColumn("is_note", F.explode(F.lit([False, True])))
-    corrections = checks.booked_corrections(ledger, cfg).withColumnRenamed("line_id", "correction_line_id")
-    rows = (
-        attach_evidence(doubled, corrections.withColumn("is_note", F.lit(True)), ["lot_id", "is_note"], "movement_id")
-        .where(~is_note | F.col("correction_id").isNotNull())
-        .withColumn("line_id", F.when(is_note, F.col("correction_line_id")).otherwise(F.col("line_id")))
-    )
-    message = F.when(is_note, format_text(CORRECTION_MESSAGE)).otherwise(format_text(PRICE_MESSAGE))
-    return with_labels(checks.with_document(rows, ledger, "unit_price"), ledger.products).select(
-        F.col("movement_id").alias("entity_id"),
-        F.col("correction_id").alias("note_id"),
-        "product_code",
-        message.alias("message"),
+    bare, mismatches, corrections = checks.mismatches_and_corrections(ledger, cfg)
+    findings = mismatches.select("movement_id", "lot_id", "product_code", format_text(PRICE_MESSAGE).alias("finding"))
+    doubled = findings.withColumn("lot_id", F.explode(F.array(F.lit(None), "lot_id")))
+    notes = corrections.select("correction_id", "lot_id", format_text(CORRECTION_MESSAGE).alias("note"))
+    return (
+        attach_evidence(doubled, notes, ["lot_id"], "movement_id", bare)
+        .where(F.col("lot_id").isNull() | F.col("correction_id").isNotNull())
+        .select(
+            F.col("movement_id").alias("entity_id"),
+            F.col("correction_id").alias("note_id"),
+            "product_code",
+            F.coalesce("note", "finding").alias("message"),
+        )
     )
 
 
@@ -127,3 +127,40 @@ def audit_findings(ledger: Ledger, cfg: AuditConfig, suite: Sequence[Check] = NI
     require_distinct_numbers(suite)
     ledger.require()
     return union_all(concurrently(ledger.spark, lambda check: check.run(ledger, cfg), suite))
+
+
+def count_findings(findings: DataFrame) -> DataFrame:
+    """One row with the ``finding_count`` and ``note_count`` of a findings table."""
+    return findings.agg(
+        F.count_if(F.col("note_id").isNull()).alias("finding_count"), F.count("note_id").alias("note_count")
+    )
+
+
+def bare_findings(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
+    """The nightly findings without labels, messages or notes: ``check_no``, ``entity_id`` and any ``lot_id``."""
+    ledger.require()
+    unbalanced = faults.unbalanced_lines(checks.lines_entered_lately(ledger, cfg), ledger.movements, cfg)
+    found = {
+        faults.VALUE_DRIFT: (checks.drifted_above_floor(ledger, cfg), "lot_id"),
+        faults.WRONG_PRICE: (checks.recent_mismatches(ledger, cfg), "movement_id"),
+        faults.NO_MOVEMENT: (checks.lines_without_movements(ledger, cfg), "line_id"),
+        faults.UNBALANCED: (unbalanced, "line_id"),
+        faults.NO_OWNER: (faults.ownerless_reservations(ledger.movements, ledger.reservation_owners, cfg), "movement_id"),
+    }
+    return union_all(
+        rows.select(F.lit(number).alias("check_no"), F.col(entity).alias("entity_id"), *{"lot_id"} & set(rows.columns))
+        for number, (rows, entity) in found.items()
+    )
+
+
+def count_nightly_findings(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
+    """:func:`count_findings` for the nightly checks without listing a note: a lot has mismatches times corrections."""
+    found = bare_findings(ledger, cfg)
+    corrections = checks.booked_corrections(ledger, cfg).select("lot_id", "correction_id")
+    notes = F.count_if(F.col("check_no") == faults.WRONG_PRICE) * F.count("correction_id")
+    per_lot = (
+        union_all([found, corrections])
+        .groupBy("lot_id")
+        .agg(F.count("check_no").alias("finding_count"), notes.alias("note_count"))
+    )
+    return per_lot.agg(*(or_zero(F.sum(name)).alias(name) for name in ("finding_count", "note_count")))

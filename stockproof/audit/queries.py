@@ -57,7 +57,7 @@ def custom_check_audit(spark: SparkSession, source: str, cfg: AuditConfig = DEFA
 
 def audit_digest(spark: SparkSession, source: str, cfg: AuditConfig = DEFAULTS) -> DataFrame:
     """The run's subject, caveat and counts, and whether anyone has to hear of it."""
-    return report.audit_digest(audit_findings(spark, source, cfg), cfg)
+    return report.digest_of_counts(findings.count_nightly_findings(read_ledger(spark, source), cfg), cfg)
 
 
 def full_history_audit(

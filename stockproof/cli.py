@@ -4,6 +4,7 @@ import argparse
 import inspect
 import sys
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -17,10 +18,12 @@ from stockproof.plans.nightly import run_nightly
 from stockproof.plans.resumable import ResumableAudit
 from stockproof.session import build_session
 from stockproof.settings import Settings, read_settings
-from stockproof.sources.jdbc import read_ledger_jdbc
-from stockproof.sources.ledger import read_ledger
-from stockproof.sources.snapshot import land_snapshot
+from stockproof.sources.extract import read_window_jdbc
+from stockproof.sources.jdbc import Database, read_ledger_jdbc
+from stockproof.sources.ledger import Ledger, read_ledger
+from stockproof.sources.snapshot import land_snapshot, read_snapshot, snapshot_folder
 from stockproof.sources.store import Store
+from stockproof.sources.versions import VersionHistory
 
 BAD_INPUT = 2
 _CONFIG_OPTIONS = ("as_of", "days_back", "min_lot_id", "history_start", "closed_month", "label", "force")
@@ -31,7 +34,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     try:
         options.command(options)
-    except ValueError as error:
+    except (ValueError, LookupError) as error:
         print(f"stockproof: {error}", file=sys.stderr)
         return BAD_INPUT
     return 0
@@ -58,14 +61,23 @@ def _parser() -> argparse.ArgumentParser:
     nightly.add_argument("--extra-checks", action="store_true", help="add the checks on cancelled and kit lines")
     nightly.add_argument("--derive-line-index", action="store_true", help="for a source without line_index")
     nightly.add_argument("--resume", action="store_true", help="record finished checks and skip them on a restart")
+    nightly.add_argument("--window-only", action="store_true", help="fetch only what tonight's five checks need")
+    nightly.add_argument("--history", help="folder that keeps every version of the lines and movements")
     nightly.set_defaults(command=_nightly)
 
     query = commands.add_parser("query", parents=[shared], help="run one of the ready-made queries")
     query.add_argument("name", choices=ready_made_queries(), metavar="NAME", help="see the list command")
-    query.add_argument("--source", required=True, help="folder of Parquet tables")
+    origin = query.add_mutually_exclusive_group(required=True)
+    origin.add_argument("--source", help="folder of Parquet tables")
+    origin.add_argument("--snapshots", help="folder of landed snapshots, of which that of the run date is read")
     query.add_argument("--output", help="folder for the result and the query's own tables (default: only preview)")
     query.set_defaults(command=_query)
 
+    expirable = commands.add_parser("expirable", help="name the stored folders that are no longer needed")
+    expirable.add_argument("--output", required=True, help="the output folder of the nightly runs")
+    expirable.add_argument("--copies-before", type=date.fromisoformat, help="also name ledger copies before this date")
+    expirable.set_defaults(command=_expirable)
+
     commands.add_parser("list", help="describe the ready-made queries").set_defaults(command=_list)
     return parser
 
@@ -80,14 +92,10 @@ def _nightly(options: argparse.Namespace) -> None:
     cfg, settings = _configured(options)
     if not options.source and not settings.database:
         raise ValueError("give --source, or a settings file with a [database] section")
-    spark = build_session()
-    archive = AuditArchive(spark, options.output)
-
-    ledger = read_ledger(spark, options.source) if options.source else read_ledger_jdbc(spark, settings.database)
-    if options.derive_line_index:
-        ledger = ledger.with_derived_index()
-    if not options.source:
-        ledger = land_snapshot(ledger, archive.snapshot_root, cfg.as_of, keep_existing=options.resume)
+    if options.window_only and (options.source or options.extra_checks or options.history):
+        raise ValueError("--window-only needs a database, and serves only the five nightly checks")
+    archive = AuditArchive(build_session(), options.output)
+    ledger = _nightly_ledger(options, settings.database, archive, cfg)
 
     suite = NIGHTLY_CHECKS + EXTRA_CHECKS if options.extra_checks else NIGHTLY_CHECKS
     if options.explain:
@@ -99,6 +107,25 @@ def _nightly(options: argparse.Namespace) -> None:
     digest = audit_digest(findings, cfg).first()
     print(f"{digest.subject}: {digest.finding_count} findings and {digest.note_count} notes as of {cfg.as_of}")
     print(f"Report: {archive.report_folder(cfg.as_of) or 'none needed'}")
+    print(f"Digest: {archive.digest_path(cfg.as_of)}")
+    if options.history:
+        copies = {"doc_lines": ledger.doc_lines, "movements": ledger.movements}
+        VersionHistory(Store(ledger.spark, options.history)).merge(cfg.as_of, copies)
+
+
+def _nightly_ledger(
+    options: argparse.Namespace, database: Database | None, archive: AuditArchive, cfg: AuditConfig
+) -> Ledger:
+    """A folder is read where it lies, and a database is landed first."""
+    spark = archive.store.spark
+    if options.source:
+        ledger = read_ledger(spark, options.source)
+        return ledger.with_derived_index() if options.derive_line_index else ledger
+    if options.derive_line_index:
+        database = replace(database, tables={**database.tables, "line_index": database.table("doc_lines")})
+    if options.window_only:
+        return land_snapshot(read_window_jdbc(spark, database, cfg), archive.extract_root, cfg.as_of)
+    return land_snapshot(read_ledger_jdbc(spark, database), archive.snapshot_root, cfg.as_of, options.resume)
 
 
 def _query(options: argparse.Namespace) -> None:
@@ -107,7 +134,9 @@ def _query(options: argparse.Namespace) -> None:
     query = ready_made_queries()[options.name]
     offered = {"cfg": cfg, "output": options.output}
     accepted = {name: offered[name] for name in offered.keys() & inspect.signature(query).parameters}
-    result = query(spark, options.source, **accepted)
+    if options.snapshots:
+        read_snapshot(spark, options.snapshots, cfg.as_of).require()
+    result = query(spark, options.source or snapshot_folder(options.snapshots, cfg.as_of), **accepted)
     if options.explain:
         result.explain("formatted")
     if options.output:
@@ -118,6 +147,11 @@ def _query(options: argparse.Namespace) -> None:
         result.show(truncate=120)
 
 
+def _expirable(options: argparse.Namespace) -> None:
+    folders = AuditArchive(build_session(), options.output).expirable(options.copies_before)
+    sys.stdout.write("".join(f"{folder}\n" for folder in folders))
+
+
 def _list(_: argparse.Namespace) -> None:
     purposes = {name: inspect.getdoc(query).splitlines()[0] for name, query in ready_made_queries().items()}
     sys.stdout.write("".join(f"{name:34} {purpose}\n" for name, purpose in purposes.items()))

@@ -6,11 +6,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockproof.operators.narrowing import is_large, narrowed, wanted_ids
-from stockproof.workspace import materialize
+from stockproof.operators.narrowing import narrowed, wanted_ids
 
 # Over how many tasks the findings of one key are spread before each is multiplied by that key's evidence.
-EVIDENCE_SALTS = 256
+EVIDENCE_SALTS = 128
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -36,8 +35,16 @@ def attach(rows: DataFrame, summary: DataFrame, keys: str | Sequence[str], how:
     return rows.join(summary.withColumnsRenamed(twins), same_group, how).drop(*twins.values())
 
 
+def attach_if_linked(rows: DataFrame, summary: DataFrame, key: str, row_id: str) -> DataFrame:
+    """Like :func:`attach`, but a null key belongs to no group, and such rows are spread over tasks by ``row_id``."""
+    spread = F.when(F.col(key).isNull(), F.xxhash64(row_id)).otherwise(0)
+    twin = F.col(f"_attached_{key}")
+    linked = summary.dropna(subset=key).withColumnRenamed(key, f"_attached_{key}")
+    return rows.join(linked, F.struct(F.col(key), spread) == F.struct(twin, F.lit(0).cast("long")), "left").drop(twin)
+
+
 def restricted(table: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
-    """Exactly the rows whose ``key`` is among the ids of ``wanted``, which should be a plain scan."""
+    """Exactly the rows whose ``key`` is among the ids of ``wanted``, which is computed twice."""
     ids = wanted_ids(wanted, key)
     return attach(narrowed(table, key, ids), ids.distinct(), key, "left_semi")
 
@@ -46,27 +53,22 @@ def with_labels(findings: DataFrame, *tables: DataFrame) -> DataFrame:
     """Add the columns of each table, matched on its first column, which must be unique.
 
     A missing match gives nulls and never hides a finding. A table may be keyed by a column that an earlier
-    one added. Findings are rare, so before a large table they are computed and used to narrow it.
+    one added.
     """
-    for table in tables:
-        key = table.columns[0]
-        if is_large(table):
-            findings = materialize(findings)
-            table = narrowed(table, key, findings)
-        findings = findings.join(table, key, "left")
-    return findings
+    return reduce(lambda rows, table: rows.join(table, table.columns[0], "left"), tables, findings)
 
 
-def attach_evidence(findings: DataFrame, evidence: DataFrame, keys: Sequence[str], finding_id: str) -> DataFrame:
+def attach_evidence(
+    findings: DataFrame, evidence: DataFrame, keys: Sequence[str], finding_id: str, bare: DataFrame | None = None
+) -> DataFrame:
     """One row per finding and piece of evidence with the same ``keys``; a finding without any keeps one row.
 
     The result can be far larger than either side, so a hot key has to be split before its size shows. Findings
-    are salted by their id, and evidence is copied to just those salts that occur for its key. The first key
-    must be an id.
+    are salted by their id over a fixed number of tasks, and evidence is copied to just those salts that occur for
+    its key. To learn these, the findings are computed again, or ``bare``: the same ids and keys without labels.
     """
-    if not is_large(evidence):
-        return findings.join(evidence, list(keys), "left")
-    salted = materialize(findings.withColumn("_salt", F.pmod(F.xxhash64(finding_id), F.lit(EVIDENCE_SALTS))))
-    relevant = narrowed(evidence, keys[0], salted)
-    copies = attach(relevant, salted.select(*keys, "_salt").dropna().distinct(), keys, "inner")
-    return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
+    salt = F.pmod(F.xxhash64(finding_id), F.lit(EVIDENCE_SALTS)).alias("_salt")
+    salts = (findings if bare is None else bare).select(*keys, salt).dropna().distinct()
+    tasks = findings.sparkSession.sparkContext.defaultParallelism
+    salted = findings.select("*", salt).repartition(tasks, *keys, "_salt")
+    return salted.join(attach(evidence, salts, keys, "inner"), [*keys, "_salt"], "left").drop("_salt")

@@ -1,29 +1,10 @@
 """Keeping a huge table out of the shuffle when only a few of its rows are wanted."""
 
-from functools import reduce
-from operator import or_
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockproof.operators.membership import KEYS_PER_BLOCK, MAX_BROADCAST_BLOCKS, BloomFilter
-
-LARGE_TABLE_SETTING = "spark.stockproof.largeTableBytes"
-DEFAULT_LARGE_TABLE_BYTES = 32 << 20
-
-MAX_FILTER_KEYS = MAX_BROADCAST_BLOCKS * KEYS_PER_BLOCK
-ID_CELLS = 64
-
-
-def estimated_bytes(table: DataFrame) -> int:
-    """Spark's own estimate of a table's size, taken from file sizes without running a job."""
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def is_large(table: DataFrame) -> bool:
-    """Whether shuffling ``table`` costs more than the extra steps to avoid that."""
-    limit = table.sparkSession.conf.get(LARGE_TABLE_SETTING, str(DEFAULT_LARGE_TABLE_BYTES))
-    return estimated_bytes(table) > int(limit)
+# The bits of the bitmap, which is therefore at most 2**21 words of 64. A prime, so that ids with a stride use all.
+BITMAP_BITS = 134_217_689
 
 
 def wanted_ids(wanted: DataFrame, key: str) -> DataFrame:
@@ -32,40 +13,17 @@ def wanted_ids(wanted: DataFrame, key: str) -> DataFrame:
 
 
 def narrowed(table: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
-    """Thin out a large table while it is scanned, ahead of a join with the :func:`wanted_ids`.
-
-    Every row whose ``key`` is wanted stays, along with some that are not, so the join still has to follow.
-    Ranges around the wanted ids let the scan skip files unread, and a Bloom filter drops most of the rest.
-    The filter has a fixed greatest size. If there are more ids than it can hold, it is given runs of
-    consecutive ids instead, which still works for the billions entered in the last few days.
+    """Thin out a table while it is scanned, ahead of a join with the :func:`wanted_ids`, which are whole numbers.
 
-    ``wanted`` is read several times, so it should be a plain scan. A table that is not large is left as it is.
+    Every row whose ``key`` is wanted stays, along with those that share its bit in a broadcast bitmap, so the join
+    still has to follow. The plan is lazy and the same at every size. It computes ``wanted`` once more.
     """
-    if not is_large(table):
-        return table
-    ids = wanted_ids(wanted, key)
-    distinct, least, greatest = ids.agg(F.approx_count_distinct(key), F.min(key), F.max(key)).first()
-    if least is None:
-        return table.where(F.lit(False))
-
-    run_bits = 0 if distinct <= MAX_FILTER_KEYS else _bits_to_drop(greatest - least, MAX_FILTER_KEYS)
-    bloom = BloomFilter([F.shiftright(F.col(key).cast("long"), run_bits)], MAX_BROADCAST_BLOCKS)
-    return bloom.maybe_in(table.where(_covering_ranges(ids, key, greatest - least)), bloom.blocks_of(ids))
-
-
-def _covering_ranges(ids: DataFrame, key: str, span: int) -> Column:
-    """Cut the span of the ids into cells, keep the stretch of each that holds any, and merge close stretches."""
-    cell_bits = _bits_to_drop(span, ID_CELLS)
-    cells = ids.groupBy(F.shiftright(F.col(key).cast("long"), cell_bits)).agg(F.min(key), F.max(key)).collect()
-    ranges: list[list[int]] = []
-    for _, low, high in sorted(cells):
-        if ranges and low - ranges[-1][1] <= 1 << cell_bits:
-            ranges[-1][1] = high
-        else:
-            ranges.append([low, high])
-    return reduce(or_, (F.col(key).between(low, high) for low, high in ranges))
+    place = F.pmod(F.col(key).cast("long"), F.lit(BITMAP_BITS))
+    word, bit = F.shiftright(place, 6), F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
+    bitmap = wanted_ids(wanted, key).groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return table.join(F.broadcast(bitmap), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0), "left_semi")
 
 
-def _bits_to_drop(span: int, parts: int) -> int:
-    """The shift that cuts a span of ids into no more than ``parts`` whole pieces."""
-    return (span // parts).bit_length()
+def from_least(table: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """The rows from the least of the :func:`wanted_ids` upwards. Ids rise with time, so old files are skipped unread."""
+    return table.where(F.col(key) >= wanted_ids(wanted, key).agg(F.min(key)).scalar())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stockproof.audit.findings import NIGHTLY_CHECKS, Check, require_distinct_numbers
 from stockproof.config import AuditConfig
 from stockproof.plans.archive import AuditArchive
-from stockproof.sources.files import fingerprint
+from stockproof.sources.files import fingerprint, is_plain_scan
 from stockproof.sources.ledger import Ledger
 from stockproof.sources.store import Store
 
@@ -17,9 +17,9 @@ from stockproof.sources.store import Store
 class ResumableAudit:
     """One start of an audit. Making another with the same arguments continues where this one stopped.
 
-    Progress is kept under a fingerprint of the settings, the checks and the source's files, so work done
-    with other parameters or on other data is never reused. The ledger should therefore be read from files;
-    land a database as a snapshot first.
+    Progress is kept under a fingerprint of the settings, the checks and the tables, so work done with other
+    parameters or on other data is never reused. A table that is read straight from files is known by these. Any
+    other, such as a filtered one, is known by a checksum of its rows, which costs a scan at every start.
     """
 
     def __init__(
@@ -56,12 +56,20 @@ class ResumableAudit:
         findings = self.progress.read(*map(table_of, self._suite))
         if not self.is_published:
             self._archive.publish(findings, self._cfg, self._run_id)
+        self._archive.post_digest(self._cfg.as_of)
         return findings
 
     def _fingerprint(self) -> str:
-        files = fingerprint(self._ledger.spark, self._ledger.tables().values())
+        tables = self._ledger.tables().values()
+        contents = [sorted(table.inputFiles()) if is_plain_scan(table) else _checksum(table) for table in tables]
+        files = fingerprint(self._ledger.spark, tables)
         checks = [(check.number, check.name) for check in self._suite]
-        return hashlib.sha256(repr((self._cfg, checks, files)).encode()).hexdigest()[:24]
+        return hashlib.sha256(repr((self._cfg, checks, contents, files)).encode()).hexdigest()[:24]
+
+
+def _checksum(table: DataFrame) -> tuple:
+    """Rows are hashed as JSON, because a hash of the bare values does not tell which column a null is in."""
+    return tuple(table.agg(F.count("*"), F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20,0)"))).first())
 
 
 def table_of(check: Check) -> str:

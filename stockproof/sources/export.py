@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stockproof.functions.numeric import FIGURE
 from stockproof.functions.text import first_that_applies
-from stockproof.operators.joins import attach
+from stockproof.operators.joins import attach_if_linked
 from stockproof.sources.schemas import CODE, DAY, ID, SCHEMAS
 from stockproof.sources.store import Store
 from stockproof.workspace import materialize
@@ -64,7 +64,7 @@ def classify_records(records: DataFrame) -> DataFrame:
         .where(F.col("records") > 1)
     )
     outcome = F.when(F.col("record_id") < F.col("last_record_id"), "superseded").otherwise("loaded")
-    return attach(parsed, repeated, "movement_id").select(
+    return attach_if_linked(parsed, repeated, "movement_id", "record_id").select(
         "record_id", "file_name", "raw_text", F.coalesce("rejection", outcome).alias("status"), *MOVEMENT.names
     )
 

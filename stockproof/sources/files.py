@@ -28,23 +28,54 @@ def fingerprint(spark: SparkSession, tables: Iterable[DataFrame]) -> int | None:
     return listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
 
 
-def read_last(spark: SparkSession, pattern: str) -> str | None:
-    """The text of the file that sorts last among those matching a glob, if any does."""
-    file_system, location = locate(spark, pattern)
-    matches = file_system.globStatus(location)
-    if not matches:
-        return None
-    stream = file_system.open(matches[len(matches) - 1].getPath())
+def is_plain_scan(table: DataFrame) -> bool:
+    """Whether a table is all rows of its files, with columns chosen at most."""
+    plan = table._jdf.queryExecution().optimizedPlan()
+    if plan.nodeName() == "Project" and plan.outputSet().subsetOf(plan.child().outputSet()):
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRelation" and bool(table.inputFiles())
+
+
+def estimated_bytes(table: DataFrame) -> int:
+    """Spark's own estimate of a table's size, taken from file sizes without running a job."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, location = locate(spark, path)
+    return file_system.exists(location)
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder, or none if there is no such folder."""
+    file_system, location = locate(spark, folder)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return sorted(entry.getPath().getName() for entry in entries)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = locate(spark, path)
+    stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
 
 
+def set_aside(spark: SparkSession, path: str, folder: str) -> None:
+    """Keep a file, if it is there, in another folder and under a name of its own."""
+    file_system, source = locate(spark, path)
+    _, target = locate(spark, f"{folder}/{uuid.uuid4().hex[:12]}-{source.getName()}")
+    if file_system.exists(source) and not (file_system.mkdirs(target.getParent()) and file_system.rename(source, target)):
+        raise OSError(f"{path} could not be moved to {folder}")
+
+
 def create_whole(spark: SparkSession, path: str, text: str) -> None:
     """Create a file that appears complete or not at all. Raises ``FileExistsError`` if it is there."""
     file_system, target = locate(spark, path)
-    draft = target.suffix(f".{uuid.uuid4().hex}.draft")
+    _, draft = locate(spark, f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft, False)
     try:
         stream.write(text.encode())

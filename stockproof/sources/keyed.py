@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from stockproof.operators.changes import DELETED, VERSION, newest
 from stockproof.operators.joins import restricted
-from stockproof.operators.narrowing import estimated_bytes
+from stockproof.operators.narrowing import wanted_ids
+from stockproof.sources.files import estimated_bytes
 from stockproof.sources.store import ALL_LAYERS, Store
 
 MAX_LAYERS = 16
@@ -15,6 +16,14 @@ MAX_LAYERS = 16
 # The base is rewritten once the changes on top of it reach this share of its size.
 REWRITE_SHARE = 0.25
 
+# A block is a run of 2**12 ids. Block numbers wrap around, which bounds how many one lookup can name.
+BLOCK_BITS = 12
+BLOCK_NUMBERS = 1 << 18
+
+# Rows are stored in key order in small row groups, whose dictionaries tell the scan which blocks they hold.
+ROW_GROUP_ROWS = 8192
+
+_BLOCK = "key_block"
 _BASE, _CHANGES = slice(0, 1), slice(1, None)
 
 
@@ -27,7 +36,7 @@ class KeyedTable:
     """Rows with non-null ``keys``, of which the greatest version counts, whenever it was merged.
 
     A batch is appended, and readers pick the winners. Deleted rows stay as marks, so a late, older change
-    cannot revive them. Lookups need a whole number as first key; they scan the id ranges that they touch.
+    cannot revive them. Lookups need a whole number as first key; they read only the blocks that they touch.
     Writing methods belong inside a transaction of the store.
     """
 
@@ -41,36 +50,47 @@ class KeyedTable:
 
     def load(self, rows: DataFrame) -> DataFrame:
         """Start over from ``rows``, which any later change supersedes, and read them back."""
-        return self.store.replace(self.name, self._sorted(versioned(rows, None)))
+        return self._write(versioned(rows, None).orderBy(*self.keys), keep_layers=0)
 
     def merge(self, versions: DataFrame) -> DataFrame:
         """Add at most one version per key, and read them back."""
         if self.exists and len(self.store.folders(self.name)) >= MAX_LAYERS:
             self._compact()
-        return self.store.append(self.name, self._sorted(versions))
+        layers = len(self.store.folders(self.name)) if self.exists else 0
+        return self._write(versions.sortWithinPartitions(*self.keys), keep_layers=layers)
 
     def read(self) -> DataFrame:
         """The live rows with their version. Only keys that have changed are grouped."""
-        rows = self.store.read(self.name, layers=_BASE)
+        rows = self._layers(_BASE)
         if len(self.store.folders(self.name)) > 1:
-            changes = self.store.read(self.name, layers=_CHANGES)
+            changes = self._layers(_CHANGES)
             contested = rows.join(changes, self.keys, "left_semi").unionByName(changes)
             rows = rows.join(changes, self.keys, "left_anti").unionByName(newest(contested, self.keys))
         return rows.where(~F.col(DELETED)).drop(DELETED)
 
     def versions_of(self, wanted: DataFrame, layers: slice = ALL_LAYERS) -> DataFrame:
         """All stored versions, deletions too, whose first key occurs in ``wanted``."""
-        return restricted(self.store.read(self.name, layers=layers), self.keys[0], wanted)
+        touched = wanted_ids(wanted, self.keys[0]).select(self._block()).distinct().collect()
+        in_touched = f"{_BLOCK} IN ({', '.join(str(block) for (block,) in touched)})" if touched else "false"
+        return restricted(self.store.read(self.name, layers=layers).where(in_touched).drop(_BLOCK), self.keys[0], wanted)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The live rows whose first key occurs in ``wanted``."""
         return newest(self.versions_of(wanted), self.keys).where(~F.col(DELETED)).drop(VERSION, DELETED)
 
     def _compact(self) -> None:
-        base, changes = (self.store.read(self.name, layers=part) for part in (_BASE, _CHANGES))
+        base, changes = self._layers(_BASE), self._layers(_CHANGES)
         keep_base = estimated_bytes(changes) < REWRITE_SHARE * estimated_bytes(base)
         folded = newest(changes if keep_base else base.unionByName(changes), self.keys)
-        self.store.replace(self.name, folded.orderBy(*self.keys), keep_layers=1 if keep_base else 0)
+        self._write(folded.orderBy(*self.keys), keep_layers=1 if keep_base else 0)
+
+    def _block(self) -> Column:
+        return F.pmod(F.shiftright(self.keys[0], BLOCK_BITS), F.lit(BLOCK_NUMBERS)).cast("int")
+
+    def _layers(self, layers: slice) -> DataFrame:
+        return self.store.read(self.name, layers=layers).drop(_BLOCK)
 
-    def _sorted(self, rows: DataFrame) -> DataFrame:
-        return rows.sortWithinPartitions(*self.keys)
+    def _write(self, rows: DataFrame, keep_layers: int) -> DataFrame:
+        options = {"parquet.block.row.count.limit": ROW_GROUP_ROWS}
+        stored = self.store.replace(self.name, rows.withColumn(_BLOCK, self._block()), keep_layers, options=options)
+        return stored.drop(_BLOCK)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stockproof.operators.changes import apply_changes
 from stockproof.session import concurrently
 from stockproof.sources.schemas import LEDGER_SCHEMAS, SCHEMAS, SchemaError, conform
+from stockproof.sources.store import Store
 
 _ABSENCE_CONDITIONS = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA", "TABLE_OR_VIEW_NOT_FOUND")
 
@@ -109,8 +110,11 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_ledger(spark: SparkSession, folder: str) -> Ledger:
-    """The ledger in a folder that holds ``lots.parquet``, ``movements.parquet`` and so on."""
-    return Ledger(spark, lambda name: spark.read.parquet(table_path(folder, name)))
+    """The ledger in a folder that holds ``lots.parquet``, ``movements.parquet`` and so on, or a landed snapshot."""
+    landed = Store(spark, str(folder))
+    return Ledger(
+        spark, lambda name: landed.read(name) if name in landed.names else spark.read.parquet(table_path(folder, name))
+    )
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from stockproof.functions.numeric import FIGURE
+from stockproof.functions.numeric import FIGURE, TOTAL
 
 ID, CODE, TEXT, DAY = LongType(), IntegerType(), StringType(), DateType()
 
@@ -85,15 +85,19 @@ SCHEMAS = LEDGER_SCHEMAS | {
     "movement_reviews": schema_of(review_id=ID, movement_id=ID, is_fault=CODE, reviewed_on=DAY),
 }
 
+# What a row of each table is worth. These columns may also come as the wider ``TOTAL``, as in a repaired copy.
+MONEY_COLUMNS = {"movements": "amount", "doc_lines": "net_value", "lots": "current_value"}
+
 
 def conform(table: DataFrame, name: str, schema: StructType) -> DataFrame:
     """Select the schema's columns in its order, or raise a :class:`SchemaError`. Other columns are ignored."""
     found = {field.name: field.dataType for field in table.schema}
     problems = []
     for field in schema:
+        accepted = (field.dataType, TOTAL) if field.name == MONEY_COLUMNS.get(name) else (field.dataType,)
         if field.name not in found:
             problems.append(f"{name}.{field.name} is missing")
-        elif found[field.name] != field.dataType:
+        elif found[field.name] not in accepted:
             actual, expected = found[field.name].simpleString(), field.dataType.simpleString()
             problems.append(f"{name}.{field.name} is {actual}, not {expected}")
     if problems:

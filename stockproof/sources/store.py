@@ -2,12 +2,14 @@
 
 Spark writes every result to a new folder. A small numbered manifest, created last, then names the folders
 that make up each table. A stopped job leaves folders that no manifest names, and a rerun supersedes earlier
-output without touching it. Nothing is ever deleted here; retention is left to whoever owns the storage.
+output without touching it. These folders are hidden from ordinary readers, which would mix up the versions.
+Nothing is ever deleted here; :meth:`Store.expirable` tells whoever owns the storage what can go.
 """
 
 import copy
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any
@@ -21,6 +23,10 @@ from stockproof.workspace import scratch_folder
 
 ALL_LAYERS = slice(None)
 
+# Spark, Hive and Arrow pass over folders whose names start with an underscore.
+MANIFESTS = "_manifests"
+VERSIONS = "_versions"
+
 
 class Store:
     """Named tables and a few ``properties`` under one root, for one writer at a time.
@@ -32,8 +38,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
         self.root = (root or scratch_folder(spark)).rstrip("/")
-        published = files.read_last(spark, f"{files.literal(self.root)}/_manifests/*.json")
-        self._manifest = json.loads(published) if published else {"version": 0, "tables": {}, "properties": {}}
+        self._manifest = self._newest_manifest()
         self._in_transaction = False
 
     @property
@@ -75,8 +80,7 @@ class Store:
         try:
             yield
             self._manifest["version"] += 1
-            path = f"{self.root}/_manifests/{self.version:012d}.json"
-            files.create_whole(self.spark, path, json.dumps(self._manifest))
+            files.create_whole(self.spark, self._manifest_path(self.version), json.dumps(self._manifest))
         except BaseException:
             self._manifest = published
             raise
@@ -87,19 +91,26 @@ class Store:
         """An unused folder for the open transaction, relative to the root."""
         if not self._in_transaction:
             raise RuntimeError("write inside `with store.transaction():`")
-        return f"{name}/v{self.version + 1:06d}-{uuid.uuid4().hex[:12]}"
-
-    def replace(self, name: str, rows: DataFrame, keep_layers: int = 0, partition_by: Sequence[str] = ()) -> DataFrame:
+        return f"{name}/{VERSIONS}/v{self.version + 1:06d}-{uuid.uuid4().hex[:12]}"
+
+    def replace(
+        self,
+        name: str,
+        rows: DataFrame,
+        keep_layers: int = 0,
+        partition_by: Sequence[str] = (),
+        options: Mapping[str, Any] | None = None,
+    ) -> DataFrame:
         """Make ``rows`` the table's content, on top of its oldest ``keep_layers``, and read them back."""
         folder = self.new_folder(name)
-        rows.write.partitionBy(*partition_by).parquet(f"{self.root}/{folder}")
+        rows.write.options(**options or {}).partitionBy(*partition_by).parquet(f"{self.root}/{folder}")
         kept = self._entry(name)["folders"][:keep_layers] if keep_layers else []
         self._manifest["tables"][name] = {"schema": rows.schema.jsonValue(), "folders": [*kept, folder]}
         return self.read(name, layers=slice(-1, None))
 
-    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
+    def replace_all(self, tables: Mapping[str, DataFrame], keep_layers: int = 0) -> None:
         """Write several tables side by side."""
-        concurrently(self.spark, lambda name: self.replace(name, tables[name]), tables)
+        concurrently(self.spark, lambda name: self.replace(name, tables[name], keep_layers), tables)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to a table as a new layer, and read them back."""
@@ -110,6 +121,37 @@ class Store:
         with self.transaction():
             return self.replace(name, rows, partition_by=partition_by)
 
+    def expirable(self) -> list[str]:
+        """The folders of superseded and abandoned writes. They can go once no earlier reader is still at work.
+
+        A property may name a folder from :meth:`new_folder`, which keeps it. Manifests are all needed.
+        """
+        in_use = {folder for name in self.names for folder in self._entry(name)["folders"]}
+        in_use |= {value for value in self.properties.values() if isinstance(value, str)}
+        return [
+            f"{self.root}/{name}/{VERSIONS}/{version}"
+            for name in sorted({*self.names, *self.properties})
+            for version in files.names_in(self.spark, f"{self.root}/{name}/{VERSIONS}")
+            if f"{name}/{VERSIONS}/{version}" not in in_use and int(version[1:].partition("-")[0]) <= self.version
+        ]
+
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.root}/{MANIFESTS}/{version:012d}.json"
+
+    def _newest_manifest(self) -> dict[str, Any]:
+        """Versions have no gaps, so the last is found by doubling and halving, without listing them."""
+
+        def is_free(version: int) -> bool:
+            return not files.exists(self.spark, self._manifest_path(version))
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        newest = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_free) - 1
+        if not newest:
+            return {"version": 0, "tables": {}, "properties": {}}
+        return json.loads(files.read_text(self.spark, self._manifest_path(newest)))
+
     def _entry(self, name: str) -> dict[str, Any]:
         if name not in self._manifest["tables"]:
             raise LookupError(f"{self.root} holds no published table {name}")

@@ -4,11 +4,10 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockproof.operators.narrowing import estimated_bytes
-from stockproof.sources.files import fingerprint, literal
+from stockproof.sources.files import estimated_bytes, fingerprint, literal
 from stockproof.sources.ledger import read_table, table_path
 from stockproof.sources.schemas import SCHEMAS
-from stockproof.sources.store import Store
+from stockproof.sources.store import VERSIONS, Store
 
 MAX_FILES_PER_BATCH = 10_000
 PIECE_BYTES = 16 << 20
@@ -41,4 +40,4 @@ def _deal_out(table: DataFrame, pieces: int, store: Store, feed: str) -> str:
         with store.transaction():
             store.append(feed, table.repartition(pieces))
             store.properties[feed] = files
-    return f"{literal(store.root)}/{feed}/*"
+    return f"{literal(store.root)}/{feed}/{VERSIONS}/*"

@@ -21,7 +21,7 @@ ADDITIVE = ("change_count", "old_changes", "old_deletes", "old_amount")
 def old_edit_windows(changes: DataFrame, cfg: AuditConfig) -> DataFrame:
     """Per sliding window: how many changes there were, and how many hit a movement older than the lookback.
 
-    ``changes`` may be a batch or a stream, and must be free of repeats.
+    ``changes`` must be free of repeats.
     """
     is_old = F.datediff(utc_date("changed_at"), "movement_date") > cfg.days_back
     windows = changes.groupBy(F.window("changed_at", WINDOW_LENGTH, WINDOW_STEP)).agg(
@@ -64,30 +64,3 @@ class OldMovementEdits(StreamJob):
 
     def result(self) -> DataFrame:
         return self.store.reopened().read(WINDOWS)
-
-
-class WatermarkedOldMovementEdits(StreamJob):
-    """The same windows for a log whose delay has a known bound, without keeping every change.
-
-    Spark forgets changes and windows that are older than ``allowed_lateness``, such as ``"3 days"``, and
-    ignores changes that arrive later than that.
-    """
-
-    def __init__(self, store: Store, cfg: AuditConfig, allowed_lateness: str) -> None:
-        super().__init__(store)
-        self._cfg, self._allowed_lateness = cfg, allowed_lateness
-        self._windows = KeyedTable(store, WINDOWS, ["window_start"])
-
-    def prepare(self, movement_changes: DataFrame) -> DataFrame:
-        distinct_changes = (
-            movement_changes.where(rules.is_stock(self._cfg))
-            .withWatermark("changed_at", self._allowed_lateness)
-            .dropDuplicates(["change_id", "changed_at"])
-        )
-        return old_edit_windows(distinct_changes, self._cfg)
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._windows.merge(versioned(batch, batch_id))
-
-    def result(self) -> DataFrame:
-        return published(self._windows)

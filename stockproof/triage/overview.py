@@ -11,7 +11,7 @@ from stockproof.functions.dates import month_of
 from stockproof.functions.numeric import or_zero, ratio
 from stockproof.functions.text import first_that_applies
 from stockproof.operators.graph import connected_components
-from stockproof.operators.joins import attach, restricted, union_all, with_blank_row, with_labels
+from stockproof.operators.joins import attach_if_linked, restricted, union_all, with_blank_row, with_labels
 from stockproof.operators.narrowing import narrowed
 from stockproof.operators.ordered import ordered_lists
 from stockproof.sources.ledger import Ledger
@@ -139,25 +139,26 @@ def repair_cases(findings: DataFrame) -> DataFrame:
     """
     found = materialize(findings.select("check_no", "entity_id", "exposure", "lot_id", "doc_id"))
     anchors = found.dropna(subset=["lot_id", "doc_id"]).groupBy("doc_id").agg(F.min("lot_id").alias("anchor_id"))
-    anchored = attach(found, anchors, "doc_id")
+    anchored = attach_if_linked(found, anchors, "doc_id", "entity_id")
     edges = anchored.where(F.col("lot_id") != F.col("anchor_id")).select("lot_id", "anchor_id").distinct()
     components = connected_components(materialize(edges.toDF("left", "right")))
 
     # A case is known by one of its lots or, if it has none, by its one document.
     lot = F.coalesce("component", "node")
-    case = {"case_lot": lot, "case_doc": F.when(lot.isNull(), F.col("doc_id"))}
+    case = F.struct(lot.isNull().alias("is_document"), F.coalesce(lot, "doc_id").alias("id"))
     on_nodes = anchored.withColumn("node", F.coalesce("lot_id", "anchor_id"))
-    placed = materialize(attach(on_nodes, components, "node").withColumns(case))
+    placed = attach_if_linked(on_nodes, components, "node", "entity_id")
+    placed = materialize(placed.withColumn("case", F.when(case["id"].isNotNull(), case)))
     cases = (
-        placed.dropna(how="all", subset=list(case))
-        .groupBy(*case)
+        placed.dropna(subset="case")
+        .groupBy("case")
         .agg(
             F.min(F.struct("check_no", "entity_id")).alias("first"),
             F.count("*").alias("size"),
             F.sum("exposure").alias("total"),
         )
     )
-    return attach(placed, cases, list(case)).select(
+    return attach_if_linked(placed, cases, "case", "entity_id").select(
         "check_no",
         "entity_id",
         F.coalesce("first.check_no", "check_no").alias("case_check_no"),

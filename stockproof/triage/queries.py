@@ -2,11 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockproof.audit.findings import bare_findings
 from stockproof.audit.history import full_history_audit
 from stockproof.config import AuditConfig
 from stockproof.defaults import DEFAULTS
 from stockproof.sources.ledger import read_edit_logs, read_ledger
-from stockproof.triage import edits, leads, overview
+from stockproof.triage import drilldown, edits, leads, overview
+
+
+def rows_behind_findings(spark: SparkSession, source: str, cfg: AuditConfig = DEFAULTS) -> DataFrame:
+    """The lots, movements, lines and documents behind each of the night's findings."""
+    ledger = read_ledger(spark, source)
+    return drilldown.rows_behind(bare_findings(ledger, cfg), ledger, cfg)
 
 
 def findings_rollup(spark: SparkSession, source: str, cfg: AuditConfig = DEFAULTS) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockproof.audit import faults
+from stockproof.audit import checks, faults
 from stockproof.audit.cutoffs import line_id_cutoff, line_id_cutoffs
 from stockproof.audit.faults import CHECK_NUMBERS, NO_MOVEMENT, NO_OWNER, UNBALANCED, VALUE_DRIFT, WRONG_PRICE
 from stockproof.audit.history import faulty_lines
@@ -71,6 +71,7 @@ def _price_coverage(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
         small_qty=rules.has_telling_qty(cfg),
     )
     lots = ledger.lots.select("lot_id", F.col("unit_price").alias("lot_price"), F.lit(True).alias("has_lot"))
+    lots = narrowed(lots, "lot_id", checks.recent_stock(ledger, cfg))
     off = rules.price_is_off(cfg.price_tolerance)
     return _sift(tested.join(lots, "lot_id", "left"), no_lot=F.col("has_lot"), unknown=off.isNotNull(), sound=off)
 
@@ -86,7 +87,8 @@ def _posting_coverage(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
         kit=~rules.is_kit(cfg),
         zero_line=rules.is_non_zero(cfg),
     )
-    totals = faults.line_totals(ledger.movements, cfg)
+    in_play = checks.lines_of_recent_documents(ledger, cfg).select("line_id")
+    totals = faults.line_totals(narrowed(ledger.movements, "owner_id", in_play), cfg)
     return _sift(tested.join(totals, "line_id", "left"), sound=F.col("movement_count").isNull())
 
 

@@ -20,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     return f"file://{tempfile.gettempdir()}"
 
@@ -36,13 +36,37 @@ def scratch_folder(spark: SparkSession) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, and return them as read back from the shared folder."""
-    spark = rows.sparkSession
-    folder = scratch_folder(spark)
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(literal(folder))
+    return _stored(rows, scratch_folder(rows.sparkSession))
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, also returning aggregates over the whole stored table."""
     stored = materialize(rows)
     return stored, stored.agg(*(value.alias(name) for name, value in measures.items())).first().asDict()
+
+
+class GrowingTable:
+    """An intermediate table to which each pass of a loop adds rows, so that earlier ones are not written again."""
+
+    def __init__(self) -> None:
+        self._parts: list[tuple[str, DataFrame]] = []
+
+    def __len__(self) -> int:
+        """How many times rows were added."""
+        return len(self._parts)
+
+    def add(self, rows: DataFrame) -> DataFrame:
+        """Store more rows, and return just these as read back."""
+        folder = scratch_folder(rows.sparkSession)
+        self._parts.append((folder, _stored(rows, folder)))
+        return self._parts[-1][1]
+
+    def read(self) -> DataFrame:
+        """All rows so far, in one scan."""
+        _, first = self._parts[0]
+        return first.sparkSession.read.schema(first.schema).parquet(*(literal(folder) for folder, _ in self._parts))
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.mode("append").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal(folder))

@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import SparkSession
 
 from stockproof import Ledger, read_ledger
-from stockproof.operators.narrowing import LARGE_TABLE_SETTING
 from stockproof.session import build_session
 from tests.edge_ledger import EDGE_TABLES
 from tests.support import write_tables
@@ -31,9 +30,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def cluster_like(spark: SparkSession) -> SparkSession:
-    """A session that treats every table as large, and whose time zone is not UTC."""
+    """A session that plans joins as for large tables, and whose time zone is not UTC."""
     session = spark.newSession()
-    session.conf.set(LARGE_TABLE_SETTING, "0")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.session.timeZone", "Pacific/Chatham")
     return session

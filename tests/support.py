@@ -62,6 +62,21 @@ def values(frame: DataFrame, column: str) -> list:
     return [value for (value,) in rows(frame, column)]
 
 
+def rows_produced(frame: DataFrame, operator: str = "") -> list[int]:
+    """Once a frame has been collected: how many rows each step of its plan with this in its name gave."""
+    counts, steps = [], [frame._jdf.queryExecution().executedPlan()]
+    while steps:
+        step = steps.pop()
+        if step.nodeName() == "AdaptiveSparkPlan":
+            steps.append(step.executedPlan())
+        elif step.nodeName().endswith("QueryStage"):
+            steps.append(step.plan())
+        elif operator in step.nodeName() and step.metrics().contains("numOutputRows"):
+            counts.append(step.metrics().apply("numOutputRows").value())
+        steps += [step.children().apply(place) for place in range(step.children().size())]
+    return counts
+
+
 @contextmanager
 def stopping_before_publication() -> Iterator[None]:
     """Expect the block to die at the worst moment: its data is written, but its transaction not published."""

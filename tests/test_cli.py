@@ -1,15 +1,17 @@
 """The command line and its settings file."""
 
+from datetime import date
 from decimal import Decimal
 
 import pytest
 
-from stockproof import AuditArchive, AuditConfig, Store
+from stockproof import AuditArchive, AuditConfig, Store, VersionHistory
 from stockproof.catalog import ready_made_queries
 from stockproof.cli import BAD_INPUT, main
 from stockproof.settings import read_settings
+from stockproof.sources.snapshot import land_snapshot
 from tests.edge_ledger import EDGE_TABLES
-from tests.support import values, write_rows
+from tests.support import rows, values, write_rows
 
 
 def test_findings_do_not_fail_the_nightly_command(spark, edge_folder, tmp_path, capsys):
@@ -22,10 +24,33 @@ def test_findings_do_not_fail_the_nightly_command(spark, edge_folder, tmp_path,
 def test_a_source_without_an_index_can_be_audited_and_resumed(spark, tmp_path, capsys):
     for name in EDGE_TABLES.keys() - {"line_index"}:
         write_rows(tmp_path / f"{name}.parquet", name, EDGE_TABLES[name])
-    options = ["--as-of", "2024-01-30", "--derive-line-index", "--resume", "--explain"]
+    options = ["--as-of", "2024-01-30", "--derive-line-index", "--resume", "--explain", "--history", str(tmp_path)]
     assert main(["nightly", "--source", str(tmp_path), "--output", str(tmp_path / "out"), *options]) == 0
     printed = capsys.readouterr().out
     assert "Physical Plan" in printed and "15 findings and 2 notes" in printed
+    restored = VersionHistory(Store(spark, str(tmp_path))).restore("movements", date(2024, 1, 30))
+    assert restored.count() == len(EDGE_TABLES["movements"])
+
+
+def test_a_landed_snapshot_can_be_drilled_into_and_later_expired(spark, edge, tmp_path, capsys):
+    land_snapshot(edge, str(tmp_path / "snapshots"), date(2024, 1, 30))
+    command = ["query", "rows_behind_findings", "--snapshots", str(tmp_path / "snapshots"), "--output", str(tmp_path)]
+    assert main([*command, "--as-of", "2024-01-29"]) == BAD_INPUT
+    assert main([*command, "--as-of", "2024-01-30"]) == 0
+    assert "no complete snapshot of 2024-01-29" in capsys.readouterr().err
+
+    behind = rows(Store(spark, str(tmp_path / "results")).read("rows_behind_findings"))
+    related = {finding[:2]: [row[2:4] for row in behind if row[:2] == finding[:2]] for finding in behind}
+    assert len(related) == 15
+    assert related[1, 2] == [("lots", 2), ("movements", 110)]
+    assert related[2, 107] == [("doc_lines", 30), ("lots", 1), ("movements", 107), ("stock_docs", 3)]
+    assert related[3, 33] == [("doc_lines", 33), ("stock_docs", 3)]
+    assert related[4, 21] == [("doc_lines", 21), ("movements", 105), ("stock_docs", 2)]
+    assert (related[5, 201], related[5, 202]) == ([("lots", 1), ("movements", 201)], [("movements", 202)])
+    assert (1, 2, "lots", 2, date(2024, 1, 2), 10, 99) in behind
+
+    assert main(["expirable", "--output", str(tmp_path), "--copies-before", "2024-01-31"]) == 0
+    assert capsys.readouterr().out == f"{tmp_path}/snapshots/snapshot_date=2024-01-30\n"
 
 
 def test_missing_tables_end_the_command_with_a_message(spark, tmp_path, capsys):

@@ -129,8 +129,8 @@ def test_narrowing_thins_a_large_table_and_loses_no_wanted_row(cluster_like):
     assert rows(with_labels(wanted, table)) == [(-7, -14), (3, 6), (3, 6), (99_999, None), (None, None)]
 
 
-def test_narrowing_falls_back_to_runs_when_too_many_ids_are_wanted(cluster_like, monkeypatch):
-    monkeypatch.setattr(narrowing, "MAX_FILTER_KEYS", 500)
+def test_narrowing_loses_nothing_when_ids_share_their_bits(cluster_like, monkeypatch):
+    monkeypatch.setattr(narrowing, "BITMAP_BITS", 10_007)
     table = cluster_like.range(-50_000, 50_000)
     wanted = cluster_like.range(49_000, 50_000).union(cluster_like.range(-50_000, 0, 1500))
     kept = values(narrowed(table, "id", wanted), "id")

@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from stockproof import audit_findings, read_ledger
 from stockproof.audit import checks
+from stockproof.audit.findings import count_nightly_findings
 from stockproof.audit.history import full_history_audit
 from stockproof.defaults import DEFAULTS
-from stockproof.operators.joins import attach
+from stockproof.operators.joins import attach, attach_if_linked
 from stockproof.operators.ordered import by_id, position, running
 from stockproof.triage.overview import worst_products
+from stockproof.tuning.coverage import check_coverage
+from tests.support import rows, rows_produced, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -64,10 +67,12 @@ def test_the_audit_needs_no_python_and_no_nested_loops(ledger):
 
 
 def test_the_price_check_filters_while_it_scans(ledger):
-    (scan,) = scans_of("movements", checks.issue_price_mismatches(ledger, DEFAULTS))
-    for pushed in ("GreaterThanOrEqual(movement_date,2024-01-27)", "EqualTo(movement_type,37)", "LessThan(qty,-0.9"):
-        assert pushed in scan
-    assert "flags" not in scan
+    scans = scans_of("movements", checks.issue_price_mismatches(ledger, DEFAULTS))
+    (with_figures,) = [scan for scan in scans if "amount" in scan]
+    assert "LessThan(qty,-0.9" in with_figures
+    for scan in scans:
+        assert "GreaterThanOrEqual(movement_date,2024-01-27)" in scan and "EqualTo(movement_type,37)" in scan
+        assert "flags" not in scan
 
 
 def test_the_value_check_reads_movements_once_and_only_above_the_cutoff(ledger):
@@ -94,3 +99,53 @@ def test_attach_spreads_a_hot_key_that_a_plain_join_leaves_in_one_task(hot):
 
 def test_running_spreads_a_hot_group(hot):
     assert largest_task_share(running(hot, ["key"], by_id("id"), place=position())) < 1 / 10
+
+
+def test_rows_without_a_link_are_spread_and_match_nothing(hot):
+    unlinked = hot.withColumn("key", F.nullif("key", F.lit(0)))
+    attached = attach_if_linked(unlinked, unlinked.groupBy("key").count(), "key", "id")
+    assert largest_task_share(attached) < 1 / 10
+    assert rows(attached.select(F.isnull("key"), F.isnull("count")).distinct()) == [(False, False), (True, True)]
+
+
+def test_building_the_checks_runs_no_job(session, ledger):
+    ledger.require()
+    scheduler = session.sparkContext._jsc.sc().dagScheduler()
+    jobs_before = scheduler.numTotalJobs()
+    plan_of(audit_findings(ledger, DEFAULTS))
+    plan_of(checks.price_mismatches_with_corrections(ledger, DEFAULTS))
+    assert scheduler.numTotalJobs() == jobs_before
+
+
+@pytest.fixture(scope="module")
+def crowded_lot(ledger_of):
+    """A thousand mismatches and a thousand corrections on one lot, in a session with default settings."""
+    on_lot = {"movement_type": 37, "lot_id": 1, "movement_date": DEFAULTS.as_of, "amount": 1}
+    kinds = [{"qty": 1}, {"qty": 0, "movement_subtype": 89, "flags": 16}]
+    movements = [on_lot | kinds[number % 2] | {"movement_id": number} for number in range(2000)]
+    return ledger_of(lots=[{"lot_id": 1, "unit_price": 10}], movements=movements)
+
+
+def test_the_pairs_of_one_lot_are_spread_over_tasks(spark, crowded_lot):
+    tasks = min(spark.sparkContext.defaultParallelism, 16)
+    for paired, total in ((checks.price_mismatches_with_corrections, 1_000_000), (audit_findings, 1_001_000)):
+        sizes = [size for _, size in rows(paired(crowded_lot, DEFAULTS).groupBy(F.spark_partition_id()).count())]
+        assert sum(sizes) == total and max(sizes) <= 2 * total / tasks
+
+
+def test_the_digest_counts_notes_without_building_them(crowded_lot):
+    counts = count_nightly_findings(crowded_lot, DEFAULTS)
+    assert rows(counts) == [(1000, 1_000_000)]
+    assert max(rows_produced(counts)) <= 2000
+
+
+def test_coverage_does_not_aggregate_the_movements_of_old_lines(session, tmp_path):
+    tables = {
+        "stock_docs": [{"doc_id": 1, "doc_date": DEFAULTS.as_of, "doc_subtype": 71}],
+        "doc_lines": [{"line_id": 4999, "doc_id": 1, "flags": 0, "qty": 1}],
+        "line_index": [{"line_id": 4990, "line_date": DEFAULTS.first_day}],
+        "movements": [{"movement_id": line, "movement_type": 37, "owner_id": line} for line in range(5000)],
+    }
+    coverage = check_coverage(read_ledger(session, write_tables(tmp_path, tables)), DEFAULTS)
+    assert (3, "sound", 1) in rows(coverage)
+    assert max(rows_produced(coverage, "Aggregate")) < 20

@@ -1,11 +1,13 @@
 """Whole runs: what they store, and what a rerun or a restart does to it."""
 
+import json
 from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from stockproof import NIGHTLY_CHECKS, AuditArchive, SchemaError, Store, audit_findings, read_ledger
@@ -68,6 +70,28 @@ def test_a_rerun_replaces_only_its_own_night_even_when_empty(spark, findings, tm
     assert len(report_text(reopened())) == 2 + 3
 
 
+def test_no_plain_reader_meets_a_superseded_run_and_its_folders_are_named_for_expiry(spark, findings, tmp_path):
+    archive = AuditArchive(spark, str(tmp_path))
+    assert rows(archive.digests_with_report_lengths()) == []
+    archive.publish(findings, YESTERDAY)
+    archive.publish(findings, DEFAULTS)
+    superseded = [*archive.store.folders("findings/as_of=2024-01-30"), archive.report_folder(DEFAULTS.as_of)]
+    assert archive.expirable() == []
+    archive.publish(findings.where("false"), DEFAULTS)
+
+    assert archive.expirable() == superseded
+    with pytest.raises(AnalysisException, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.parquet(str(tmp_path / "findings"))
+    earlier, latest = (json.loads(path.read_text()) for path in sorted((tmp_path / "outbox").glob("*.json")))
+    assert (earlier["finding_count"], earlier["note_count"], earlier["should_notify"]) == (15, 2, True)
+    assert str(tmp_path / earlier["report_path"]) == archive.report_folder(YESTERDAY.as_of)
+    assert (latest["as_of"], latest["should_notify"], latest["report_path"]) == ("2024-01-30", False, None)
+    assert rows(archive.digests_with_report_lengths(), "as_of", "report_lines") == [
+        (YESTERDAY.as_of, 2 + 17),
+        (DEFAULTS.as_of, None),
+    ]
+
+
 @pytest.mark.parametrize("force", [False, True])
 def test_without_findings_only_a_forced_run_reports(spark, findings, tmp_path, force):
     nothing, cfg = findings.where("false"), replace(DEFAULTS, label=None, force=force)
@@ -140,6 +164,17 @@ def test_work_done_with_other_settings_or_data_is_not_reused(spark, tmp_path):
     assert started(DEFAULTS).pending == [LOTS]
 
 
+def test_work_done_on_part_of_the_same_files_is_not_reused(spark, edge):
+    archive = AuditArchive(spark)
+
+    def started(condition: str | None) -> ResumableAudit:
+        return ResumableAudit(edge.replace(lots=edge.lots.where(condition)) if condition else edge, archive, DEFAULTS, [LOTS])
+
+    assert values(started("lot_id < 3").run(), "entity_id") == [2]
+    assert values(started(None).run(), "entity_id") == [2, 4, 6]
+    assert (started("lot_id < 3").pending, started("lot_id < 5").pending) == ([], [LOTS])
+
+
 def test_the_lot_floor_moves_with_the_stored_findings(spark, ledger_of, tmp_path):
     drifted = {"qty": 1, "received_qty": 1, "on_hand_qty": 1, "initial_value": 5, "current_value": "4.125"}
     days = {0: 1, 1: None, 2: 20, 3: 5, 4: 15, 5: 25}

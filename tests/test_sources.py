@@ -4,18 +4,19 @@ import random
 from datetime import UTC, date, datetime
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from stockproof import SchemaError, Store, read_ledger, read_ledger_catalog, scan_ledger
-from stockproof.sources import keyed
+from stockproof.sources import files, keyed
 from stockproof.sources.export import load_export
 from stockproof.sources.replica import MovementReplica
 from stockproof.sources.schemas import SCHEMAS
 from stockproof.sources.snapshot import land_snapshot, read_snapshot
 from stockproof.workspace import SHARED_FOLDER_SETTING, materialize, shared_folder
-from tests.support import rows, values
+from tests.support import rows, rows_produced, values
 
 DAY = date(2024, 1, 30)
 
@@ -146,4 +147,26 @@ def test_merges_agree_in_any_order_and_survive_compaction(spark, ledger_of, tmp_
         replica = MovementReplica(Store(spark, str(tmp_path))).start_from(ledger.movements)
         replica.merge(ledger.table("movement_changes").where(F.col("change_id").between(start, start + 9)))
     assert rows(replica.read(), "movement_id", "amount", "last_change_id") == sorted(expected.values())
-    assert len(replica.store.folders("movements")) <= 3 < len(list(Path(tmp_path, "movements").iterdir()))
+    assert len(replica.store.folders("movements")) <= 3 < len(list(Path(tmp_path, "movements", "_versions").iterdir()))
+
+
+def test_a_lookup_reads_only_the_blocks_that_it_touches(spark):
+    table = keyed.KeyedTable(Store(spark), "state", ["id"])
+    with table.store.transaction():
+        table.load(spark.range(400_000).select((F.col("id") * 7919 % 400_000).alias("id")))
+    scattered = list(range(5, 400_000, 33_000))
+    for ids, most_rows in ((scattered, 2 * len(scattered) * keyed.ROW_GROUP_ROWS), ([7, 399_000], 25_000)):
+        found = table.lookup(spark.range(1).select(F.explode(F.lit(ids))))
+        assert rows(found) == [(each,) for each in ids]
+        assert 0 < sum(rows_produced(found, "Scan parquet")) <= most_rows
+
+
+def test_opening_a_store_lists_nothing_and_probes_few_manifests(spark):
+    store = Store(spark)
+    for version in range(1, 71):
+        with store.transaction():
+            store.properties["step"] = version
+        assert store.reopened().properties == {"step": version}
+    with mock.patch.object(files, "exists", wraps=files.exists) as probes, mock.patch.object(files, "names_in") as lists:
+        assert store.reopened().version == 70
+    assert probes.call_count <= 14 and not lists.called

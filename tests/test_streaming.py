@@ -2,19 +2,16 @@
 
 from collections.abc import Callable
 from datetime import UTC, date, datetime, timedelta
-from functools import partial
 from itertools import count
 from pathlib import Path
 
-import pytest
-
 from stockproof import Store
 from stockproof.defaults import DEFAULTS
 from stockproof.streaming import queries
 from stockproof.streaming.feeds import watch
 from stockproof.streaming.job import StreamJob
 from stockproof.streaming.movement_audit import MovementAudit
-from stockproof.streaming.old_edits import OldMovementEdits, WatermarkedOldMovementEdits
+from stockproof.streaming.old_edits import OldMovementEdits
 from stockproof.streaming.sessions import EditSessions
 from stockproof.streaming.totals import LineReconciliation, LotBalances
 from stockproof.streaming.unposted import UnpostedLines
@@ -113,9 +110,8 @@ def test_a_late_change_joins_two_sessions_and_leaves_others_alone(spark, tmp_pat
     ]
 
 
-@pytest.mark.parametrize("job", [OldMovementEdits, partial(WatermarkedOldMovementEdits, allowed_lateness="50 days")])
-def test_windows_count_late_changes_and_repeats_once(spark, tmp_path, job):
-    inbox = Inbox(spark, tmp_path, lambda store: job(store, DEFAULTS), "movement_changes")
+def test_windows_count_late_changes_and_repeats_once(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, lambda store: OldMovementEdits(store, DEFAULTS), "movement_changes")
     old = change(1, "delete", 0, movement_date=date(2024, 1, 28), amount=-5)
     inbox.deliver(movement_changes=[old, change(9, "update", 60_000)])
     inbox.forget_last_batch()
@@ -147,9 +143,9 @@ def test_a_single_file_that_has_grown_is_replayed_without_double_counting(spark,
     assert Store(spark, str(tmp_path / "output")).properties["last_batch_id"] == 5
 
 
-def test_a_running_job_ignores_only_what_is_later_than_allowed(spark, tmp_path):
+def test_a_running_job_counts_changes_however_late(spark, tmp_path):
     (tmp_path / "log").mkdir()
-    job = WatermarkedOldMovementEdits(Store(spark), DEFAULTS, allowed_lateness="1 day")
+    job = OldMovementEdits(Store(spark), DEFAULTS)
     query = job.start(watch(spark, str(tmp_path / "log"), "movement_changes"), every="100 milliseconds")
     try:
         for number, hours in enumerate([48, 48, 30, 0]):
@@ -158,4 +154,4 @@ def test_a_running_job_ignores_only_what_is_later_than_allowed(spark, tmp_path):
             query.processAllAvailable()
     finally:
         query.stop()
-    assert values(job.result(), "change_count") == [1] * 4 + [2] * 4
+    assert values(job.result(), "change_count") == [1] * 8 + [2] * 4
