@@ -46,7 +46,7 @@ def has_telling_qty(cfg: AuditConfig) -> Column:
 
 def price_error(price: Column | str = "lot_price") -> Column:
     """Movement: by how much its amount exceeds its quantity valued at ``price``."""
-    return F.col("amount") - (F.col("qty") * as_column(price)).cast(PRODUCT)
+    return F.col("amount").cast(PRODUCT) - (F.col("qty") * as_column(price)).cast(PRODUCT)
 
 
 def price_is_off(tolerance: Column | Decimal, price: Column | str = "lot_price") -> Column:

@@ -19,9 +19,12 @@ EDITABLE_COLUMNS = {
 
 
 def updates(rows: DataFrame, table: str, column: str, new_value: Column | str) -> DataFrame:
-    """Set one column of these rows of ``table``. A value too large for it becomes null, for a clerk to fill."""
-    fitted = as_column(new_value).try_cast(LEDGER_SCHEMAS[table][column].dataType)
-    return _edits(rows, table, "update", column, F.col(column), fitted)
+    """Set one column of these rows of ``table``.
+
+    Where the value is too large for the column, the action is ``refer``: it is shown to a clerk, and never applied.
+    """
+    fits = as_column(new_value).try_cast(LEDGER_SCHEMAS[table][column].dataType).isNotNull()
+    return _edits(rows, table, F.when(fits, "update").otherwise("refer"), column, F.col(column), as_column(new_value))
 
 
 def deletions(movements: DataFrame) -> DataFrame:
@@ -30,12 +33,12 @@ def deletions(movements: DataFrame) -> DataFrame:
 
 
 def postings(lines: DataFrame) -> DataFrame:
-    """For each ``line_id``, insert stock movement ``movement_id`` with the line's figures and no lot yet."""
+    """For each ``line_id``, insert stock movement ``movement_id`` with the line's figures. A clerk adds the lot."""
     return _edits(lines, "movements", "insert", "owner_id", None, F.col("line_id"))
 
 
 def _edits(
-    rows: DataFrame, table: str, action: str, column: str | None, old: Column | None, new: Column | None
+    rows: DataFrame, table: str, action: Column | str, column: str | None, old: Column | None, new: Column | None
 ) -> DataFrame:
     values = (table, F.col(LEDGER_SCHEMAS[table].names[0]), action, column, old, new)
     return rows.select(*(F.lit(value).cast(field.dataType).alias(field.name) for field, value in zip(EDITS, values)))

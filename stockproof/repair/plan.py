@@ -5,10 +5,9 @@ unbalance a line that agreed with it. Remedies are therefore tried in tiers, roo
 audits the ledger as the earlier ones left it. The plan is greedy, so it is small but not proven smallest.
 """
 
-from collections.abc import Callable
-from itertools import count
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockproof.audit import faults
@@ -16,7 +15,7 @@ from stockproof.audit.history import full_history_audit
 from stockproof.config import AuditConfig
 from stockproof.consistency.reconciliation import double_posted_movements
 from stockproof.functions import rules
-from stockproof.functions.numeric import FIGURE, exact_ratio, or_zero
+from stockproof.functions.numeric import FIGURE, exact_ratio, or_zero, rounded_equal, total
 from stockproof.operators.joins import union_all
 from stockproof.operators.narrowing import narrowed
 from stockproof.operators.ordered import numbered
@@ -24,10 +23,15 @@ from stockproof.repair.edits import apply_plan, deletions, postings, updates
 from stockproof.repair.relink import relink_orphan_movements
 from stockproof.session import concurrently
 from stockproof.sources.ledger import Ledger
-from stockproof.workspace import materialize, materialize_measured
+from stockproof.stock.balances import lot_balance_mismatches
+from stockproof.stock.prices import judged_mismatches
+from stockproof.workspace import GrowingTable, materialize
 
 Remedy = Callable[[Ledger, AuditConfig], DataFrame]
 
+# The table that holds the entity of checks 1 to 5.
+_TABLE_OF_CHECK = ["lots", "movements", "doc_lines", "doc_lines", "movements"]
+
 
 def reprice_lot(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
     """Give a lot the price that most of its mismatches agree on, where that clears more than it causes.
@@ -77,19 +81,31 @@ def release_reservation(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
 
 
 def restore_lot_value(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
-    """Of an untouched lot's two values, overwrite the one further from its quantity times its price."""
-    worth = F.col("qty") * F.col("unit_price")
-    initial_is_wrong = (F.abs(F.col("initial_value") - worth) > F.abs(F.col("current_value") - worth)).eqNullSafe(True)
+    """Make an untouched lot's two values equal again.
+
+    The current value holds if the movements bear it out, and else the one closer to quantity times price.
+    """
     drifted = faults.drifted_lots(ledger.lots, cfg)
-    return updates(drifted.where(initial_is_wrong), "lots", "initial_value", "current_value").unionByName(
-        updates(drifted.where(~initial_is_wrong), "lots", "current_value", "initial_value")
+    stock = narrowed(ledger.movements.where(rules.is_stock(cfg)), "lot_id", drifted)
+    drifted = materialize(drifted.join(stock.groupBy("lot_id").agg(total("amount").alias("moved")), "lot_id", "left"))
+    worth = F.col("qty") * F.col("unit_price")
+    current_is_closer = F.abs(F.col("initial_value") - worth) > F.abs(F.col("current_value") - worth)
+    current_holds = (rounded_equal("current_value", or_zero("moved"), cfg.money_scale) | current_is_closer).eqNullSafe(True)
+    return updates(drifted.where(current_holds), "lots", "initial_value", "current_value").unionByName(
+        updates(drifted.where(~current_holds), "lots", "current_value", "initial_value")
     )
 
 
 def reprice_movement(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
-    """Book mispriced movements at their lot's price."""
-    mispriced = faults.mispriced_movements(ledger.movements, ledger.lots, cfg)
-    return updates(mispriced, "movements", "amount", rules.amount_at_lot_price(cfg))
+    """Book mispriced movements at their lot's price, unless they were right until the lot was corrected."""
+    wrong = judged_mismatches(ledger, cfg).where(F.col("verdict") != "explained")
+    return updates(wrong, "movements", "amount", rules.amount_at_lot_price(cfg))
+
+
+def silence_explained_mismatch(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
+    """Rebook the mismatches that :func:`reprice_movement` has spared at their lot's later price."""
+    explained = faults.mispriced_movements(ledger.movements, ledger.lots, cfg)
+    return updates(explained, "movements", "amount", rules.amount_at_lot_price(cfg))
 
 
 def post_missing_movement(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
@@ -106,39 +122,81 @@ def restate_line(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
     return updates(unbalanced, "doc_lines", "net_value", "moved_amount")
 
 
-TIERS: tuple[tuple[Remedy, ...], ...] = (
-    (reprice_lot, relink_movement),
-    (drop_double_posting, release_reservation, post_missing_movement, restore_lot_value),
-    (reprice_movement,),
-    (restate_line,),
-)
+def rebalancing(off_before: DataFrame) -> Remedy:
+    """The remedy that carries edited movements to their lots, given the balance mismatches before any edit."""
+
+    def rebalance_lot(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
+        off = materialize(lot_balance_mismatches(ledger, cfg))
+        off = off.join(narrowed(ledger.lots, "lot_id", off), "lot_id")
+        in_qty, in_value = (
+            off.where(flag).join(off_before.where(flag), "lot_id", "left_anti") for flag in ("qty_differs", "value_differs")
+        )
+        return union_all(
+            [
+                updates(in_qty, "lots", "on_hand_qty", "moved_qty"),
+                updates(in_value, "lots", "current_value", "moved_value"),
+                updates(in_value.where(rules.is_untouched(cfg)), "lots", "initial_value", "moved_value"),
+            ]
+        )
+
+    return rebalance_lot
 
 
 def minimal_repair_plan(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
-    """Edits after which the full-history audit finds nothing, each with its ``step`` and ``remedy``.
+    """Edits after which the full-history audit finds nothing, and every lot that balanced still does.
 
-    Apply them with ``apply_plan``. Raises ``RuntimeError`` if a pass through all tiers leaves no fewer findings
-    than the one before, as happens when the price tolerance is finer than amounts are rounded.
+    Each has a ``step`` and ``remedy``; apply them with ``apply_plan``. Real repairs come first and are complete in
+    themselves. The edits marked ``is_cosmetic`` only silence the false alarms that price corrections cause, and can
+    be left out. ``needs_clerk`` marks new movements, whose lot is unknown, and values too large for their column,
+    which are not applied and whose findings stay open.
+
+    Raises ``RuntimeError`` if a pass through all tiers leaves no fewer findings than the one before, as happens
+    when the price tolerance is finer than amounts are rounded.
     """
     ledger.require("lots", "movements", "stock_docs", "doc_lines", "reservation_owners")
-    steps: list[DataFrame] = []
-    step_numbers = count(1)
-    state, left_before = ledger, None
+    consequences = (restate_line, rebalancing(materialize(lot_balance_mismatches(ledger, cfg))))
+    repairs = [
+        (reprice_lot, relink_movement),
+        (drop_double_posting, release_reservation, post_missing_movement, restore_lot_value),
+        (reprice_movement,),
+        consequences,
+    ]
+    steps = GrowingTable()
+    _add_until_clear(steps, ledger, cfg, repairs, F.col("check_no") != faults.WRONG_PRICE)
+    last_real_step = len(steps)
+    _add_until_clear(steps, ledger, cfg, [(silence_explained_mismatch,), consequences], F.lit(True))
+
+    action = F.col("action")
+    first_mention = F.min("step").over(Window.partitionBy("table_name", "row_id", "column_name", "action"))
+    marks = {"needs_clerk": action.isin("insert", "refer"), "is_cosmetic": F.col("step") > last_real_step}
+    plan = steps.read().withColumn("is_repeat", (action == "refer") & (F.col("step") > first_mention))
+    return plan.where(~F.col("is_repeat")).drop("is_repeat").withColumns(marks)
+
+
+def _add_until_clear(
+    steps: GrowingTable, ledger: Ledger, cfg: AuditConfig, tiers: Sequence[Sequence[Remedy]], to_clear: Column
+) -> None:
+    """Add a step per tier, in as many passes as it takes to clear these findings or refer them to a clerk."""
+    left_before = None
+
+    def state() -> Ledger:
+        return apply_plan(ledger, steps.read(), cfg) if steps else ledger
+
     while True:
-        for tier in TIERS:
-            edits, counts = materialize_measured(_propose(tier, state, cfg, next(step_numbers)), edits=F.count("*"))
-            steps.append(edits)
-            if counts["edits"]:
-                state = apply_plan(ledger, union_all(steps), cfg)
-        left = full_history_audit(state, cfg).count()
+        for tier in tiers:
+            steps.add(_propose(tier, state(), cfg, len(steps) + 1))
+        referred = steps.read().where(F.col("action") == "refer").select("table_name", "row_id")
+        table = F.element_at(F.lit(_TABLE_OF_CHECK), F.col("check_no"))
+        found = full_history_audit(state(), cfg).where(to_clear).select(table, "entity_id").toDF(*referred.columns)
+        left = found.join(referred, referred.columns, "left_anti").count()
         if not left:
-            return union_all(steps)
+            return
         if left_before is not None and left >= left_before:
             raise RuntimeError(f"{left} findings cannot be cleared under these settings")
         left_before = left
 
 
-def _propose(tier: tuple[Remedy, ...], ledger: Ledger, cfg: AuditConfig, step: int) -> DataFrame:
+def _propose(tier: Sequence[Remedy], ledger: Ledger, cfg: AuditConfig, step: int) -> DataFrame:
     def edits_of(remedy: Remedy) -> DataFrame:
         return remedy(ledger, cfg).select(F.lit(step).alias("step"), F.lit(remedy.__name__).alias("remedy"), "*")
 

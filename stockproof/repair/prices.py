@@ -6,15 +6,16 @@ from pyspark.sql import functions as F
 from stockproof.audit.faults import mispriced_movements, with_correction_flag
 from stockproof.config import AuditConfig
 from stockproof.functions import rules
-from stockproof.functions.numeric import FIGURE, TOTAL
+from stockproof.functions.numeric import TOTAL
 from stockproof.operators.joins import restricted, union_all
 from stockproof.operators.narrowing import narrowed
 from stockproof.sources.ledger import Ledger
+from stockproof.sources.schemas import MONEY_COLUMNS
 from stockproof.sources.store import Store
 from stockproof.workspace import materialize
 
 JOURNAL = "journal"
-REPAIRED_COLUMNS = {"movements": "amount", "doc_lines": "net_value", "lots": "current_value"}
+REPAIRED_COLUMNS = MONEY_COLUMNS
 
 
 def price_repair_journal(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
@@ -58,17 +59,17 @@ def price_repair_journal(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
 def repair_prices(ledger: Ledger, store: Store, cfg: AuditConfig) -> DataFrame:
     """Publish the repaired movements, lines and lots together with their journal, and return the journal.
 
-    If a new value is too large for the ledger's decimal type, the repaired columns are widened to hold it.
+    A new value can exceed the ledger's decimal type, so the three repaired columns are always ``decimal(38,6)``.
+    A ledger may hold them as such, so the copy can be audited and repaired again.
     """
     with store.transaction():
         journal = store.replace(JOURNAL, price_repair_journal(ledger, cfg))
-        all_fit = journal.where(F.col("new_value").try_cast(FIGURE).isNull()).isEmpty()
 
         def repaired(name: str, column: str) -> DataFrame:
             table = ledger.table(name)
             key = table.columns[0]
             entries = journal.where(F.col("table_name") == name).select(F.col("row_id").alias(key), "new_value")
-            value = F.coalesce("new_value", column).cast(FIGURE if all_fit else TOTAL)
+            value = F.coalesce("new_value", column).cast(TOTAL)
             return table.join(entries, key, "left").withColumn(column, value).select(*table.columns)
 
         store.replace_all({name: repaired(name, column) for name, column in REPAIRED_COLUMNS.items()})

@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+import pytest
+
 from stockproof import Store, read_ledger
 from stockproof.defaults import DEFAULTS
 from stockproof.plain_sql import plain_sql
@@ -10,6 +12,7 @@ from stockproof.repair.plan import minimal_repair_plan
 from stockproof.repair.prices import REPAIRED_COLUMNS, price_repair_journal, repair_prices
 from stockproof.repair.reservations import ARCHIVE, freed_stock, release_reservations
 from stockproof.sources.replica import MovementReplica
+from stockproof.workspace import materialize
 from tests.generated_ledgers import messy_ledger, sound_ledger
 from tests.support import rows, sql_rows, stopping_before_publication, values, write_tables
 
@@ -45,16 +48,32 @@ def test_price_repair_changes_just_what_it_journals_and_only_once(spark, ledger_
             (*row[:place], journal.get((name, row[0]), row[place]), *row[place + 1 :])
             for row in rows(ledger.table(name))
         ]
-        assert rows(store.read(name)) == expected
+        assert rows(store.read(name)) == expected and store.read(name).dtypes[place][1] == "decimal(38,6)"
     repaired = ledger.replace(**{name: store.read(name) for name in REPAIRED_COLUMNS})
     assert rows(price_repair_journal(repaired, DEFAULTS)) == []
 
 
-def test_a_repaired_amount_too_large_for_its_column_is_kept_whole(spark, ledger_of):
+@pytest.fixture(scope="module")
+def oversized(ledger_of):
     issue = {"movement_id": 1, "movement_type": 37, "lot_id": 1, "qty": -(10**9), "amount": 0}
-    store = Store(spark)
-    repair_prices(ledger_of(lots=[{"lot_id": 1, "unit_price": 10**9}], movements=[issue]), store, DEFAULTS)
-    assert values(store.read("movements"), "amount") == [-(10**18)]
+    return ledger_of(lots=[{"lot_id": 1, "unit_price": 10**9}], movements=[issue])
+
+
+def test_an_amount_too_large_for_its_column_is_kept_whole_and_needs_no_second_repair(spark, oversized):
+    first, second = Store(spark), Store(spark)
+    repair_prices(oversized, first, DEFAULTS)
+    assert values(first.read("movements"), "amount") == [-(10**18)]
+
+    repaired = oversized.replace(**{name: first.read(name) for name in REPAIRED_COLUMNS})
+    assert rows(repair_prices(repaired, second, DEFAULTS)) == []
+    for name in REPAIRED_COLUMNS:
+        assert (second.read(name).dtypes, rows(second.read(name))) == (first.read(name).dtypes, rows(first.read(name)))
+
+
+def test_the_plan_refers_an_oversized_value_to_a_clerk_and_overwrites_nothing(oversized):
+    plan = minimal_repair_plan(oversized, DEFAULTS)
+    assert rows(plan, "remedy", "action", "new_value", "needs_clerk") == [("reprice_movement", "refer", -(10**18), True)]
+    assert values(apply_plan(oversized, plan, DEFAULTS).movements, "amount") == [0]
 
 
 def test_the_plan_undoes_each_planted_fault_with_one_edit(ledger_of):
@@ -100,3 +119,25 @@ def test_after_the_plan_an_independent_audit_finds_nothing(spark, tmp_path):
     audit = plain_sql()["full_history_audit"]
     assert {row[0] for row in sql_rows(before, audit)} == {1, 2, 3, 4, 5}
     assert sql_rows(after, audit) == []
+
+
+def test_the_plan_harms_nothing_with_or_without_its_cosmetic_edits(spark, data_dir, tmp_path):
+    source = str(data_dir / "sf0.01")
+    ledger, statements = read_ledger(spark, source), plain_sql()
+    plan = materialize(minimal_repair_plan(ledger, DEFAULTS))
+
+    def ids(folder: str, statement: str) -> set[int]:
+        return {row[0] for row in sql_rows(folder, statement)}
+
+    explained = ids(source, f"FROM ({statements['correction_aware_price_check']}) WHERE verdict = 'explained'")
+    silenced = plan.where("remedy = 'silence_explained_mismatch' AND is_cosmetic")
+    assert len(explained) > 100 and set(values(silenced, "row_id")) <= explained
+    assert explained.isdisjoint(values(plan.where("remedy = 'reprice_movement'"), "row_id"))
+
+    unbalanced, lotless = statements["lot_balance_mismatches"], "FROM movements WHERE lot_id IS NULL"
+    for name, edits, left in (("all", plan, []), ("real", plan.where("NOT is_cosmetic"), values(silenced, "row_id"))):
+        tables = apply_plan(ledger, edits, DEFAULTS).tables()
+        after = write_tables(tmp_path / name, {name: table.toArrow().to_pylist() for name, table in tables.items()})
+        assert [row[:2] for row in sql_rows(after, statements["full_history_audit"])] == [(2, each) for each in left]
+        assert ids(after, unbalanced) <= ids(source, unbalanced)
+        assert ids(after, lotless) - ids(source, lotless) == set(values(plan.where("needs_clerk"), "row_id"))
