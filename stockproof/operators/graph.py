@@ -2,7 +2,8 @@
 
 Directed graphs are tables of arcs: ``node`` is fed by ``via``, which lies ``hops`` away. Each pass lets an
 arc skip over a ``via`` that has only one arc left. Chains thus halve with every pass, while the number of
-arcs never grows. Every pass is written to the shared folder, and loops end at their fixed point.
+arcs never grows. A pass stores only what is still open or has just been found, and shuffles only the earlier
+results that an open arc touches. Loops end at their fixed point.
 """
 
 from itertools import count
@@ -11,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockproof.operators.joins import attach, union_all
-from stockproof.workspace import materialize, materialize_measured
+from stockproof.operators.narrowing import narrowed
+from stockproof.workspace import GrowingTable, materialize, materialize_measured
 
 
 def _is_open() -> Column:
@@ -25,6 +27,12 @@ def _follow(arcs: DataFrame, offers: DataFrame) -> DataFrame:
     return arcs.join(offers.select(F.col("node").alias("via"), offered.alias("offer")), "via")
 
 
+def _at_ends(rows: DataFrame, arcs: DataFrame, *ends: str) -> DataFrame:
+    """The rows whose ``node`` is one of these ends of an arc, and possibly a few others."""
+    wanted = arcs.select(F.explode(F.array(*map(F.xxhash64, ends))))
+    return narrowed(rows.withColumn("hash", F.xxhash64("node")), "hash", wanted).drop("hash")
+
+
 def distances(arcs: DataFrame, starts: DataFrame, nearest_only: bool = False) -> DataFrame:
     """The fewest ``hops`` from each ``start`` to each ``node`` it reaches, itself included.
 
@@ -34,10 +42,11 @@ def distances(arcs: DataFrame, starts: DataFrame, nearest_only: bool = False) ->
     """
     keys = ["node", "via"] if nearest_only else ["node", "via", "start"]
     at_start = starts.select("node", F.col("node").alias("start"), F.lit(0).alias("hops"))
-    state = materialize(union_all([arcs.select("node", "via", "hops"), at_start]))
+    found = GrowingTable()
+    latest = found.add(union_all([arcs.select("node", "via", "hops"), at_start]))
     while True:
-        open_arcs = state.where(_is_open()).select("node", "via", "hops")
-        reached = state.where(~_is_open()).select("node", "start", "hops")
+        open_arcs = latest.where(_is_open()).select("node", "via", "hops")
+        reached = _at_ends(found.read().where(~_is_open()), open_arcs, "node", "via").select("node", "start", "hops")
         single = F.count("*") == 1
         onward = open_arcs.groupBy("node").agg(
             F.when(single, F.min("via")).otherwise(F.col("node")).alias("via"),
@@ -54,11 +63,11 @@ def distances(arcs: DataFrame, starts: DataFrame, nearest_only: bool = False) ->
             .agg(F.min(F.struct("hops", "start", "is_new")).alias("best"))
             .select("node", "via", "best.*")
         )
-        state, counts = materialize_measured(
-            best, open_arcs=F.count("via"), improved=F.count_if(F.col("is_new") & ~_is_open())
-        )
-        if not counts["open_arcs"] or not counts["improved"]:
-            return state.where(~_is_open()).select("node", "start", "hops")
+        latest = found.add(best.where("is_new").drop("is_new"))
+        arcs_left, improved = latest.agg(F.count("via"), F.count_if(~_is_open())).first()
+        if not arcs_left or not improved:
+            results = found.read().where(~_is_open()).groupBy(*keys)
+            return results.agg(F.min(F.struct("hops", "start")).alias("best")).select("node", "best.start", "best.hops")
 
 
 def propagate_means(arcs: DataFrame, values: DataFrame) -> DataFrame:
@@ -76,12 +85,14 @@ def propagate_means(arcs: DataFrame, values: DataFrame) -> DataFrame:
     constants = roots.join(values, "node", "left").select(
         "node", F.lit(0).alias("hops"), F.coalesce(F.col("value").cast("double"), F.lit(float("nan"))).alias("factor")
     )
-    terms, counts = materialize_measured(union_all([shares, constants]), open_arcs=F.count("via"))
-    before = None
-    while counts["open_arcs"] and counts != before:
-        before = counts
-        terms, counts = materialize_measured(_substitute(terms), open_arcs=F.count("via"))
-    solved = _summarize_terms(terms).where(F.col("open_count") == 0)
+    terms, summaries, before = union_all([shares, constants]), GrowingTable(), None
+    while True:
+        terms, counts = materialize_measured(terms, open_arcs=F.count("via"))
+        waiting = summaries.add(_summarize_terms(terms)).where(F.col("open_count") > 0)
+        solved = summaries.read().where(F.col("open_count") == 0)
+        if not counts["open_arcs"] or counts == before:
+            break
+        terms, before = _substitute(terms.where(_is_open()), waiting, solved), counts
     value = F.nanvl("constant.factor", F.lit(None))
     return solved.select("node", value.alias("value"), F.col("constant.hops").alias("depth"))
 
@@ -95,13 +106,14 @@ def _summarize_terms(terms: DataFrame) -> DataFrame:
     )
 
 
-def _substitute(terms: DataFrame) -> DataFrame:
-    """Replace each share of a node that waits for at most one other by that node's own terms."""
+def _substitute(shares: DataFrame, waiting: DataFrame, solved: DataFrame) -> DataFrame:
+    """The waiting nodes' terms, with each share of a node that waits for at most one other replaced by its terms."""
     itself = F.struct(F.col("node").alias("via"), F.lit(0).alias("hops"), F.lit(1.0).alias("factor"))
     stand_ins = F.when(F.col("open_count") > 1, F.array(itself)).otherwise(F.array("open_term", "constant"))
-    offers = _summarize_terms(terms).select(F.col("node").alias("via"), stand_ins.alias("offers"))
+    offering = waiting.unionByName(_at_ends(solved, shares, "via"))
+    offers = offering.select(F.col("node").alias("via"), stand_ins.alias("offers"))
     expanded = (
-        attach(terms.where(_is_open()), offers, "via", "inner")
+        attach(shares, offers, "via", "inner")
         .withColumn("offer", F.explode("offers"))
         .dropna(subset="offer")
         .select(
@@ -111,7 +123,7 @@ def _substitute(terms: DataFrame) -> DataFrame:
             (F.col("factor") * F.col("offer.factor")).alias("factor"),
         )
     )
-    merged = terms.where(~_is_open()).unionByName(expanded).groupBy("node", "via")
+    merged = waiting.dropna(subset="constant").select("node", "constant.*").unionByName(expanded).groupBy("node", "via")
     return merged.agg(F.max("hops").alias("hops"), F.sum("factor").alias("factor"))
 
 

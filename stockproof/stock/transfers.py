@@ -1,8 +1,8 @@
 """Following goods, and their wrong values, through transfers between lots.
 
 A transfer is a line that takes from some lots and fills others, and links each of the former to each of the
-latter. These pairs are never listed: a line that fills several lots gets a node of its own, a pool, so the
-graph has no more arcs than twice the number of movements.
+latter. The graph does not list these pairs: a line that fills several lots gets a node of its own, a pool, so there
+are no more arcs than twice the number of movements.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +18,9 @@ from stockproof.operators.narrowing import narrowed
 from stockproof.sources.ledger import Ledger
 from stockproof.workspace import materialize
 
+# To count a lot's sources, those of a pool up to this size are listed for each lot that it fills.
+NARROW_POOL = 8
+
 
 def _lot_node() -> Column:
     return F.struct(F.lit(False).alias("is_pool"), F.col("lot_id").alias("id"))
@@ -83,7 +86,7 @@ def fault_spread(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
     """Lots with a drifted value or a wrong price and all lots downstream, with the issues made from each."""
     faulty = [faults.drifted_lots(ledger.lots, cfg), faults.mispriced_movements(ledger.movements, ledger.lots, cfg)]
     seeds = union_all(rows.select(_lot_node().alias("node")) for rows in faulty).distinct()
-    reached = (
+    reached = materialize(
         distances(transfer_arcs(ledger.movements, cfg), seeds, nearest_only=True)
         .where(~F.col("node.is_pool"))
         .select(F.col("node.id").alias("lot_id"), "hops", F.col("start.id").alias("seed_lot_id"))
@@ -116,24 +119,33 @@ def transfer_recosting(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
 def _source_counts(arcs: DataFrame) -> DataFrame:
     """How many other lots feed each lot directly.
 
-    A lot's largest pool is counted by its size. Only its other sources are listed, to be looked up in that pool.
+    Lots filled from the same wide pools form a family, whose sources are counted once: the largest pool by its
+    size, and the others by listing what they add. A lot's remaining sources are then looked up in its family's.
     """
     members = arcs.where("node.is_pool").select(F.col("node").alias("pool"), F.col("via").alias("source"))
     feeds = arcs.where(~F.col("node.is_pool"))
-    direct = feeds.where(~F.col("via.is_pool")).select("node", F.col("via").alias("source"))
     pooled = feeds.where("via.is_pool").select("node", F.col("via").alias("pool"))
+    pooled = materialize(attach(pooled, members.groupBy("pool").agg(F.count("*").alias("size")), "pool"))
+    narrow, wide = pooled.where(F.col("size") <= NARROW_POOL), pooled.where(F.col("size") > NARROW_POOL)
+
+    # A family is named by 128 bits of hash, as a list of one lot's pools can be of any length.
+    family = F.struct(*(F.sum(F.xxhash64(F.lit(seed), "pool").cast("decimal(20,0)")) for seed in range(2)))
+    kinship = wide.groupBy("node").agg(family.alias("family"), F.max(F.struct("size", "pool")).alias("largest"))
+    kinship = materialize(kinship.select("node", "family", "largest.*"))
+    families = kinship.groupBy("family", "pool", "size").agg(F.min("node").alias("node"))
+    smaller = families.join(wide.select("node", F.col("pool").alias("other")), "node").where("other != pool")
+    listed = smaller.join(members.toDF("other", "source"), "other").select("family", "pool", "source").distinct()
+    added = materialize(listed.join(members, ["pool", "source"], "left_anti").drop("pool"))
+    sizes = union_all([families, added.withColumn("size", F.lit(1))]).groupBy("family").agg(F.sum("size").alias("size"))
 
-    largest = (
-        attach(pooled, members.groupBy("pool").agg(F.count("*").alias("size")), "pool")
-        .groupBy("node")
-        .agg(F.max(F.struct("size", "pool")).alias("largest"))
-        .select("node", "largest.*")
+    direct = feeds.where(~F.col("via.is_pool")).select("node", F.col("via").alias("source"))
+    itself = kinship.select("node", F.col("node").alias("source"))
+    remaining = union_all([direct, narrow.join(members, "pool").select("node", "source"), itself]).distinct()
+    looked_up = (
+        attach(remaining, attach(kinship.drop("size"), sizes, "family"), "node")
+        .join(members.withColumn("in_largest", F.lit(True)), ["pool", "source"], "left")
+        .join(added.withColumn("in_smaller", F.lit(True)), ["family", "source"], "left")
     )
-    through_smaller = pooled.join(largest, ["node", "pool"], "left_anti").join(members, "pool").drop("pool")
-    itself = largest.select("node", F.col("node").alias("source"))
-    candidates = attach(union_all([direct, through_smaller, itself]).distinct(), largest, "node")
-    looked_up = candidates.join(members.withColumn("in_largest", F.lit(True)), ["pool", "source"], "left")
-
-    is_itself, counted = F.col("source") == F.col("node"), F.col("in_largest").isNotNull()
+    is_itself, counted = F.col("source") == F.col("node"), F.coalesce("in_largest", "in_smaller", F.lit(False))
     count = or_zero(F.max("size")) + F.count_if(~is_itself & ~counted) - F.count_if(is_itself & counted)
     return looked_up.groupBy("node").agg(count.alias("source_count"))

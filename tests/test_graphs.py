@@ -2,14 +2,14 @@
 
 import random
 from collections import defaultdict
-from unittest.mock import Mock
 
 import pytest
 
 from stockproof.defaults import DEFAULTS
 from stockproof.operators import graph
 from stockproof.stock import transfers
-from tests.support import rows
+from stockproof.workspace import GrowingTable, materialize
+from tests.support import rows, rows_produced, values
 
 CHAIN = range(1000, 1300)
 
@@ -25,6 +25,8 @@ def tables():
         lines.append((rng.choices(behind, k=rng.randint(1, 3)), rng.choices(ahead, k=rng.randint(1, 3))))
     lines += [([200], [201]), ([201], [202]), ([202], [201, 203]), ([210], [210]), ([220, 221], [220, 221, 222])]
     lines += [([300, 301, 302], [302, 310, 311]), ([301, 303], [310, 311]), ([None, 320], [None])]
+    lines += [(range(400, 420), [450, 451, 452, 453, 419]), (range(410, 425), [450, 451, 452, 454]), ([405, 424], [451])]
+    lines += [(range(424, 436), [450, 452, 454]), ([400, 440], [450, 453, 455])]
     movements = [
         {"movement_type": 37, "owner_id": owner, "lot_id": lot, "qty": sign * rng.randint(1, 9)}
         for owner, sides in enumerate(lines)
@@ -75,10 +77,12 @@ def test_faults_spread_from_the_nearest_seed_in_few_passes(ledger, tables, sourc
     offers = [(lot, hops, seed) for seed in seeds for lot, hops in hops_from(seed, sources).items()]
     nearest = {offer[0]: offer for offer in sorted(offers, reverse=True)}
 
-    passes = Mock(wraps=graph.materialize_measured)
-    monkeypatch.setattr(graph, "materialize_measured", passes)
+    passes = GrowingTable()
+    monkeypatch.setattr(graph, "GrowingTable", lambda: passes)
     assert rows(transfers.fault_spread(ledger, DEFAULTS), "lot_id", "hops", "seed_lot_id") == sorted(nearest.values())
-    assert passes.call_count <= len(CHAIN).bit_length() + 3
+    assert len(passes) - 1 <= len(CHAIN).bit_length() + 3
+    settled = passes.read().where("via IS NULL")
+    assert settled.count() == settled.distinct().count()
 
 
 def test_recosting_equals_working_through_the_lots_in_order(ledger, tables, sources):
@@ -104,6 +108,23 @@ def test_a_wide_transfer_is_not_expanded_into_pairs(ledger_of):
     assert transfers.transfer_arcs(ledger_of(movements=wide).movements, DEFAULTS).count() < 2 * len(wide)
 
 
+def test_two_wide_transfers_into_the_same_lots_cost_no_more_than_their_movements(ledger_of, monkeypatch):
+    legs = [(line, lot, -1) for line in (0, 1) for lot in range(300 * line, 300 * line + 500)]
+    legs += [(line, lot, 1) for line in (0, 1) for lot in range(5000, 5500)]
+    columns = ("movement_id", "movement_type", "owner_id", "lot_id", "qty")
+    ledger = ledger_of(movements=[dict(zip(columns, (number, 37, *leg))) for number, leg in enumerate(legs)])
+    sizes = []
+
+    def measured(frame):
+        frame.collect()
+        sizes.extend(rows_produced(frame))
+        return materialize(frame)
+
+    monkeypatch.setattr(transfers, "materialize", measured)
+    assert values(measured(transfers.transfer_recosting(ledger, DEFAULTS)), "source_count") == [800] * 500
+    assert max(sizes) <= 3 * len(legs)
+
+
 def test_components_of_a_long_path_a_star_and_a_loop(spark):
     groups = [range(0, 120), range(500, 700), range(900, 901)]
     edges = [(node, node + 1) for node in groups[0][:-1]] + [(500, node) for node in groups[1]] + [(900, 900)]
