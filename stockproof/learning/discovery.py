@@ -12,7 +12,7 @@ from stockproof.audit.faults import priced_movements
 from stockproof.audit.history import failed_line_check
 from stockproof.config import AuditConfig
 from stockproof.functions import rules
-from stockproof.functions.numeric import as_column, or_zero
+from stockproof.functions.numeric import as_column, or_zero, sum_where
 from stockproof.functions.text import first_that_applies
 from stockproof.operators.integrity import child_totals
 from stockproof.operators.joins import attach, union_all
@@ -27,14 +27,17 @@ RELATIVE_SLACK = 0.01
 # Documents are compared with those alike in these traits, which are themselves held against all documents.
 PEER_DEFINING = ("subtype", "lines")
 
+UNKNOWN = "unknown"
+
 _PEER_TRAIT = ["entity_type", "peer_group", "trait"]
 
 
 def unknown_fault_discovery(ledger: Ledger, cfg: AuditConfig, rare_share: float = 0.02) -> DataFrame:
     """Every document and lot that has a trait shared by less than ``rare_share`` of its peers, by ``rank``.
 
-    ``rare_traits`` says what stands out and ``score`` sums the surprise of it. ``known_fault`` marks those that
-    the checks report anyway; the others are where new kinds of fault are to be found.
+    ``rare_traits`` says what stands out and ``score`` sums the surprise of it. One gap in the data leaves many traits
+    unknown, so of those only the rarest counts. ``known_fault`` marks those that the checks report anyway; the others
+    are where new kinds of fault are to be found.
     """
     ledger.require("lots", "movements", "stock_docs", "doc_lines")
     profiles = materialize(union_all([_document_profiles(ledger, cfg), _lot_profiles(ledger, cfg)]))
@@ -47,11 +50,13 @@ def unknown_fault_discovery(ledger: Ledger, cfg: AuditConfig, rare_share: float
 
     # Summing decimals keeps equal scores equal, and with that the ranks repeatable.
     surprise = F.log(F.col("peers") / F.col("count")).cast("decimal(12,6)")
+    is_unknown = F.col("value") == UNKNOWN
+    score = sum_where(~is_unknown, surprise) + F.max(F.when(is_unknown, surprise).otherwise(0))
     descriptions = F.sort_array(F.collect_list(F.concat_ws("=", "trait", "value")))
     unusual = (
         attach(traits, materialize(rare), [*_PEER_TRAIT, "value"], "inner")
         .groupBy("entity_type", "entity_id", "code", "known_fault")
-        .agg(F.sum(surprise).cast("double").alias("score"), F.array_join(descriptions, ", ").alias("rare_traits"))
+        .agg(score.cast("double").alias("score"), F.array_join(descriptions, ", ").alias("rare_traits"))
     )
     return numbered(materialize(unusual), [F.desc("score"), "entity_type", "entity_id"], "rank")
 
@@ -144,7 +149,7 @@ def _profile(
 ) -> DataFrame:
     entity_id, code = id_and_code
     traits = traits | {"code_shape": _shape(code)}
-    values = {name: F.coalesce(value.cast("string"), F.lit("unknown")) for name, value in traits.items()}
+    values = {name: F.coalesce(value.cast("string"), F.lit(UNKNOWN)) for name, value in traits.items()}
     return rows.select(
         F.lit(entity_type).alias("entity_type"),
         F.col(entity_id).alias("entity_id"),
