@@ -63,7 +63,8 @@ def assign_positions(
     """
     placed = _placed(docs, schedules, mix, stretch_rows)
     added = placed.drop("row").columns
-    return placed.select(*(F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added), *added)
+    kept = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added]
+    return placed.select(*kept, *added)
 
 
 def training_order(

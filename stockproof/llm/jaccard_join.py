@@ -34,8 +34,9 @@ def near_duplicate_classes(
     """One row per input row: ``doc_id``, ``class_id`` and ``n_links``.
 
     Two rows are linked if their sets of shingles have at least this Jaccard ``similarity``. A class is what links
-    connect, and ``class_id`` its least ``doc_id``. No link is false. One right at the threshold is found with
-    probability ``recall`` or more, and the risk falls steeply above it. Reruns agree.
+    connect, and ``class_id`` its least ``doc_id``. Every link is verified on the whole sets, with shingles
+    told apart by 64-bit hashes. One right at the threshold is found with probability ``recall`` or more, and the
+    risk falls steeply above it. Reruns agree.
 
     A null text is empty, and texts without words are copies of one another. A repeated row is linked to its twin.
     A null id names its class only if the class has no other. Columns other than ``doc_id`` and ``text`` are ignored.

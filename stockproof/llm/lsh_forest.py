@@ -10,7 +10,7 @@ Of the lengths that reach the target, it takes the one that leaves the fewest ca
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -104,7 +104,7 @@ def probes(shared_nodes: DataFrame, spare_trees: dict[int, int]) -> DataFrame:
     )
 
 
-def _without_lone_leaves(length: int):
+def _without_lone_leaves(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """In a sorted trie, a leaf that shares a prefix with any leaf shares it with one next to it.
 
     The leaves at both ends of a batch always stay, since their other neighbour is out of sight.

@@ -84,7 +84,8 @@ def token_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten highest inner products of every hundredth embedding, in steps of 1/1024."""
-    vectors = read_table(spark, folder, "embeddings").select("vec_id", top_k.quantized("embedding", 1024).alias("vector"))
+    embeddings = read_table(spark, folder, "embeddings")
+    vectors = embeddings.select("vec_id", top_k.quantized("embedding", 1024).alias("vector"))
     return top_k.top_k_search(vectors.where(F.col("vec_id") % 100 == 0), vectors, 10)
 
 

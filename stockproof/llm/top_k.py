@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from stockproof.llm.batches import expand
@@ -79,7 +79,7 @@ def _stored(vectors: DataFrame) -> tuple[DataFrame, int, float]:
     return stored, measured["count"], measured["norm"] or 0.0
 
 
-def _tiled(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int):
+def _tiled(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> GroupedData:
     """Hash rows into their own blocks, and copy them to meet each block of the other side."""
     blocked = rows.withColumn(own, F.pmod(F.xxhash64("row"), F.lit(own_blocks)).cast("int"))
     copied = blocked.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))))
@@ -137,7 +137,8 @@ def _histogram(searches: pa.Table, ids: np.ndarray, heights: np.ndarray, shift:
 def _reaching(searches: pa.Table, ids: np.ndarray, heights: np.ndarray) -> pa.Table:
     """All scores above the k-th value, and of those equal to it as many as can be wanted, least ids first."""
     ties = heights == 0
-    search, candidate = np.nonzero((heights > 0) | ties & (ties.cumsum(axis=1) <= searches["wanted"].to_numpy()[:, None]))
+    first_ties = ties & (ties.cumsum(axis=1) <= searches["wanted"].to_numpy()[:, None])
+    search, candidate = np.nonzero((heights > 0) | first_ties)
     return pa.table(
         {
             "row": searches["row"].take(search),

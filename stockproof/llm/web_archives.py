@@ -35,6 +35,7 @@ PACKAGE_RECORDS = 50_000
 SPLIT_BYTES = 8 << 20
 
 _WARC_NAME = "data.warc.gz"
+_WARC_PATH, _INDEX_PATH = f"archive/{_WARC_NAME}", "indexes/index.cdxj"
 _BATCH_BYTES = 4 << 20
 _BATCH_ROWS = 1024
 _READ_AHEAD_BYTES = 1 << 18
@@ -148,7 +149,7 @@ def _write_package(path: str, pages: Iterable[tuple], moment: str) -> int:
     timestamp = "".join(filter(str.isdigit, moment))
     lines, offset, checksum = [], 0, hashlib.sha256()
     with file_system.open_output_stream(draft, None, _BATCH_BYTES) as stream, zipfile.ZipFile(stream, "w") as package:
-        with package.open(f"archive/{_WARC_NAME}", "w", force_zip64=True) as member:
+        with package.open(_WARC_PATH, "w", force_zip64=True) as member:
             for page_id, url, digest, size, original, payload in pages:
                 uri, own_id = target_uri(url, page_id), record_id(page_id, digest)
                 kind, earlier = ("response", None) if original is None else ("revisit", record_id(original, digest))
@@ -158,8 +159,8 @@ def _write_package(path: str, pages: Iterable[tuple], moment: str) -> int:
                 checksum.update(packed)
                 offset += member.write(packed)
         index = "".join(sorted(lines)).encode()
-        package.writestr("indexes/index.cdxj", index, zipfile.ZIP_DEFLATED)
-        contents = [(f"archive/{_WARC_NAME}", checksum, offset), ("indexes/index.cdxj", hashlib.sha256(index), len(index))]
+        package.writestr(_INDEX_PATH, index, zipfile.ZIP_DEFLATED)
+        contents = [(_WARC_PATH, checksum, offset), (_INDEX_PATH, hashlib.sha256(index), len(index))]
         resources = [
             {"name": posixpath.basename(name), "path": name, "hash": f"sha256:{digest.hexdigest()}", "bytes": size}
             for name, digest, size in contents

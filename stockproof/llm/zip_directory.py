@@ -44,7 +44,8 @@ def list_members(file: pa.NativeFile) -> Iterator[Member]:
     size, offset = _locate_directory(file)
     directory, at = file.read_at(size, offset), 0
     while at < size:
-        flags, method, packed, plain, name_size, extra_size, comment_size, header = _fields(_CENTRAL_HEADER, directory, at)
+        entry = _fields(_CENTRAL_HEADER, directory, at)
+        flags, method, packed, plain, name_size, extra_size, comment_size, header = entry
         name_at = at + _size(_CENTRAL_HEADER)
         extra_at = name_at + name_size
         name = directory[name_at:extra_at].decode("utf-8" if flags & _UTF8_NAME else "cp437")

@@ -45,7 +45,8 @@ def test_the_query_equals_tiktoken(spark, folder_of, sample, tricky_texts, indep
     def expected(doc: dict) -> tuple:
         text = doc.get("text") or ""
         ids = independent.encode_ordinary(text)
-        digests = (hashlib.sha256(content).hexdigest() for content in (struct.pack(f"<{len(ids)}I", *ids), text.encode()))
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        digests = (hashlib.sha256(content).hexdigest() for content in (packed, text.encode()))
         return doc.get("doc_id"), len(ids), *digests
 
     scripts = "".join(f"{chr(point)}'s" for point in range(1, 0x20000, 5) if not 0xD800 <= point < 0xE000)
@@ -70,4 +71,5 @@ def test_split_characters_are_joined_and_broken_ones_replaced(spark, tokenizer,
 
 def test_no_documents_and_only_empty_ones(docs_of, tokenizer):
     for texts in ([], [None, ""]):
-        assert rows(docs_of(documents(texts)).select(tokenizer.decode(tokenizer.encode("text")))) == [("",)] * len(texts)
+        decoded = docs_of(documents(texts)).select(tokenizer.decode(tokenizer.encode("text")))
+        assert rows(decoded) == [("",)] * len(texts)

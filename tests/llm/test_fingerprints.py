@@ -15,7 +15,8 @@ from tests.support import rows
 
 def scores(spark, pairs: list[tuple[str | None, str | None]]) -> list[float]:
     texts = spark.createDataFrame([(n, *pair) for n, pair in enumerate(pairs)], "n int, one string, other string")
-    return [score for _, score in rows(texts.coalesce(1).select("n", likeness(fingerprint("one"), fingerprint("other"))))]
+    scored = texts.coalesce(1).select("n", likeness(fingerprint("one"), fingerprint("other")))
+    return [score for _, score in rows(scored)]
 
 
 @settings(deadline=None)

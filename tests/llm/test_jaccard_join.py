@@ -75,7 +75,8 @@ def test_pairs_at_the_threshold_match_as_often_as_the_recall_bound_assumes():
     rng, forest = random.Random(9), Forest()
     wholes = [prose(rng, 104).split() for _ in range(1500)]
     texts = pa.array([" ".join(words[:count]) for words in wholes for count in (104, 84)])
-    digits = min_hashes(*shingle_hashes(texts, 5), forest.trees * forest.depth).reshape(-1, 2, forest.trees, forest.depth)
+    digits = min_hashes(*shingle_hashes(texts, 5), forest.trees * forest.depth)
+    digits = digits.reshape(-1, 2, forest.trees, forest.depth)
     for length, spare in forest.spare_trees(0.8, 0.9995).items():
         matches = (digits[:, 0, :, :length] == digits[:, 1, :, :length]).all(axis=2).sum(axis=1)
         hit = 0.8**length
@@ -88,7 +89,8 @@ def test_shorter_prefixes_lead_texts_out_of_the_crowd_that_boilerplate_makes(doc
     rng, forest = random.Random(10), Forest()
     boilerplate = prose(rng, 70)
     docs = docs_of(documents(f"{boilerplate} {prose(rng, 130)}" for _ in range(1500)))
-    shared = materialize(forest.shared_nodes(docs.select("doc_id", forest.signature("text")).toDF("text_no", "signature")))
+    signed = docs.select("doc_id", forest.signature("text")).toDF("text_no", "signature")
+    shared = materialize(forest.shared_nodes(signed))
     spare = forest.spare_trees(0.8, 0.9995)
     assert probes(shared, spare).count() < probes(shared, {forest.depth: spare[forest.depth]}).count() / 3
 

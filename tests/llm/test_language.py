@@ -20,7 +20,7 @@ def is_held_out(doc: dict) -> bool:
 
 
 def grams(text: str) -> list[str]:
-    spaced = f" {' '.join(re.findall(r'[^\W\d_]+', text.lower()))} "
+    spaced = " ".join(["", *re.findall(r"[^\W\d_]+", text.lower()), ""])
     return [spaced[start : start + size] for size in (1, 2, 3) for start in range(len(spaced) - size + 1)]
 
 
@@ -45,8 +45,8 @@ def test_scores_equal_naive_bayes_on_plain_grams(docs_of, model):
         total = counts.total() + 0.1 * (2**20 - 1)
         return len(LESSONS[lang]) * math.prod(((counts[gram] + 0.1) / total) ** (1 / 3) for gram in grams(text))
 
-    texts = ["die", "the", "r", "42 STRAẞE, dog"]
-    for _, text, predicted, score in rows(identify_language(docs_of(documents(texts)), model), "doc_id", "text", "lang_pred", "score"):
+    identified = identify_language(docs_of(documents(["die", "the", "r", "42 STRAẞE, dog"])), model)
+    for text, predicted, score in rows(identified, "text", "lang_pred", "score"):
         weights = {lang: evidence(text, lang) for lang in LESSONS}
         assert predicted == max(weights, key=weights.get)
         assert score == pytest.approx(weights[predicted] / sum(weights.values()), abs=1e-4)

@@ -22,8 +22,9 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, folder_of, sample):
     words = [word for doc in sample if doc["lang"] == "en" for word in doc["text"].split() if word.isalpha()]
     article, leaky, long, nameless = (" ".join(rng.choices(words, k=count)) for count in (400, 50, 60_000, 50))
     # The password is made up for the test.
-    planted = [article, article, edited(rng, article, 2), f"{leaky} password=not-a-real-password", long, None, "", "1 2"]
-    docs = [doc | {"source": "b"} for doc in sample[:600]] + documents(planted, 5000, source="a") * 2 + [{"text": nameless}]
+    planted = [article, article, edited(rng, article, 2), f"{leaky} password=not-a-real-password", long]
+    docs = [doc | {"source": "b"} for doc in sample[:600]] + [{"text": nameless}]
+    docs += documents([*planted, None, "", "1 2"], 5000, source="a") * 2
     path = Path(folder := folder_of(documents=docs), "documents.parquet")
     table = pq.read_table(path)
     for name in ("score", "row", "size", "position", "token_ids"):
@@ -37,7 +38,8 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, folder_of, sample):
 
     result = rows(current, "doc_id", "token_ids", "decodes")
     copies = Counter(doc_id for doc_id, *_ in result)
-    assert {doc_id: n for doc_id, n in copies.items() if doc_id is None or doc_id >= 5000} == dict.fromkeys([5000, 5003, 5004, None], 2)
+    of_planted = {doc_id: count for doc_id, count in copies.items() if doc_id is None or doc_id >= 5000}
+    assert of_planted == dict.fromkeys([5000, 5003, 5004, None], 2)
     assert len(copies) > 480 and all(decodes for *_, decodes in result)
 
     tokenizer = tokenizer_from_ranks(Path(os.environ["TOKENIZER_DIR"]) / VOCABULARY_FILE)

@@ -41,7 +41,7 @@ def test_the_query_equals_brute_force_and_passes_over_broken_vectors(spark, data
 
 def test_ties_repeats_and_uneven_lengths_across_many_tiles(spark):
     rng = random.Random(1)
-    offered = [(n, [rng.randint(-2, 2) for _ in range(rng.randint(0, 4))] if n % 3 else [2, 2, 0]) for n in range(-50, 250)]
+    offered = [(n, rng.choices(range(-2, 3), k=rng.randint(0, 4)) if n % 3 else [2, 2, 0]) for n in range(-50, 250)]
     offered += offered[:20]
     asked = offered[::10] + [(999, [0, 0]), (998, [])]
     assert rows(top_k_search(frame(spark, asked), frame(spark, offered), 7, 30)) == brute_force(asked, offered, 7)

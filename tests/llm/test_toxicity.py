@@ -26,9 +26,11 @@ def test_held_out_toxic_documents_are_caught_and_clean_ones_left_alone(spark, da
 def chain(spark, docs_of):
     """Abuse is an insult or a threat. It is so rarely labelled that it can only be learned through the chain."""
     rng = random.Random(5)
-    kinds = [(number % 4 == 0, number % 5 == 0) for number in range(900)]
-    texts = [f"{prose(rng, 40)} {f'{n % 9}numbskull ' * insult}{f'{n % 7}clobber' * threat}" for n, (insult, threat) in enumerate(kinds)]
-    labels = [(n, int(insult), int(threat), int(insult or threat) if n < 45 else None, None) for n, (insult, threat) in enumerate(kinds)]
+    texts, labels = [], []
+    for n in range(900):
+        insult, threat = int(n % 4 == 0), int(n % 5 == 0)
+        texts.append(f"{prose(rng, 40)} {f'{n % 9}numbskull ' * insult}{f'{n % 7}clobber' * threat}")
+        labels.append((n, insult, threat, insult | threat if n < 45 else None, None))
     odd_labels = [(0, 0, 0, 0, None), (5000, 1, 1, 1, None), (None, 1, 1, 1, None), (900, None, None, None, None)]
     labelled = spark.createDataFrame(labels + odd_labels, "doc_id long, insult int, threat int, abuse int, never int")
     docs = with_clashing(docs_of(documents(texts + ODD_TEXTS) + documents(texts[:3])), "labels", "terms", "insult")

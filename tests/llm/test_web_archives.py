@@ -77,10 +77,12 @@ def test_members_are_located_by_the_directory(zip64):
 
 
 def test_a_zip64_package_of_another_tool_is_read_by_ranges_alone(spark, tmp_path):
-    record = b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Target-URI: <urn:wanted>\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n"
+    head = b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Target-URI: <urn:wanted>\r\nContent-Length: 5"
+    record = head + b"\r\n\r\nhello\r\n\r\n"
     # The bytes around the record are corrupted on purpose: they must never be parsed.
     entries = [("urn:broken", 0, 100), ("urn:wanted", 100, len(record))]
-    lines = [f"key 2024 {json.dumps({'url': url, 'filename': 'x.warc', 'offset': str(at), 'length': size})}\n" for url, at, size in entries]
+    fields = [{"url": url, "filename": "x.warc", "offset": str(at), "length": size} for url, at, size in entries]
+    lines = [f"key 2024 {json.dumps(each)}\n" for each in fields]
     index = b"".join(gzip.compress(line.encode()) for line in ["!meta 0 {}\n", *lines])
     members = {"indexes/index.cdx.gz": (index, 0), "archive/x.warc": (b"?" * 100 + record + b"?" * 100, 0)}
     (tmp_path / "other.wacz").write_bytes(zipped(members, zip64=True))
