@@ -13,7 +13,7 @@ from stockproof.config import AuditConfig
 from stockproof.functions import rules
 from stockproof.functions.numeric import difference, ratio
 from stockproof.operators.joins import attach_evidence, restricted, with_labels
-from stockproof.operators.narrowing import from_least, narrowed
+from stockproof.operators.narrowing import from_least, narrowed, scanned_once
 from stockproof.sources.ledger import Ledger
 
 
@@ -81,8 +81,7 @@ def line_value_mismatches(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
     Spark carries the cutoff across the join, so it prunes the scans of both tables.
     """
     ledger.require("doc_lines", "line_index", "movements", "stock_docs", "products")
-    lines = lines_entered_lately(ledger, cfg)
-    found = faults.unbalanced_lines(lines, ledger.movements, cfg).select(
+    found = recent_imbalances(ledger, cfg).select(
         "line_id",
         "doc_id",
         "product_id",
@@ -90,7 +89,7 @@ def line_value_mismatches(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
         "net_value",
         difference("moved_amount", "net_value", cfg.money_scale).alias("difference"),
     )
-    return with_labels(found, _doc_codes(ledger, lines), ledger.products).select(
+    return with_labels(found, _doc_codes(ledger, _lines_entered_lately(ledger, cfg)), ledger.products).select(
         "line_id", "doc_code", "line_date", "product_code", "net_value", "difference"
     )
 
@@ -98,10 +97,10 @@ def line_value_mismatches(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
 def dangling_reservations(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
     """Check 5: reservations of any age that block stock for an owner that no longer exists."""
     ledger.require("movements", "reservation_owners", "lots", "products")
-    ownerless = faults.ownerless_reservations(ledger.movements, ledger.reservation_owners, cfg)
-    found = ownerless.select("movement_id", "lot_id", "product_id")
-    lots = narrowed(ledger.lots.select("lot_id", "lot_code"), "lot_id", ledger.movements.where(rules.is_reservation(cfg)))
-    return with_labels(found, lots, ledger.products).select("movement_id", "product_code", "lot_code")
+    found = ownerless(ledger, cfg).select("movement_id", "lot_id", "product_id")
+    reserved = narrowed(ledger.lots, "lot_id", ledger.movements.where(rules.is_reservation(cfg)))
+    labelled = with_labels(found, reserved.select("lot_id", "lot_code"), ledger.products)
+    return labelled.select("movement_id", "product_code", "lot_code")
 
 
 def drifted_above_floor(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
@@ -120,9 +119,14 @@ def lines_of_recent_documents(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
     return narrowed(from_least(ledger.doc_lines, "doc_id", docs), "doc_id", docs)
 
 
-def lines_entered_lately(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
-    """The lines that check 4 looks at."""
-    return ledger.doc_lines.where(F.col("line_id") > line_id_cutoff(ledger.line_index, cfg.since).scalar())
+def recent_imbalances(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
+    """The lines of check 4, without labels."""
+    return faults.unbalanced_lines(_lines_entered_lately(ledger, cfg), ledger.movements, cfg)
+
+
+def ownerless(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
+    """The reservations of check 5, without labels."""
+    return faults.ownerless_reservations(ledger.movements, ledger.reservation_owners, cfg)
 
 
 def recent_mismatches(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
@@ -152,12 +156,12 @@ def booked_corrections(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
 
 
 def mismatches_and_corrections(ledger: Ledger, cfg: AuditConfig) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The mismatches of check 2 without and with labels, and the labelled corrections of all lots that moved lately."""
+    """The mismatches of check 2 without and with labels, and the labelled corrections, from one scan of movements."""
     ledger.require("movements", "lots", "doc_lines", "stock_docs", "products")
     concerned = rules.is_correction(cfg) | rules.is_stock(cfg) & (F.col("movement_date") >= cfg.since)
-    documents = line_documents(ledger, ledger.movements.where(concerned).select("owner_id"))
-    corrections = narrowed(booked_corrections(ledger, cfg), "lot_id", recent_stock(ledger, cfg))
-    bare = recent_mismatches(ledger, cfg)
+    ledger = ledger.replace(movements=scanned_once(ledger.movements.where(concerned)))
+    documents = line_documents(ledger, ledger.movements.select("owner_id"))
+    bare, corrections = recent_mismatches(ledger, cfg), booked_corrections(ledger, cfg)
     return bare, _labelled_mismatches(bare, documents, ledger), _labelled_corrections(corrections, documents)
 
 
@@ -167,6 +171,10 @@ def line_documents(ledger: Ledger, wanted: DataFrame) -> tuple[DataFrame, DataFr
     return lines, _doc_codes(ledger, lines)
 
 
+def _lines_entered_lately(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
+    return ledger.doc_lines.where(F.col("line_id") > line_id_cutoff(ledger.line_index, cfg.since).scalar())
+
+
 def _recent_documents(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
     return ledger.stock_docs.where(F.col("doc_date") >= cfg.since)
 

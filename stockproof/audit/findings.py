@@ -10,7 +10,7 @@ from stockproof.audit import checks, faults
 from stockproof.config import AuditConfig
 from stockproof.functions.numeric import or_zero
 from stockproof.functions.text import format_text, single_line
-from stockproof.operators.joins import attach_evidence, union_all, with_labels
+from stockproof.operators.joins import attach_evidence, union_all
 from stockproof.session import concurrently
 from stockproof.sources.ledger import Ledger
 from stockproof.sources.schemas import ID, TEXT, conform, schema_of
@@ -137,20 +137,21 @@ def count_findings(findings: DataFrame) -> DataFrame:
 
 
 def bare_findings(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
-    """The nightly findings without labels, messages or notes: ``check_no``, ``entity_id`` and any ``lot_id``."""
+    """The nightly findings without labels, messages or notes: ``check_no``, ``entity_id`` and check 2's ``lot_id``."""
     ledger.require()
-    unbalanced = faults.unbalanced_lines(checks.lines_entered_lately(ledger, cfg), ledger.movements, cfg)
-    found = {
-        faults.VALUE_DRIFT: (checks.drifted_above_floor(ledger, cfg), "lot_id"),
-        faults.WRONG_PRICE: (checks.recent_mismatches(ledger, cfg), "movement_id"),
-        faults.NO_MOVEMENT: (checks.lines_without_movements(ledger, cfg), "line_id"),
-        faults.UNBALANCED: (unbalanced, "line_id"),
-        faults.NO_OWNER: (faults.ownerless_reservations(ledger.movements, ledger.reservation_owners, cfg), "movement_id"),
+    finders = {
+        faults.VALUE_DRIFT: (checks.drifted_above_floor, "lot_id"),
+        faults.WRONG_PRICE: (checks.recent_mismatches, "movement_id", "lot_id"),
+        faults.NO_MOVEMENT: (checks.lines_without_movements, "line_id"),
+        faults.UNBALANCED: (checks.recent_imbalances, "line_id"),
+        faults.NO_OWNER: (checks.ownerless, "movement_id"),
     }
-    return union_all(
-        rows.select(F.lit(number).alias("check_no"), F.col(entity).alias("entity_id"), *{"lot_id"} & set(rows.columns))
-        for number, (rows, entity) in found.items()
-    )
+
+    def found_by(number: int) -> DataFrame:
+        find, entity, *links = finders[number]
+        return find(ledger, cfg).select(F.lit(number).alias("check_no"), F.col(entity).alias("entity_id"), *links)
+
+    return union_all(concurrently(ledger.spark, found_by, finders))
 
 
 def count_nightly_findings(ledger: Ledger, cfg: AuditConfig) -> DataFrame:

@@ -21,9 +21,18 @@ def narrowed(table: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     place = F.pmod(F.col(key).cast("long"), F.lit(BITMAP_BITS))
     word, bit = F.shiftright(place, 6), F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
     bitmap = wanted_ids(wanted, key).groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    return table.join(F.broadcast(bitmap), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0), "left_semi")
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return table.join(F.broadcast(bitmap), is_set, "left_semi")
 
 
 def from_least(table: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
-    """The rows from the least of the :func:`wanted_ids` upwards. Ids rise with time, so old files are skipped unread."""
+    """The rows from the least of the :func:`wanted_ids` upwards. Ids rise with time, so old files stay unread."""
     return table.where(F.col(key) >= wanted_ids(wanted, key).agg(F.min(key)).scalar())
+
+
+def scanned_once(rows: DataFrame) -> DataFrame:
+    """The same rows, whose first column must be unique, behind one shuffle that all their uses in a plan share.
+
+    Each use would otherwise push its own filters and columns down into a scan of its own.
+    """
+    return rows.groupBy(rows.columns[0]).agg(F.first(F.struct("*")).alias("row")).select("row.*")
