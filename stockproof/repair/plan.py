@@ -90,7 +90,8 @@ def restore_lot_value(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
     drifted = materialize(drifted.join(stock.groupBy("lot_id").agg(total("amount").alias("moved")), "lot_id", "left"))
     worth = F.col("qty") * F.col("unit_price")
     current_is_closer = F.abs(F.col("initial_value") - worth) > F.abs(F.col("current_value") - worth)
-    current_holds = (rounded_equal("current_value", or_zero("moved"), cfg.money_scale) | current_is_closer).eqNullSafe(True)
+    is_borne_out = rounded_equal("current_value", or_zero("moved"), cfg.money_scale)
+    current_holds = (is_borne_out | current_is_closer).eqNullSafe(True)
     return updates(drifted.where(current_holds), "lots", "initial_value", "current_value").unionByName(
         updates(drifted.where(~current_holds), "lots", "current_value", "initial_value")
     )
@@ -129,7 +130,8 @@ def rebalancing(off_before: DataFrame) -> Remedy:
         off = materialize(lot_balance_mismatches(ledger, cfg))
         off = off.join(narrowed(ledger.lots, "lot_id", off), "lot_id")
         in_qty, in_value = (
-            off.where(flag).join(off_before.where(flag), "lot_id", "left_anti") for flag in ("qty_differs", "value_differs")
+            off.where(flag).join(off_before.where(flag), "lot_id", "left_anti")
+            for flag in ("qty_differs", "value_differs")
         )
         return union_all(
             [

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``path``, and the path in its terms."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -68,7 +68,9 @@ def set_aside(spark: SparkSession, path: str, folder: str) -> None:
     """Keep a file, if it is there, in another folder and under a name of its own."""
     file_system, source = locate(spark, path)
     _, target = locate(spark, f"{folder}/{uuid.uuid4().hex[:12]}-{source.getName()}")
-    if file_system.exists(source) and not (file_system.mkdirs(target.getParent()) and file_system.rename(source, target)):
+    if not file_system.exists(source):
+        return
+    if not (file_system.mkdirs(target.getParent()) and file_system.rename(source, target)):
         raise OSError(f"{path} could not be moved to {folder}")
 
 

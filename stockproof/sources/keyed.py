@@ -72,7 +72,8 @@ class KeyedTable:
         """All stored versions, deletions too, whose first key occurs in ``wanted``."""
         touched = wanted_ids(wanted, self.keys[0]).select(self._block()).distinct().collect()
         in_touched = f"{_BLOCK} IN ({', '.join(str(block) for (block,) in touched)})" if touched else "false"
-        return restricted(self.store.read(self.name, layers=layers).where(in_touched).drop(_BLOCK), self.keys[0], wanted)
+        nearby = self.store.read(self.name, layers=layers).where(in_touched).drop(_BLOCK)
+        return restricted(nearby, self.keys[0], wanted)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The live rows whose first key occurs in ``wanted``."""

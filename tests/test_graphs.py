@@ -25,8 +25,8 @@ def tables():
         lines.append((rng.choices(behind, k=rng.randint(1, 3)), rng.choices(ahead, k=rng.randint(1, 3))))
     lines += [([200], [201]), ([201], [202]), ([202], [201, 203]), ([210], [210]), ([220, 221], [220, 221, 222])]
     lines += [([300, 301, 302], [302, 310, 311]), ([301, 303], [310, 311]), ([None, 320], [None])]
-    lines += [(range(400, 420), [450, 451, 452, 453, 419]), (range(410, 425), [450, 451, 452, 454]), ([405, 424], [451])]
-    lines += [(range(424, 436), [450, 452, 454]), ([400, 440], [450, 453, 455])]
+    lines += [(range(400, 420), [450, 451, 452, 453, 419]), (range(410, 425), [450, 451, 452, 454])]
+    lines += [([405, 424], [451]), (range(424, 436), [450, 452, 454]), ([400, 440], [450, 453, 455])]
     movements = [
         {"movement_type": 37, "owner_id": owner, "lot_id": lot, "qty": sign * rng.randint(1, 9)}
         for owner, sides in enumerate(lines)

@@ -72,7 +72,9 @@ def test_an_amount_too_large_for_its_column_is_kept_whole_and_needs_no_second_re
 
 def test_the_plan_refers_an_oversized_value_to_a_clerk_and_overwrites_nothing(oversized):
     plan = minimal_repair_plan(oversized, DEFAULTS)
-    assert rows(plan, "remedy", "action", "new_value", "needs_clerk") == [("reprice_movement", "refer", -(10**18), True)]
+    assert rows(plan, "remedy", "action", "new_value", "needs_clerk") == [
+        ("reprice_movement", "refer", -(10**18), True)
+    ]
     assert values(apply_plan(oversized, plan, DEFAULTS).movements, "amount") == [0]
 
 

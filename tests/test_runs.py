@@ -168,7 +168,8 @@ def test_work_done_on_part_of_the_same_files_is_not_reused(spark, edge):
     archive = AuditArchive(spark)
 
     def started(condition: str | None) -> ResumableAudit:
-        return ResumableAudit(edge.replace(lots=edge.lots.where(condition)) if condition else edge, archive, DEFAULTS, [LOTS])
+        ledger = edge.replace(lots=edge.lots.where(condition)) if condition else edge
+        return ResumableAudit(ledger, archive, DEFAULTS, [LOTS])
 
     assert values(started("lot_id < 3").run(), "entity_id") == [2]
     assert values(started(None).run(), "entity_id") == [2, 4, 6]

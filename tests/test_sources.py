@@ -167,6 +167,7 @@ def test_opening_a_store_lists_nothing_and_probes_few_manifests(spark):
         with store.transaction():
             store.properties["step"] = version
         assert store.reopened().properties == {"step": version}
-    with mock.patch.object(files, "exists", wraps=files.exists) as probes, mock.patch.object(files, "names_in") as lists:
+    probes, lists = mock.Mock(wraps=files.exists), mock.Mock()
+    with mock.patch.multiple(files, exists=probes, names_in=lists):
         assert store.reopened().version == 70
     assert probes.call_count <= 14 and not lists.called

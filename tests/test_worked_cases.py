@@ -41,12 +41,11 @@ def test_coverage_names_the_first_gate_that_stops_each_row(spark, edge_folder):
 
 
 def test_backfill_keeps_a_price_for_four_nights_and_a_line_until_the_cutoff_passes_it(answer):
+    booked = [(37, 6, january(10)), (26, 9, january(29))]
     found = answer(
         "audit_backfill",
         lots=table("lot_id unit_price", (1, 10)),
-        movements=table(
-            "movement_type owner_id movement_date", (37, 6, january(10)), (26, 9, january(29)), lot_id=1, qty=1, amount=50
-        ),
+        movements=table("movement_type owner_id movement_date", *booked, lot_id=1, qty=1, amount=50),
         doc_lines=table("line_id line_date line_type net_value", (6, january(10), 0, 10)),
         line_index=table("line_id line_date", (5, january(10)), (6, january(10)), (7, january(12))),
     )
@@ -60,13 +59,12 @@ def test_backfill_keeps_a_price_for_four_nights_and_a_line_until_the_cutoff_pass
 
 
 def test_the_last_change_that_broke_a_line_is_named_for_both_its_lines(answer):
+    log = [(1, 3, 6), (2, 3, 5), (3, 3, 8), (4, 3, 9), (6, 4, 1)]
     assert answer(
         "breaking_changes",
         doc_lines=table("line_id net_value", (1, 10), (2, 0), (3, 5), (4, 7)),
         movements=table("owner_id amount", (1, 10), (3, 5)),
-        line_changes=table(
-            "change_id line_id net_value", (1, 3, 6), (2, 3, 5), (3, 3, 8), (4, 3, 9), (6, 4, 1), op="update", changed_at=MOMENT
-        ),
+        line_changes=table("change_id line_id net_value", *log, op="update", changed_at=MOMENT),
         movement_changes=table("change_id owner_id amount", (5, 2, 10), op="update", changed_at=MOMENT) * 2,
     ) == [
         (1, 5, "movement", "update", MOMENT, -10),
