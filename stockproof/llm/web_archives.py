@@ -82,7 +82,9 @@ def write_packages(
             path = f"{stem}-{task:06}-{number:04}.wacz"
             yield pa.record_batch([[path], [_write_package(path, some, moment)]], _PACKAGES)
 
-    return materialize(planned.mapInArrow(write, from_arrow_schema(_PACKAGES)))
+    # In a fixed order, every attempt at a task puts the same pages into the same package.
+    ordered = planned.sortWithinPartitions("page_id", "digest", "url")
+    return materialize(ordered.mapInArrow(write, from_arrow_schema(_PACKAGES)))
 
 
 def find_packages(spark: SparkSession, folder: str) -> DataFrame:
