@@ -3,13 +3,19 @@
 Each stage takes a session, the documents that the stage before it kept, and the source folder. All but the last
 return the columns they were given. Stages cope with nulls, repeated rows, texts of any length and extra columns as
 their operators describe, and give no rows for no rows.
+
+Usage: spark-submit corpus_pipeline.py SOURCE_FOLDER OUTPUT_FOLDER
 """
 
+import sys
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockproof.llm import curriculum, jaccard_join, language, secret_scan
 from stockproof.llm.queries import SCHEDULES, default_tokenizer, read_table
+from stockproof.session import build_session
 from stockproof.workspace import materialize
 
 
@@ -59,7 +65,24 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``, storing each result as Parquet in the shared folder."""
+    return _through(spark, sf_dir, STAGES)
+
+
+def write_token_files(spark: SparkSession, sf_dir: str, output: str) -> None:
+    """Write the rows of :func:`run` to a new folder, in training order if its files are read by name.
+
+    Spark reads stored files in an order of its own, so here nothing is stored between mixing and encoding.
+    """
+    cleaned = _through(spark, sf_dir, STAGES[:-2])
+    encode_tokens(spark, mix_sources(spark, cleaned, sf_dir), sf_dir).write.parquet(output)
+
+
+def _through(spark: SparkSession, sf_dir: str, stages: list[tuple[str, Callable[..., DataFrame]]]) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for _, stage in stages:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    write_token_files(build_session(), *sys.argv[1:])

@@ -17,7 +17,7 @@ from tests.llm.corpora import documents, edited
 from tests.support import rows
 
 
-def test_each_stage_works_on_what_the_one_before_kept(spark, folder_of, sample):
+def test_each_stage_works_on_what_the_one_before_kept(spark, folder_of, sample, tmp_path):
     rng = random.Random(1)
     words = [word for doc in sample if doc["lang"] == "en" for word in doc["text"].split() if word.isalpha()]
     article, leaky, long, nameless = (" ".join(rng.choices(words, k=count)) for count in (400, 50, 60_000, 50))
@@ -31,10 +31,11 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, folder_of, sample):
         table = table.append_column(name, pa.repeat("mine", len(table)))
     pq.write_table(table, path)
 
-    current = read_table(spark, folder, "documents")
-    for _, stage in corpus_pipeline.STAGES:
+    current, results = read_table(spark, folder, "documents"), {}
+    for name, stage in corpus_pipeline.STAGES:
         assert current.columns == table.column_names
-        current = materialize(stage(spark, current, folder))
+        results[name] = stage(spark, current, folder)
+        current = materialize(results[name])
 
     result = rows(current, "doc_id", "token_ids", "decodes")
     copies = Counter(doc_id for doc_id, *_ in result)
@@ -47,6 +48,10 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, folder_of, sample):
     texts = {doc_id: tokenizer.decode(ids) for doc_id, ids, _ in result if doc_id in (5003, 5004)}
     assert texts == {5003: f"{leaky} password=<SECRET>", 5004: long}
 
+    corpus_pipeline.write_token_files(spark, folder, str(tmp_path / "tokens"))
+    written = pa.concat_tables(map(pq.read_table, sorted((tmp_path / "tokens").glob("*.parquet"))))
+    assert written["doc_id"].to_pylist() == results["source_mix"].toArrow()["doc_id"].to_pylist()
+
 
 def test_an_empty_corpus_gives_no_rows(spark, folder_of):
     assert rows(corpus_pipeline.run(spark, folder_of())) == []
