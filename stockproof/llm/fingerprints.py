@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stockproof.llm.batches import eight_bytes, flatten, mix, per_text, span_hashes, unflatten
 
 WINDOW_BYTES = 7
-MAX_PIECES = 64
+MIN_PIECES, USUAL_PIECES, MAX_PIECES = 16, 64, 128
 LETTERS = np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", np.uint8)
 
 # Block sizes are 2**level bytes. A place ends a piece at every level up to the number of zeros its hash ends in.
@@ -24,8 +24,9 @@ _LEVELS = 66
 def fingerprint(text: Column | str) -> Column:
     """``block size:signature:signature at twice the block size``, over all UTF-8 bytes of a text.
 
-    The block size is the least that cuts the text into at most ``MAX_PIECES`` pieces, so no text is ever cut
-    short, however long. Equal texts have equal fingerprints. A null or empty text has ``4::``.
+    The block size is the least at which a text of that length is expected to have at most ``USUAL_PIECES`` pieces.
+    It is lowered if there are too few, and raised if there are over ``MAX_PIECES``, so no signature is ever cut
+    short. Equal texts have equal fingerprints. A null or empty text has ``4::``.
     """
     return per_text(_fingerprints, "string", text)
 
@@ -58,7 +59,9 @@ def _fingerprints(texts: pa.Array) -> pa.Array:
 
     by_level = np.bincount(owners * _LEVELS + levels, minlength=len(texts) * _LEVELS).reshape(-1, _LEVELS)
     cuts_by_level = np.cumsum(by_level[:, ::-1], axis=1)[:, ::-1]
-    chosen = np.maximum(np.argmax(cuts_by_level < MAX_PIECES, axis=1), LEAST_LEVEL)
+    by_length = np.ceil(np.log2(np.maximum(np.diff(bounds) / USUAL_PIECES, 1))).astype(int)
+    coarsest, finest = np.argmax(cuts_by_level < MIN_PIECES, axis=1) - 1, np.argmax(cuts_by_level < MAX_PIECES, axis=1)
+    chosen = np.maximum(np.minimum(by_length, coarsest), np.maximum(finest, LEAST_LEVEL))
     spare_levels = levels - chosen[owners]
     fine, coarse = (_signatures(data, bounds, starts[spare_levels >= step] + WINDOW_BYTES) for step in (0, 1))
     return pa.array([f"{1 << level}:{one}:{two}" for level, one, two in zip(chosen.tolist(), fine, coarse)])
