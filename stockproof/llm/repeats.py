@@ -14,10 +14,12 @@ Hashes only decide where a window goes. Whether it is a repeat is decided on its
 
 import math
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,16 +41,16 @@ from stockproof.llm.batches import (
 )
 from stockproof.llm.suffix_array import GRAM_BYTES, prefix_changes, sort_suffixes
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 HOT_ANCHOR_PIECES = 1 << 14
 
 _AFTER_ALL_IDS = np.iinfo(np.int64).max
 
-# A message is one row from a block to a shard or back, with its entries as parallel lists.
+# A message is one row from a block to a shard or back, with its entries as parallel lists and any text packed.
 _COUNTS = "receiver int, sender int, tag array<int>, pieces array<int>"
 _SHARED = "receiver int, sender int, tag array<int>, is_hot array<boolean>"
 _SPANS = "receiver int, sender int, start array<int>, size array<int>"
-_PIECES = f"{_SPANS}, tag array<int>, doc_id array<long>, piece array<binary>"
+_PIECES = f"{_SPANS}, is_sent array<boolean>, tag array<int>, doc_id array<long>, text binary"
 _RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
 
@@ -128,28 +130,32 @@ class _Search:
         shard, blocks = messages["receiver"][0].as_py(), counts["sender"].to_numpy()
         return _messages(shard, blocks[shared], tag=tags[shared], is_hot=totals[shared] >= self.hot_pieces)
 
-    def cut_pieces(self, rows: pa.Table, messages: pa.Table) -> pa.Table:
+    def cut_pieces(self, rows: pa.Table, answers: pa.Table) -> pa.Table:
         """Of identical pieces, only those of the block's first document are sent; the rest go as bare spans."""
         block = _Block(rows)
-        addresses, starts, sizes = self._shared_pieces(block, _entries(messages))
+        addresses, starts, sizes = self._shared_pieces(block, _entries(answers))
         pieces, doc_ids = block.bytes_at(starts, sizes), block.doc_id_at(starts)
         kinds = pieces.dictionary_encode().indices.to_numpy()
         is_first = doc_ids == _least_by(kinds, doc_ids)[kinds]
-        return _messages(
+        messages = _messages(
             block.number,
             np.where(is_first, addresses >> 32, block.number),
             start=starts.astype(np.int32),
             size=sizes.astype(np.int32),
+            is_sent=is_first,
             tag=addresses.astype(np.int32) * is_first,
-            doc_id=doc_ids,
-            piece=pc.if_else(is_first, pieces, None),
+            doc_id=doc_ids * is_first,
+            text=pc.if_else(is_first, pieces, b""),
         )
+        return messages.drop_columns("text").append_column("text", _compressed(messages["text"].chunk(0)))
 
     def find_repeats(self, messages: pa.Table) -> pa.Table:
         """Sort the suffixes of the shard, a few thousand anchors at a time."""
-        entries = _entries(messages)
-        spans = [entries.filter(entries["piece"].is_null()).select(["sender", "start", "size"])]
-        pieces = entries.drop_null().sort_by("tag")
+        entries = _entries(messages.drop_columns("text"))
+        spans = [entries.select(["sender", "start", "size"]).filter(pc.invert(entries["is_sent"]))]
+        sent = entries.filter(entries["is_sent"])
+        text = np.frombuffer(b"".join(map(zstandard.decompress, messages["text"].to_pylist())), np.uint8)
+        pieces = sent.append_column("piece", unflatten(text, bounds_of(sent["size"].to_numpy()))).sort_by("tag")
         anchor_bounds = np.append(np.flatnonzero(run_starts(pieces["tag"].to_numpy())), len(pieces))
         for first, stop in stretches(np.diff(anchor_bounds), SLICE_BYTES // self.length):
             spans.append(self._repeated_spans(pieces[anchor_bounds[first] : anchor_bounds[stop]]))
@@ -267,6 +273,13 @@ def _messages(sender: int, receivers: np.ndarray, **entries: np.ndarray | pa.Arr
     return pa.table(heads | {name: lists(values.take(order), bounds) for name, values in entries.items()})
 
 
+def _compressed(piece_lists: pa.Array) -> pa.Array:
+    """Each list of pieces as one Zstandard frame, which is far smaller than the shuffle's own compression makes it."""
+    data, bounds = flatten(piece_lists.values)
+    compressor, edges = zstandard.ZstdCompressor(level=1), bounds[piece_lists.offsets.to_numpy()]
+    return pa.array([compressor.compress(data[start:end]) for start, end in pairwise(edges)], pa.binary())
+
+
 def _entries(messages: pa.Table) -> pa.Table:
     """Unpack messages into one row per entry, with its ``sender``."""
     packed = messages.drop_columns(["receiver", "sender"])
