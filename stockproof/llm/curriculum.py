@@ -19,7 +19,7 @@ from stockproof.llm.batches import flatten, is_blank, marked_runs, per_text
 from stockproof.operators.joins import attach
 from stockproof.workspace import materialize
 
-# A source's queue is cut into stretches that hold at most about this many documents.
+# A source's queue is cut into stretches of at most about this many documents, and into enough to fill every task.
 STRETCH_ROWS = 20_000
 
 
@@ -81,7 +81,8 @@ def training_order(
 
 def _placed(docs: DataFrame, schedules: DataFrame, mix: Mix, stretch_rows: int) -> DataFrame:
     """The columns of :func:`assign_positions`, beside each input row packed as ``row``."""
-    stretch_bits = (docs.count() // stretch_rows).bit_length() + 1
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    stretch_bits = max(docs.count() // stretch_rows, tasks).bit_length() + 1
     rows = docs.select(
         F.struct("*").alias("row"),
         "source",
