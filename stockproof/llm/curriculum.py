@@ -83,12 +83,12 @@ def _placed(docs: DataFrame, schedules: DataFrame, mix: Mix, stretch_rows: int)
     """The columns of :func:`assign_positions`, beside each input row packed as ``row``."""
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     stretch_bits = max(docs.count() // stretch_rows, tasks).bit_length() + 1
-    rows = docs.select(
-        F.struct("*").alias("row"),
-        "source",
-        word_count("text").alias("size"),
-        F.xxhash64(F.lit(mix.seed), "doc_id", "text").alias("draw"),
-    ).withColumn("stretch", F.struct("source", F.shiftright("draw", 64 - stretch_bits).alias("number")))
+    stretch = F.struct("source", F.shiftright("draw", 64 - stretch_bits).alias("number"))
+
+    # The input's columns travel under neutral names, and not as one struct, so that unused ones are pruned.
+    own = {f"own_{place}": name for place, name in enumerate(docs.columns)}
+    rows = docs.select("*", "source", word_count("text"), F.xxhash64(F.lit(mix.seed), "doc_id", "text"))
+    rows = rows.toDF(*own, "source", "size", "draw").withColumn("stretch", stretch)
 
     sizes = materialize(rows.groupBy("stretch").agg(F.sum("size").alias("size"))).select("stretch.source", "*")
     sources = _with_targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), schedules, mix)
@@ -101,7 +101,8 @@ def _placed(docs: DataFrame, schedules: DataFrame, mix: Mix, stretch_rows: int)
     epochs = F.array(*(F.col("middle") + epoch * F.col("source_size") for epoch in range(mix.max_epochs)))
     demanded = F.filter(epochs, lambda middle: (F.col("size") > 0) & (middle < F.col("target")))
     positions = F.transform(demanded, lambda middle: _moment(middle / F.col("target")))
-    return queued.select("row", "size", "source_size", "target", positions.alias("positions"))
+    row = F.struct(*(F.col(neutral).alias(name) for neutral, name in own.items()))
+    return queued.select(row.alias("row"), "size", "source_size", "target", positions.alias("positions"))
 
 
 def _before(column: Column | str, window: Window) -> Column:
