@@ -204,8 +204,9 @@ class _Search:
     def _pieces(self, block: _Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Cut all windows into pieces of at most ``length``: their addresses, starts and numbers of windows."""
         parts = []
-        for first, stop in stretches(np.diff(block.bounds), SLICE_BYTES):
-            bounds = block.bounds[first : stop + 1]
+        for first in range(0, len(block.data) + 1, SLICE_BYTES):
+            # Slices overlap by less than a window, so each window lies whole in exactly one.
+            bounds = np.unique(np.clip(block.bounds, first, first + SLICE_BYTES + self.length - 1))
             anchors = _anchors(block.data[bounds[0] : bounds[-1]], bounds - bounds[0], self.length)
             starts = np.flatnonzero(run_starts(anchors))
             windows = np.diff(starts, append=len(anchors)) * (anchors[starts] != 0)

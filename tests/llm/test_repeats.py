@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from stockproof.llm import queries, suffix_array
+from stockproof.llm.batches import SLICE_BYTES
 from stockproof.llm.repeats import remove_repeats
 from tests.llm.corpora import ODD_TEXTS, documents, edited, in_order, prose, with_clashing
 from tests.support import read_rows, rows
@@ -64,6 +65,14 @@ def test_removal_equals_brute_force_with_and_without_hot_anchors(docs_of, corpus
     assert rows(result, "doc_id", "n_bytes", "kept", "removed.start", "removed.end") == brute_force(corpus, length)
 
 
+def test_no_window_is_lost_where_a_long_text_is_sliced(docs_of):
+    text = "".join(random.Random(2).choices("abcdefghijklmnop", k=SLICE_BYTES + 500))
+    for shift in (-1, 0):
+        start = SLICE_BYTES + shift
+        docs = documents([text], first_id=1) + [{"doc_id": 2, "text": text[start : start + 50]}]
+        assert rows(remove_repeats(docs_of(docs)), "doc_id", "kept") == [(1, text.encode()), (2, b"")]
+
+
 def test_the_query_is_right_and_shuffles_the_texts_once(spark, data_dir):
     result = queries.repeated_passages(spark, str(data_dir / "sf0.001"))
     assert rows(result) == [
