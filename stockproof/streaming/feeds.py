@@ -24,9 +24,9 @@ def replay(spark: SparkSession, source: str, name: str, store: Store, batches: i
     A table with enough files is streamed where it lies. One with fewer is first dealt out over more, in the
     job's own store, where a restarted job finds the same files again.
     """
-    table = read_table(spark, source, name)
-    folder, file_count = table_path(source, name), len(table.inputFiles())
-    feed = f"feeds/{name}"
+    table, landed = read_table(spark, source, name), Store(spark, source)
+    folder = landed.folders(name)[0] if name in landed.names else table_path(source, name)
+    feed, file_count = f"feeds/{name}", len(table.inputFiles())
     if feed in store.names or file_count < max(batches, 2):
         file_count = max(batches, math.ceil(estimated_bytes(table) / PIECE_BYTES))
         folder = _deal_out(table, file_count, store, feed)

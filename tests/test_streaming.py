@@ -7,6 +7,7 @@ from pathlib import Path
 
 from stockproof import Store
 from stockproof.defaults import DEFAULTS
+from stockproof.sources.snapshot import land_snapshot, snapshot_folder
 from stockproof.streaming import queries
 from stockproof.streaming.feeds import watch
 from stockproof.streaming.job import StreamJob
@@ -132,6 +133,12 @@ def test_a_table_of_many_files_is_streamed_where_it_lies_and_resumed(spark, tmp_
     assert not Path(output, "feeds").exists()
 
 
+def test_a_landed_snapshot_can_be_streamed(spark, edge, tmp_path):
+    land_snapshot(edge.replace(movements=edge.movements.repartition(3)), str(tmp_path), DEFAULTS.as_of)
+    found = queries.stream_movement_audit(spark, snapshot_folder(str(tmp_path), DEFAULTS.as_of))
+    assert values(found, "movement_id") == [100, 107, 110, 201, 202, 203]
+
+
 def test_a_single_file_that_has_grown_is_replayed_without_double_counting(spark, tmp_path):
     def total_after(size: int) -> int:
         log = [change(number, "insert") for number in range(size)]
