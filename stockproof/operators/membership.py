@@ -46,15 +46,8 @@ class BloomFilter:
         words = [F.bit_or(mask).alias(word) for word, mask in self._masks.items()]
         return rows.groupBy(self._block.alias("block")).agg(*words).dropna(subset="block")
 
-    def maybe_in(self, rows: DataFrame, blocks: DataFrame) -> DataFrame:
-        """All rows whose key went into ``blocks``, and those of a few other keys."""
-        return self._probe(rows, blocks, "left_semi")
-
     def surely_not_in(self, rows: DataFrame, blocks: DataFrame) -> DataFrame:
-        """The rows that :meth:`maybe_in` leaves out, among them all whose key holds a null."""
-        return self._probe(rows, blocks, "left_anti")
-
-    def _probe(self, rows: DataFrame, blocks: DataFrame, how: str) -> DataFrame:
+        """Nearly all rows whose key did not go into ``blocks``, among them all whose key holds a null, and no other."""
         bits_set = [F.col(word).bitwiseAND(mask) == mask for word, mask in self._masks.items()]
         side = F.broadcast(blocks) if self._may_broadcast else blocks
-        return rows.join(side, [self._block == F.col("block"), *bits_set], how)
+        return rows.join(side, [self._block == F.col("block"), *bits_set], "left_anti")
