@@ -4,6 +4,10 @@ Exact copies become one text with a count. An LSH forest names each text's candi
 *blocks* of bounded size, near their candidates, and travel to a *tile* for each block that holds any candidate of
 theirs. A tile verifies its texts exactly and returns one row per text, so no list of pairs is ever built, and a
 pair meets in only one tile, so no link is counted twice.
+
+A huge group of near copies would need a tile for every two of its blocks. Each such block therefore first finds its
+*centre*, the shingles that most of its texts hold. Texts close enough to the same centre form a *core*: they are
+provably linked to one another, so their links are counted without comparing them, whichever blocks they came from.
 """
 
 import numpy as np
@@ -11,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockproof.llm.batches import bounds_of, run_starts, slices, whole_text
+from stockproof.llm.batches import bounds_of, mix, run_starts, slices, whole_text
 from stockproof.llm.lsh_forest import Forest, probes
 from stockproof.llm.shingles import shingle_hashes
 from stockproof.operators.graph import connected_components
@@ -34,14 +38,14 @@ def near_duplicate_classes(
     """One row per input row: ``doc_id``, ``class_id`` and ``n_links``.
 
     Two rows are linked if their sets of shingles have at least this Jaccard ``similarity``. A class is what links
-    connect, and ``class_id`` its least ``doc_id``. Every link is verified on the whole sets, with shingles
-    told apart by 64-bit hashes. One right at the threshold is found with probability ``recall`` or more, and the
-    risk falls steeply above it. Reruns agree.
+    connect, and ``class_id`` its least ``doc_id``. Every link is verified on the whole sets, directly or through a
+    centre, with shingles told apart by 64-bit hashes. One right at the threshold is found with probability
+    ``recall`` or more, and the risk falls steeply above it. Reruns agree.
 
     A null text is empty, and texts without words are copies of one another. A repeated row is linked to its twin.
     A null id names its class only if the class has no other. Columns other than ``doc_id`` and ``text`` are ignored.
     """
-    classes = _classes_of_texts(docs, similarity, recall, forest, block_texts)
+    classes = _classes_of_texts(docs, similarity, recall, forest, block_texts, count_links=True)
     members = attach(docs.select("doc_id", _digest().alias("digest")), classes, "digest", "inner")
     return members.select("doc_id", F.col("keeper.doc_id").alias("class_id"), "n_links")
 
@@ -54,7 +58,7 @@ def drop_near_duplicates(
     block_texts: int = BLOCK_TEXTS,
 ) -> DataFrame:
     """Keep exactly one row, with all its columns, of each of the :func:`near_duplicate_classes`: the least id."""
-    classes = _classes_of_texts(docs, similarity, recall, forest, block_texts)
+    classes = _classes_of_texts(docs, similarity, recall, forest, block_texts, count_links=False)
     keepers = classes.where(F.col("digest") == F.col("keeper.digest")).select("keeper")
     rows = docs.select(_identity(F.col("doc_id"), _digest()).alias("keeper"), F.struct("*").alias("row"))
     twin = F.row_number().over(Window.partitionBy("keeper").orderBy("keeper"))
@@ -70,32 +74,49 @@ def _identity(doc_id: Column, digest: Column) -> Column:
     return F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), digest.alias("digest"))
 
 
-def _classes_of_texts(docs: DataFrame, similarity: float, recall: float, forest: Forest, block_texts: int) -> DataFrame:
-    """For each distinct text: its ``digest``, ``n_links``, and the identity of its class's first row as ``keeper``."""
-    spare_trees = forest.spare_trees(similarity, recall)
+def _classes_of_texts(
+    docs: DataFrame, similarity: float, recall: float, forest: Forest, block_texts: int, count_links: bool
+) -> DataFrame:
+    """For each distinct text: its ``digest``, its class's first row as ``keeper``, and if asked for its ``n_links``."""
+    spare_trees, width = forest.spare_trees(similarity, recall), forest.width
     texts = materialize(_distinct_texts(docs, forest))
     shared_nodes = materialize(forest.shared_nodes(texts))
-    searches = materialize(_in_blocks(materialize(probes(shared_nodes, spare_trees)), texts, block_texts))
+    sized = materialize(probes(shared_nodes, spare_trees)).join(texts.drop("signature"), "text_no")
+    probing = materialize(_in_blocks(sized, block_texts))
 
+    # The corpus is joined once, and both later passes read only the texts that have candidates.
     rows = docs.select(_identity(F.col("doc_id"), _digest()).alias("identity"), whole_text("text").alias("text"))
-    visitors = rows.join(searches.drop("prefixes").join(_tiles(searches, shared_nodes), "text_no"), "identity")
-    width = forest.width
+    fetched = materialize(rows.join(probing, "identity").select("text_no", "block", "parts", "copies", "text"))
+    cores = materialize(
+        fetched.where(F.col("parts") > 1)
+        .groupBy("block")
+        .applyInArrow(lambda some: _core(some, width, similarity, count_links), "text_no long, copies long, core long")
+    )
+    rehomed = probing.join(cores.drop("copies"), "text_no", "left").withColumn("home", F.coalesce("core", "home"))
+    reblocked = _in_blocks(rehomed.drop("block", "parts"), block_texts)
+    searches = materialize(reblocked.select("text_no", "copies", "prefixes", "core", "block"))
+
+    itineraries = searches.join(_tiles(searches, shared_nodes), "text_no")
+    visitors = fetched.select("text_no", "text").join(itineraries, "text_no")
     linked = materialize(
         visitors.select(F.inline("tiles"), "text_no", "block", "copies", "text")
         .groupBy("lower", "upper")
         .applyInArrow(lambda tile: _verify(tile, width, similarity), "text_no long, links long, root long")
+        .unionByName(_links_within(cores))
     )
 
     components = connected_components(linked.select(F.col("text_no").alias("left"), F.col("root").alias("right")))
     links = linked.groupBy("text_no").agg(F.sum("links").alias("links"))
-    members = materialize(components.toDF("text_no", "class").join(links, "text_no").join(searches, "text_no"))
+    named = links.join(probing.select("text_no", "identity"), "text_no")
+    members = materialize(components.toDF("text_no", "class").join(named, "text_no"))
     keepers = members.groupBy("class").agg(F.min("identity").alias("keeper"))
     classes = attach(members, keepers, "class").select("text_no", "keeper", "links")
-    return texts.join(classes, "text_no", "left").select(
+    described = texts.join(classes, "text_no", "left").select(
         "identity.digest",
         F.coalesce("keeper", "identity").alias("keeper"),
         (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
     )
+    return described if count_links else described.drop("n_links")
 
 
 def _distinct_texts(docs: DataFrame, forest: Forest) -> DataFrame:
@@ -112,55 +133,94 @@ def _distinct_texts(docs: DataFrame, forest: Forest) -> DataFrame:
     return merged.drop("digest").withColumn("text_no", F.monotonically_increasing_id())
 
 
-def _in_blocks(searches: DataFrame, texts: DataFrame, block_texts: int) -> DataFrame:
-    """Texts with the same home form a block, or as many as their number and size call for."""
-    sized = searches.join(texts.drop("signature"), "text_no")
+def _in_blocks(searches: DataFrame, block_texts: int) -> DataFrame:
+    """Texts with the same home form a ``block``, or as many ``parts`` as their number and size call for."""
     parts = F.ceil(F.greatest(F.count("*") / block_texts, F.sum("bytes") / BLOCK_BYTES))
-    homes = sized.groupBy("home").agg(parts.alias("parts"))
+    homes = searches.groupBy("home").agg(parts.alias("parts"))
     block = F.xxhash64("home", F.pmod(F.xxhash64("identity"), F.col("parts")))
-    return attach(sized, homes, "home").select("text_no", "identity", "copies", "prefixes", block.alias("block"))
+    return attach(searches, homes, "home").withColumn("block", block)
 
 
 def _tiles(searches: DataFrame, shared_nodes: DataFrame) -> DataFrame:
-    """For each ``text_no``, the ``tiles`` that pair its block with those of its candidates."""
-    blocks = searches.select("text_no", F.col("block").alias("other"))
-    blocks_by_node = shared_nodes.join(blocks, "text_no").select("prefix", "other").distinct()
-    probed = searches.select("text_no", "block", F.explode("prefixes").alias("prefix"))
+    """For each ``text_no``, the ``tiles`` that pair its block with those of its candidates outside its own core."""
+    blocks = searches.select("text_no", F.col("core").alias("other_core"), F.col("block").alias("other"))
+    under_nodes = shared_nodes.select("text_no", "prefix").join(blocks, "text_no")
+    blocks_by_node = materialize(under_nodes.drop("text_no").distinct())
+    probed = searches.select("text_no", "core", "block", F.explode("prefixes").alias("prefix"))
+    # A text meets the cores under a node before their blocks, so that those of its own core are never listed.
+    met = attach(probed, blocks_by_node.drop("other").distinct(), "prefix", "inner")
+    foreign = met.where(F.coalesce(F.col("core") != F.col("other_core"), F.lit(True)))
     tile = F.struct(F.least("block", "other").alias("lower"), F.greatest("block", "other").alias("upper"))
-    return attach(probed, blocks_by_node, "prefix", "inner").groupBy("text_no").agg(F.collect_set(tile).alias("tiles"))
+    paired = attach(foreign, blocks_by_node, ["prefix", "other_core"], "inner")
+    return paired.groupBy("text_no").agg(F.collect_set(tile).alias("tiles"))
+
+
+def _links_within(cores: DataFrame) -> DataFrame:
+    """What :func:`_verify` would give if each core were one tile."""
+    totals = cores.groupBy("core").agg(F.sum("copies").alias("rows"), F.min("text_no").alias("root"))
+    return attach(cores, totals, "core").select("text_no", (F.col("rows") - F.col("copies")).alias("links"), "root")
+
+
+def _core(block: pa.Table, width: int, similarity: float, count_links: bool) -> pa.Table:
+    """The texts of a block that belong to the ``core`` around its centre, which is named by a hash of the centre.
+
+    Two texts have in common at least the centre less what each lacks of it, and together at most the centre plus
+    what each adds. A text is inside if that bound reaches ``similarity`` with another just as far out. Where links
+    are not counted it is enough to be connected, so all that the block connects with such a text are inside too.
+    """
+    block = _one_row_per_text(block)
+    hashes, owners = _distinct_shingles(block["text"].combine_chunks(), width)
+    opens = run_starts(hashes)
+    shingle = np.cumsum(opens) - 1
+    is_central = (2 * np.bincount(shingle) > len(block))[shingle]
+    centre = hashes[opens & is_central]
+    held, added = (np.bincount(owners[some], minlength=len(block)) for some in (is_central, ~is_central))
+    inside = (2 * held - len(centre)) / (len(centre) + 2 * added) >= similarity
+    if not count_links and not inside.all():
+        roots = _roots(_similarities(hashes, owners) >= similarity)
+        inside = np.isin(roots, roots[inside])
+    core = np.full(len(block), mix(centre).view(np.int64).sum())
+    return pa.table({"text_no": block["text_no"], "copies": block["copies"], "core": core}).filter(inside)
 
 
 def _verify(tile: pa.Table, width: int, similarity: float) -> pa.Table:
     """For each text with links in a tile: how many rows it is linked to, and the least text it is connected with."""
-    numbers, rows = np.unique(tile["text_no"].to_numpy(), return_index=True)
-    tile = tile.take(rows)
-    common = _common_shingles(tile["text"].combine_chunks(), width)
-    sizes = common.diagonal()
-    linked = common / (sizes[:, None] + sizes - common) >= similarity
+    tile = _one_row_per_text(tile)
+    numbers = tile["text_no"].to_numpy()
+    linked = _similarities(*_distinct_shingles(tile["text"].combine_chunks(), width)) >= similarity
     sides = numbers if tile["lower"][0] == tile["upper"][0] else tile["block"].to_numpy()
     linked &= sides[:, None] != sides
     links = linked @ tile["copies"].to_numpy()
     return pa.table({"text_no": numbers, "links": links, "root": numbers[_roots(linked)]}).filter(links > 0)
 
 
-def _common_shingles(texts: pa.Array, width: int) -> np.ndarray:
-    """How many distinct shingles each two texts have in common, as a product of 0/1 matrices."""
+def _one_row_per_text(rows: pa.Table) -> pa.Table:
+    """In order of ``text_no``. A row that the input repeats arrives more than once."""
+    return rows.take(np.unique(rows["text_no"].to_numpy(), return_index=True)[1])
+
+
+def _distinct_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending hashes of all shingles, once for each text that holds them, and the places of those texts."""
     parts = [shingle_hashes(some, width) for some in slices(texts)]
     hashes = np.concatenate([hashes for hashes, _ in parts])
     owners = np.repeat(np.arange(len(texts)), np.concatenate([np.diff(bounds) for _, bounds in parts]))
     order = np.argsort(hashes, kind="stable")
     distinct = order[run_starts(hashes[order]) | run_starts(owners[order])]
-    opens, owners = run_starts(hashes[distinct]), owners[distinct]
+    return hashes[distinct], owners[distinct]
+
 
+def _similarities(hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """The Jaccard similarity of each two texts. Their common shingles are counted as a product of 0/1 matrices."""
+    opens, sizes = run_starts(hashes), np.bincount(owners)
     is_shared = ~(opens & np.roll(opens, -1))
     holders, columns = owners[is_shared], bounds_of(opens[is_shared])[1:] - 1
-    common = np.zeros((len(texts), len(texts)), np.int64)
+    common = np.zeros((len(sizes), len(sizes)), np.int64)
     for some in np.split(np.arange(len(columns)), np.flatnonzero(run_starts(columns // _SHINGLES_AT_ONCE))[1:]):
-        holds = np.zeros((len(texts), _SHINGLES_AT_ONCE), np.float32)
+        holds = np.zeros((len(sizes), _SHINGLES_AT_ONCE), np.float32)
         holds[holders[some], columns[some] % _SHINGLES_AT_ONCE] = 1
         common += (holds @ holds.T).astype(np.int64)
-    np.fill_diagonal(common, np.bincount(owners))
-    return common
+    np.fill_diagonal(common, sizes)
+    return common / (sizes[:, None] + sizes - common)
 
 
 def _roots(linked: np.ndarray) -> np.ndarray:

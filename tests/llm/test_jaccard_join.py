@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from stockproof.llm import queries
+from stockproof.llm import jaccard_join, queries
 from stockproof.llm.jaccard_join import drop_near_duplicates, near_duplicate_classes
 from stockproof.llm.lsh_forest import Forest, probes
 from stockproof.llm.shingles import min_hashes, shingle_hashes
@@ -71,6 +71,39 @@ def test_one_row_of_each_class_stays_with_its_columns(docs_of):
     assert rows(kept, "doc_id", "text", "keeper") == in_order((*content[row], "mine") for row in (1, 3, 4, 6))
 
 
+@pytest.fixture
+def tiles_visited(monkeypatch) -> list[int]:
+    """Is filled with the number of tiles that each text travels to."""
+    counts, plan_tiles = [], jaccard_join._tiles
+
+    def counting(*tables):
+        tiles = materialize(plan_tiles(*tables))
+        counts.extend(len(row.tiles) for row in tiles.collect())
+        return tiles
+
+    monkeypatch.setattr(jaccard_join, "_tiles", counting)
+    return counts
+
+
+def test_a_large_group_of_near_copies_is_compared_only_with_its_outliers(docs_of, tiles_visited):
+    rng = random.Random(11)
+    original = prose(rng, 184)
+    # Of 180 shingles, two edits far apart change exactly as many as a core allows.
+    texts = [edited(rng, original, edits) for edits in [1, 2] * 320 + [3, 3, 4, 5]]
+    corpus = documents(texts + texts[:20])
+    assert rows(near_duplicate_classes(docs_of(corpus), block_texts=16)) == brute_force(corpus)
+    assert sum(tiles_visited) < 4 * len(texts)
+
+
+def test_dropping_needs_no_tiles_for_texts_that_their_own_blocks_connect(docs_of, tiles_visited):
+    rng = random.Random(12)
+    originals = [prose(rng, 184) for _ in range(2)]
+    corpus = documents(edited(rng, text, edits) for text in originals for edits in [1, 3] * 200 + [9])
+    kept = drop_near_duplicates(docs_of(corpus), block_texts=32)
+    assert rows(kept, "doc_id") == sorted({(class_id,) for _, class_id, _ in brute_force(corpus)})
+    assert sum(tiles_visited) < 2 * len(corpus)
+
+
 def test_pairs_at_the_threshold_match_as_often_as_the_recall_bound_assumes():
     rng, forest = random.Random(9), Forest()
     wholes = [prose(rng, 104).split() for _ in range(1500)]
