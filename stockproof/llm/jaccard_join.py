@@ -142,17 +142,22 @@ def _in_blocks(searches: DataFrame, block_texts: int) -> DataFrame:
 
 
 def _tiles(searches: DataFrame, shared_nodes: DataFrame) -> DataFrame:
-    """For each ``text_no``, the ``tiles`` that pair its block with those of its candidates outside its own core."""
+    """For each ``text_no``, the ``tiles`` that pair its block with those of its candidates outside its own core.
+
+    The blocks of one core, or of none, under a node are its *reach*. Most nodes of a group have the same reach, so
+    a text lists the blocks of each distinct reach once, and those of its own core never.
+    """
     blocks = searches.select("text_no", F.col("core").alias("other_core"), F.col("block").alias("other"))
     under_nodes = shared_nodes.select("text_no", "prefix").join(blocks, "text_no")
-    blocks_by_node = materialize(under_nodes.drop("text_no").distinct())
+    blocks_by_node, node = materialize(under_nodes.drop("text_no").distinct()), ["prefix", "other_core"]
+    reaches = blocks_by_node.groupBy(*node).agg(F.bit_xor("other").alias("reach"))
+    blocks_by_reach = attach(blocks_by_node, reaches, node).select("reach", "other").distinct()
+
     probed = searches.select("text_no", "core", "block", F.explode("prefixes").alias("prefix"))
-    # A text meets the cores under a node before their blocks, so that those of its own core are never listed.
-    met = attach(probed, blocks_by_node.drop("other").distinct(), "prefix", "inner")
-    foreign = met.where(F.coalesce(F.col("core") != F.col("other_core"), F.lit(True)))
+    is_foreign = F.coalesce(F.col("core") != F.col("other_core"), F.lit(True))
+    met = attach(probed, reaches, "prefix", "inner").where(is_foreign).select("text_no", "block", "reach").distinct()
     tile = F.struct(F.least("block", "other").alias("lower"), F.greatest("block", "other").alias("upper"))
-    paired = attach(foreign, blocks_by_node, ["prefix", "other_core"], "inner")
-    return paired.groupBy("text_no").agg(F.collect_set(tile).alias("tiles"))
+    return attach(met, blocks_by_reach, "reach", "inner").groupBy("text_no").agg(F.collect_set(tile).alias("tiles"))
 
 
 def _links_within(cores: DataFrame) -> DataFrame:
