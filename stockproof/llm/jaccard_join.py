@@ -25,6 +25,7 @@ from stockproof.workspace import materialize
 BLOCK_TEXTS = 512
 BLOCK_BYTES = 4 << 20
 
+_HOME_JUMPS = 2
 _SHINGLES_AT_ONCE = 2048
 
 
@@ -81,8 +82,8 @@ def _classes_of_texts(
     spare_trees, width = forest.spare_trees(similarity, recall), forest.width
     texts = materialize(_distinct_texts(docs, forest))
     shared_nodes = materialize(forest.shared_nodes(texts))
-    sized = materialize(probes(shared_nodes, spare_trees)).join(texts.drop("signature"), "text_no")
-    probing = materialize(_in_blocks(sized, block_texts))
+    gathered = _with_common_homes(materialize(probes(shared_nodes, spare_trees)))
+    probing = materialize(_in_blocks(materialize(gathered.join(texts.drop("signature"), "text_no")), block_texts))
 
     # The corpus is joined once, and both later passes read only the texts that have candidates.
     rows = docs.select(_identity(F.col("doc_id"), _digest()).alias("identity"), whole_text("text").alias("text"))
@@ -133,6 +134,15 @@ def _distinct_texts(docs: DataFrame, forest: Forest) -> DataFrame:
     return merged.drop("digest").withColumn("text_no", F.monotonically_increasing_id())
 
 
+def _with_common_homes(searches: DataFrame) -> DataFrame:
+    """Move each text on to the home of its home, so that a loose group fills a few blocks instead of starting many."""
+    homes = searches.select("text_no", "home")
+    for _ in range(_HOME_JUMPS):
+        moved = attach(homes, homes.toDF("home", "onward"), "home")
+        homes = moved.select("text_no", F.coalesce("onward", "home").alias("home"))
+    return searches.drop("home").join(homes, "text_no")
+
+
 def _in_blocks(searches: DataFrame, block_texts: int) -> DataFrame:
     """Texts with the same home form a ``block``, or as many ``parts`` as their number and size call for."""
     parts = F.ceil(F.greatest(F.count("*") / block_texts, F.sum("bytes") / BLOCK_BYTES))
