@@ -19,6 +19,7 @@ from stockproof.llm.batches import (
     SLICE_BYTES,
     bounds_of,
     flatten,
+    is_blank,
     lists,
     slices,
     stretches,
@@ -33,6 +34,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The library is handed words in slices of this size.
 _CALL_BYTES = 1 << 16
 
+# The first two UTF-8 bytes of all white space beyond ASCII.
+_WIDE_BLANK_STARTS = (0xC285, 0xC2A0, 0xE19A, 0xE280, 0xE281, 0xE380)
+
 
 def byte_characters() -> list[str]:
     """The character that stands for each byte: itself if it is visible in Latin-1, else the next from U+0100."""
@@ -161,20 +165,31 @@ def _encode(tokenizer: Tokenizer, token_sizes: np.ndarray, batch: pa.Array) -> I
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts where their ASCII characters alone show that a match of the pattern starts.
+    """Cut texts where their bytes alone show that a match of the pattern starts, in any script.
 
-    That is so at a space next to a visible character, and wherever a letter is followed by something else.
+    That is so at the last blank before a visible character, and after that blank too unless it is a space. It is also
+    so at a space after a visible ASCII character, and wherever an ASCII letter is followed by other ASCII.
     """
     data, bounds = flatten(texts)
-    visible, letter = (data > 0x20) & (data < 0x7F), (data | 0x20 >= ord("a")) & (data | 0x20 <= ord("z"))
-    leading_space = (data == 0x20) & (np.roll(visible, 1) | np.roll(visible, -1))
-    is_cut = np.append(leading_space | np.roll(letter, 1) & ~letter & (data < 0x80), True)
+    space, letter = data == 0x20, (data | 0x20 >= ord("a")) & (data | 0x20 <= ord("z"))
+    visible = _starts_visible(data)
+    last_blank = is_blank(data) & np.roll(visible, -1)
+    at_blank = last_blank | np.roll(last_blank & ~space, 1) | space & np.roll(visible, 1)
+    is_cut = np.append(at_blank | np.roll(letter, 1) & ~letter & (data < 0x80), True)
     is_cut[bounds[1:] - 1] = False
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     return unflatten(data, cuts).view(pa.string()), np.searchsorted(cuts, bounds)
 
 
+def _starts_visible(data: np.ndarray) -> np.ndarray:
+    """The first bytes of characters that are certainly not white space."""
+    visible = (data > 0x20) & (data < 0x7F)
+    leads = np.flatnonzero(data >= 0xC0)
+    visible[leads] = ~np.isin(data[leads].astype(np.uint16) << 8 | data[leads + 1], _WIDE_BLANK_STARTS)
+    return visible
+
+
 def _decode(batches: Iterable[pa.Array], token_bytes: pa.Array) -> Iterator[pa.Array]:
     for data, token_bounds, row_bounds in _spelled(batches, token_bytes):
         yield unflatten(data, token_bounds[row_bounds])

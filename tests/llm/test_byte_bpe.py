@@ -5,13 +5,15 @@ import hashlib
 import os
 import random
 import struct
+from itertools import product
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 import tiktoken
 
 from stockproof.llm import queries
-from stockproof.llm.byte_bpe import SPLIT_PATTERN, tokenizer_from_ranks
+from stockproof.llm.byte_bpe import SPLIT_PATTERN, _words, tokenizer_from_ranks
 from tests.llm.corpora import ODD_TEXTS, documents, in_order, prose, with_clashing
 from tests.support import rows
 
@@ -54,6 +56,19 @@ def test_the_query_equals_tiktoken(spark, folder_of, sample, tricky_texts, indep
     assert rows(queries.token_round_trip(spark, folder_of(documents=docs))) == in_order(map(expected, docs))
 
 
+def test_every_kind_of_white_space_between_scripts_equals_tiktoken(docs_of, tokenizer, independent):
+    blanks = [chr(point) for point in range(0x3001) if chr(point).isspace()] + ["\u180e", "\u200b", ""]
+    ends = ["a", ".", "'s", "я", "漢", "—", ""]
+    parts = product(ends, ["", " ", "\n"], blanks, ["", " ", "\n"], ends)
+    encoded = rows(docs_of(documents(list(map("".join, parts)))).select("doc_id", "text", tokenizer.encode("text")))
+    assert [text for _, text, ids in encoded if ids != independent.encode_ordinary(text)] == []
+
+
+def test_a_long_text_without_ascii_letters_reaches_the_library_word_by_word():
+    words, _ = _words(pa.array(["слово λέξη كلمة 漢字\nこれ " * 10_000]))
+    assert set(words.to_pylist()) == {"слово", " слово", " λέξη", " كلمة", " 漢字", "\n", "これ", "これ "}
+
+
 def test_offsets_equal_those_of_the_library(docs_of, tokenizer, tricky_texts, ranks_path):
     library = tokenizer_from_ranks(ranks_path)
     docs = with_clashing(docs_of(documents(tricky_texts)), "ids")
