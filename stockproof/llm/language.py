@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockproof.llm.batches import bounds_of, per_text, slices, structs, whole_text
+from stockproof.llm.batches import SLICE_BYTES, bounds_of, per_text, slices, structs, whole_text
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 3
@@ -51,7 +51,8 @@ def train_language_model(docs: DataFrame, hash_bits: int = 17, smoothing: float
             rows = pc.index_in(batch["lang"], pa.array(languages, pa.string())).to_numpy()
             for row in np.unique(rows):
                 for texts in slices(batch["text"].filter(rows == row)):
-                    tally[row] += np.bincount(_gram_buckets(texts, bits)[0].ravel(), minlength=1 << bits)
+                    for buckets, _, _ in _sparse_rows(*_letters(texts), bits):
+                        tally[row] += np.bincount(buckets.ravel(), minlength=1 << bits)
         cells = np.flatnonzero(tally)
         yield pa.record_batch({"cell": cells, "grams": tally.ravel()[cells]})
 
@@ -87,10 +88,13 @@ def _verdict(spark: SparkSession, model: LanguageModel) -> Column:
     bits = model.log_probabilities.shape[1].bit_length() - 1
 
     def score(texts: pa.Array) -> pa.Array:
-        buckets, bounds = _gram_buckets(texts, bits)
-        sums = [np.add.reduceat(row.take(buckets).sum(axis=0), bounds[:-1], dtype=float) for row in matrix.value]
+        letters, bounds = _letters(texts)
+        sums = np.zeros((len(names), len(texts)))
+        for buckets, starts, owners in _sparse_rows(letters, bounds, bits):
+            for total, weights in zip(sums, matrix.value):
+                total[owners] += np.add.reduceat(weights.take(buckets).sum(axis=0), starts, dtype=float)
         # Each character is part of several n-grams, but is evidence only once.
-        evidence = np.column_stack(sums) / LONGEST_GRAM + log_priors
+        evidence = sums.T / LONGEST_GRAM + log_priors
         posterior = 1 / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
         has_letter = np.diff(bounds) > 1
         language = np.where(has_letter, names[evidence.argmax(axis=1)], UNDETERMINED)
@@ -99,12 +103,22 @@ def _verdict(spark: SparkSession, model: LanguageModel) -> Column:
     return per_text(score, "language string, score double", "text")
 
 
-def _gram_buckets(texts: pa.Array, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The texts as sparse rows: ``buckets[n - 1, bounds[i]:bounds[i + 1]]`` lists the n-grams of text ``i``.
+def _sparse_rows(
+    letters: np.ndarray, bounds: np.ndarray, bits: int, step: int = SLICE_BYTES
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For ``step`` letters at a time, however long a text is: their buckets, where texts start in them, and which."""
+    for first in range(0, len(letters), step):
+        edges = np.unique(np.clip(bounds, first, first + step + LONGEST_GRAM - 1))
+        buckets = _gram_buckets(letters[first : edges[-1]], edges - first, bits)[:, :step]
+        starts = edges[edges < first + buckets.shape[1]]
+        yield buckets, starts - first, np.searchsorted(bounds, starts, "right") - 1
+
+
+def _gram_buckets(letters: np.ndarray, bounds: np.ndarray, bits: int) -> np.ndarray:
+    """``buckets[n - 1, i]`` is the bucket of the n-gram that starts at letter ``i``.
 
     Bucket 0 is kept for n-grams that would reach into the next text, and carries no weight.
     """
-    letters, bounds = _letters(texts)
     buckets = np.zeros((LONGEST_GRAM, len(letters)), np.intp)
     hashes = np.ones(len(letters) + 1, np.uint32)
     for extra, row in enumerate(buckets):
@@ -112,7 +126,7 @@ def _gram_buckets(texts: pa.Array, bits: int) -> tuple[np.ndarray, np.ndarray]:
         row[: len(hashes)] = np.maximum(hashes >> (32 - bits), 1)
         for back in range(1, extra + 1):
             row[np.maximum(bounds[1:] - back, bounds[:-1])] = 0
-    return buckets, bounds
+    return buckets
 
 
 def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -120,8 +134,7 @@ def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     padded = [f" {text} " for text in pc.utf8_lower(texts).to_pylist()]
     points = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
     bounds = bounds_of(np.array([len(text) for text in padded]))
-    is_letter = np.strings.isalpha(np.arange(points.max() + 1, dtype=np.uint32).view("U1")).take(points)
+    is_letter = np.strings.isalpha(np.arange(points.max() + 1, dtype=np.uint32).view("U1"))[points]
     wanted = is_letter | np.roll(is_letter, 1)
     wanted[bounds[:-1]] = True
-    places = np.flatnonzero(wanted)
-    return np.where(is_letter, points, _GAP)[places], np.searchsorted(places, bounds)
+    return np.where(is_letter, points, _GAP)[wanted], bounds - np.searchsorted(np.flatnonzero(~wanted), bounds)

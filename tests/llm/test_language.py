@@ -5,6 +5,8 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from stockproof.llm import language, queries
@@ -75,3 +77,16 @@ def test_ties_go_to_the_first_language_and_the_model_stays_within_its_bound(docs
 def test_with_nothing_to_learn_from_no_language_is_named(spark, folder_of, texts):
     found = queries.document_languages(spark, folder_of(documents=documents(texts)))
     assert values(found, "lang_pred") == ["und"] * len(texts)
+
+
+@pytest.mark.parametrize("step", [1, 2, 3, 7, 20])
+def test_a_text_longer_than_a_step_has_the_same_grams_as_if_it_were_whole(step):
+    texts = pa.array(["", *LESSONS["de"], "1 2", "a", *LESSONS["en"], ""])
+
+    def by_letter(step: int) -> list[tuple[int, list[int]]]:
+        found = []
+        for buckets, starts, owners in language._sparse_rows(*language._letters(texts), 17, step):
+            found += zip(np.repeat(owners, np.diff(starts, append=buckets.shape[1])), buckets.T.tolist(), strict=True)
+        return found
+
+    assert by_letter(step) == by_letter(1000)
