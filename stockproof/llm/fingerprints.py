@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stockproof.llm.batches import eight_bytes, flatten, mix, per_text, span_hashes, unflatten
+from stockproof.llm.batches import SLICE_BYTES, eight_bytes, flatten, mix, per_text, span_hashes, unflatten
 
 WINDOW_BYTES = 7
 MIN_PIECES, USUAL_PIECES, MAX_PIECES = 16, 64, 128
@@ -49,13 +49,10 @@ def likeness(one: Column | str, other: Column | str, min_common_run: int = 3) ->
 
 def _fingerprints(texts: pa.Array) -> pa.Array:
     data, bounds = flatten(texts)
-    rolling = mix(eight_bytes(data) << 8 * (8 - WINDOW_BYTES) | 1)
-    starts = np.flatnonzero(rolling & (2**LEAST_LEVEL - 1) == 0)
+    starts, levels = _triggers(data)
     owners = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, bounds)))
     inside = starts + WINDOW_BYTES < bounds[1:][owners]
-    starts, owners = starts[inside], owners[inside]
-    hashes = rolling[starts]
-    levels = np.bitwise_count(~hashes & (hashes - 1))
+    starts, owners, levels = starts[inside], owners[inside], levels[inside]
 
     by_level = np.bincount(owners * _LEVELS + levels, minlength=len(texts) * _LEVELS).reshape(-1, _LEVELS)
     cuts_by_level = np.cumsum(by_level[:, ::-1], axis=1)[:, ::-1]
@@ -67,6 +64,19 @@ def _fingerprints(texts: pa.Array) -> pa.Array:
     return pa.array([f"{1 << level}:{one}:{two}" for level, one, two in zip(chosen.tolist(), fine, coarse)])
 
 
+def _triggers(data: np.ndarray, step: int = SLICE_BYTES) -> tuple[np.ndarray, np.ndarray]:
+    """The starts of the windows that can end a piece, and their levels. Only ``step`` hashes are held at a time."""
+    starts, levels = [], []
+    for first in range(0, len(data) + 1, step):
+        windows = eight_bytes(data[first : first + step + WINDOW_BYTES])[:step]
+        rolling = mix(windows << 8 * (8 - WINDOW_BYTES) | 1)
+        places = np.flatnonzero(rolling & (2**LEAST_LEVEL - 1) == 0)
+        hashes = rolling[places]
+        starts.append(first + places)
+        levels.append(np.bitwise_count(~hashes & (hashes - 1)))
+    return np.concatenate(starts), np.concatenate(levels)
+
+
 def _signatures(data: np.ndarray, bounds: np.ndarray, cuts: np.ndarray) -> list[str]:
     edges = np.union1d(bounds, cuts)
     letters = LETTERS[span_hashes(data, edges[:-1], edges[1:]) % len(LETTERS)]

@@ -4,11 +4,12 @@ import random
 from functools import cache
 from statistics import mean
 
+import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from stockproof.llm.fingerprints import MAX_PIECES, edit_distance, fingerprint, likeness
+from stockproof.llm.fingerprints import MAX_PIECES, _triggers, edit_distance, fingerprint, likeness
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, with_clashing
 from tests.support import rows
 
@@ -68,3 +69,10 @@ def test_the_end_of_a_long_text_counts_and_only_neighbouring_block_sizes_compare
 def test_null_fingerprints_and_empty_tables(spark, docs_of):
     assert rows(spark.range(0, 1, 1, 1).select(likeness(F.lit(None).cast("string"), F.lit("4::")))) == [(None,)]
     assert rows(docs_of([]).select(fingerprint("text"))) == []
+
+
+@settings(deadline=None)
+@given(st.binary(max_size=200), st.integers(1, 40))
+def test_boundaries_do_not_depend_on_how_many_hashes_are_held(content, step):
+    data = np.frombuffer(content, np.uint8)
+    np.testing.assert_equal(_triggers(data, step), _triggers(data))
