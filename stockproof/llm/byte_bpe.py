@@ -149,19 +149,31 @@ def _token_bytes(tokenizer: Tokenizer) -> pa.Array:
 
 def _encode(tokenizer: Tokenizer, token_sizes: np.ndarray, batch: pa.Array) -> Iterator[pa.Array]:
     """Encode each distinct word of a batch once, and string the texts' ids together from those of their words."""
-    parts = [_words(texts) for texts in slices(batch)]
-    encoded = pa.chunked_array([words for words, _ in parts], pa.string()).dictionary_encode().combine_chunks()
-    calls = (
-        tokenizer.encode_batch_fast([some.to_pylist()], is_pretokenized=True, add_special_tokens=False)[0]
-        for some in slices(encoded.dictionary, _CALL_BYTES)
-    )
-    ids = np.concatenate([np.empty(0, np.int32), *(np.array(call.ids, np.int32) for call in calls)])
-    ids_by_word = lists(ids, np.searchsorted(bounds_of(token_sizes[ids]), flatten(encoded.dictionary)[1]))
+    distinct, places, text_bounds = _distinct_words(batch)
+    # Numbering the words takes several times the batch, which Arrow would otherwise keep for itself.
+    pa.default_memory_pool().release_unused()
+    calls = (_word_ids(tokenizer, token_sizes, words) for words in slices(distinct, _CALL_BYTES))
+    ids_by_word = pa.chunked_array(list(calls), pa.list_(pa.int32())).combine_chunks()
     done = 0
-    for words, text_bounds in parts:
-        in_order = ids_by_word.take(encoded.indices.slice(done, len(words)))
-        yield lists(in_order.values, in_order.offsets.to_numpy()[text_bounds])
-        done += len(words)
+    for bounds in text_bounds:
+        in_order = ids_by_word.take(places.slice(done, bounds[-1]).combine_chunks())
+        yield lists(in_order.values, in_order.offsets.to_numpy()[bounds])
+        done += bounds[-1]
+
+
+def _distinct_words(batch: pa.Array) -> tuple[pa.Array, pa.ChunkedArray, list[np.ndarray]]:
+    """The distinct words, the place of each word of the batch among them, and the texts' bounds slice by slice."""
+    parts = [_words(texts) for texts in slices(batch)]
+    numbered = pa.chunked_array([words for words, _ in parts], pa.string()).dictionary_encode().chunks
+    distinct = numbered[-1].dictionary if numbered else pa.array([], pa.string())
+    return distinct, pa.chunked_array([some.indices for some in numbered], pa.int32()), [bounds for _, bounds in parts]
+
+
+def _word_ids(tokenizer: Tokenizer, token_sizes: np.ndarray, words: pa.Array) -> pa.Array:
+    """The ids of each word, from one call of the library. The tokens' sizes tell where a word ends."""
+    (encoding,) = tokenizer.encode_batch_fast([words.to_pylist()], is_pretokenized=True, add_special_tokens=False)
+    ids = np.array(encoding.ids, np.int32)
+    return lists(ids, np.searchsorted(bounds_of(token_sizes[ids]), flatten(words)[1]))
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
