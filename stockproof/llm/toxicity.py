@@ -1,18 +1,22 @@
 """Toxicity scores from a classifier chain (Read, Pfahringer, Holmes and Frank, 2011).
 
-Categories are predicted one after another by logistic regressions. Each sees how often a document holds each of its
-telling terms, its length, and the probabilities of all earlier categories. In training, those probabilities come from
+Categories are predicted one after another by logistic regressions. Each sees how often a document holds each word and
+stem, its length, and the probabilities of all earlier categories. In training, those probabilities come from
 models that have not seen the document, so a later model trusts them only as far as they hold on new text.
+
+Every term of the examples is a feature, however rare. An adaptive elastic net keeps the many that explain nothing at
+weight 0, so that they do not add up to a verdict on a very long text.
 """
 
-import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockproof.llm.batches import (
@@ -23,24 +27,27 @@ from stockproof.llm.batches import (
     lists,
     per_text,
     run_starts,
+    slices,
     span_hashes,
-    structs,
+    stretches,
+    whole_text,
 )
+from stockproof.llm.elastic_net import TOLERANCE, Columns, fit, logits_of, sigmoid
 from stockproof.workspace import materialize
 
 MAX_EXAMPLES = 20_000
-MAX_TERMS = 256
 
 # A word also counts as its first bytes of these lengths, at most 8, which its inflected forms share.
 STEM_BYTES = (4, 5, 6, 7, 8)
 
-# The log-likelihood ratio above which a term tells of a category: chance gets there once in about 100,000 terms.
-MIN_EVIDENCE = 18.0
-
+# Roughly the error left on an example before its own rare words take weight. Below 0.5, one example is enough to teach.
+_LASSO = 0.2
 _RIDGE = 0.1
 _USUAL_TERMS = 1000
-_NEWTON_STEPS = 50
-_DAMPED = np.log2(1 + np.arange(256))
+
+# How many terms the first pass over the postings fetches. Later passes fetch more, until none is missing.
+_FIRST_FETCH = 512
+_SLICE_ENTRIES = 1 << 18
 _IS_WORD_BYTE = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 
 
@@ -58,41 +65,38 @@ def train_chain(
 ) -> Chain:
     """Fit one model per category, in the order given. ``labels`` has ``doc_id`` and a 0/1 column for each.
 
-    At most ``max_examples`` labelled rows are used, drawn by a hash of their id, each with its whole text. Spark
-    counts their terms and picks ``MAX_TERMS`` for each model; only one byte per example and picked term is collected.
+    At most ``max_examples`` labelled rows are used, drawn by a hash of their id, each with its whole text. Their
+    term counts stay in Spark; only those of terms that would improve a model are collected, as sparse columns.
 
     A row teaches only the categories for which its label is not null. Of conflicting labels the greater holds, and
     labels without a document are ignored. A category without examples gets a probability near 0 everywhere.
     """
     examples = _examples(docs, labels, categories, max_examples, folds)
-    # A model is a category and the fold it leaves out. The fold numbered ``folds`` is empty, for the final models.
-    last = len(categories) - 1
-    models = [(category, fold) for category in range(last) for fold in range(folds + 1)] + [(last, folds)]
-    picked = _telling_terms(examples, models)
-    terms = np.unique(np.concatenate(picked))
-
-    def describe(texts: pa.Array) -> pa.Array:
-        counts, lengths = _term_counts(texts, terms)
-        return structs(counts=pa.array([row.tobytes() for row in counts], pa.binary()), length=lengths)
-
-    described = examples.withColumn("text", per_text(describe, "counts binary, length int", "text"))
-    sample = described.select("draw", "fold", "labels", "text.*").toArrow()
-    sample = sample.sort_by([("draw", "ascending"), ("counts", "ascending")])
-    counts = flatten(sample["counts"].combine_chunks())[0].reshape(len(sample), len(terms))
+    length = per_text(lambda texts: pc.list_value_length(_terms(texts)), "int", "text").alias("length")
+    sample = examples.select("example", "draw", F.xxhash64("text").alias("digest"), "fold", "labels", length).toArrow()
+    sample = sample.sort_by([("draw", "ascending"), ("digest", "ascending")])
+    postings = _postings(examples, sample["example"].to_numpy())
     known = pc.list_flatten(sample["labels"]).fill_null(-1).to_numpy().reshape(-1, len(categories))
-    fold_of, basics = sample["fold"].to_numpy(), _basics(sample["length"].to_numpy())
-
-    out_of_fold = np.zeros(known.shape)
-    weights = np.zeros((len(categories), len(terms) + basics.shape[1] + len(categories)))
-    for (category, left_out), own_terms in zip(models, picked):
-        columns = np.searchsorted(terms, own_terms)
-        inputs = np.column_stack([_DAMPED[counts[:, columns]], basics, out_of_fold[:, :category]])
-        unseen = fold_of == left_out
-        seen = ~unseen & (known[:, category] >= 0)
-        fitted = _fit_logistic(inputs[seen], known[seen, category], constant=len(columns))
-        out_of_fold[unseen, category] = _sigmoid(inputs[unseen] @ fitted)
-        if left_out == folds:
-            weights[category, [*columns, *range(len(terms), len(terms) + basics.shape[1] + category)]] = fitted
+    fold_of, inputs = sample["fold"].to_numpy(), _basics(sample["length"].to_numpy())
+
+    finals = []
+    for category in range(len(categories)):
+        # Each model leaves out a fold. The fold numbered ``folds`` is empty, for the final model.
+        left_out = range(folds + 1) if category < len(categories) - 1 else [folds]
+        taught = [np.where(fold_of == fold, -1, known[:, category]) for fold in left_out]
+        own_terms, columns, models = _fit_on_all_terms(postings, inputs, taught)
+        out_of_fold = np.zeros(len(sample))
+        for fold, fitted in zip(left_out, models):
+            out_of_fold[fold_of == fold] = sigmoid(logits_of(columns, inputs, fitted))[fold_of == fold]
+        inputs = np.column_stack([inputs, out_of_fold])
+        of_terms, of_inputs = np.split(models[-1], [len(own_terms)])
+        finals.append((own_terms[of_terms != 0], of_terms[of_terms != 0], of_inputs))
+
+    terms = np.unique(np.concatenate([own_terms for own_terms, *_ in finals]))
+    weights = np.zeros((len(categories), len(terms) + inputs.shape[1]))
+    for row, (own_terms, of_terms, of_inputs) in zip(weights, finals):
+        row[np.searchsorted(terms, own_terms)] = of_terms
+        row[len(terms) : len(terms) + len(of_inputs)] = of_inputs
     return Chain(list(categories), terms, weights)
 
 
@@ -105,10 +109,15 @@ def score_categories(docs: DataFrame, chain: Chain) -> DataFrame:
     terms, weights = chain.terms, chain.weights
 
     def predict(texts: pa.Array) -> pa.Array:
-        counts, lengths = _term_counts(texts, terms)
-        inputs = np.column_stack([_DAMPED[counts], _basics(lengths), np.zeros((len(texts), len(weights)))])
-        for category, row in enumerate(weights):
-            inputs[:, category - len(weights)] = _sigmoid(inputs @ row)
+        term_lists = _terms(texts)
+        found = pc.index_in(term_lists.values, pa.array(terms))
+        holders = pc.list_parent_indices(term_lists).filter(found.is_valid())
+        columns, rows, counts = _counted(found.drop_null().to_numpy(), holders.to_numpy())
+        inputs = _basics(pc.list_value_length(term_lists).to_numpy())
+        for row in weights:
+            from_terms = np.bincount(rows, row[columns] * _damped(counts), len(texts))
+            from_inputs = inputs @ row[len(terms) : len(terms) + inputs.shape[1]]
+            inputs = np.column_stack([inputs, sigmoid(from_terms + from_inputs)])
         return lists(inputs[:, -len(weights) :].ravel(), np.arange(len(texts) + 1) * len(weights))
 
     probabilities = per_text(predict, "array<double>", "text")
@@ -121,42 +130,76 @@ def _examples(docs: DataFrame, labels: DataFrame, categories: Sequence[str], lim
     labelled = labels.groupBy("doc_id").agg(marks.alias("labels")).join(docs.select("doc_id"), "doc_id", "left_semi")
     drawn = materialize(labelled.withColumn("draw", F.xxhash64("doc_id")).orderBy("draw").limit(limit))
     found = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-    examples = materialize(found.withColumn("fold", F.pmod("draw", F.lit(folds))))
+    numbered = found.withColumn("example", F.monotonically_increasing_id())
+    examples = materialize(numbered.withColumn("fold", F.pmod("draw", F.lit(folds))))
     # Repeated ids can bring more rows than were drawn.
     return examples if examples.count() <= limit else materialize(examples.orderBy("draw", "text").limit(limit))
 
 
-def _telling_terms(examples: DataFrame, models: Sequence[tuple[int, int]]) -> list[np.ndarray]:
-    """For each model, the terms most clearly tied to its category, judged only on the examples that it may see."""
-
-    def tally(category: int, left_out: int) -> Column:
-        label = F.when(F.col("fold") != left_out, F.col("labels")[category])
-        return F.struct(F.count_if(label == 1).alias("positive"), F.count_if(label == 0).alias("negative"))
+def _postings(examples: DataFrame, order: np.ndarray) -> DataFrame:
+    """Every ``term`` with its ``entries``: an example's place in ``order`` in the upper 32 bits, its count below."""
 
-    tallies = F.array(*(tally(*model) for model in models))
-    totals = examples.agg(tallies).first()[0]
-    term = F.explode(F.array_distinct(per_text(_terms, "array<long>", "text")))
-    by_term = examples.select("fold", "labels", term.alias("term")).groupBy("term").agg(tallies.alias("tallies"))
-    evidence = F.array(*(_evidence(F.col("tallies")[place], *total) for place, total in enumerate(totals)))
-    best = (
-        by_term.select("term", F.posexplode(evidence).alias("model", "evidence"))
-        .where(F.col("evidence") >= MIN_EVIDENCE)
-        .withColumn("rank", F.row_number().over(Window.partitionBy("model").orderBy(F.desc("evidence"), "term")))
-        .where(F.col("rank") <= MAX_TERMS)
-        .toArrow()
-    )
-    return [np.sort(best["term"].to_numpy()[best["model"].to_numpy() == place]) for place in range(len(models))]
+    def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = pc.index_in(batch["example"], pa.array(order)).to_numpy().astype(np.int64)
+            for texts in slices(batch["text"]):
+                term_lists = _terms(texts)
+                coded, holders = term_lists.values.dictionary_encode(), pc.list_parent_indices(term_lists)
+                columns, rows, counts = _counted(coded.indices.to_numpy(), holders.to_numpy())
+                entries = lists(places[rows] << 32 | counts, bounds_of(np.bincount(columns)))
+                yield pa.record_batch({"term": coded.dictionary, "entries": entries})
+                places = places[len(texts) :]
 
+    texts = examples.select("example", whole_text("text").alias("text"))
+    by_term = texts.mapInArrow(invert, "term long, entries array<long>").repartition("term").groupBy("term")
+    return materialize(by_term.agg(F.sort_array(F.flatten(F.collect_list("entries"))).alias("entries")))
 
-def _evidence(tally: Column, positives: int, negatives: int) -> Column:
-    """The G statistic of a term that is more common among the positive examples; null for any other."""
 
-    def log_likelihood(yes: Column, no: Column) -> Column:
-        return sum(F.when(part > 0, part * F.log(part / (yes + no))).otherwise(0.0) for part in (yes, no))
+def _fit_on_all_terms(
+    postings: DataFrame, inputs: np.ndarray, taught: Sequence[np.ndarray]
+) -> tuple[np.ndarray, Columns, list[np.ndarray]]:
+    """Fit a model to each set of labels: the terms fetched, their columns, and each model's weights.
 
-    yes, no = tally["positive"], tally["negative"]
-    apart = log_likelihood(yes, no) + log_likelihood(positives - yes, negatives - no)
-    return F.when(yes * negatives > no * positives, 2 * (apart - log_likelihood(F.lit(positives), F.lit(negatives))))
+    Fitting on the terms at hand alternates with asking Spark which others would lower a loss. It ends only when none
+    would, so the weights are those of a fit on all terms at once.
+    """
+    fetched = pa.schema({"term": pa.int64(), "entries": pa.list_(pa.int64())}).empty_table()
+    models = [np.zeros(inputs.shape[1]) for _ in taught]
+    while True:
+        terms, columns = fetched["term"].to_numpy(), _columns(fetched["entries"].combine_chunks())
+        with ThreadPoolExecutor() as pool:
+            models = list(pool.map(partial(fit, columns, inputs, lasso=_LASSO, ridge=_RIDGE), taught, models))
+        predicted = [sigmoid(logits_of(columns, inputs, weights)) for weights in models]
+        missing = _helpful_terms(postings, terms, taught, predicted).limit(max(_FIRST_FETCH, 3 * len(terms))).toArrow()
+        if not len(missing):
+            return terms, columns, models
+        fetched = pa.concat_tables([fetched, missing.cast(fetched.schema)])
+        models = [np.insert(weights, len(terms), np.zeros(len(missing))) for weights in models]
+
+
+def _helpful_terms(
+    postings: DataFrame, at_hand: np.ndarray, taught: Sequence[np.ndarray], predicted: Sequence[np.ndarray]
+) -> DataFrame:
+    """The postings of the other terms for which a weight would gain some model more than it costs, the best first."""
+    models = [((own - labels) * (labels >= 0), labels) for labels, own in zip(taught, predicted)]
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, stop in stretches(pc.list_value_length(batch["entries"]).to_numpy(), _SLICE_ENTRIES):
+                part = batch[start:stop]
+                columns = _columns(part["entries"])
+                gains = [abs(columns.per_column(errors)) / columns.prices(labels) for errors, labels in models]
+                gain = np.max(gains, axis=0)
+                helpful = part.append_column("gain", pa.array(gain)).filter(gain > _LASSO + TOLERANCE)
+                yield helpful.filter(pc.invert(pc.is_in(helpful["term"], pa.array(at_hand))))
+
+    weighed = postings.mapInArrow(weigh, "term long, entries array<long>, gain double")
+    return weighed.orderBy(F.desc("gain"), "term").drop("gain")
+
+
+def _columns(entries: pa.Array) -> Columns:
+    packed = entries.flatten().to_numpy()
+    return Columns(packed >> 32, _damped(packed & 0xFFFFFFFF), bounds_of(pc.list_value_length(entries).to_numpy()))
 
 
 def _terms(texts: pa.Array) -> pa.Array:
@@ -174,42 +217,16 @@ def _terms(texts: pa.Array) -> pa.Array:
     return lists(terms[applies].view(np.int64), bounds_of(applies.sum(axis=1))[np.searchsorted(starts, bounds)])
 
 
-def _term_counts(texts: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How often each text holds each of ``terms``, where 255 stands for any more, and how many terms it has in all."""
-    term_lists = _terms(texts)
-    columns = pc.index_in(term_lists.values, pa.array(terms))
-    counts = np.zeros((len(texts), len(terms)), np.int32)
-    np.add.at(counts, (pc.list_parent_indices(term_lists).filter(columns.is_valid()), columns.drop_null()), 1)
-    return np.minimum(counts, 255).astype(np.uint8), pc.list_value_length(term_lists).to_numpy()
+def _counted(columns: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of a column and a row, in that order, and how often each occurs."""
+    pairs, counts = np.unique(columns.astype(np.int64) << 32 | rows, return_counts=True)
+    return pairs >> 32, pairs & 0xFFFFFFFF, counts
+
+
+def _damped(counts: np.ndarray) -> np.ndarray:
+    return np.log2(1 + counts)
 
 
 def _basics(lengths: np.ndarray) -> np.ndarray:
     """A constant, and a measure of length that stays below 1, so that no length can outweigh the terms."""
     return np.column_stack([np.ones(len(lengths)), lengths / (lengths + _USUAL_TERMS)])
-
-
-def _sigmoid(logits: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh(logits / 2)) / 2
-
-
-def _fit_logistic(inputs: np.ndarray, labels: np.ndarray, constant: int) -> np.ndarray:
-    """Newton's method with step halving. A ridge pulls the weights towards those that predict the base rate."""
-    prior = np.zeros(inputs.shape[1])
-    prior[constant] = math.log((labels.sum() + 1e-3) / (len(labels) - labels.sum() + 1))
-
-    def loss(weights: np.ndarray) -> float:
-        logits = inputs @ weights
-        return (np.logaddexp(0, logits) - labels * logits).sum() + _RIDGE / 2 * ((weights - prior) ** 2).sum()
-
-    weights = prior
-    for _ in range(_NEWTON_STEPS):
-        predicted = _sigmoid(inputs @ weights)
-        gradient = inputs.T @ (predicted - labels) + _RIDGE * (weights - prior)
-        curvature = (inputs.T * (predicted * (1 - predicted))) @ inputs + _RIDGE * np.eye(len(prior))
-        step, before = np.linalg.solve(curvature, gradient), loss(weights)
-        if gradient @ step < 1e-6:
-            break
-        while loss(weights - step) > before:
-            step /= 2
-        weights = weights - step
-    return weights

@@ -22,6 +22,46 @@ def test_held_out_toxic_documents_are_caught_and_clean_ones_left_alone(spark, da
     assert caught >= 0.9 * (caught + missed) and false_alarms <= 0.02 * caught
 
 
+def test_languages_with_few_labels_are_learned(spark, data_dir, sample):
+    flagged = dict(rows(queries.toxic_documents(spark, str(data_dir / "sf0.01")), "doc_id", "is_toxic"))
+    toxic = {label["doc_id"] for label in read_rows(data_dir / "sf0.01", "labels") if label["toxic"]}
+    foreign = [doc["doc_id"] for doc in sample if doc["doc_id"] in toxic and doc["lang"] != "en"]
+    assert foreign and all(flagged[doc_id] for doc_id in foreign)
+
+
+@pytest.mark.parametrize(
+    ("scale", "least_recall"),
+    [
+        # Three or four French examples are too few to find others by, so the small set asks nothing for French.
+        ("sf0.01", {"en": 0.85, "de": 0.5, "es": 0.25}),
+        ("sf0.1", dict.fromkeys(["en", "de", "es", "fr"], 0.9)),
+    ],
+)
+def test_held_out_recall_per_language(spark, data_dir, scale, least_recall):
+    docs, labels = (queries.read_table(spark, str(data_dir / scale), name) for name in ("documents", "labels"))
+    outcomes = []
+    for third in range(3):
+        held_out = F.col("doc_id") % 3 == third
+        toxic = docs.join(labels.where(held_out & (F.col("toxic") == 1)), "doc_id")
+        scored = score_categories(toxic, train_chain(docs, labels.where(~held_out), ["toxic"]))
+        outcomes += rows(scored.select("lang", F.col("p_toxic") >= 0.5))
+    for lang, least in least_recall.items():
+        caught, missed = outcomes.count((lang, True)), outcomes.count((lang, False))
+        assert caught >= least * (caught + missed) > 0, lang
+
+
+def test_any_number_of_rare_insults_is_learned(spark, docs_of):
+    rng = random.Random(4)
+    filler = prose(rng, 50).split()
+    insults = [f"{n:04}dolt" for n in range(400)]
+    endings = insults * 2 + [""] * 2400
+    docs = docs_of(documents(" ".join([*rng.sample(filler, 20), ending]) for ending in endings))
+    labels = spark.createDataFrame([(n, int(bool(end))) for n, end in enumerate(endings)], "doc_id long, toxic int")
+    unseen = docs_of(documents(" ".join([*rng.sample(filler, 20), ending]) for ending in insults + [""] * 100))
+    scored = score_categories(unseen, train_chain(docs, labels, ["toxic"]))
+    assert rows(scored.where("p_toxic >= 0.5"), "doc_id") == [(n,) for n in range(len(insults))]
+
+
 @pytest.fixture(scope="module")
 def chain(spark, docs_of):
     """Abuse is an insult or a threat. It is so rarely labelled that it can only be learned through the chain."""
