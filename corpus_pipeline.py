@@ -8,7 +8,6 @@ Usage: spark-submit corpus_pipeline.py SOURCE_FOLDER OUTPUT_FOLDER
 """
 
 import sys
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,12 +35,12 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     )
 
 
-def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str, position: str | None = None) -> DataFrame:
     """Give each document as often as the curriculum takes it, in training order. One without words is not taken."""
-    return curriculum.training_order(docs, curriculum.schedules_in_turn(docs, SCHEDULES), position=None)
+    return curriculum.training_order(docs, curriculum.schedules_in_turn(docs, SCHEDULES), position=position)
 
 
-def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Replace each row's text by its ``token_ids``, and tell whether they decode to it. A null text has no ids."""
     trip = default_tokenizer(spark).round_trip("text")
     return docs.select(
@@ -51,6 +50,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
         trip["ids"].alias("token_ids"),
         F.size(trip["ids"]).cast("long").alias("n_tokens"),
         (trip["decoded"].cast("string") == F.coalesce("text", F.lit(""))).alias("decodes"),
+        *keep,
     )
 
 
@@ -64,24 +64,21 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, storing each result as Parquet in the shared folder."""
-    return _through(spark, sf_dir, STAGES)
+    """Apply the stages to the folder's ``documents``, giving rows in training order with their ``position`` in it.
 
-
-def write_token_files(spark: SparkSession, sf_dir: str, output: str) -> None:
-    """Write the rows of :func:`run` to a new folder, in training order if its files are read by name.
-
-    Spark reads stored files in an order of its own, so here nothing is stored between mixing and encoding.
+    A position is a moment of training from 0 to 1, and sorting by it and ``doc_id`` restores the order. The results
+    of the cleaning stages are stored as Parquet in the shared folder. Spark reads stored files in an order of its
+    own, so nothing is stored after mixing.
     """
-    cleaned = _through(spark, sf_dir, STAGES[:-2])
-    encode_tokens(spark, mix_sources(spark, cleaned, sf_dir), sf_dir).write.parquet(output)
-
-
-def _through(spark: SparkSession, sf_dir: str, stages: list[tuple[str, Callable[..., DataFrame]]]) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in stages:
+    for _, stage in STAGES[:-2]:
         docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return encode_tokens(spark, mix_sources(spark, docs, sf_dir, position="position"), sf_dir, keep=("position",))
+
+
+def write_token_files(spark: SparkSession, sf_dir: str, output: str) -> None:
+    """Write the rows of :func:`run` to a new folder, in training order if its files are read by name."""
+    run(spark, sf_dir).write.parquet(output)
 
 
 if __name__ == "__main__":

@@ -53,5 +53,13 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, folder_of, sample,
     assert written["doc_id"].to_pylist() == results["source_mix"].toArrow()["doc_id"].to_pylist()
 
 
+def test_the_result_is_in_training_order_and_positions_restore_it(spark, folder_of, sample):
+    result = corpus_pipeline.run(spark, folder_of(documents=sample[:200])).toArrow()
+    places = list(zip(result["position"].to_pylist(), result["doc_id"].to_pylist()))
+    assert places == sorted(set(places))
+    assert 0 <= places[0][0] < 0.1 and 0.9 < places[-1][0] <= 1
+    assert len(places) > len({doc_id for _, doc_id in places}) > 100
+
+
 def test_an_empty_corpus_gives_no_rows(spark, folder_of):
     assert rows(corpus_pipeline.run(spark, folder_of())) == []
