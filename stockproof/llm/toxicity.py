@@ -9,7 +9,6 @@ weight 0, so that they do not add up to a verdict on a very long text.
 """
 
 from collections.abc import Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
 
@@ -33,7 +32,8 @@ from stockproof.llm.batches import (
     whole_text,
 )
 from stockproof.llm.elastic_net import TOLERANCE, Columns, fit, logits_of, sigmoid
-from stockproof.workspace import materialize
+from stockproof.session import concurrently
+from stockproof.workspace import GrowingTable, materialize
 
 MAX_EXAMPLES = 20_000
 
@@ -60,13 +60,22 @@ class Chain:
     weights: np.ndarray
 
 
+@dataclass(frozen=True)
+class _Model:
+    """The ``labels`` it was taught, its ``weights`` over terms and then inputs, and each example's probability."""
+
+    labels: np.ndarray
+    weights: np.ndarray
+    predicted: np.ndarray
+
+
 def train_chain(
     docs: DataFrame, labels: DataFrame, categories: Sequence[str], max_examples: int = MAX_EXAMPLES, folds: int = 4
 ) -> Chain:
     """Fit one model per category, in the order given. ``labels`` has ``doc_id`` and a 0/1 column for each.
 
     At most ``max_examples`` labelled rows are used, drawn by a hash of their id, each with its whole text. Their
-    term counts stay in Spark; only those of terms that would improve a model are collected, as sparse columns.
+    term counts are never collected: each model is fitted in a task, on just the terms that would improve one.
 
     A row teaches only the categories for which its label is not null. Of conflicting labels the greater holds, and
     labels without a document are ignored. A category without examples gets a probability near 0 everywhere.
@@ -84,12 +93,12 @@ def train_chain(
         # Each model leaves out a fold. The fold numbered ``folds`` is empty, for the final model.
         left_out = range(folds + 1) if category < len(categories) - 1 else [folds]
         taught = [np.where(fold_of == fold, -1, known[:, category]) for fold in left_out]
-        own_terms, columns, models = _fit_on_all_terms(postings, inputs, taught)
+        own_terms, models = _fit_on_all_terms(postings, inputs, taught)
         out_of_fold = np.zeros(len(sample))
         for fold, fitted in zip(left_out, models):
-            out_of_fold[fold_of == fold] = sigmoid(logits_of(columns, inputs, fitted))[fold_of == fold]
+            out_of_fold[fold_of == fold] = fitted.predicted[fold_of == fold]
         inputs = np.column_stack([inputs, out_of_fold])
-        of_terms, of_inputs = np.split(models[-1], [len(own_terms)])
+        of_terms, of_inputs = np.split(models[-1].weights, [len(own_terms)])
         finals.append((own_terms[of_terms != 0], of_terms[of_terms != 0], of_inputs))
 
     terms = np.unique(np.concatenate([own_terms for own_terms, *_ in finals]))
@@ -157,44 +166,59 @@ def _postings(examples: DataFrame, order: np.ndarray) -> DataFrame:
 
 def _fit_on_all_terms(
     postings: DataFrame, inputs: np.ndarray, taught: Sequence[np.ndarray]
-) -> tuple[np.ndarray, Columns, list[np.ndarray]]:
-    """Fit a model to each set of labels: the terms fetched, their columns, and each model's weights.
+) -> tuple[np.ndarray, list[_Model]]:
+    """Fit a model to each set of labels: the terms fetched, and the models.
 
     Fitting on the terms at hand alternates with asking Spark which others would lower a loss. It ends only when none
     would, so the weights are those of a fit on all terms at once.
     """
-    fetched = pa.schema({"term": pa.int64(), "entries": pa.list_(pa.int64())}).empty_table()
-    models = [np.zeros(inputs.shape[1]) for _ in taught]
-    while True:
-        terms, columns = fetched["term"].to_numpy(), _columns(fetched["entries"].combine_chunks())
-        with ThreadPoolExecutor() as pool:
-            models = list(pool.map(partial(fit, columns, inputs, lasso=_LASSO, ridge=_RIDGE), taught, models))
-        predicted = [sigmoid(logits_of(columns, inputs, weights)) for weights in models]
-        missing = _helpful_terms(postings, terms, taught, predicted).limit(max(_FIRST_FETCH, 3 * len(terms))).toArrow()
-        if not len(missing):
-            return terms, columns, models
-        fetched = pa.concat_tables([fetched, missing.cast(fetched.schema)])
-        models = [np.insert(weights, len(terms), np.zeros(len(missing))) for weights in models]
-
-
-def _helpful_terms(
-    postings: DataFrame, at_hand: np.ndarray, taught: Sequence[np.ndarray], predicted: Sequence[np.ndarray]
-) -> DataFrame:
-    """The postings of the other terms for which a weight would gain some model more than it costs, the best first."""
-    models = [((own - labels) * (labels >= 0), labels) for labels, own in zip(taught, predicted)]
+    spark, fetched, terms = postings.sparkSession, GrowingTable(), np.zeros(0, np.int64)
+    no_columns = _columns(pa.array([], pa.list_(pa.int64())))
+    models = [_fitted(no_columns, inputs, labels, np.zeros(inputs.shape[1])) for labels in taught]
+    while helpful := _helpful_terms(postings, terms, models).take(max(_FIRST_FETCH, 3 * len(terms))):
+        missing = np.array([row.term for row in helpful], np.int64)
+        fetched.add(postings.join(F.broadcast(spark.createDataFrame(pa.table({"term": missing}))), "term", "left_semi"))
+        terms = np.concatenate([terms, missing])
+        models = concurrently(spark, partial(_refitted, fetched.read(), terms, inputs), models)
+    return terms, models
+
+
+def _fitted(columns: Columns, inputs: np.ndarray, labels: np.ndarray, start: np.ndarray) -> _Model:
+    weights = fit(columns, inputs, labels, start, _LASSO, _RIDGE)
+    return _Model(labels, weights, sigmoid(logits_of(columns, inputs, weights)))
+
+
+def _refitted(fetched: DataFrame, terms: np.ndarray, inputs: np.ndarray, model: _Model) -> _Model:
+    """Carry a fit on in a task that reads the postings of ``terms``, of which the last are new to the model."""
+    known = len(model.weights) - inputs.shape[1]
+    labels, start = model.labels, np.insert(model.weights, known, np.zeros(len(terms) - known))
+
+    def in_order(found: pa.Table) -> pa.Array:
+        return found["entries"].take(pc.index_in(pa.array(terms), found["term"])).combine_chunks()
+
+    def refit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fitted = _fitted(_columns(in_order(pa.Table.from_batches(batches))), inputs, labels, start)
+        yield pa.record_batch({"weights": [fitted.weights], "predicted": [fitted.predicted]})
+
+    (result,) = fetched.coalesce(1).mapInArrow(refit, "weights array<double>, predicted array<double>").collect()
+    return _Model(labels, np.array(result.weights), np.array(result.predicted))
+
+
+def _helpful_terms(postings: DataFrame, at_hand: np.ndarray, models: Sequence[_Model]) -> DataFrame:
+    """The other terms for which a weight would gain some model more than it costs, the best first."""
+    outcomes = [((model.predicted - model.labels) * (model.labels >= 0), model.labels) for model in models]
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, stop in stretches(pc.list_value_length(batch["entries"]).to_numpy(), _SLICE_ENTRIES):
                 part = batch[start:stop]
                 columns = _columns(part["entries"])
-                gains = [abs(columns.per_column(errors)) / columns.prices(labels) for errors, labels in models]
+                gains = [abs(columns.per_column(errors)) / columns.prices(labels) for errors, labels in outcomes]
                 gain = np.max(gains, axis=0)
-                helpful = part.append_column("gain", pa.array(gain)).filter(gain > _LASSO + TOLERANCE)
+                helpful = pa.record_batch({"term": part["term"], "gain": gain}).filter(gain > _LASSO + TOLERANCE)
                 yield helpful.filter(pc.invert(pc.is_in(helpful["term"], pa.array(at_hand))))
 
-    weighed = postings.mapInArrow(weigh, "term long, entries array<long>, gain double")
-    return weighed.orderBy(F.desc("gain"), "term").drop("gain")
+    return postings.mapInArrow(weigh, "term long, gain double").orderBy(F.desc("gain"), "term")
 
 
 def _columns(entries: pa.Array) -> Columns:

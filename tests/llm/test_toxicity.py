@@ -1,6 +1,7 @@
 """The classifier chain on held-out labels. The insults here are made up for the tests."""
 
 import random
+import tracemalloc
 
 import pytest
 from pyspark.sql import functions as F
@@ -62,6 +63,22 @@ def test_any_number_of_rare_insults_is_learned(spark, docs_of):
     assert rows(scored.where("p_toxic >= 0.5"), "doc_id") == [(n,) for n in range(len(insults))]
 
 
+def test_term_counts_are_not_held_by_the_calling_process(spark, docs_of):
+    rng, examples, words = random.Random(7), 2000, 500
+    vocabularies = [[f"{letter}{n:03}" for n in range(600)] for letter in "ab"]
+    docs = docs_of(documents(" ".join(rng.sample(vocabularies[n % 2], words)) for n in range(examples)))
+    labels = spark.createDataFrame([(n, n % 2) for n in range(examples)], "doc_id long, toxic int")
+    tracemalloc.start()
+    try:
+        trained = train_chain(docs, labels, ["toxic"])
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 8 * examples * words
+    flagged = score_categories(docs, trained).where("p_toxic >= 0.5")
+    assert rows(flagged, "doc_id") == [(n,) for n in range(1, examples, 2)]
+
+
 @pytest.fixture(scope="module")
 def chain(spark, docs_of):
     """Abuse is an insult or a threat. It is so rarely labelled that it can only be learned through the chain."""
