@@ -2,20 +2,35 @@
 
 Each night adds one layer with only its differences. A row of it starts a version (``is_present``), ends the version
 that began on the night ``ends``, or does both. Unchanged rows are never written again.
+
+Nor are most of them shuffled: a copy is first compared with the history by a 64-bit checksum for each block of
+neighbouring ids, and only the rows of blocks that differ are compared value by value.
 """
 
 from collections.abc import Mapping
 from datetime import date
+from itertools import pairwise
+from statistics import median_low
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, IntegralType, StructType
 
+from stockproof.functions.numeric import or_zero
 from stockproof.operators.joins import union_all
+from stockproof.operators.narrowing import narrowed, set_apart
+from stockproof.session import concurrently
 from stockproof.sources.schemas import DAY, MONEY_COLUMNS
 from stockproof.sources.store import ALL_LAYERS, Store
+from stockproof.workspace import materialize
 
 _VALIDITY = ("valid_from", "valid_to", "ended_by")
 
+# Larger blocks need fewer checksums, but each edit then has more unchanged neighbours compared along with it.
+_ROWS_PER_BLOCK = 8
+_IDS_TO_GAUGE_GAPS = 4096
+_WIDEST_BLOCK = 2**62
+
 
 class VersionHistory:
     """The versions of tables whose first column is a unique id, in a store of their own."""
@@ -36,25 +51,22 @@ class VersionHistory:
         if self.nights and sorted(copies) != self.store.names:
             raise ValueError(f"every night needs the tables {self.store.names}")
         with self.store.transaction():
-            layers = {name: self._differences(name, copy, night, len(earlier)) for name, copy in copies.items()}
-            self.store.replace_all(layers, keep_layers=len(earlier))
+            layers = concurrently(
+                self.store.spark, lambda name: self._differences(name, copies[name], night, len(earlier)), copies
+            )
+            self.store.replace_all(dict(zip(copies, layers)), keep_layers=len(earlier))
             self.store.properties["nights"] = [each.isoformat() for each in [*earlier, night]]
 
     def versions(self, name: str, layers: slice = ALL_LAYERS) -> DataFrame:
         """Every version once, with its first night, the night after its last, and ``edit`` or ``delete`` as its end."""
-        entries = self.store.read(name, layers=layers)
-        key = entries.columns[0]
-        ended_by = F.when(F.col("is_present"), "edit").otherwise("delete")
-        endings = entries.dropna(subset="ends").select(key, "ends", "valid_from", ended_by).toDF(key, *_VALIDITY)
-        versions = entries.where("is_present").drop("is_present", "ends")
-        return versions.join(endings, [key, "valid_from"], "left").select(*versions.columns, "valid_to", "ended_by")
+        return _versions(self.store.read(name, layers=layers))
 
     def restore(self, name: str, night: date) -> DataFrame:
         """A table as it stood on a night. Later layers are not read."""
         layers = sum(each <= night for each in self.nights)
         if not layers:
             raise LookupError(f"the history holds no night up to {night}")
-        return self._current(name, layers).drop("valid_from")
+        return _current(self.store.read(name, layers=slice(layers))).drop("valid_from")
 
     def overview(self) -> DataFrame:
         """The versions of all tables together, each with its quantity and value."""
@@ -65,14 +77,63 @@ class VersionHistory:
         outline = versions.select(F.lit(name), versions.columns[0], *_VALIDITY, "qty", MONEY_COLUMNS[name])
         return outline.toDF("table_name", "row_id", *_VALIDITY, "qty", "value")
 
-    def _current(self, name: str, layers: int) -> DataFrame:
-        return self.versions(name, slice(layers)).where(F.col("valid_to").isNull()).drop("valid_to", "ended_by")
-
     def _differences(self, name: str, copy: DataFrame, night: date, layers: int) -> DataFrame:
         key, *others = copy.columns
-        known = self._current(name, layers) if layers else copy.limit(0).withColumn("valid_from", F.lit(None).cast(DAY))
+        if layers:
+            known, copy = _in_changed_blocks(self.store.read(name, layers=slice(layers)), copy)
+        else:
+            known = copy.limit(0).withColumn("valid_from", F.lit(None).cast(DAY))
         old = known.select(key, F.struct(*others).alias("old"), F.col("valid_from").alias("ends"))
         changed = old.join(copy.select(key, F.struct(*others).alias("new")), key, "full").where("NOT old <=> new")
         return changed.select(
             key, "new.*", F.lit(night).alias("valid_from"), F.col("new").isNotNull().alias("is_present"), "ends"
         )
+
+
+def _versions(entries: DataFrame) -> DataFrame:
+    key = entries.columns[0]
+    ended_by = F.when(F.col("is_present"), "edit").otherwise("delete")
+    endings = entries.dropna(subset="ends").select(key, "ends", "valid_from", ended_by).toDF(key, *_VALIDITY)
+    near, lasting = set_apart(entries.where("is_present").drop("is_present", "ends"), key, endings)
+    ended = near.join(endings, [key, "valid_from"], "left").select(*near.columns, "valid_to", "ended_by")
+    return union_all([ended, lasting])
+
+
+def _current(entries: DataFrame) -> DataFrame:
+    return _versions(entries).where(F.col("valid_to").isNull()).drop("valid_to", "ended_by")
+
+
+def _in_changed_blocks(entries: DataFrame, copy: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The current versions and the copy, both without the blocks in which they agree. Null ids never agree."""
+    key, block, digest = copy.columns[0], _block_of(entries), _digest(copy.schema).alias("_digest")
+    known = _current(entries.select(key, digest, "valid_from", "is_present", "ends"))
+
+    def signed(rows: DataFrame, sign: int) -> DataFrame:
+        # Summed in halves, which cannot overflow.
+        halves = F.shiftrightunsigned("_digest", 32), F.col("_digest").bitwiseAND(0xFFFFFFFF)
+        return rows.select(block, *(sign * half for half in halves)).toDF("block", "high", "low")
+
+    both = union_all([signed(known, -1), signed(copy.select(key, digest), 1)])
+    sums = both.groupBy("block").agg(F.sum("high").alias("high"), F.sum("low").alias("low"))
+    changed = materialize(sums.where("high != 0 OR low != 0 OR block IS NULL").select(or_zero("block").alias("_block")))
+
+    def within(rows: DataFrame) -> DataFrame:
+        return narrowed(rows.withColumn("_block", or_zero(block)), "_block", changed).drop("_block")
+
+    return _current(within(entries)), within(copy)
+
+
+def _block_of(entries: DataFrame) -> Column:
+    """The block of a row's id. Ids have gaps, so the width follows the usual gap; it only bears on the cost."""
+    key = entries.columns[0]
+    if not isinstance(entries.schema[0].dataType, IntegralType):
+        return F.when(F.col(key).isNotNull(), F.xxhash64(key))
+    ids = [row[0] for row in entries.select(key).dropna().orderBy(key).take(_IDS_TO_GAUGE_GAPS)]
+    gap = median_low([later - earlier for earlier, later in pairwise(ids) if later > earlier] or [1])
+    return F.call_function("div", F.col(key).cast("long"), F.lit(min(gap * _ROWS_PER_BLOCK, _WIDEST_BLOCK)))
+
+
+def _digest(schema: StructType) -> Column:
+    """A hash of the whole row. Spark's hash skips nulls and runs nested values together, so both are spelled out."""
+    nested = [F.to_json(field.name) for field in schema if not isinstance(field.dataType, AtomicType)]
+    return F.xxhash64(*map(F.isnull, schema.names), *schema.names, *nested)

@@ -1,7 +1,7 @@
 """Writing small tables, and comparing results."""
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from decimal import ROUND_HALF_UP, Decimal
 from pathlib import Path
@@ -12,7 +12,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from stockproof.sources import files
@@ -77,6 +77,17 @@ def rows_produced(frame: DataFrame, operator: str = "") -> list[int]:
     return counts
 
 
+def rows_shuffled(spark: SparkSession, action: Callable[[], Any]) -> int:
+    """How many rows all the jobs of an action write to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+    jobs_before = context.dagScheduler().numTotalJobs()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(jobs_before, context.dagScheduler().numTotalJobs()))
+    stages = {stage for job in jobs if job for stage in job.stageIds}
+    return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 @contextmanager
 def stopping_before_publication() -> Iterator[None]:
     """Expect the block to die at the worst moment: its data is written, but its transaction not published."""

@@ -3,9 +3,11 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from stockproof import Store, VersionHistory
-from tests.support import rows, stopping_before_publication
+from stockproof.operators.changes import apply_changes
+from tests.support import rows, rows_shuffled, stopping_before_publication
 
 COPIES = {
     date(2024, 2, 1): [(1, "same"), (2, "a"), (3, None), (4, "goes")],
@@ -43,3 +45,34 @@ def test_edits_deletions_and_returns_across_stops_and_reruns(spark, tmp_path):
     assert {night: rows(history.restore("notes", night)) for night in history.nights} == COPIES
     with pytest.raises(ValueError, match="has moved on"):
         merged(SECOND, [])
+
+
+def test_a_night_with_few_edits_shuffles_few_rows(cluster_like):
+    size, history = 40_000, VersionHistory(Store(cluster_like))
+    table = cluster_like.range(0, 100 * size, 100, 2).withColumn("text", F.lit("same"))
+    log = [(1, "update", 700, "edited"), (2, "delete", 90_000, None), (3, "insert", -5, "new")]
+    edited = apply_changes(table, cluster_like.createDataFrame(log, ["change_id", "op", "id", "text"]), "id")
+    history.merge(FIRST, {"notes": table})
+
+    assert rows_shuffled(cluster_like, lambda: history.merge(SECOND, {"notes": edited})) < size / 3
+    assert rows_shuffled(cluster_like, history.versions("notes").toArrow) < 100
+    assert rows(history.restore("notes", FIRST)) == rows(table)
+    assert set(rows(history.restore("notes", SECOND))) ^ set(rows(table)) == {
+        (-5, "new"),
+        (700, "same"),
+        (700, "edited"),
+        (90_000, "same"),
+    }
+
+
+@pytest.mark.parametrize(("id_type", "ids"), [("long", [-(2**63), 2**63 - 1]), ("string", ["a", "b"])])
+def test_values_that_only_change_places_are_edits(spark, id_type, ids):
+    nights = {
+        FIRST: {"columns": [(1, None, [])], "items": [(1, 1, [1, None])], "rows": [(1, 1, []), (2, 2, [])]},
+        SECOND: {"columns": [(None, 1, [])], "items": [(1, 1, [None, 1])], "rows": [(2, 2, []), (1, 1, [])]},
+    }
+    history, schema = VersionHistory(Store(spark)), f"id {id_type}, a long, b long, c array<long>"
+    for night, tables in nights.items():
+        content = {name: [(key, *row) for key, row in zip(ids, table)] for name, table in tables.items()}
+        history.merge(night, {name: spark.createDataFrame(content[name], schema).coalesce(1) for name in content})
+        assert {name: rows(history.restore(name, night)) for name in content} == content
