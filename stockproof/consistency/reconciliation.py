@@ -9,6 +9,7 @@ from stockproof.functions import rules
 from stockproof.functions.numeric import TOTAL, difference, or_zero, rounded_equal, rounded_gap
 from stockproof.functions.text import first_that_applies
 from stockproof.operators.joins import attach, restricted, with_labels
+from stockproof.operators.narrowing import narrowed
 from stockproof.operators.ordered import Running, by_id, position, running
 from stockproof.sources.ledger import Ledger
 from stockproof.workspace import materialize
@@ -90,7 +91,7 @@ def double_posted_movements(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
     explains = ~rounded_equal("net_value", "with_copies", cfg.money_scale) & rounded_equal(
         "net_value", "without_copies", cfg.money_scale
     )
-    lines = with_labels(totals, ledger.doc_lines.select("line_id", "net_value"))
+    lines = with_labels(totals, narrowed(ledger.doc_lines, "line_id", ranked).select("line_id", "net_value"))
     return attach(ranked.where(F.col("place") > 1), lines, "line_id").select(
         "movement_id",
         "original_id",

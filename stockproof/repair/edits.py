@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from stockproof.config import AuditConfig
 from stockproof.functions.numeric import TOTAL, as_column
 from stockproof.operators.joins import union_all, with_labels
+from stockproof.operators.narrowing import narrowed, set_apart
 from stockproof.sources.ledger import Ledger
 from stockproof.sources.schemas import ID, LEDGER_SCHEMAS, TEXT, schema_of
 
@@ -45,11 +46,15 @@ def _edits(
 
 
 def apply_plan(ledger: Ledger, plan: DataFrame, cfg: AuditConfig) -> Ledger:
-    """The ledger after edits that carry a ``step``. Where two set the same value, the later step wins."""
+    """The ledger after edits that carry a ``step``. Where two set the same value, the later step wins.
+
+    Rows that the plan does not mention are passed on as they are scanned, without a shuffle.
+    """
     action = F.col("action")
-    lots, lines = (_updated(ledger.table(name), name, plan) for name in ("lots", "doc_lines"))
+    lots, lines, movements = (_edited(ledger.table(name), name, plan) for name in ("lots", "doc_lines", "movements"))
     new_ids = plan.where(action == "insert").select("row_id", F.col("new_value").cast(ID).alias("line_id"))
-    posted = with_labels(new_ids, lines.select("line_id", "product_id", "line_date", "qty", "net_value")).select(
+    unposted = _updated(narrowed(ledger.doc_lines, "line_id", new_ids), "doc_lines", plan)
+    posted = with_labels(new_ids, unposted.select("line_id", "product_id", "line_date", "qty", "net_value")).select(
         F.col("row_id").alias("movement_id"),
         F.lit(cfg.stock_type).alias("movement_type"),
         F.col("line_id").alias("owner_id"),
@@ -58,11 +63,18 @@ def apply_plan(ledger: Ledger, plan: DataFrame, cfg: AuditConfig) -> Ledger:
         "qty",
         F.col("net_value").alias("amount"),
     )
-    deleted = plan.where(action == "delete").select(F.col("row_id").alias("movement_id"))
-    movements = _updated(ledger.movements, "movements", plan).join(deleted, "movement_id", "left_anti")
     return ledger.replace(lots=lots, doc_lines=lines, movements=union_all([movements, posted]))
 
 
+def _edited(table: DataFrame, name: str, plan: DataFrame) -> DataFrame:
+    key, own = table.columns[0], plan.where(F.col("table_name") == name)
+    near, others = set_apart(table, key, own.select("row_id"))
+    near = _updated(near, name, plan)
+    if name == "movements":
+        near = near.join(own.where(F.col("action") == "delete").select(F.col("row_id").alias(key)), key, "left_anti")
+    return others.unionByName(near)
+
+
 def _updated(table: DataFrame, name: str, plan: DataFrame) -> DataFrame:
     key, columns = table.columns[0], EDITABLE_COLUMNS[name]
     latest = [

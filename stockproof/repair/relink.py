@@ -7,6 +7,7 @@ from stockproof.config import AuditConfig
 from stockproof.functions import rules
 from stockproof.functions.numeric import or_zero, round_to
 from stockproof.operators.joins import attach
+from stockproof.operators.narrowing import narrowed
 from stockproof.operators.ordered import by_id, position, running
 from stockproof.sources.ledger import Ledger
 from stockproof.workspace import materialize
@@ -25,15 +26,22 @@ def relink_orphan_movements(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
         fields = (product_id, day, round_to(qty, cfg.qty_scale), round_to(value, cfg.money_scale))
         return F.struct(*(field.alias(name) for name, field in zip(SIGNATURE, fields)))
 
+    stock = ledger.movements.where(rules.is_stock(cfg) & F.col("owner_id").isNotNull())
+    lone = materialize(_on_one_side(stock.select("owner_id"), ledger.doc_lines.select("line_id")))
+
+    def near_lone(table: DataFrame, key: str) -> DataFrame:
+        """Both sides keep the same ids, so a row that has a partner still meets it."""
+        return narrowed(table.withColumn("id", or_zero(key)), "id", lone.select(or_zero("id"))).drop("id")
+
     groups = (
-        ledger.movements.where(rules.is_stock(cfg) & F.col("owner_id").isNotNull())
+        near_lone(stock, "owner_id")
         .groupBy(F.col("owner_id").alias("id"))
         .agg(
             F.count("*").alias("movement_count"),
             signature(F.min("product_id"), F.min("movement_date"), F.sum("qty"), F.sum("amount")).alias("moved"),
         )
     )
-    lines = ledger.doc_lines.select(
+    lines = near_lone(ledger.doc_lines, "line_id").select(
         F.col("line_id").alias("id"),
         signature(*map(F.col, ("product_id", "line_date", "qty", "net_value"))).alias("booked"),
     )
@@ -51,3 +59,9 @@ def relink_orphan_movements(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
     return attach(paired, bare_lines.groupBy(SIGNATURE).count(), SIGNATURE).select(
         "owner_id", "movement_count", or_zero("count").alias("candidates"), "line_id"
     )
+
+
+def _on_one_side(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Each ``id`` that only one of two single columns holds."""
+    sides = left.toDF("id").withColumn("side", F.lit(1)).union(right.withColumn("side", F.lit(2)))
+    return sides.groupBy("id").agg(F.bit_or("side").alias("sides")).where(F.col("sides") != 3).select("id")

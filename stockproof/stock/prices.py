@@ -9,6 +9,7 @@ from stockproof.functions import rules
 from stockproof.functions.numeric import TOTAL, WIDE_PRICE, exact_ratio
 from stockproof.functions.text import first_that_applies
 from stockproof.operators.joins import attach, restricted, union_all, with_labels
+from stockproof.operators.narrowing import narrowed
 from stockproof.operators.ordered import Running, by_date_and_id, lower_median, position, running
 from stockproof.sources.ledger import Ledger
 from stockproof.workspace import materialize
@@ -48,7 +49,8 @@ def _price_events(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
         .select("lot_id", "first.*", exact_ratio("first.amount", "first.qty").alias("price"))
     )
     line_prices = ledger.doc_lines.select(F.col("line_id").alias("owner_id"), F.col("unit_price").alias("price"))
-    corrections = with_labels(dated.where(is_correction), line_prices).dropna(subset="price")
+    corrections = dated.where(is_correction)
+    corrections = with_labels(corrections, narrowed(line_prices, "owner_id", corrections)).dropna(subset="price")
     events = union_all(
         [openings.withColumn("is_correction", F.lit(False)), corrections.withColumn("is_correction", F.lit(True))]
     )
@@ -59,10 +61,13 @@ def judged_mismatches(ledger: Ledger, cfg: AuditConfig) -> DataFrame:
     """Price mismatches of any date, with all their columns and those of :func:`correction_aware_price_check`.
 
     Mismatches and price events are merged into one timeline per lot, so no mismatch is paired with more than
-    the one price in force.
+    the one price in force. The lots concerned are found first, so that only their movements are shuffled whole.
     """
     ledger.require("movements", "lots", "doc_lines")
-    mismatches = materialize(mispriced_movements(ledger.movements, ledger.lots.select("lot_id", "unit_price"), cfg))
+    lots = ledger.lots.select("lot_id", "unit_price")
+    concerned = materialize(mispriced_movements(ledger.movements, lots, cfg).select("lot_id"))
+    movements, lots = (narrowed(table, "lot_id", concerned) for table in (ledger.movements, lots))
+    mismatches = materialize(mispriced_movements(movements, lots, cfg))
     of_their_lots = restricted(ledger.movements, "lot_id", mismatches.select("lot_id"))
     events = _price_events(ledger.replace(movements=of_their_lots), cfg)
 

@@ -3,18 +3,20 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from stockproof import Store, read_ledger
 from stockproof.defaults import DEFAULTS
+from stockproof.operators.joins import union_all
 from stockproof.plain_sql import plain_sql
-from stockproof.repair.edits import apply_plan
+from stockproof.repair.edits import apply_plan, deletions, postings, updates
 from stockproof.repair.plan import minimal_repair_plan
 from stockproof.repair.prices import REPAIRED_COLUMNS, price_repair_journal, repair_prices
 from stockproof.repair.reservations import ARCHIVE, freed_stock, release_reservations
 from stockproof.sources.replica import MovementReplica
 from stockproof.workspace import materialize
 from tests.generated_ledgers import messy_ledger, sound_ledger
-from tests.support import rows, sql_rows, stopping_before_publication, values, write_tables
+from tests.support import rows, rows_shuffled, sql_rows, stopping_before_publication, values, write_tables
 
 
 def test_released_reservations_are_in_the_archive_and_nowhere_else(spark, edge, tmp_path):
@@ -143,3 +145,23 @@ def test_the_plan_harms_nothing_with_or_without_its_cosmetic_edits(spark, data_d
         assert [row[:2] for row in sql_rows(after, statements["full_history_audit"])] == [(2, each) for each in left]
         assert ids(after, unbalanced) <= ids(source, unbalanced)
         assert ids(after, lotless) - ids(source, lotless) == set(values(plan.where("needs_clerk"), "row_id"))
+
+
+def test_applying_a_plan_shuffles_only_the_rows_that_it_edits(cluster_like, tmp_path):
+    tables = {
+        "doc_lines": [{"line_id": n, "net_value": 1} for n in range(5000)],
+        "movements": [{"movement_id": n, "amount": 1} for n in range(5000)],
+    }
+    ledger = read_ledger(cluster_like, write_tables(tmp_path, tables))
+    line = ledger.doc_lines.where("line_id = 9")
+    edits = [
+        updates(ledger.movements.where("movement_id = 0"), "movements", "amount", F.lit(2)),
+        deletions(ledger.movements.where("movement_id = 1")),
+        updates(line, "doc_lines", "net_value", F.lit(3)),
+        postings(line.withColumn("movement_id", F.lit(5000))),
+    ]
+    repaired = apply_plan(ledger, materialize(union_all(edits).withColumn("step", F.lit(1))), DEFAULTS)
+    assert rows_shuffled(cluster_like, repaired.movements.toArrow) < 50
+    assert rows_shuffled(cluster_like, repaired.doc_lines.toArrow) < 50
+    assert rows(repaired.movements, "movement_id", "amount") == [(0, 2), *((n, 1) for n in range(2, 5000)), (5000, 3)]
+    assert rows(repaired.doc_lines, "line_id", "net_value") == [(n, 3 if n == 9 else 1) for n in range(5000)]
