@@ -1,6 +1,7 @@
 """Writing small tables, and comparing results."""
 
 import math
+import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from decimal import ROUND_HALF_UP, Decimal
@@ -12,6 +13,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -79,13 +81,27 @@ def rows_produced(frame: DataFrame, operator: str = "") -> list[int]:
 
 def rows_shuffled(spark: SparkSession, action: Callable[[], Any]) -> int:
     """How many rows all the jobs of an action write to shuffles."""
-    context = spark.sparkContext._jsc.sc()
-    jobs_before = context.dagScheduler().numTotalJobs()
-    action()
-    context.listenerBus().waitUntilEmpty()
-    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(jobs_before, context.dagScheduler().numTotalJobs()))
-    stages = {stage for job in jobs if job for stage in job.stageIds}
-    return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+
+    def written(stage: int) -> int:
+        try:
+            return context._jsc.sc().statusStore().lastStageAttempt(stage).shuffleWriteRecords()
+        except Py4JJavaError as error:
+            # A long session soon forgets skipped stages, which wrote nothing.
+            if error.java_exception.getClass().getSimpleName() != "NoSuchElementException":
+                raise
+            return 0
+
+    jobs = map(context.statusTracker().getJobInfo, context.statusTracker().getJobIdsForGroup(group))
+    shuffled = sum(map(written, {stage for job in jobs for stage in job.stageIds}))
+    assert shuffled, "no shuffle was observed"
+    return shuffled
 
 
 @contextmanager
