@@ -12,7 +12,7 @@ from datetime import date
 from itertools import pairwise
 from statistics import median_low
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, IntegralType, StructType
 
@@ -22,7 +22,6 @@ from stockproof.operators.narrowing import narrowed, set_apart
 from stockproof.session import concurrently
 from stockproof.sources.schemas import DAY, MONEY_COLUMNS
 from stockproof.sources.store import ALL_LAYERS, Store
-from stockproof.workspace import materialize
 
 _VALIDITY = ("valid_from", "valid_to", "ended_by")
 
@@ -80,7 +79,8 @@ class VersionHistory:
     def _differences(self, name: str, copy: DataFrame, night: date, layers: int) -> DataFrame:
         key, *others = copy.columns
         if layers:
-            known, copy = _in_changed_blocks(self.store.read(name, layers=slice(layers)), copy)
+            entries = self.store.read(name, layers=slice(layers))
+            known, copy = _in_changed_blocks(entries, copy, self._block_of(name, entries))
         else:
             known = copy.limit(0).withColumn("valid_from", F.lit(None).cast(DAY))
         old = known.select(key, F.struct(*others).alias("old"), F.col("valid_from").alias("ends"))
@@ -89,11 +89,28 @@ class VersionHistory:
             key, "new.*", F.lit(night).alias("valid_from"), F.col("new").isNotNull().alias("is_present"), "ends"
         )
 
+    def _block_of(self, name: str, entries: DataFrame) -> Column:
+        """The block of a row's id. Ids have gaps, so the width follows the usual gap; it only bears on the cost.
+
+        Gauging the gap reads all ids, so it is noted in the store once there are enough of them to go by.
+        """
+        key, setting = entries.columns[0], f"id_gaps/{name}"
+        if not isinstance(entries.schema[0].dataType, IntegralType):
+            return F.when(F.col(key).isNotNull(), F.xxhash64(key))
+        gap = self.store.properties.get(setting)
+        if gap is None:
+            ids = [row[0] for row in entries.select(key).dropna().orderBy(key).take(_IDS_TO_GAUGE_GAPS)]
+            gap = median_low([later - earlier for earlier, later in pairwise(ids) if later > earlier] or [1])
+            if len(ids) == _IDS_TO_GAUGE_GAPS:
+                self.store.properties[setting] = gap
+        return F.call_function("div", F.col(key).cast("long"), F.lit(min(gap * _ROWS_PER_BLOCK, _WIDEST_BLOCK)))
+
 
 def _versions(entries: DataFrame) -> DataFrame:
     key = entries.columns[0]
     ended_by = F.when(F.col("is_present"), "edit").otherwise("delete")
-    endings = entries.dropna(subset="ends").select(key, "ends", "valid_from", ended_by).toDF(key, *_VALIDITY)
+    # Unlike dropna, this filter reaches the scan, which then skips the first night's full copy.
+    endings = entries.where("ends IS NOT NULL").select(key, "ends", "valid_from", ended_by).toDF(key, *_VALIDITY)
     near, lasting = set_apart(entries.where("is_present").drop("is_present", "ends"), key, endings)
     ended = near.join(endings, [key, "valid_from"], "left").select(*near.columns, "valid_to", "ended_by")
     return union_all([ended, lasting])
@@ -103,9 +120,9 @@ def _current(entries: DataFrame) -> DataFrame:
     return _versions(entries).where(F.col("valid_to").isNull()).drop("valid_to", "ended_by")
 
 
-def _in_changed_blocks(entries: DataFrame, copy: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _in_changed_blocks(entries: DataFrame, copy: DataFrame, block: Column) -> tuple[DataFrame, DataFrame]:
     """The current versions and the copy, both without the blocks in which they agree. Null ids never agree."""
-    key, block, digest = copy.columns[0], _block_of(entries), _digest(copy.schema).alias("_digest")
+    key, digest = copy.columns[0], _digest(copy.schema).alias("_digest")
     known = _current(entries.select(key, digest, "valid_from", "is_present", "ends"))
 
     def signed(rows: DataFrame, sign: int) -> DataFrame:
@@ -115,22 +132,15 @@ def _in_changed_blocks(entries: DataFrame, copy: DataFrame) -> tuple[DataFrame,
 
     both = union_all([signed(known, -1), signed(copy.select(key, digest), 1)])
     sums = both.groupBy("block").agg(F.sum("high").alias("high"), F.sum("low").alias("low"))
-    changed = materialize(sums.where("high != 0 OR low != 0 OR block IS NULL").select(or_zero("block").alias("_block")))
+    changed = sums.where("high != 0 OR low != 0 OR block IS NULL").select(or_zero("block").alias("_block"))
 
     def within(rows: DataFrame) -> DataFrame:
         return narrowed(rows.withColumn("_block", or_zero(block)), "_block", changed).drop("_block")
 
-    return _current(within(entries)), within(copy)
-
-
-def _block_of(entries: DataFrame) -> Column:
-    """The block of a row's id. Ids have gaps, so the width follows the usual gap; it only bears on the cost."""
-    key = entries.columns[0]
-    if not isinstance(entries.schema[0].dataType, IntegralType):
-        return F.when(F.col(key).isNotNull(), F.xxhash64(key))
-    ids = [row[0] for row in entries.select(key).dropna().orderBy(key).take(_IDS_TO_GAUGE_GAPS)]
-    gap = median_low([later - earlier for earlier, later in pairwise(ids) if later > earlier] or [1])
-    return F.call_function("div", F.col(key).cast("long"), F.lit(min(gap * _ROWS_PER_BLOCK, _WIDEST_BLOCK)))
+    # An id's latest entry has ended all before it. The window shares its shuffle with the comparison that follows.
+    latest = F.max("valid_from").over(Window.partitionBy(key))
+    current = within(entries).withColumn("_latest", latest).where("is_present AND valid_from = _latest")
+    return current.drop("_latest", "is_present", "ends"), within(copy)
 
 
 def _digest(schema: StructType) -> Column:

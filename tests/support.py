@@ -81,6 +81,15 @@ def rows_produced(frame: DataFrame, operator: str = "") -> list[int]:
 
 def rows_shuffled(spark: SparkSession, action: Callable[[], Any]) -> int:
     """How many rows all the jobs of an action write to shuffles."""
+    return _summed_over_stages(spark, action, "shuffleWriteRecords")
+
+
+def rows_scanned(spark: SparkSession, action: Callable[[], Any]) -> int:
+    """How many rows all the jobs of an action read from their sources."""
+    return _summed_over_stages(spark, action, "inputRecords")
+
+
+def _summed_over_stages(spark: SparkSession, action: Callable[[], Any], counter: str) -> int:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -89,19 +98,19 @@ def rows_shuffled(spark: SparkSession, action: Callable[[], Any]) -> int:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
 
-    def written(stage: int) -> int:
+    def counted(stage: int) -> int:
         try:
-            return context._jsc.sc().statusStore().lastStageAttempt(stage).shuffleWriteRecords()
+            return getattr(context._jsc.sc().statusStore().lastStageAttempt(stage), counter)()
         except Py4JJavaError as error:
-            # A long session soon forgets skipped stages, which wrote nothing.
+            # A long session soon forgets skipped stages, which did nothing.
             if error.java_exception.getClass().getSimpleName() != "NoSuchElementException":
                 raise
             return 0
 
     jobs = map(context.statusTracker().getJobInfo, context.statusTracker().getJobIdsForGroup(group))
-    shuffled = sum(map(written, {stage for job in jobs for stage in job.stageIds}))
-    assert shuffled, "no shuffle was observed"
-    return shuffled
+    total = sum(map(counted, {stage for job in jobs for stage in job.stageIds}))
+    assert total, f"no {counter} were observed"
+    return total
 
 
 @contextmanager

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stockproof import Store, VersionHistory
 from stockproof.operators.changes import apply_changes
-from tests.support import rows, rows_shuffled, stopping_before_publication
+from tests.support import rows, rows_scanned, rows_shuffled, stopping_before_publication
 
 COPIES = {
     date(2024, 2, 1): [(1, "same"), (2, "a"), (3, None), (4, "goes")],
@@ -65,6 +65,36 @@ def test_a_night_with_few_edits_shuffles_few_rows(cluster_like):
     }
 
 
+def test_a_merge_scans_the_history_three_times_and_the_copy_twice(cluster_like):
+    size, store = 10_000, Store(cluster_like)
+
+    def merge(night: date) -> None:
+        text = F.when(F.col("id") == night.day, "edited").otherwise("same")
+        VersionHistory(store.reopened()).merge(night, {"notes": cluster_like.range(size).withColumn("text", text)})
+
+    merge(FIRST)
+    merge(SECOND)
+    assert rows_scanned(cluster_like, lambda: merge(THIRD)) < 5.1 * size
+
+
+def test_null_ids_repeated_ids_and_an_empty_night(spark):
+    steady = [(None, "no id"), (1, "twice"), (1, "twice"), (3, None)]
+    history = VersionHistory(Store(spark))
+    for night, content in {FIRST: [*steady, (2, "a")], SECOND: [*steady, (2, "b"), (2, "c")], THIRD: []}.items():
+        history.merge(night, {"notes": spark.createDataFrame(content, "id long, text string").coalesce(1)})
+
+    # Each row of a repeated id ends all of that id's versions, and a row without an id never ends.
+    assert rows(history.versions("notes")) == [
+        *[(1, "twice", FIRST, THIRD, "delete")] * 4,
+        *[(2, "a", FIRST, SECOND, "edit")] * 2,
+        *[(2, "b", SECOND, THIRD, "delete")] * 2,
+        *[(2, "c", SECOND, THIRD, "delete")] * 2,
+        (3, None, FIRST, THIRD, "delete"),
+        (None, "no id", FIRST, None, None),
+        (None, "no id", SECOND, None, None),
+    ]
+
+
 @pytest.mark.parametrize(("id_type", "ids"), [("long", [-(2**63), 2**63 - 1]), ("string", ["a", "b"])])
 def test_values_that_only_change_places_are_edits(spark, id_type, ids):
     nights = {
