@@ -49,8 +49,12 @@ class KeyedTable:
         return self.name in self.store.names
 
     def load(self, rows: DataFrame) -> DataFrame:
-        """Start over from ``rows``, which any later change supersedes, and read them back."""
-        return self._write(versioned(rows, None).orderBy(*self.keys), keep_layers=0)
+        """Start over from ``rows``, which any later change supersedes, and read them back.
+
+        Lookups only need each block in one piece. A total order would compute ``rows`` twice, first to sample them.
+        """
+        by_block = versioned(rows, None).repartition(self._block())
+        return self._write(by_block.sortWithinPartitions(*self.keys), keep_layers=0)
 
     def merge(self, versions: DataFrame) -> DataFrame:
         """Add at most one version per key, and read them back."""

@@ -31,8 +31,8 @@ class LiveTotals:
         self._group = group
 
     def load(self, rows: DataFrame) -> DataFrame:
-        """Start from ``rows``, and return all totals."""
-        stored = self._rows.load(rows)
+        """Start from ``rows``, and return all totals. A row without a group has nothing to take back later."""
+        stored = self._rows.load(rows.where(F.col(self._group).isNotNull()))
         return self.table.load(self._summed(self._signed(stored, F.lit(1))))
 
     def update(self, versions: DataFrame, batch_id: int) -> DataFrame:

@@ -17,7 +17,7 @@ from stockproof.streaming.sessions import EditSessions
 from stockproof.streaming.totals import LineReconciliation, LotBalances
 from stockproof.streaming.unposted import UnpostedLines
 from tests.edge_ledger import EDGE_TABLES
-from tests.support import Rows, rows, stopping_before_publication, values, write_rows
+from tests.support import Rows, rows, rows_scanned, stopping_before_publication, values, write_rows
 
 
 def at(minutes: float) -> datetime:
@@ -89,6 +89,36 @@ def test_line_findings_appear_and_clear(spark, ledger_of, tmp_path):
     assert inbox.deliver() == []
 
 
+def test_the_first_totals_read_each_table_once_and_store_no_reservation(spark, ledger_of):
+    size = 1000
+    stock = [change(line, "", owner_id=line, amount=11) for line in range(size)]
+    reserved = [change(size + line, "", movement_type=26, owner_id=line) for line in range(size)]
+    lines = [{"line_id": line, "line_type": 0, "net_value": 10} for line in range(size)]
+    job = LineReconciliation(Store(spark), ledger_of(doc_lines=lines, movements=stock + reserved), DEFAULTS)
+    of_ledger, of_contributions, of_totals = 3 * size, 2 * size, size
+    with job.store.transaction():
+        assert rows_scanned(spark, job.initialize) <= of_ledger + of_contributions + of_totals
+    assert job.result().count() == size
+
+
+def test_line_findings_with_null_owners_and_repeated_ids(spark, ledger_of, tmp_path):
+    ledger = ledger_of(
+        doc_lines=[{"line_id": line, "line_type": 0, "net_value": 10} for line in (None, -1, 2, 3, 3)],
+        movements=[
+            change(1, "", owner_id=None, amount=4),
+            change(2, "", movement_type=26, owner_id=-1, amount=5),
+            change(3, "", owner_id=None, amount=99),
+            change(3, "", owner_id=2, amount=10),
+            change(4, "", movement_id=None, owner_id=3, amount=10),
+        ],
+    )
+    logs = ("line_changes", "movement_changes")
+    inbox = Inbox(spark, tmp_path, lambda store: LineReconciliation(store, ledger, DEFAULTS), *logs)
+    owners = {1: -1, 2: -1, 3: 2}
+    edits = [change(10 + row, "update", movement_id=row, owner_id=line, amount=6) for row, line in owners.items()]
+    assert inbox.deliver(movement_changes=edits) == [(-1, 10, 12, 2), (2, 10, 6, -4), (3, 20, 10, -10)]
+
+
 def test_an_alert_waits_its_time_and_a_late_posting_withdraws_it(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, lambda store: UnpostedLines(store, DEFAULTS), "line_changes", "movement_changes")
     entries = [change(line, "insert", minutes, line_id=line) for line, minutes in ((1, 0), (2, 0), (3, 0), (4, 9000))]
